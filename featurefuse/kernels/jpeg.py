@@ -1,0 +1,229 @@
+"""Huffman-coded 8-bit JPEG bytes (ITU-T T.81, JFIF colours) to blue-green-red pixels."""
+
+from __future__ import annotations
+
+import math
+import re
+import struct
+from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice, product
+from typing import NamedTuple
+
+import numpy as np
+
+from featurefuse.errors import UnreadableMediaError
+from featurefuse.kernels.pixels import resize
+
+SIGNATURE = b"\xff\xd8\xff"
+
+# Segment markers. The frame types are baseline, extended sequential and progressive.
+_FRAME_TYPES = (0xC0, 0xC1, 0xC2)
+_HUFFMAN, _END, _SCAN, _QUANTIZATION, _RESTART_INTERVAL = 0xC4, 0xD9, 0xDA, 0xDB, 0xDD
+_MARKER = re.compile(rb"\xff[^\x00\xd0-\xd7\xff]")
+_RESTART = re.compile(rb"\xff[\xd0-\xd7]")
+
+# JFIF weights of luma, blue difference and red difference in blue, green and red.
+_TO_BGR = np.array([[1.0, 1.0, 1.0], [1.772, -0.344136, 0.0], [0.0, -0.714136, 1.402]])
+
+_ROW, _COLUMN = np.divmod(np.arange(64), 8)
+_FROM_ZIGZAG = np.lexsort((np.where((_ROW + _COLUMN) % 2, _ROW, _COLUMN), _ROW + _COLUMN)).argsort()
+_COSINES = np.cos(np.outer(np.arange(8), np.arange(8) + 0.5) * np.pi / 8) / 2
+_COSINES[0] /= np.sqrt(2)
+
+
+class _Plane(NamedTuple):
+    """One colour component: its blocks per coding unit, quantization table and coefficients."""
+
+    down: int
+    across: int
+    table: int
+    blocks: np.ndarray
+
+
+class _Bits:
+    """Reads numbers and Huffman symbols from the coded data between two restart markers."""
+
+    def __init__(self, data: bytes) -> None:
+        self._data = data.replace(b"\xff\x00", b"\xff") + bytes(3)
+        self._at = 0
+
+    def _peek(self) -> int:
+        byte, data = self._at >> 3, self._data
+        return (data[byte] << 16 | data[byte + 1] << 8 | data[byte + 2]) >> 8 - self._at % 8 & 0xFFFF
+
+    def unsigned(self, size: int) -> int:
+        value = self._peek() >> 16 - size
+        self._at += size
+        return value
+
+    def signed(self, size: int) -> int:
+        value = self.unsigned(size)
+        return value if 2 * value >> size else value + 1 - (1 << size)
+
+    def symbol(self, codes: list[tuple[int, int]]) -> int:
+        size, value = codes[self._peek()]
+        self._at += size
+        return value
+
+
+def decode(content: bytes) -> np.ndarray:
+    """Decode a complete grey or colour JPEG, sequential or progressive."""
+    size, interval, planes, steps, codes = (0, 0), 0, {}, {}, {}
+    for marker, body, coded in _segments(content):
+        if marker in _FRAME_TYPES:
+            size, planes = _frame(body, len(content))
+        elif marker == _RESTART_INTERVAL:
+            interval = int.from_bytes(body, "big")
+        elif marker == _QUANTIZATION:
+            while body:
+                width = 1 + (body[0] >> 4)
+                steps[body[0] & 15] = np.frombuffer(body, f">u{width}", 64, 1).astype(float)
+                body = body[1 + 64 * width :]
+        elif marker == _HUFFMAN:
+            while body:
+                end = 17 + sum(body[1:17])
+                codes[body[0]], body = _code_table(body[1:17], body[17:end]), body[end:]
+        elif marker == _SCAN:
+            if not planes:
+                raise UnreadableMediaError("JPEG uses lossless or arithmetic coding")
+            _read_scan(body, coded, size, planes, codes, interval)
+    return _pixels(size, list(planes.values()), steps)
+
+
+def _segments(content: bytes) -> Iterator[tuple[int, bytes, bytes]]:
+    """Yield each segment's marker and body, with the coded data that follows it."""
+    found, scanned = _MARKER.search(content, 2), False
+    while found and (marker := found.group()[1]) != _END:
+        start = found.end()
+        end = start + int.from_bytes(content[start : start + 2], "big")
+        if found := _MARKER.search(content, end):
+            scanned |= marker == _SCAN
+            yield marker, content[start + 2 : end], content[end : found.start()]
+    if not (found and scanned):
+        raise UnreadableMediaError("JPEG is cut off")
+
+
+def _frame(body: bytes, n_bytes: int) -> tuple[tuple[int, int], dict[int, _Plane]]:
+    precision, height, width, count = struct.unpack_from(">BHHB", body)
+    if precision != 8 or count not in (1, 3):
+        raise UnreadableMediaError("JPEG is not 8-bit grey or colour")
+    if not 0 < height * width <= 64 * 8 * n_bytes:
+        raise UnreadableMediaError("JPEG holds fewer pixels than it declares")
+    parts = [(n, s & 15, s >> 4, table) for n, s, table in struct.iter_unpack("BBB", body[6:])]
+    rows = math.ceil(height / 8 / max(down for _, down, _, _ in parts))
+    columns = math.ceil(width / 8 / max(across for _, _, across, _ in parts))
+    return (height, width), {
+        name: _Plane(down, across, table, np.zeros((rows * down, columns * across, 64), np.int32))
+        for name, down, across, table in parts
+    }
+
+
+@lru_cache(maxsize=32)
+def _code_table(counts: bytes, symbols: bytes) -> list[tuple[int, int]]:
+    """Map every 16-bit window to the length and symbol of the code that it starts with."""
+    sizes = [size for size, count in enumerate(counts, 1) for _ in range(count)]
+    table: list[tuple[int, int]] = []
+    for size, symbol in zip(sizes, symbols):
+        table += [(size, symbol)] * (1 << 16 - size)
+    return table
+
+
+def _extent(size: tuple[int, int], plane: _Plane, planes: list[_Plane]) -> tuple[int, int]:
+    """Return a component's height and width, which subsampling makes less than the image's."""
+    return (
+        math.ceil(size[0] * plane.down / max(other.down for other in planes)),
+        math.ceil(size[1] * plane.across / max(other.across for other in planes)),
+    )
+
+
+def _units(size: tuple[int, int], planes: dict[int, _Plane], names: bytes) -> Iterator[list]:
+    """Yield the component name and coefficients of each block, one coding unit at a time."""
+    first = planes[names[0]]
+    if len(names) == 1:
+        grid = [math.ceil(length / 8) for length in _extent(size, first, list(planes.values()))]
+        layout = [(names[0], first.blocks, 1, 1, 0, 0)]
+    else:
+        grid = [first.blocks.shape[0] // first.down, first.blocks.shape[1] // first.across]
+        layout = [
+            (name, plane.blocks, plane.down, plane.across, y, x)
+            for name, plane in zip(names, map(planes.__getitem__, names))
+            for y, x in np.ndindex(plane.down, plane.across)
+        ]
+    for row, column in product(*map(range, grid)):
+        yield [(n, blocks[row * v + y, column * h + x]) for n, blocks, v, h, y, x in layout]
+
+
+def _read_scan(
+    header: bytes, coded: bytes, size: tuple[int, int], planes: dict, codes: dict, interval: int
+) -> None:
+    """Add one scan's band of coefficients, or one more bit of them, to the planes."""
+    names = header[1:-3:2]
+    tables = dict(zip(names, header[2:-3:2]))
+    first, last, (refining, shift) = header[-3], header[-2], divmod(header[-1], 16)
+    read_band = _refine_band if refining else _read_band
+    units = _units(size, planes, names)
+    for stretch in _RESTART.split(coded):
+        bits, levels, ended = _Bits(stretch), dict.fromkeys(names, 0), 0
+        for unit in islice(units, interval or None):
+            for name, block in unit:
+                if first == 0 and refining:
+                    block[0] |= bits.unsigned(1) << shift
+                elif first == 0:
+                    levels[name] += bits.signed(bits.symbol(codes[tables[name] >> 4]))
+                    block[0] = levels[name] << shift
+                if last:
+                    table = codes[16 + (tables[name] & 15)]
+                    ended = read_band(bits, table, block, first or 1, last, shift, ended)
+    if next(units, None):
+        raise UnreadableMediaError("JPEG is cut off")
+
+
+def _read_band(
+    bits: _Bits, codes: list, block: np.ndarray, at: int, last: int, shift: int, ended: int
+) -> int:
+    """Read a block's coefficients; ``ended`` counts the coming blocks that have no more."""
+    while at <= last and not ended:
+        zeros, size = divmod(bits.symbol(codes), 16)
+        if size or zeros == 15:
+            block[at + zeros] = bits.signed(size) << shift
+            at += zeros + 1
+        else:
+            ended = (1 << zeros) + (zeros and bits.unsigned(zeros))
+    return ended and ended - 1
+
+
+def _refine_band(
+    bits: _Bits, codes: list, block: np.ndarray, at: int, last: int, shift: int, ended: int
+) -> int:
+    """Read one more bit of a block's known coefficients, and those that are no longer zero."""
+    while at <= last:
+        zeros, size = (64, 0) if ended else divmod(bits.symbol(codes), 16)
+        if not size and zeros < 15:
+            ended, zeros = (1 << zeros) + bits.unsigned(zeros), 64
+        value = bits.signed(size) << shift
+        while at <= last and zeros >= 0:
+            if block[at]:
+                block[at] += np.sign(block[at]) * (bits.unsigned(1) << shift)
+            elif (zeros := zeros - 1) < 0:
+                block[at] = value
+            at += 1
+    return ended and ended - 1
+
+
+def _pixels(size: tuple[int, int], planes: list[_Plane], steps: dict) -> np.ndarray:
+    channels = []
+    for plane in planes:
+        rows, columns, _ = plane.blocks.shape
+        spectra = (plane.blocks * steps[plane.table]).take(_FROM_ZIGZAG, axis=2)
+        tiles = _COSINES.T @ spectra.reshape(rows, columns, 8, 8) @ _COSINES
+        height, width = _extent(size, plane, planes)
+        channel = _to_bytes(tiles + 128).swapaxes(1, 2).reshape(rows * 8, -1)[:height, :width]
+        channels.append(resize(channel, *size))
+    if len(channels) == 1:
+        return np.dstack(channels * 3)
+    return _to_bytes((np.dstack(channels) - (0.0, 128.0, 128.0)) @ _TO_BGR)
+
+
+def _to_bytes(values: np.ndarray) -> np.ndarray:
+    return np.clip(values + (0.5 + 1e-9), 0, 255).astype(np.uint8)

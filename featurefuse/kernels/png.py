@@ -1,0 +1,107 @@
+"""PNG bytes to blue-green-red pixels. Spark's image source reads files, not binary columns."""
+
+from __future__ import annotations
+
+import struct
+import zlib
+
+import numpy as np
+
+from featurefuse.errors import UnreadableMediaError
+
+SIGNATURE = b"\x89PNG\r\n\x1a\n"
+
+# Samples per pixel of each PNG colour type: grey, RGB, palette, grey + alpha, RGB + alpha.
+_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+_PALETTE = 3
+# The seven passes of an interlaced PNG: first row, first column, row step, column step.
+_INTERLACE_PASSES = (
+    (0, 0, 8, 8),
+    (0, 4, 8, 8),
+    (4, 0, 8, 4),
+    (0, 2, 4, 4),
+    (2, 0, 4, 2),
+    (0, 1, 2, 2),
+    (1, 0, 2, 1),
+)
+
+
+def decode(content: bytes) -> np.ndarray:
+    """Decode a complete PNG. Alpha is dropped, and no gamma or colour profile applies."""
+    chunks = _chunks(content)
+    width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
+    channels = _CHANNELS[colour]
+    data = np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8)
+    if not 0 < height * width * channels * depth <= data.size * 8:
+        raise UnreadableMediaError("PNG holds fewer pixels than it declares")
+
+    image = np.empty((height, width, channels), np.uint8)
+    for top, left, down, across in _INTERLACE_PASSES if interlaced else ((0, 0, 1, 1),):
+        part = image[top::down, left::across]
+        if part.size:
+            n_rows, per_row = len(part), part[0].size
+            lines, data = np.split(data, [n_rows * (1 + (per_row * depth + 7) // 8)])
+            rows = _unfilter(lines.reshape(n_rows, -1), max(1, channels * depth // 8))
+            part[:] = _samples(rows, depth)[:, :per_row].reshape(part.shape)
+
+    if colour == _PALETTE:
+        return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[image[..., 0], ::-1]
+    if channels < 3:
+        return np.repeat(image[..., :1] * (255 // (2 ** min(depth, 8) - 1)), 3, axis=2)
+    return image[..., 2::-1]
+
+
+def _chunks(content: bytes) -> dict[bytes, bytes]:
+    """Join the payloads of each chunk type, checking that the file is whole."""
+    parts: dict[bytes, list[bytes]] = {}
+    start = len(SIGNATURE)
+    while b"IEND" not in parts:
+        end = start + 8 + int.from_bytes(content[start : start + 4], "big")
+        if end + 4 > len(content):
+            raise UnreadableMediaError("PNG is cut off")
+        if zlib.crc32(content[start + 4 : end]) != int.from_bytes(content[end : end + 4], "big"):
+            raise UnreadableMediaError("PNG fails its checksum")
+        parts.setdefault(content[start + 4 : start + 8], []).append(content[start + 8 : end])
+        start = end + 4
+    return {kind: b"".join(payloads) for kind, payloads in parts.items()}
+
+
+def _unfilter(lines: np.ndarray, step: int) -> np.ndarray:
+    """Undo each line's prediction from the byte ``step`` to its left and the line above."""
+    rows = lines[:, 1:].copy()
+    above = np.zeros_like(rows[0])
+    for kind, row in zip(lines[:, 0].tolist(), rows):
+        if kind == 1:
+            row[:] = row.reshape(-1, step).cumsum(axis=0, dtype=np.uint8).ravel()
+        elif kind == 2:
+            row += above
+        elif kind:
+            undo = {3: _undo_average, 4: _undo_paeth}[kind]
+            for lane in range(step):
+                row[lane::step] = undo(row[lane::step].tolist(), above[lane::step].tolist())
+        above = row
+    return rows
+
+
+def _undo_average(residuals: list[int], above: list[int]) -> list[int]:
+    left = 0
+    return [left := (residual + (left + up) // 2) & 255 for residual, up in zip(residuals, above)]
+
+
+def _undo_paeth(residuals: list[int], above: list[int]) -> list[int]:
+    values, left, corner = [], 0, 0
+    for residual, up in zip(residuals, above):
+        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+        if to_left > to_up or to_left > to_corner:
+            left = up if to_up <= to_corner else corner
+        left, corner = (residual + left) & 255, up
+        values.append(left)
+    return values
+
+
+def _samples(rows: np.ndarray, depth: int) -> np.ndarray:
+    """Give each sample one byte: the high byte of wide samples, or narrow samples unpacked."""
+    if depth >= 8:
+        return rows[:, :: depth // 8]
+    shifts = np.arange(8 - depth, -1, -depth, dtype=np.uint8)
+    return ((rows[..., None] >> shifts) & (2**depth - 1)).reshape(len(rows), -1)
