@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
+# Spark's increasing ids hold the partition in their high bits and the row in these low ones.
+PARTITION_ROW_BITS = 33
+
 
 def named(name: str) -> Column:
     """Select a column by its exact name, which may hold dots, spaces or backticks."""

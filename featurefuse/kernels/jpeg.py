@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import re
 import struct
 from collections.abc import Iterator
@@ -33,10 +32,11 @@ _COSINES[0] /= np.sqrt(2)
 
 
 class _Plane(NamedTuple):
-    """One colour component: its blocks per coding unit, quantization table and coefficients."""
+    """One colour component: its blocks per coding unit, subsampling, table and coefficients."""
 
     down: int
     across: int
+    shrink: np.ndarray
     table: int
     blocks: np.ndarray
 
@@ -110,15 +110,21 @@ def _frame(body: bytes, n_bytes: int) -> tuple[tuple[int, int], dict[int, _Plane
         raise UnreadableMediaError("JPEG is not 8-bit grey or colour")
     if not 0 < height * width <= 64 * 8 * n_bytes:
         raise UnreadableMediaError("JPEG holds fewer pixels than it declares")
-    parts = [(n, s & 15, s >> 4, table) for n, s, table in struct.iter_unpack("BBB", body[6:])]
-    rows = math.ceil(height / 8 / max(down for _, down, _, _ in parts))
-    columns = math.ceil(width / 8 / max(across for _, _, across, _ in parts))
+    parts = [(n, (s & 15, s >> 4), table) for n, s, table in struct.iter_unpack("BBB", body[6:])]
+    if not all(1 <= factor <= 4 for _, sampling, _ in parts for factor in sampling):
+        raise UnreadableMediaError("JPEG declares impossible subsampling")
+    finest = np.max([sampling for _, sampling, _ in parts], axis=0)
+    units = _parts_needed((height, width), 8 * finest)
     return (height, width), {
-        name: _Plane(down, across, table, np.zeros((rows * down, columns * across, 64), np.int32))
-        for name, down, across, table in parts
+        name: _Plane(*own, finest // own, table, np.zeros((*units * own, 64), np.int32))
+        for name, own, table in parts
     }
 
 
+def _parts_needed(size: tuple[int, int], part: np.ndarray) -> np.ndarray:
+    return np.ceil(size / part).astype(int)
+
+
 @lru_cache(maxsize=32)
 def _code_table(counts: bytes, symbols: bytes) -> list[tuple[int, int]]:
     """Map every 16-bit window to the length and symbol of the code that it starts with."""
@@ -129,19 +135,11 @@ def _code_table(counts: bytes, symbols: bytes) -> list[tuple[int, int]]:
     return table
 
 
-def _extent(size: tuple[int, int], plane: _Plane, planes: list[_Plane]) -> tuple[int, int]:
-    """Return a component's height and width, which subsampling makes less than the image's."""
-    return (
-        math.ceil(size[0] * plane.down / max(other.down for other in planes)),
-        math.ceil(size[1] * plane.across / max(other.across for other in planes)),
-    )
-
-
 def _units(size: tuple[int, int], planes: dict[int, _Plane], names: bytes) -> Iterator[list]:
     """Yield the component name and coefficients of each block, one coding unit at a time."""
     first = planes[names[0]]
     if len(names) == 1:
-        grid = [math.ceil(length / 8) for length in _extent(size, first, list(planes.values()))]
+        grid = _parts_needed(size, 8 * first.shrink)
         layout = [(names[0], first.blocks, 1, 1, 0, 0)]
     else:
         grid = [first.blocks.shape[0] // first.down, first.blocks.shape[1] // first.across]
@@ -217,9 +215,9 @@ def _pixels(size: tuple[int, int], planes: list[_Plane], steps: dict) -> np.ndar
         rows, columns, _ = plane.blocks.shape
         spectra = (plane.blocks * steps[plane.table]).take(_FROM_ZIGZAG, axis=2)
         tiles = _COSINES.T @ spectra.reshape(rows, columns, 8, 8) @ _COSINES
-        height, width = _extent(size, plane, planes)
+        height, width = _parts_needed(size, plane.shrink)
         channel = _to_bytes(tiles + 128).swapaxes(1, 2).reshape(rows * 8, -1)[:height, :width]
-        channels.append(resize(channel, *size))
+        channels.append(resize(channel, *channel.shape * plane.shrink)[: size[0], : size[1]])
     if len(channels) == 1:
         return np.dstack(channels * 3)
     return _to_bytes((np.dstack(channels) - (0.0, 128.0, 128.0)) @ _TO_BGR)

@@ -15,16 +15,17 @@ import math
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import product
+from itertools import cycle, product
 from typing import Literal
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurefuse.errors import DataError
+from featurefuse.functions import series
 from featurefuse.functions.columns import named
+from featurefuse.models.grove import Grove, GroveLearner, load_grove
 from featurefuse.runtime import files
 from featurefuse.runtime.concurrency import run_together
 from featurefuse.runtime.scratch import cached
@@ -69,7 +70,7 @@ class Forest:
     settings: ForestSettings
     width: int
     labels: list[str]
-    groves: list[RandomForestClassificationModel]
+    groves: list[Grove]
 
     @classmethod
     def fit(cls, training: DataFrame, width: int, settings: ForestSettings) -> Forest:
@@ -103,25 +104,21 @@ class Forest:
         """
         kept = [name for name in df.columns if name != "features"]
         patches = _patches(self.width, self.settings)
-        voted, terms = df.withColumns({k: array_to_vector(v) for k, v in patches.items()}), []
-        for index, grove in enumerate(self.groves):
-            vote, patch = f"_vote_{index}", list(patches)[index % len(patches)]
-            columns = {"featuresCol": patch, "rawPredictionCol": vote, "probabilityCol": "", "predictionCol": ""}
-            voted = grove.transform(voted, {grove.getParam(k): v for k, v in columns.items()})
-            terms.append(vote)
-        voted = voted.withColumns({vote: vector_to_array(vote) for vote in terms})
-        total = " + ".join(f"{vote}[at]" for vote in terms)
-        shares = f"transform({terms[0]}, (_, at) -> least(({total}) / {self.settings.trees}, 1))"
-
-        labels, best = F.lit(self.labels), F.array_max("_shares")
-        results = [
-            F.element_at(labels, F.array_position("_shares", best).cast("int")).alias("predicted"),
-            best.alias("confidence"),
-        ]
+        ballots = [f"_votes_{index}" for index in range(len(self.groves))]
+        voted = df.withColumns({name: array_to_vector(patch) for name, patch in patches.items()})
+        for grove, patch, ballot in zip(self.groves, cycle(patches), ballots):
+            voted = grove.vote(voted, patch, ballot)
+        total = " + ".join(f"{ballot}[at]" for ballot in ballots)
+        counted = voted.withColumns({ballot: vector_to_array(ballot) for ballot in ballots})
+        counted = counted.withColumn("_votes", F.expr(f"transform(_votes_0, (_, at) -> {total})"))
+
+        labels, best, cast = F.lit(self.labels), F.array_max("_votes"), series.total(F.col("_votes"))
+        winner = F.element_at(labels, F.array_position("_votes", best).cast("int"))
+        results = [winner.alias("predicted"), (best / cast).alias("confidence")]
         if truth:
-            own = F.get("_shares", F.array_position(labels, F.col(truth)).cast("int") - 1)
-            results.append(F.zeroifnull(own).alias("p_true"))
-        return voted.withColumn("_shares", F.expr(shares)).select(*map(named, kept), *results)
+            own = F.get("_votes", F.array_position(labels, F.col(truth)).cast("int") - 1)
+            results.append((F.zeroifnull(own) / cast).alias("p_true"))
+        return counted.select(*map(named, kept), *results)
 
     def save(self, spark: SparkSession, folder: str, *extras: Callable[[], object]) -> None:
         """Write the groves and the label mapping, replacing earlier ones.
@@ -132,7 +129,7 @@ class Forest:
         manifest = files.child(folder, _MANIFEST)
         files.write_bytes(spark, manifest, b"")
         writes = [
-            partial(grove.write().overwrite().save, _grove_path(folder, index))
+            partial(grove.write().session(spark).overwrite().save, _grove_path(folder, index))
             for index, grove in enumerate(self.groves)
         ]
         run_together(spark, *writes, *extras)
@@ -146,7 +143,7 @@ class Forest:
         paths = [_grove_path(folder, index) for index in range(saved["groves"])]
         for path, piece in product(paths, ("metadata", "treesMetadata", "data")):
             files.require(spark, files.child(path, piece), "a trained model's trees")
-        reads = [partial(RandomForestClassificationModel.load, path) for path in paths]
+        reads = [partial(load_grove, spark, path) for path in paths]
         settings = ForestSettings(**saved["settings"])
         return cls(settings, saved["width"], saved["labels"], run_together(spark, *reads))
 
@@ -172,10 +169,10 @@ def _partitions(n_values: float) -> int:
     return max(small, math.ceil(n_values / _LARGE_PARTITION_VALUES))
 
 
-def _learners(settings: ForestSettings, count: int, width: int, n_classes: int) -> list[RandomForestClassifier]:
+def _learners(settings: ForestSettings, count: int, width: int, n_classes: int) -> list[GroveLearner]:
     candidates = width * settings.split_share if settings.split_share else math.sqrt(width)
     return [
-        RandomForestClassifier(
+        GroveLearner(
             numTrees=len(range(index, settings.trees, count)),
             maxDepth=min(math.ceil(math.log2(n_classes)) + settings.spare_depth, 30),
             maxBins=settings.max_bins,
@@ -190,8 +187,8 @@ def _learners(settings: ForestSettings, count: int, width: int, n_classes: int)
 
 
 def _grow(
-    learner: RandomForestClassifier, examples: DataFrame, labels: list[str], partitions: int
-) -> RandomForestClassificationModel:
+    learner: GroveLearner, examples: DataFrame, labels: list[str], partitions: int
+) -> Grove:
     """Fit one grove, with weights that make the classes of its own rows count equally."""
     sizes = dict(examples.groupBy("label").sum("count").collect())
     mean_size = sum(sizes.values()) / len(sizes)

@@ -1,0 +1,41 @@
+"""MLlib's random forest, without a Python wrapper for each of its trees.
+
+Whenever PySpark creates a forest model it lists the model's parameters, and in doing so evaluates
+the cached ``trees`` attribute. That costs about a hundred calls into the JVM per tree, which is
+longer than a fit on thousands of rows takes. As a plain property it is left alone.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Grove(RandomForestClassificationModel):
+    """One MLlib forest. It is saved in MLlib's own format."""
+
+    @property
+    def trees(self) -> list[DecisionTreeClassificationModel]:
+        """The trees, wrapped only when asked for."""
+        return super().trees
+
+    def vote(self, df: DataFrame, features: str, votes: str) -> DataFrame:
+        """Add the vector ``votes``: the class probabilities of all trees, summed."""
+        unused = {self.probabilityCol: "", self.predictionCol: ""}
+        return self.transform(df, {self.featuresCol: features, self.rawPredictionCol: votes, **unused})
+
+
+class GroveLearner(RandomForestClassifier):
+    """Fits a :class:`Grove`."""
+
+    def _create_model(self, java_model: object) -> Grove:
+        return Grove(java_model)
+
+
+def load_grove(spark: SparkSession, path: str) -> Grove:
+    """Read a saved MLlib forest."""
+    return Grove(RandomForestClassificationModel.read().session(spark)._jread.load(path))

@@ -46,8 +46,8 @@ def condense_media(image_features: DataFrame, audio_features: DataFrame) -> Data
     face = {f"img_{colour}": level(at) for at, colour in enumerate(("blue", "green", "red"))}
     face["img_gradient"] = series.mean(F.slice("features", HISTOGRAM_SIZE + 1, FEATURE_SIZE))
     voice = {f"aud_{name}": F.col(name) for name in VOICE_TRAITS}
-    faces = image_features.withColumns(face).select(MEMBER, *face)
-    voices = audio_features.withColumns(voice).select(MEMBER, *voice)
+    faces = fusion.ensure_member_key(image_features).withColumns(face).select(MEMBER, *face)
+    voices = fusion.ensure_member_key(audio_features).withColumns(voice).select(MEMBER, *voice)
     # Single precision hides the order of summation, so that a rerun trains the same model.
     means = [F.avg(name).cast("float").alias(name) for name in [*face, *voice]]
     return faces.unionByName(voices, allowMissingColumns=True).groupBy(MEMBER).agg(*means)

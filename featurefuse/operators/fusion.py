@@ -31,7 +31,8 @@ def member_means(features: DataFrame, name: str) -> DataFrame:
     Every task sums its own rows first, so one running vector per member and task is shuffled.
     """
     mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("features"))))
-    return features.groupBy(MEMBER).agg(F.count("*").alias("n_rows"), mean.alias(name))
+    by_member = ensure_member_key(features).groupBy(MEMBER)
+    return by_member.agg(F.count("*").alias("n_rows"), mean.alias(name))
 
 
 def member_image_means(image_features: DataFrame) -> DataFrame:

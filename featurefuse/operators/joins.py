@@ -37,6 +37,9 @@ def balanced_join(
         joined = F.broadcast(left).join(right, key)
     else:
         hot = _hot_keys(left, right, key, rows_per_piece)
+        if how == "left":
+            # A repeated left row would come out unmatched from every piece without a partner.
+            hot = hot.withColumn(_CUT_LEFT, F.lit(True))
         joined = _salted(left, hot, key, True).join(_salted(right, hot, key, False), [key, _SALT], how)
     return joined.select(*map(named, left.columns + [name for name in right.columns if name != key]))
 

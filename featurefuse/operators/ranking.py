@@ -10,11 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from featurefuse.functions.columns import PARTITION_ROW_BITS
 from featurefuse.runtime.scratch import MAX_PINNED_ROWS, materialize
 
-# Spark's increasing ids hold the partition in their high bits and the row in these low ones.
-_ROW_BITS = 33
-
 
 def with_index(
     df: DataFrame, order: Sequence[Column | str], name: str, max_local_rows: int = MAX_PINNED_ROWS
@@ -31,7 +29,7 @@ def with_index(
 def _index_by_partition(ordered: DataFrame, name: str) -> DataFrame:
     """Number rows within their sorted range, then shift each range by the rows before it."""
     stored = materialize(ordered.withColumn(name, F.monotonically_increasing_id()), "ranked")
-    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    partition = F.shiftright(name, PARTITION_ROW_BITS).cast("int")
     sizes = dict(stored.groupBy(partition).count().collect())
     offsets = list(accumulate((sizes.get(index, 0) for index in range(max(sizes))), initial=0))
-    return stored.withColumn(name, F.get(F.lit(offsets), partition) + F.col(name) % 2**_ROW_BITS)
+    return stored.withColumn(name, F.get(F.lit(offsets), partition) + F.col(name) % 2**PARTITION_ROW_BITS)

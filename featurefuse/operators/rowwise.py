@@ -23,7 +23,16 @@ FLOATS, DOUBLES = pa.list_(pa.float32()), pa.list_(pa.float64())
 _BYTES_PER_BATCH = 2 * 1024 * 1024
 _BYTES_PER_SCALAR = 16
 # What damaged bytes make a decoder raise. Anything else is a fault of the job and fails its task.
-_DAMAGE = (ValueError, LookupError, EOFError, OSError, RuntimeError, struct.error, zlib.error)
+_DAMAGE = (
+    ValueError,
+    LookupError,
+    ArithmeticError,
+    EOFError,
+    OSError,
+    RuntimeError,
+    struct.error,
+    zlib.error,
+)
 
 
 def map_rows(

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from featurefuse.operators import audio, images, merging
+from featurefuse.operators import audio, fusion, images, merging
 from featurefuse.operators.roles import MEMBER
 from featurefuse.runtime import files
 from featurefuse.runtime.concurrency import run_together
@@ -36,7 +36,7 @@ def build_customer_features_from_csv(
 
     def accept(records: DataFrame, schema: str, name: str) -> DataFrame:
         quarantine = files.child(tables.rejects_path(out), name)
-        return csv_exports.read_typed(records, schema, quarantine).drop("source_path")
+        return csv_exports.read_typed(records, schema, quarantine).drop(csv_exports.EXPORT_PATH)
 
     profiles, purchases = run_together(
         profile_records.sparkSession,
@@ -67,6 +67,14 @@ def build_audio_features(
     return tables.write_with_rejects(rows, out, FILE_DETAILS)
 
 
+def build_fused_table(
+    merged: DataFrame, face_table: DataFrame, voice_table: DataFrame, out: str
+) -> DataFrame:
+    """Write the merged rows with their member's full mean face and voice vectors."""
+    means = fusion.member_image_means(face_table), fusion.member_audio_means(voice_table)
+    return tables.write_table(fusion.fuse(merged, *means), out)
+
+
 def image_features(photos: DataFrame) -> DataFrame:
     """Return the rows of the face feature table without storing them, for a single use."""
     return tables.sort_out(images.augmented_features(enrolled_files(photos, IMAGE)), ()).accepted

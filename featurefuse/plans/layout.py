@@ -32,6 +32,11 @@ class Workspace:
         """The JSON report of the models' test metrics."""
         return self.report("metrics.json")
 
+    @property
+    def training_inputs(self) -> str:
+        """The JSON note of where the tables lie that the models were trained on."""
+        return self.model("inputs.json")
+
     @property
     def feature_tables(self) -> list[str]:
         """The locations of the merged, the face and the voice feature table."""

@@ -14,11 +14,11 @@ from featurefuse.models.forest import Forest, ForestSettings
 from featurefuse.models.identity import FACE, VOICE, Recogniser
 from featurefuse.operators import metrics, roles, splits
 from featurefuse.operators.encoding import LABEL
-from featurefuse.plans.layout import Workspace
+from featurefuse.plans.layout import AUDIO_FEATURES, IMAGE_FEATURES, MERGED_FEATURES, Workspace
 from featurefuse.runtime import files
 from featurefuse.runtime.concurrency import run_together
 from featurefuse.runtime.scratch import local_table
-from featurefuse.sources import tables
+from featurefuse.sources import inputs, tables
 from featurefuse.sources.reports import METRICS
 
 _SUMMARY = (
@@ -92,10 +92,14 @@ def training_steps(
     spark: SparkSession, merged_path: str, image_path: str, audio_path: str, workspace: Workspace
 ) -> list[Callable[[], Trained]]:
     """Check the three stored feature tables, and return one independent training step per model."""
-    merged, faces, voices = (tables.read_table(spark, p) for p in (merged_path, image_path, audio_path))
+    merged, voices = inputs.read_tabular(spark, merged_path), inputs.read_tabular(spark, audio_path)
+    faces = inputs.read_image_features(spark, image_path)
     roles.product_target(merged.columns)
     roles.require_columns(faces.columns, [roles.MEMBER], "face features")
     roles.require_columns(voices.columns, [roles.MEMBER], "voice features")
+    paths = {MERGED_FEATURES: merged_path, IMAGE_FEATURES: image_path, AUDIO_FEATURES: audio_path}
+    located = {name: files.absolute(spark, path) for name, path in paths.items()}
+    files.write_json(spark, workspace.training_inputs, located)
     return [
         partial(train_identity, FACE, faces, workspace),
         partial(train_identity, VOICE, voices, workspace),

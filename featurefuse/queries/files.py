@@ -20,12 +20,14 @@ def corpora(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw purchase exports into a typed table, quarantining bad records."""
     records = csv_exports.exports_under(load(spark, data_dir, "csv_files"), "raw/transactions/")
-    return csv_exports.read_typed(records, schemas.PURCHASES, new_folder(spark, "quarantine"))
+    typed = csv_exports.read_typed(records, schemas.PURCHASES, new_folder(spark, "quarantine"))
+    return typed.withColumnRenamed(csv_exports.EXPORT_PATH, "source_path")
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each export file's column types, which shows where a type drifts between files."""
-    return csv_exports.infer_types(csv_exports.records_of_texts(load(spark, data_dir, "csv_files")))
+    records = csv_exports.records_of_texts(load(spark, data_dir, "csv_files"))
+    return csv_exports.infer_types(records).withColumnRenamed(csv_exports.EXPORT_PATH, "source_path")
 
 
 def metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,9 +39,7 @@ def read_files(spark: SparkSession, location: str) -> DataFrame:
     files.require(spark, location, "a folder or table of files")
     if tables.is_parquet(spark, location):
         return spark.read.parquet(location)
-    system, root = files.resolve(spark, location)
-    root = system.makeQualified(root)
-    outside = len(root.toString()) - len(root.getName())
+    outside = files.absolute(spark, location).rindex("/") + 1
     return spark.read.load(location, "binaryFile", recursiveFileLookup=True).select(
         F.substr("path", F.lit(outside + 1)).alias("source_path"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),

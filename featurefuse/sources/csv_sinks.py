@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurefuse.errors import SchemaError
+from featurefuse.functions.columns import PARTITION_ROW_BITS
 from featurefuse.functions.delimited import leading_fields, split_fields
 from featurefuse.runtime import files
 from featurefuse.sources import tables
@@ -36,15 +38,21 @@ def write_wide_csv(features: DataFrame, path: str, size: int) -> None:
     line = F.when(labels.contains(_WIDE_LINE_END), refusal).otherwise(
         F.concat_ws(",", labels, F.array_join(F.col("features").cast("array<string>"), ",", ""))
     )
-    writer = tables.replacing(features.select(line.alias(header)), path).options(**_DIALECT)
-    writer.csv(path, sep="\0", quote="", escapeQuotes=False, header=True, lineSep=_WIDE_LINE_END)
+    starts_file = F.monotonically_increasing_id() % 2**PARTITION_ROW_BITS == 0
+    text = F.concat(F.when(starts_file, header + _WIDE_LINE_END).otherwise(""), line)
+    writer = tables.replacing(features.select(text.alias("line")), path)
+    writer.option("maxRecordsPerFile", 0).text(path, lineSep=_WIDE_LINE_END)
 
 
-def read_wide_csv(spark: SparkSession, path: str, line_end: str = _WIDE_LINE_END) -> DataFrame:
+def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the layout of :func:`write_wide_csv` into its text columns and ``features``."""
     files.require(spark, path, "an exported feature table")
     line = F.col("value")
     header_start = ",".join([*LABEL_COLUMNS, FEATURE_PREFIX])
+    header = spark.read.text(path, lineSep="\n").first()
+    if not (header and header.value.startswith(header_start)):
+        raise SchemaError(f"The header at {path} does not start with {header_start}0")
+    line_end = _WIDE_LINE_END if header.value.endswith("\r") else "\n"
     records = spark.read.text(path, lineSep=line_end).where(~line.startswith(header_start))
     parted = records.withColumn("labels", leading_fields(line, len(LABEL_COLUMNS))).select(
         split_fields(F.col("labels")).alias("labels"),

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType
 
 from featurefuse.errors import StorageError
 from featurefuse.runtime import files
@@ -15,6 +18,12 @@ from featurefuse.sources import schemas
 
 ERROR = "error"
 _TABLE_ENTRIES = "{part-*,_SUCCESS,_temporary,.*.crc}"
+# Rows with media or vectors are large. Small row groups bound the memory of writers and readers.
+_BULKY_ROW_OPTIONS = {
+    "parquet.block.size": 8 * 1024 * 1024,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+}
 
 
 class Sorted(NamedTuple):
@@ -72,12 +81,16 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     entries = files.count_matches(spark, path, "*")
     if files.is_file(spark, path) or entries > files.count_matches(spark, path, _TABLE_ENTRIES):
         raise StorageError(f"Will not replace {path}: it holds something other than a Spark table")
+    folder = re.sub("^[^/]*:(//[^/]*)?", "", files.absolute(spark, path)) + "/"
+    if any(unquote(urlsplit(source).path).startswith(folder) for source in df.inputFiles()):
+        raise StorageError(f"Will not replace {path}: the new table is computed from it")
     return df.write.mode("overwrite")
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table, replacing an earlier one, and return the stored rows."""
-    replacing(df, path).parquet(path)
+    bulky = any(isinstance(field.dataType, (ArrayType, BinaryType)) for field in df.schema)
+    replacing(df, path).options(**_BULKY_ROW_OPTIONS if bulky else {}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
