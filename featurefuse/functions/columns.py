@@ -10,9 +10,14 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 PARTITION_ROW_BITS = 33
 
 
+def quoted(name: str) -> str:
+    """Spell a column name for SQL, even if it holds dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """Select a column by its exact name, which may hold dots, spaces or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """Select a column by its exact name."""
+    return F.expr(quoted(name))
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -27,7 +32,7 @@ def text_columns(df: DataFrame) -> list[str]:
 
 def number(name: str) -> Column:
     """Read a numeric column as double, with NaN as null."""
-    return F.nanvl(named(name).cast("double"), F.lit(None))
+    return F.expr(f"nanvl(double({quoted(name)}), NULL)")
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:

@@ -1,24 +1,21 @@
-"""Reading a recogniser's class probabilities, given as a list of (label, p) entries."""
+"""Reading a recogniser's class probabilities, given as a column of (label, p) lists."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from featurefuse.functions.columns import quoted
 
-def _valid(scores: Column) -> Column:
-    return F.filter(scores, lambda s: s["label"].isNotNull() & s["p"].isNotNull() & ~F.isnan(s["p"]))
 
-
-def leader(scores: Column) -> Column:
+def leader(scores: str) -> Column:
     """Return the most probable entry, the lowest label on a tie, or null without a valid entry."""
-    ranked = F.transform(
-        _valid(scores),
-        lambda s: F.struct((-s["p"]).alias("rank"), s["label"].alias("label"), s["p"].alias("p")),
-    )
-    return F.array_min(ranked)
+    valid = f"filter({quoted(scores)}, s -> s.label IS NOT NULL AND nanvl(s.p, NULL) IS NOT NULL)"
+    ranked = f"transform({valid}, s -> struct(-s.p AS rank, s.label AS label, s.p AS p))"
+    return F.expr(f"array_min({ranked})")
 
 
-def probability_of(scores: Column, label: Column) -> Column:
-    """Return the highest probability listed for ``label``, or null if it has no valid entry."""
-    return F.array_max(F.filter(scores, lambda s: (s["label"] == label) & ~F.isnan(s["p"]))["p"])
+def probability_of(scores: str, label: str) -> Column:
+    """Return the highest probability listed for the label in a column, or null if there is none."""
+    own = f"filter({quoted(scores)}, s -> s.label = {quoted(label)} AND NOT isnan(s.p))"
+    return F.expr(f"array_max({own}.p)")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from featurefuse.functions.columns import quoted
+
 # The characters that have Unicode's White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -15,15 +17,15 @@ UNKNOWN = "unknown"
 _DIGITS_WITHOUT_LEADING_ZEROS = "[1-9][0-9]*|0(?![0-9])"
 
 
-def strip(text: Column) -> Column:
-    """Remove Unicode white space from both ends. Spark's plain ``trim`` removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
-
-
-def clean_text(text: Column) -> Column:
-    """Strip a value and call it 'unknown' if nothing is left. Null stays null."""
-    stripped = strip(text)
-    return F.when(stripped == "", UNKNOWN).otherwise(stripped)
+def clean_text(name: str) -> Column:
+    """Trim a column's Unicode white space, and call blank values 'unknown'. Null stays null."""
+    text = f"string({quoted(name)})"
+    trimmed = f"btrim({text}, '{WHITE_SPACE}')"
+    # Trimming a set of characters is slow, and most values start and end in printable ASCII.
+    tidy = f"least({text}, right({text}, 1)) >= '!' AND greatest({text}, right({text}, 1)) < '~'"
+    return F.expr(
+        f"CASE WHEN {tidy} THEN {text} WHEN {trimmed} = '' THEN '{UNKNOWN}' ELSE {trimmed} END"
+    )
 
 
 def normalize_id(identifier: Column) -> Column:

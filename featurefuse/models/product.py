@@ -93,6 +93,11 @@ class ProductModel:
         forest = Forest.fit(preparation.dense(training), preparation.size, settings)
         return cls(media, preparation, forest), rows
 
+    @property
+    def labels(self) -> list[str]:
+        """The product names that the model can predict."""
+        return self.forest.labels
+
     def score(self, rows: DataFrame, truth: str | None = None) -> DataFrame:
         """Add ``predicted`` and ``confidence`` to merged rows, as :meth:`Forest.score` does."""
         keyed = fusion.ensure_member_key(spread(rows, _SCORING_TASK_BYTES))

@@ -19,7 +19,7 @@ _DATE_HOLDERS = (StringType, DateType, TimestampType, TimestampNTZType)
 
 def clean_strings(df: DataFrame) -> DataFrame:
     """Trim every text column and mark blank values as 'unknown'."""
-    return df.withColumns({name: clean_text(named(name)) for name in text_columns(df)})
+    return df.withColumns({name: clean_text(name) for name in text_columns(df)})
 
 
 def _date_candidates(df: DataFrame) -> list[str]:

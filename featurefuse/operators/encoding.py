@@ -44,8 +44,8 @@ def features_and_label(df: DataFrame, keep: Sequence[str] = (), target: str | No
 
 def with_product_label(df: DataFrame, target: str | None = None) -> DataFrame:
     """Keep the rows that name a product, and add its cleaned name as ``label``."""
-    product = named(target or roles.product_target(df.columns))
-    return df.where(product.isNotNull()).withColumn(LABEL, clean_text(product.cast("string")))
+    target = target or roles.product_target(df.columns)
+    return df.where(named(target).isNotNull()).withColumn(LABEL, clean_text(target))
 
 
 def label_mapping(df: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -50,7 +51,7 @@ def fuse(merged: DataFrame, *per_member: DataFrame) -> DataFrame:
 
     The member tables are stored first, so that their measured size decides whether to broadcast.
     """
-    steps = [lambda df=df: materialize(df.drop("n_rows"), "member-means") for df in per_member]
+    steps = [partial(materialize, df.drop("n_rows"), "member-means") for df in per_member]
     fused = ensure_member_key(merged)
     for stored in run_together(merged.sparkSession, *steps):
         fused = balanced_join(fused, stored, MEMBER, "left")
@@ -72,14 +73,14 @@ def first_rows(
     ``order_by`` says otherwise. A member without rows gets the first row of the whole table, or is
     left out if ``fallback`` is off.
     """
-    names = order_by or dict.fromkeys(roles.matching(merged.columns, "transaction_id", "(?s).*"))
-    order = F.struct(*[part for name in names for part in (named(name).isNull(), named(name))])
-    firsts = merged.groupBy(MEMBER).agg(
-        F.min(F.struct(order.alias("order"), F.struct(*map(named, merged.columns)).alias("row"))).alias("first")
-    )
-    overall = firsts.agg(F.min("first")).scalar()
-    return members.select(MEMBER).join(firsts, MEMBER, "left" if fallback else "inner").select(
+    names = order_by or sorted(merged.columns, key=lambda name: name != "transaction_id")
+    order = F.struct(*[part for name in names for part in (F.isnull(named(name)), named(name))])
+    candidate = F.struct(order.alias("order"), F.struct(*map(named, merged.columns)).alias("row"))
+    firsts = materialize(merged.groupBy(MEMBER).agg(F.min(candidate).alias("first")), "first-rows")
+    first_of_all = firsts.agg(F.min("first")).scalar()
+    matched = members.select(MEMBER).join(firsts, MEMBER, "left" if fallback else "inner")
+    return matched.select(
         MEMBER,
         F.isnull("first").alias("used_fallback"),
-        F.coalesce("first", overall)["row"].alias("row"),
+        F.coalesce("first", first_of_all)["row"].alias("row"),
     )

@@ -11,12 +11,14 @@ from featurefuse.functions.columns import number
 from featurefuse.functions.scores import leader
 from featurefuse.operators.joins import balanced_join
 from featurefuse.operators.roles import MEMBER
+from featurefuse.runtime.sizing import spread
 
 DEFAULT_THRESHOLD = 0.55
 # The class that stands for everyone who is not enrolled.
 STRANGER = "unauthorized"
 DENIED_FACE, DENIED_VOICE, AUTHORIZED = "denied_face", "denied_voice", "authorized"
 SWEEP_PERCENTS = tuple(range(0, 101, 5))
+LOG_BYTES_PER_TASK = 512 * 1024
 
 
 def _threshold(default: float) -> Column:
@@ -52,7 +54,7 @@ def decide(identities: DataFrame) -> DataFrame:
 
 def logged_identities(log: DataFrame, default_threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Replace the score lists of a recognition log or stream by their leaders. Copies are kept."""
-    led = log.withColumns({side: leader(F.col(f"{side}_scores")) for side in ("face", "voice")})
+    led = spread(log, LOG_BYTES_PER_TASK, costly=False).withColumns({side: leader(f"{side}_scores") for side in ("face", "voice")})
     identities = {
         f"{side}_{name}": F.col(side)[field]
         for side in ("face", "voice")

@@ -10,7 +10,7 @@ from pyspark.sql.types import AtomicType
 
 from featurefuse.functions.columns import named
 from featurefuse.runtime.scratch import pin
-from featurefuse.runtime.sizing import fits_broadcast
+from featurefuse.runtime.sizing import estimated_bytes, fits_broadcast
 
 ROWS_PER_PIECE = 50_000
 MAX_SALTED_KEYS = 1_000
@@ -27,14 +27,14 @@ def balanced_join(
 ) -> DataFrame:
     """Join on ``key``, returning the left columns and then the other right ones.
 
-    A side within the session's broadcast limit is broadcast, and nothing is shuffled. Otherwise
+    The smaller side is broadcast if it is within the session's limit for that. Otherwise
     the heaviest keys are salted: the longer side of each is cut into pieces, and the shorter side
     is repeated for every piece. All other keys join as usual. Null keys match nothing.
     """
-    if fits_broadcast(right):
-        joined = left.join(F.broadcast(right), key, how)
-    elif how == "inner" and fits_broadcast(left):
+    if how == "inner" and fits_broadcast(left) and estimated_bytes(left) < estimated_bytes(right):
         joined = F.broadcast(left).join(right, key)
+    elif fits_broadcast(right):
+        joined = left.join(F.broadcast(right), key, how)
     else:
         hot = _hot_keys(left, right, key, rows_per_piece)
         if how == "left":

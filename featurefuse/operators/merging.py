@@ -16,10 +16,13 @@ from featurefuse.operators import roles
 from featurefuse.operators.cleaning import FeatureRecipe
 from featurefuse.operators.joins import balanced_join
 from featurefuse.operators.roles import MEMBER
+from featurefuse.runtime.sizing import fits_broadcast, spread
 
 # Suffixes that keep apart the columns that profiles and purchases both have.
 PROFILE_SUFFIX, PURCHASE_SUFFIX = "_social", "_tx"
 
+_BYTES_PER_TASK = 256 * 1024
+
 
 class Aligned(NamedTuple):
     """Profiles and purchases that have exactly one column name in common: ``key``."""
@@ -30,7 +33,10 @@ class Aligned(NamedTuple):
 
     def join(self) -> DataFrame:
         """Return one row per profile and purchase with the same key, repeats included."""
-        return balanced_join(self.profiles, self.purchases, self.key)
+        purchases = self.purchases
+        if fits_broadcast(self.profiles):
+            purchases = spread(purchases, _BYTES_PER_TASK, costly=False)
+        return balanced_join(self.profiles, purchases, self.key)
 
 
 def _member_id(df: DataFrame) -> Column:

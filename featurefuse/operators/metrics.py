@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurefuse.functions.scores import leader, probability_of
+from featurefuse.operators.gates import LOG_BYTES_PER_TASK
+from featurefuse.runtime.sizing import spread
 
 MIN_PROBABILITY = sys.float_info.epsilon
 
@@ -62,15 +64,14 @@ def confusion(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def logged_predictions(log: DataFrame) -> DataFrame:
     """Turn a recognition log into one prediction per audited check and modality that has a leader."""
-    truth, scores = F.col("true_member"), F.col("scores")
     both = F.stack(F.lit(2), F.lit("face"), "face_scores", F.lit("voice"), "voice_scores")
-    checks = log.where(truth.isNotNull()).select("*", both.alias("modality", "scores"))
-    predictions = checks.select(
+    audited = spread(log.where(F.isnotnull("true_member")), LOG_BYTES_PER_TASK, costly=False)
+    predictions = audited.select("*", both.alias("modality", "scores")).select(
         "check_id",
         "modality",
         "model_version",
-        truth.alias("label"),
-        leader(scores)["label"].alias("predicted"),
-        probability_of(scores, truth).alias("p_true"),
+        F.col("true_member").alias("label"),
+        F.explode(F.array_compact(F.array(leader("scores")["label"]))).alias("predicted"),
+        probability_of("scores", "true_member").alias("p_true"),
     )
-    return predictions.where(F.isnotnull("predicted")).distinct()
+    return predictions.distinct()

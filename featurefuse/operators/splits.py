@@ -11,6 +11,7 @@ import logging
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from featurefuse.functions.columns import named
 from featurefuse.operators.joins import balanced_join
 from featurefuse.operators.ranking import with_index
-from featurefuse.runtime.scratch import materialize, pin
+from featurefuse.runtime.scratch import cached, materialize, pin
+from featurefuse.runtime.sizing import spread
 
 TEST_SHARE = 0.2
 SEED = 42
@@ -31,6 +33,7 @@ _BITS_PER_PASS = 12
 _COPIES_PER_CHUNK = 50_000
 _CUT_COLUMNS = ("_draw", "_cut", "_wanted", "_copies")
 _LOGGED_LABELS = 20
+_BYTES_PER_TASK = 1024 * 1024
 
 _log = logging.getLogger(__name__)
 
@@ -74,7 +77,7 @@ def stratified_split(
     Exactly ceil(n * test_share) rows are 'test', shared among the labels by largest remainder.
     ``identity`` names the columns that tell rows apart, by default all of them.
     """
-    drawn = _with_draw(df, label, identity or df.columns, seed)
+    drawn = _with_draw(spread(df, _BYTES_PER_TASK, costly=False), label, identity or df.columns, seed)
     cuts = _find_cuts(drawn, label, test_share)
     placed = balanced_join(drawn, cuts, label)
     inside_copies = F.col("_wanted").between(1, F.col("_copies") - 1)
@@ -120,32 +123,48 @@ def _find_cuts(drawn: DataFrame, label: str, test_share: float) -> DataFrame:
     """Find each label's last test draw ``_cut``, its ``_copies``, and how many are ``_wanted``."""
     if not 0 < test_share < 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
-    sizes = pin(class_sizes(drawn, label))
-    totals = sizes.agg(F.sum(CLASS_ROWS), F.max(CLASS_ROWS), F.count_if(F.col(CLASS_ROWS) == 1))
-    n_rows, largest, n_single = totals.first()
-    if n_single:
-        examples = [row[0] for row in sizes.where(F.col(CLASS_ROWS) == 1).take(_LOGGED_LABELS)]
-        _log.warning("%d labels have one row, so cannot be both learned and tested: %s", n_single, examples)
-    cuts = _quotas(sizes, label, n_rows or 1, test_share).withColumn("_cut", F.lit(0))
-
-    # Each pass fixes the next bits of the cut; the last sees few enough draws to take them singly.
-    coarse_bits = range(_BITS_PER_PASS, (largest or 0).bit_length(), _BITS_PER_PASS)
-    shifts = [_DRAW_BITS - bits for bits in (0, *coarse_bits, _DRAW_BITS)]
-    running = F.sum("_copies").over(Window.partitionBy(named(label)).orderBy("_cut"))
-    for settled, shift in zip(shifts, shifts[1:]):
-        buckets = (
-            balanced_join(drawn.select(named(label), "_draw"), cuts, label)
-            .where(F.shiftright("_draw", settled) == F.col("_cut"))
-            .groupBy(named(label), CLASS_ROWS, "_wanted", F.shiftright("_draw", shift).alias("_cut"))
-            .agg(F.count("*").alias("_copies"))
-            .withColumn("_before", running - F.col("_copies"))
-        )
-        last_wanted = F.greatest("_wanted", F.lit(1)) - F.col("_before")
-        holding = buckets.where(last_wanted.between(1, F.col("_copies")))
-        cuts = pin(holding.withColumn("_wanted", F.col("_wanted") - F.col("_before")).drop("_before"))
+    with cached(drawn.select(named(label), "_draw")) as draws:
+        sizes = pin(class_sizes(draws, label))
+        totals = sizes.agg(F.sum(CLASS_ROWS), F.min(CLASS_ROWS), F.max(CLASS_ROWS))
+        n_rows, smallest, largest = totals.first()
+        if smallest == 1:
+            _report_single_rows(sizes)
+        cuts = _quotas(sizes, label, n_rows or 1, test_share).withColumn("_cut", F.lit(0))
+
+        # Each pass fixes more bits of the cut; the last sees few enough draws to take them singly.
+        coarse_bits = range(_BITS_PER_PASS, (largest or 0).bit_length(), _BITS_PER_PASS)
+        for known_bits, bits in pairwise([0, *coarse_bits, _DRAW_BITS]):
+            cuts = pin(_narrow_cuts(draws, cuts, label, known_bits, bits))
     return cuts
 
 
+def _report_single_rows(sizes: DataFrame) -> None:
+    singles = sizes.where(F.col(CLASS_ROWS) == 1)
+    _log.warning(
+        "%d labels have a single row, so they cannot be both learned and tested: %s",
+        singles.count(),
+        [label for label, _ in singles.take(_LOGGED_LABELS)],
+    )
+
+
+def _narrow_cuts(
+    draws: DataFrame, cuts: DataFrame, label: str, known_bits: int, bits: int
+) -> DataFrame:
+    """Extend each cut from its first ``known_bits`` to its first ``bits``."""
+    bucket = F.shiftright("_draw", _DRAW_BITS - bits).alias("_cut")
+    running = F.sum("_copies").over(Window.partitionBy(named(label)).orderBy("_cut"))
+    return (
+        balanced_join(draws, cuts, label)
+        .where(f"shiftright(_draw, {_DRAW_BITS - known_bits}) = _cut")
+        .groupBy(named(label), CLASS_ROWS, "_wanted", bucket)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_before", running - F.col("_copies"))
+        .where("greatest(_wanted, 1) - _before BETWEEN 1 AND _copies")
+        .withColumn("_wanted", F.expr("_wanted - _before"))
+        .drop("_before")
+    )
+
+
 def _side(is_test: Column) -> Column:
     return F.when(is_test, TEST).otherwise(TRAIN)
 

@@ -45,19 +45,21 @@ class Trained:
         """Score only the test rows, and return their metrics with the size of the input."""
         predictions = self.model.score(splits.held_out_rows(self.rows), LABEL)
         sizes = self.rows.agg(F.count("*").alias("n_rows"), F.count_distinct(LABEL).alias("n_labels"))
-        return {"model": self.name, **sizes.first().asDict(), **_measure(predictions)}
+        return {"model": self.name, **sizes.first().asDict(), **self._measure(predictions)}
 
     def report(self) -> DataFrame:
         """Write and return the predictions for all rows, and write the test metrics beside them."""
         scored = self.model.score(self.rows, LABEL)
         predictions = tables.write_table(scored, self.workspace.report(f"{self.name}_predictions"))
-        measured = {self.name: _measure(splits.held_out_rows(predictions))}
+        measured = {self.name: self._measure(splits.held_out_rows(predictions))}
         write_metrics(scored.sparkSession, self.workspace.report(f"{self.name}.json"), measured)
         return predictions
 
-
-def _measure(predictions: DataFrame) -> dict:
-    return metrics.summary(predictions).withColumnRenamed("n", "n_test").first().asDict()
+    def _measure(self, predictions: DataFrame) -> dict:
+        """Return the metrics of test predictions. A label that was never trained leaves no loss."""
+        trained = F.col(LABEL).isin(self.model.labels)
+        summary = metrics.summary(predictions.withColumn("p_true", F.when(trained, F.col("p_true"))))
+        return summary.withColumnRenamed("n", "n_test").first().asDict()
 
 
 def write_metrics(spark: SparkSession, path: str, by_model: Mapping[str, Mapping]) -> None:

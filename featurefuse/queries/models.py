@@ -1,91 +1,96 @@
 """Training the three models and scoring with them.
 
-A data folder holds no models, so each query first builds and saves the ones that it needs.
+A data folder holds no models, so each query first builds and saves the ones that it needs. The
+feature tables that it builds on the way are removed again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurefuse.models import identity, product
+from featurefuse.models import identity
 from featurefuse.models.forest import Forest
 from featurefuse.models.identity import FACE, VOICE, Recogniser
+from featurefuse.models.product import ProductModel
 from featurefuse.operators import fusion
 from featurefuse.plans import build, features, scoring, training
-from featurefuse.plans.layout import AUDIO_FEATURES, IMAGE_FEATURES, MERGED_FEATURES, Workspace
+from featurefuse.plans.layout import AUDIO_FEATURES, IMAGE_FEATURES, Workspace
+from featurefuse.plans.training import Trained
 from featurefuse.queries.customers import raw_tables
 from featurefuse.queries.files import corpora
 from featurefuse.runtime.concurrency import run_together
-from featurefuse.runtime.scratch import new_folder
+from featurefuse.runtime.scratch import new_folder, temporary_folder
 from featurefuse.sources.tables import load, read_table
 
 _OUTCOME = ("split", "predicted", "confidence", "p_true")
 _SAME_CONFIDENCE = 1e-9
+# Each recogniser's corpus, the name of its feature table, and the job that builds that table.
+_ENROLMENT = {
+    FACE: ("face_files", IMAGE_FEATURES, features.build_image_features),
+    VOICE: ("voice_files", AUDIO_FEATURES, features.build_audio_features),
+}
 
 
-def _new_workspace(spark: SparkSession) -> Workspace:
-    return Workspace(new_folder(spark, "workspace"))
+def captures(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Read the camera frames and microphone clips of a data folder."""
+    return load(spark, data_dir, "face_captures"), load(spark, data_dir, "voice_captures")
 
 
 def _raw_inputs(spark: SparkSession, data_dir: str) -> build.RawInputs:
     return build.RawInputs(*raw_tables(spark, data_dir), *corpora(spark, data_dir))
 
 
-def _with_feature_tables(spark: SparkSession, data_dir: str) -> Workspace:
-    workspace = _new_workspace(spark)
-    build.build_features(_raw_inputs(spark, data_dir), workspace)
-    return workspace
+def _model_workspace(spark: SparkSession) -> Workspace:
+    return Workspace(new_folder(spark, "models"))
 
 
-def _train_recogniser(
-    recogniser: Recogniser, spark: SparkSession, data_dir: str, by_file: bool = False
-) -> training.Trained:
-    workspace = _new_workspace(spark)
-    if recogniser is FACE:
-        photos = load(spark, data_dir, "face_files")
-        table = features.build_image_features(photos, workspace.table(IMAGE_FEATURES))
-    else:
-        recordings = load(spark, data_dir, "voice_files")
-        table = features.build_audio_features(recordings, workspace.table(AUDIO_FEATURES))
-    return training.train_identity(recogniser, table.accepted, workspace, by_file)
-
+@contextmanager
+def _feature_workspace(spark: SparkSession, data_dir: str) -> Iterator[Workspace]:
+    with temporary_folder(spark, "workspace") as folder:
+        build.build_features(_raw_inputs(spark, data_dir), Workspace(folder))
+        yield Workspace(folder)
 
-def _train_recommender(spark: SparkSession, data_dir: str) -> training.Trained:
-    workspace = _with_feature_tables(spark, data_dir)
-    stored = [read_table(spark, path) for path in workspace.feature_tables]
-    return training.train_product(*stored, workspace)
 
+@contextmanager
+def trained_workspace(spark: SparkSession, data_dir: str) -> Iterator[Workspace]:
+    """Provide a data folder's feature tables and three saved models for the length of a block."""
+    with _feature_workspace(spark, data_dir) as workspace:
+        run_together(spark, *training.training_steps(spark, *workspace.feature_tables, workspace))
+        yield workspace
 
-def _identify(recogniser: Recogniser, spark: SparkSession, data_dir: str, captures: str) -> DataFrame:
-    saved = Forest.load(spark, _train_recogniser(recogniser, spark, data_dir).folder)
-    return recogniser.identify(saved, load(spark, data_dir, captures))
 
-
-def trained_workspace(spark: SparkSession, data_dir: str) -> Workspace:
-    """Build a data folder's feature tables and save all three models, without evaluating them."""
-    workspace = _with_feature_tables(spark, data_dir)
-    run_together(spark, *training.training_steps(spark, *workspace.feature_tables, workspace))
-    return workspace
+@contextmanager
+def _trained(
+    recogniser: Recogniser, spark: SparkSession, data_dir: str, by_file: bool = False
+) -> Iterator[Trained]:
+    corpus, table, build_table = _ENROLMENT[recogniser]
+    with temporary_folder(spark, "workspace") as folder:
+        stored = build_table(load(spark, data_dir, corpus), Workspace(folder).table(table))
+        yield training.train_identity(recogniser, stored.accepted, _model_workspace(spark), by_file)
 
 
 def train_face_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, evaluate and save the face model; return its prediction for every feature row."""
-    predictions = _train_recogniser(FACE, spark, data_dir).report()
-    return predictions.select("source_path", "augmentation", "member_id", *_OUTCOME)
+    with _trained(FACE, spark, data_dir) as trained:
+        return trained.report().select("source_path", "augmentation", "member_id", *_OUTCOME)
 
 
 def train_voice_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, evaluate and save the voice model; return its prediction for every feature row."""
-    predictions = _train_recogniser(VOICE, spark, data_dir).report()
-    return predictions.select("source_path", "augmentation", "member_id", *_OUTCOME)
+    with _trained(VOICE, spark, data_dir) as trained:
+        return trained.report().select("source_path", "augmentation", "member_id", *_OUTCOME)
 
 
 def train_product_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, evaluate and save the product model; return its prediction for every labelled row."""
-    predictions = _train_recommender(spark, data_dir).report()
+    with _feature_workspace(spark, data_dir) as workspace:
+        stored = [read_table(spark, path) for path in workspace.feature_tables]
+        predictions = training.train_product(*stored, _model_workspace(spark)).report()
     return predictions.select("transaction_id", "member_id", "label", *_OUTCOME)
 
 
@@ -93,39 +98,48 @@ def identity_holdout_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the face and voice models on whole files that were held out of training."""
 
     def evaluate(recogniser: Recogniser, modality: str) -> DataFrame:
-        predictions = _train_recogniser(recogniser, spark, data_dir, by_file=True).report()
-        return identity.per_file(predictions).select(F.lit(modality).alias("modality"), "*")
+        with _trained(recogniser, spark, data_dir, by_file=True) as trained:
+            per_file = identity.per_file(trained.report())
+        return per_file.select(F.lit(modality).alias("modality"), "*")
 
-    faces, voices = run_together(spark, partial(evaluate, FACE, "image"), partial(evaluate, VOICE, "audio"))
+    steps = partial(evaluate, FACE, "image"), partial(evaluate, VOICE, "audio")
+    faces, voices = run_together(spark, *steps)
     return faces.union(voices)
 
 
 def train_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, evaluate and save all three models from stored feature tables; one row per model."""
-    workspace = _with_feature_tables(spark, data_dir)
-    return training.train_all(spark, *workspace.feature_tables, workspace)
+    with _feature_workspace(spark, data_dir) as workspace:
+        return training.train_all(spark, *workspace.feature_tables, workspace)
 
 
 def build_and_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from the raw inputs to the metrics report; one row per feature table."""
-    return build.build_and_train(_raw_inputs(spark, data_dir), _new_workspace(spark))
+    with temporary_folder(spark, "workspace") as folder:
+        return build.build_and_train(_raw_inputs(spark, data_dir), Workspace(folder))
 
 
 def identify_faces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say which member each camera frame shows, and with what confidence."""
-    return _identify(FACE, spark, data_dir, "face_captures")
+    with _trained(FACE, spark, data_dir) as trained:
+        saved = Forest.load(spark, trained.folder)
+    return FACE.identify(saved, load(spark, data_dir, "face_captures"))
 
 
 def identify_voices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say which member speaks in each microphone clip, and with what confidence."""
-    return _identify(VOICE, spark, data_dir, "voice_captures")
+    with _trained(VOICE, spark, data_dir) as trained:
+        saved = Forest.load(spark, trained.folder)
+    return VOICE.identify(saved, load(spark, data_dir, "voice_captures"))
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show that the voice model scores every clip the same after being saved and loaded."""
-    trained = _train_recogniser(VOICE, spark, data_dir)
-    rows = VOICE.extract(load(spark, data_dir, "voice_captures")).withColumnRenamed("features", "vector")
-    for moment, forest in (("before", trained.model), ("after", Forest.load(spark, trained.folder))):
+    with _trained(VOICE, spark, data_dir) as trained:
+        forests = {"before": trained.model, "after": Forest.load(spark, trained.folder)}
+    clips = load(spark, data_dir, "voice_captures")
+    rows = VOICE.extract(clips).withColumnRenamed("features", "vector")
+    for moment, forest in forests.items():
         names = {"predicted": f"label_{moment}", "confidence": f"confidence_{moment}"}
         rows = forest.score(rows.withColumn("features", F.col("vector"))).withColumnsRenamed(names)
     drift = F.abs(F.col("confidence_after") - F.col("confidence_before"))
@@ -135,21 +149,17 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict one product category for everyone who has a profile or enrolment photos."""
-    trained = _train_recommender(spark, data_dir)
-    merged = read_table(spark, trained.workspace.table(MERGED_FEATURES))
-    members = fusion.known_members(
-        load(spark, data_dir, "social_profiles"), load(spark, data_dir, "face_files")
-    )
-    offers = product.ProductModel.load(spark, trained.folder).recommend(merged, members)
+    profiles, photos = load(spark, data_dir, "social_profiles"), load(spark, data_dir, "face_files")
+    with _feature_workspace(spark, data_dir) as workspace:
+        merged, faces, voices = (read_table(spark, path) for path in workspace.feature_tables)
+        trained = training.train_product(merged, faces, voices, _model_workspace(spark))
+        saved = ProductModel.load(spark, trained.folder)
+        offers = saved.recommend(merged, fusion.known_members(profiles, photos))
     return offers.select("member_id", "row.transaction_id", "used_fallback", "product", "confidence")
 
 
 def score_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide every sign-in attempt by face, then voice, releasing a product only if both agree."""
-    return scoring.score_attempts(
-        load(spark, data_dir, "auth_attempts"),
-        load(spark, data_dir, "face_captures"),
-        load(spark, data_dir, "voice_captures"),
-        trained_workspace(spark, data_dir),
-        new_folder(spark, "decisions"),
-    )
+    attempts, out = load(spark, data_dir, "auth_attempts"), new_folder(spark, "decisions")
+    with trained_workspace(spark, data_dir) as workspace:
+        return scoring.score_attempts(attempts, *captures(spark, data_dir), workspace, out)

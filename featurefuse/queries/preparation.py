@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featurefuse.operators import cleaning, encoding, merging, quantiles, splits
+from featurefuse.operators import cleaning, encoding, quantiles, splits
 from featurefuse.operators.encoding import LABEL
 from featurefuse.queries import sql_fragments as sql
-from featurefuse.queries.customers import raw_tables
+from featurefuse.queries.customers import customer_features
 from featurefuse.runtime.concurrency import run_together
 from featurefuse.runtime.scratch import new_folder
 from featurefuse.sources.tables import load, write_table
@@ -76,7 +76,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grouped_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the merged rows as training and test tables that share no purchase; list each purchase."""
-    merged = encoding.with_product_label(merging.customer_features(*raw_tables(spark, data_dir)))
+    merged = encoding.with_product_label(customer_features(spark, data_dir))
     purchases, rows = splits.grouped_split(merged, LABEL, "transaction_id")
     run_together(
         spark,

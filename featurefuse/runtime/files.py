@@ -45,12 +45,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """Name the entries of a folder that match a glob pattern."""
-    system, location = resolve(spark, child(folder, pattern))
-    return [status.getPath().getName() for status in system.globStatus(location) or []]
-
-
 def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
     """Count the entries of a folder that match a glob pattern, without fetching their names."""
     system, location = resolve(spark, child(folder, pattern))

@@ -25,7 +25,7 @@ def ship_package(spark: SparkSession) -> None:
     with _lock:
         if context.applicationId in _served_applications or not _PACKAGE.is_dir():
             return
-        archive = files.child(scratch.new_folder(spark, "code"), f"{_PACKAGE.name}-sources.zip")
+        archive = scratch.new_folder(spark, "sources") + ".zip"
         files.write_bytes(spark, archive, _zipped_sources())
         system, location = files.resolve(spark, archive)
         context.addPyFile(system.makeQualified(location).toUri().toString())

@@ -17,21 +17,23 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def idle_core_partitions(df: DataFrame, bytes_per_task: int) -> int | None:
-    """Return how many partitions would put idle cores to work on a table, if any would.
+def idle_core_partitions(df: DataFrame, bytes_per_task: int, costly: bool = True) -> int | None:
+    """Return how many partitions would put idle cores to work on a small table, if any would.
 
-    A table with a full file split for every core needs none, so large inputs are never shuffled
-    for this reason.
+    Large inputs are never shuffled for this reason. A table counts as large once every core gets
+    the smallest file split, or a full one if its rows are ``costly`` compared with a shuffle.
     """
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores, settings = spark.sparkContext.defaultParallelism, spark._jconf
+    split = settings.filesMaxPartitionBytes() if costly else settings.filesOpenCostInBytes()
     size = estimated_bytes(df)
-    if size <= bytes_per_task or size >= cores * spark._jconf.filesMaxPartitionBytes():
+    if not bytes_per_task < size < cores * split:
         return None
-    return min(cores, math.ceil(size / bytes_per_task))
+    wanted = min(cores, math.ceil(size / bytes_per_task))
+    return wanted if len(df.inputFiles()) < wanted else None
 
 
-def spread(df: DataFrame, bytes_per_task: int) -> DataFrame:
-    """Share a table that is small on disk but costly per row among the cores."""
-    partitions = idle_core_partitions(df, bytes_per_task)
+def spread(df: DataFrame, bytes_per_task: int, costly: bool = True) -> DataFrame:
+    """Share a table among the cores if it has too few file splits to keep them busy."""
+    partitions = not df.isStreaming and idle_core_partitions(df, bytes_per_task, costly)
     return df.repartition(partitions) if partitions else df

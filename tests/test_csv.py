@@ -16,7 +16,7 @@ from tests.comparison import assert_rows, rows_of
 
 SCHEMA = "id bigint, note string, rating double"
 DIRTY = (
-    '﻿id,note,rating\r\n1,"a,""b""\nc", 2.5 \r\n\r\n"NA", kept ,"null"\r\n3\r\n'
+    '\ufeffid,note,rating\r\n1,"a,""b""\nc", 2.5 \r\n\r\n"NA", kept ,"null"\r\n3\r\n'
     '4,x,1,\r\n"1,250",x,1\r\n5.0,x,1\r\n6,x,1d\r\n9223372036854775808,x,1\r\n+7,12" disc,1e1'
 )
 ACCEPTED = [(1, 'a,"b"\nc', 2.5), (None, " kept ", None), (3, None, None), (7, '12" disc', 10.0)]
@@ -71,7 +71,7 @@ def test_types_are_inferred_across_a_folder(spark, tmp_path):
 def slow_records(spark, data_dir, folder=""):
     """Yield each file's path, header and padded records, as Python's csv module reads them."""
     for path, _, content in rows_of(load(spark, data_dir, "csv_files")):
-        lines = [line for line in csv.reader(io.StringIO((content or "").lstrip("﻿"), "")) if line]
+        lines = [line for line in csv.reader(io.StringIO((content or "").lstrip("\ufeff"), "")) if line]
         if lines and path.startswith(folder):
             width = len(lines[0])
             padded = [line + [""] * (width - len(line)) for line in lines[1:] if len(line) <= width]

@@ -39,13 +39,13 @@ def test_ids_keep_their_first_digits(table):
 def test_text_loses_only_outer_white_space(table):
     cases = {
         "\t a  b\n": "a  b",
-        "　星\xa0": "星",
-        "   ": "unknown",
+        "\u3000星\xa0": "星",
+        " \u2003 ": "unknown",
         "": "unknown",
-        "​x": "​x",
+        "\u200bx": "\u200bx",
         None: None,
     }
-    check(table, text.clean_text, cases)
+    check(table, lambda _: text.clean_text("value"), cases)
 
 
 def test_only_real_iso_days_are_dates(table):
@@ -71,9 +71,9 @@ def test_leader_skips_invalid_entries_and_breaks_ties_by_label(table):
         None,
     ]
     rows = table("id int, s array<struct<label: string, p: double>>", list(enumerate(lists)))
-    best, own = scores.leader(F.col("s")), scores.probability_of(F.col("s"), F.lit("a"))
+    best, own = scores.leader("s"), scores.probability_of("s", "truth")
     assert_rows(
-        rows.select("id", best["label"], best["p"], own),
+        rows.withColumn("truth", F.lit("a")).select("id", best["label"], best["p"], own),
         [(0, "a", 0.5, 0.5), (1, "b", 0.1, None), (2, "a", 0.3, 0.3)]
         + [(number, None, None, None) for number in (3, 4)],
     )
