@@ -42,7 +42,11 @@ _LOCATIONS = {
 }
 _SETTINGS = {
     "--key": {"help": "the column to join on, instead of a guess"},
-    "--date-format": {"action": "append", "default": [], "help": "a further date pattern to accept"},
+    "--date-format": {
+        "action": "append",
+        "default": [],
+        "help": "a further date pattern to accept",
+    },
     "--quarantine": {"help": "where to put bad CSV records, which otherwise stop the job"},
     "--as-csv": {"action": "store_true", "help": "write CSV instead of Parquet"},
     "--export-csv": {"help": "where to write a CSV copy as well"},
@@ -74,7 +78,7 @@ def _captures(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFram
     return scoring.as_captures(read_files(spark, args.frames), read_files(spark, args.clips))
 
 
-def _print_counts(written: tables.Sorted) -> None:
+def _print_counts(written: tables.Triaged) -> None:
     print(f"{written.accepted.count()} feature rows; {written.rejected.count()} files set aside")
 
 
@@ -174,7 +178,8 @@ def _stream_score(spark: SparkSession, args: Namespace) -> None:
     """Decide sign-in attempts as they arrive."""
     attempts = tables.stream_table(spark, args.source, schemas.ATTEMPTS)
     fixed = *_captures(spark, args), Workspace(args.workspace)
-    jobs.score_attempts(attempts, *fixed, args.out, args.interval, args.threshold).awaitTermination()
+    query = jobs.score_attempts(attempts, *fixed, args.out, args.interval, args.threshold)
+    query.awaitTermination()
 
 
 @_command("stream-merge", "--source --profiles --purchases --out --quarantine --interval")

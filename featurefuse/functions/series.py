@@ -18,7 +18,9 @@ def mean(series: Column) -> Column:
 
 def deviation(series: Column, centre: Column) -> Column:
     """Return the population standard deviation, given a column that holds the series' mean."""
-    squares = F.aggregate(series, F.lit(0.0), lambda running, x: running + (x - centre) * (x - centre))
+    squares = F.aggregate(
+        series, F.lit(0.0), lambda running, x: running + (x - centre) * (x - centre)
+    )
     return F.sqrt(F.try_divide(squares, F.array_size(series)))
 
 

@@ -50,16 +50,17 @@ class _Bits:
 
     def _peek(self) -> int:
         byte, data = self._at >> 3, self._data
-        return (data[byte] << 16 | data[byte + 1] << 8 | data[byte + 2]) >> 8 - self._at % 8 & 0xFFFF
+        window = data[byte] << 16 | data[byte + 1] << 8 | data[byte + 2]
+        return (window >> (8 - self._at % 8)) & 0xFFFF
 
     def unsigned(self, size: int) -> int:
-        value = self._peek() >> 16 - size
+        value = self._peek() >> (16 - size)
         self._at += size
         return value
 
     def signed(self, size: int) -> int:
         value = self.unsigned(size)
-        return value if 2 * value >> size else value + 1 - (1 << size)
+        return value if 2 * value >= 1 << size else value + 1 - (1 << size)
 
     def symbol(self, codes: list[tuple[int, int]]) -> int:
         size, value = codes[self._peek()]
@@ -131,7 +132,7 @@ def _code_table(counts: bytes, symbols: bytes) -> list[tuple[int, int]]:
     sizes = [size for size, count in enumerate(counts, 1) for _ in range(count)]
     table: list[tuple[int, int]] = []
     for size, symbol in zip(sizes, symbols):
-        table += [(size, symbol)] * (1 << 16 - size)
+        table += [(size, symbol)] * 2 ** (16 - size)
     return table
 
 

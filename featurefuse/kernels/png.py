@@ -91,7 +91,8 @@ def _undo_average(residuals: list[int], above: list[int]) -> list[int]:
 def _undo_paeth(residuals: list[int], above: list[int]) -> list[int]:
     values, left, corner = [], 0, 0
     for residual, up in zip(residuals, above):
-        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+        to_left, to_up = abs(up - corner), abs(left - corner)
+        to_corner = abs(left + up - 2 * corner)
         if to_left > to_up or to_left > to_corner:
             left = up if to_up <= to_corner else corner
         left, corner = (residual + left) & 255, up

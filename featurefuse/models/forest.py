@@ -33,9 +33,11 @@ from featurefuse.runtime.scratch import cached
 MAX_CLASSES = 10_000
 
 _MANIFEST = "model.json"
-_MIN_ROWS_PER_GROVE = 1_000
+_ROWS_PER_EXTRA_GROVE = 1_000
 # Partitions stay small until a grove has this many, and then grow, because each sends histograms.
-_SMALL_PARTITIONS, _SMALL_PARTITION_VALUES, _LARGE_PARTITION_VALUES = 32, 2**23, 2**27
+_SMALL_PARTITIONS = 32
+_SMALL_PARTITION_VALUES = 2**23
+_LARGE_PARTITION_VALUES = 2**27
 
 
 @dataclass(frozen=True)
@@ -83,17 +85,12 @@ class Forest:
             if not 0 < len(sizes) <= MAX_CLASSES:
                 raise DataError(f"Training needs rows of between 1 and {MAX_CLASSES:,} classes")
             labels, n_rows = sorted(sizes), sum(sizes.values())
-            if settings.deal == "columns":
-                shares = [examples.withColumn("values", F.col(name)) for name in patches]
-            else:
-                count = min(settings.groves, settings.trees, math.ceil(n_rows / _MIN_ROWS_PER_GROVE))
-                whole = examples.withColumn("values", F.col(*patches))
-                shares = [whole.where(F.pmod("key", count) == index) for index in range(count)]
-                n_rows = math.ceil(n_rows / count)
-
-            learners = _learners(settings, len(shares), width, len(labels))
-            partitions = _partitions(n_rows * (width / len(patches) + settings.trees / len(shares)))
-            steps = [partial(_grow, *pair, labels, partitions) for pair in zip(learners, shares)]
+            hands = _deal(examples, list(patches), n_rows, settings)
+            learners = _learners(settings, len(hands), width, len(labels))
+            # MLlib keeps each row's features, and its place in each of the grove's trees.
+            values_per_row = width + settings.trees * len(patches) / len(hands)
+            partitions = _partitions(n_rows * values_per_row / len(hands))
+            steps = [partial(_grow, *pair, labels, partitions) for pair in zip(learners, hands)]
             return cls(settings, width, labels, run_together(training.sparkSession, *steps))
 
     def score(self, df: DataFrame, truth: str | None = None) -> DataFrame:
@@ -102,23 +99,26 @@ class Forest:
         A tie goes to the lowest label. With ``truth``, ``p_true`` is the probability of the label
         in that column, 0 if it was never trained.
         """
-        kept = [name for name in df.columns if name != "features"]
+        labels, all_votes = F.lit(self.labels), series.total(F.col("_votes"))
+        most_votes = F.array_max("_votes")
+        winner = F.element_at(labels, F.array_position("_votes", most_votes).cast("int"))
+        results = [winner.alias("predicted"), (most_votes / all_votes).alias("confidence")]
+        if truth:
+            own_votes = F.get("_votes", _label_index(self.labels, truth))
+            results.append((F.zeroifnull(own_votes) / all_votes).alias("p_true"))
+        kept = [named(name) for name in df.columns if name != "features"]
+        return self._with_votes(df).select(*kept, *results)
+
+    def _with_votes(self, df: DataFrame) -> DataFrame:
+        """Add ``_votes``: each label's probability, summed over the trees of all groves."""
         patches = _patches(self.width, self.settings)
         ballots = [f"_votes_{index}" for index in range(len(self.groves))]
         voted = df.withColumns({name: array_to_vector(patch) for name, patch in patches.items()})
         for grove, patch, ballot in zip(self.groves, cycle(patches), ballots):
             voted = grove.vote(voted, patch, ballot)
+        voted = voted.withColumns({ballot: vector_to_array(ballot) for ballot in ballots})
         total = " + ".join(f"{ballot}[at]" for ballot in ballots)
-        counted = voted.withColumns({ballot: vector_to_array(ballot) for ballot in ballots})
-        counted = counted.withColumn("_votes", F.expr(f"transform(_votes_0, (_, at) -> {total})"))
-
-        labels, best, cast = F.lit(self.labels), F.array_max("_votes"), series.total(F.col("_votes"))
-        winner = F.element_at(labels, F.array_position("_votes", best).cast("int"))
-        results = [winner.alias("predicted"), (best / cast).alias("confidence")]
-        if truth:
-            own = F.get("_votes", F.array_position(labels, F.col(truth)).cast("int") - 1)
-            results.append((F.zeroifnull(own) / cast).alias("p_true"))
-        return counted.select(*map(named, kept), *results)
+        return voted.withColumn("_votes", F.expr(f"transform({ballots[0]}, (_, at) -> {total})"))
 
     def save(self, spark: SparkSession, folder: str, *extras: Callable[[], object]) -> None:
         """Write the groves and the label mapping, replacing earlier ones.
@@ -157,11 +157,28 @@ def _patches(width: int, settings: ForestSettings) -> dict[str, Column]:
     count = min(settings.groves, settings.trees, width) if settings.deal == "columns" else 1
     if count == 1 and not settings.levels:
         return {"_patch_0": F.col("features")}
-    value = f"tinyint(sqrt(features[at]) * {settings.levels})" if settings.levels else "features[at]"
-    return {
-        f"_patch_{first}": F.expr(f"transform(sequence({first}, {width - 1}, {count}), at -> {value})")
-        for first in range(count)
-    }
+    value = "features[at]"
+    if settings.levels:
+        value = f"tinyint(sqrt({value}) * {settings.levels})"
+    strides = [f"sequence({first}, {width - 1}, {count})" for first in range(count)]
+    patches = [f"transform({positions}, at -> {value})" for positions in strides]
+    return {f"_patch_{index}": F.expr(patch) for index, patch in enumerate(patches)}
+
+
+def _deal(
+    examples: DataFrame, patches: list[str], n_rows: int, settings: ForestSettings
+) -> list[DataFrame]:
+    """Return each grove's rows, with the features that it sees as ``values``."""
+    if settings.deal == "columns":
+        return [examples.withColumnRenamed(patch, "values") for patch in patches]
+    count = min(settings.groves, settings.trees, math.ceil(n_rows / _ROWS_PER_EXTRA_GROVE))
+    rows = examples.withColumnRenamed(patches[0], "values")
+    return [rows.where(f"pmod(key, {count}) = {index}") for index in range(count)]
+
+
+def _label_index(labels: list[str], column: str) -> Column:
+    """Return the position of a column's value among the labels, or -1."""
+    return F.array_position(F.lit(labels), named(column)).cast("int") - 1
 
 
 def _partitions(n_values: float) -> int:
@@ -169,7 +186,9 @@ def _partitions(n_values: float) -> int:
     return max(small, math.ceil(n_values / _LARGE_PARTITION_VALUES))
 
 
-def _learners(settings: ForestSettings, count: int, width: int, n_classes: int) -> list[GroveLearner]:
+def _learners(
+    settings: ForestSettings, count: int, width: int, n_classes: int
+) -> list[GroveLearner]:
     candidates = width * settings.split_share if settings.split_share else math.sqrt(width)
     return [
         GroveLearner(
@@ -194,7 +213,7 @@ def _grow(
     mean_size = sum(sizes.values()) / len(sizes)
     # Single-precision weights add up exactly in double precision, in whatever order tasks finish.
     weights = F.lit([mean_size / sizes.get(label, 1) for label in labels]).cast("array<float>")
-    index = F.array_position(F.lit(labels), F.col("label")).cast("int") - 1
+    index = _label_index(labels, "label")
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(labels))}}
     ordered = examples.repartition(partitions, "key").sortWithinPartitions("key")
     return learner.fit(

@@ -26,7 +26,9 @@ class Grove(RandomForestClassificationModel):
     def vote(self, df: DataFrame, features: str, votes: str) -> DataFrame:
         """Add the vector ``votes``: the class probabilities of all trees, summed."""
         unused = {self.probabilityCol: "", self.predictionCol: ""}
-        return self.transform(df, {self.featuresCol: features, self.rawPredictionCol: votes, **unused})
+        return self.transform(
+            df, {self.featuresCol: features, self.rawPredictionCol: votes, **unused}
+        )
 
 
 class GroveLearner(RandomForestClassifier):

@@ -79,12 +79,12 @@ class ProductModel:
         labelled = with_product_label(fusion.ensure_member_key(merged), target).drop(target)
         rows, media = run_together(
             merged.sparkSession,
-            lambda: materialize(splits.stratified_split(labelled, LABEL).drop(splits.CLASS_ROWS), "split"),
+            lambda: splits.stratified_split(labelled, LABEL).drop(splits.CLASS_ROWS),
             lambda: pin(condense_media(image_features, audio_features)),
         )
         training = balanced_join(splits.training_rows(rows), media, MEMBER, "left")
-        raw_dates = [name for name in training.columns if f"{name}_year" in training.columns]
-        usable = training.drop(LABEL, splits.SPLIT, *raw_dates, *roles.identifiers(training.columns))
+        raw_dates = [name for name in rows.columns if f"{name}_year" in rows.columns]
+        usable = training.drop(LABEL, splits.SPLIT, *raw_dates, *roles.identifiers(rows.columns))
         numeric = numeric_columns(usable)
         categorical = [name for name in usable.columns if name not in numeric]
         preparation = Preparation.fit(training, numeric, categorical, MIN_CATEGORY_SHARE)

@@ -27,9 +27,18 @@ NOISE_SEED = 42
 ENVELOPE_POINTS = 11_025
 
 # The voice features in vector order: four statistics of each frame series, then the duration.
-SERIES_NAMES = (*(f"mfcc_{n + 1}" for n in range(signals.MFCC_COUNT)), "rolloff", "centroid", "zcr", "rms")
+SERIES_NAMES = (
+    *(f"mfcc_{n + 1}" for n in range(signals.MFCC_COUNT)),
+    "rolloff",
+    "centroid",
+    "zcr",
+    "rms",
+)
 STATISTICS = {"mean": np.mean, "std": np.std, "min": np.min, "max": np.max}
-FEATURE_NAMES = (*(f"{name}_{stat}" for name in SERIES_NAMES for stat in STATISTICS), "duration_sec")
+FEATURE_NAMES = (
+    *(f"{name}_{stat}" for name in SERIES_NAMES for stat in STATISTICS),
+    "duration_sec",
+)
 
 _CLIP = {"sample_rate": pa.int32(), "n_samples": pa.int32(), "samples": FLOATS}
 _VARIANT = {"augmentation": pa.string()}
@@ -67,14 +76,16 @@ def load_clips(files: DataFrame, strict: bool = False, decoder: Decoder | None =
 def augmented_features(
     files: DataFrame, strict: bool = False, decoder: Decoder | None = None, seed: int = NOISE_SEED
 ) -> DataFrame:
-    """Give each audio file one row of named features per ``augmentation``, or one with an ``error``."""
+    """Give each audio file a row of named features per ``augmentation``, or an ``error``."""
 
     def expand(path: str, clip: tuple[int, np.ndarray]) -> Iterator[tuple]:
         rate, samples = clip
         return ((name, _vector(variant, rate)) for name, variant in _variants(samples, path, seed))
 
     outputs = {**_VARIANT, "features": DOUBLES}
-    vectors = map_files(spread(files, _TASK_BYTES), _with_fallback(decoder), expand, outputs, strict)
+    vectors = map_files(
+        spread(files, _TASK_BYTES), _with_fallback(decoder), expand, outputs, strict
+    )
     columns = [f"features[{index}] AS {name}" for index, name in enumerate(FEATURE_NAMES)]
     return vectors.selectExpr("*", *columns).drop("features")
 
@@ -157,8 +168,8 @@ def duration() -> Column:
 def usable_clips(clips: DataFrame) -> DataFrame:
     """Keep the clips that have a positive rate and samples, all of them finite."""
     # NaN sorts above infinity, and searching an array with a null entry in vain gives null.
-    bounded = F.array_max("samples") < float("inf")
-    return _with_samples(clips).where(bounded & ~F.array_contains("samples", F.lit(float("-inf")).cast("float")))
+    finite = "array_max(samples) < float('inf') AND NOT array_contains(samples, float('-inf'))"
+    return _with_samples(clips).where(finite)
 
 
 def signal_summary(clips: DataFrame) -> DataFrame:

@@ -23,7 +23,9 @@ def clean_strings(df: DataFrame) -> DataFrame:
 
 
 def _date_candidates(df: DataFrame) -> list[str]:
-    return roles.date_candidates([f.name for f in df.schema if isinstance(f.dataType, _DATE_HOLDERS)])
+    return roles.date_candidates(
+        [f.name for f in df.schema if isinstance(f.dataType, _DATE_HOLDERS)]
+    )
 
 
 def _day(df: DataFrame, name: str, formats: Sequence[str]) -> Column:
@@ -40,7 +42,7 @@ def find_date_columns(df: DataFrame, formats: Sequence[str] = ()) -> list[str]:
 def add_date_parts(
     df: DataFrame, columns: Sequence[str] | None = None, formats: Sequence[str] = ()
 ) -> DataFrame:
-    """Append ``_year``, ``_month``, ``_day`` and ``_dow`` for each date column; null for non-dates."""
+    """Append ``_year``, ``_month``, ``_day`` and ``_dow`` per date column; null if no date."""
     names = find_date_columns(df, formats) if columns is None else columns
     days = {f"_day_{index}": _day(df, name, formats) for index, name in enumerate(names)}
     parts = {
@@ -56,7 +58,9 @@ def fill_numbers(df: DataFrame, values: Mapping[str, float | None]) -> DataFrame
     return df.withColumns({name: F.coalesce(number(name), F.lit(v)) for name, v in values.items()})
 
 
-def fill_median(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
+def fill_median(
+    df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True
+) -> DataFrame:
     """Fill the gaps of numeric columns, by default all of them, with their own medians."""
     names = numeric_columns(df) if columns is None else columns
     return fill_numbers(df, quantiles.medians(df, names, exact))

@@ -29,16 +29,18 @@ LABEL, LABEL_INDEX = "label", "label_index"
 _VOCABULARY = "column int, value string, n bigint, slot bigint"
 
 
-def features_and_label(df: DataFrame, keep: Sequence[str] = (), target: str | None = None) -> DataFrame:
+def features_and_label(
+    df: DataFrame, keep: Sequence[str] = (), target: str | None = None
+) -> DataFrame:
     """Split each row into its target as text, its other numeric values and its remaining values."""
     target = target or roles.product_target(df.columns)
     numeric = [name for name in numeric_columns(df) if name != target]
-    other = [name for name in df.columns if name != target and name not in numeric]
+    texts = [named(name).cast("string") for name in df.columns if name not in (target, *numeric)]
     return df.select(
         *map(named, keep),
         named(target).cast("string").alias(LABEL),
         F.array(*map(number, numeric)).cast("array<double>").alias("numeric_values"),
-        F.array(*[named(name).cast("string") for name in other]).cast("array<string>").alias("categorical_values"),
+        F.array(*texts).cast("array<string>").alias("categorical_values"),
     )
 
 
@@ -79,12 +81,15 @@ def modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
 
 def fill_text(df: DataFrame, values: Mapping[str, str]) -> DataFrame:
     """Replace null with each column's given value. The columns become text."""
-    return df.withColumns({k: F.coalesce(named(k).cast("string"), F.lit(v)) for k, v in values.items()})
+    return df.withColumns(
+        {k: F.coalesce(named(k).cast("string"), F.lit(v)) for k, v in values.items()}
+    )
 
 
 def one_hot(training: DataFrame, df: DataFrame, column: str) -> DataFrame:
     """Add ``indicators``, one per training value in ascending order; all 0 for null or unseen."""
-    categories = with_index(training.select(named(column)).dropna().distinct(), [named(column)], "_slot")
+    values = training.select(named(column)).dropna().distinct()
+    categories = with_index(values, [named(column)], "_slot")
     size, slot = categories.count(), F.col("_slot").cast("int")
     hot = F.concat(_zeros(slot), F.array(F.lit(1)), _zeros(size - 1 - slot))
     placed = balanced_join(df, categories, column, "left")
@@ -110,7 +115,11 @@ class Preparation:
 
     @classmethod
     def fit(
-        cls, training: DataFrame, numeric: Sequence[str], categorical: Sequence[str], min_share: float = 0
+        cls,
+        training: DataFrame,
+        numeric: Sequence[str],
+        categorical: Sequence[str],
+        min_share: float = 0,
     ) -> Preparation:
         """Learn from the training rows. A column without values gets no positions.
 
@@ -141,27 +150,27 @@ class Preparation:
         return len(self.medians) + self.n_indicators
 
     def sparse(self, df: DataFrame) -> DataFrame:
-        """Add each row's vector as its ``size`` and the ``indices`` and ``entries`` that are not 0."""
-        numbers = F.transform("_numbers", lambda x, at: F.struct(at.alias("index"), x.alias("entry")))
-        ones = F.transform(
-            F.array_compact("_slots"),
-            lambda slot: F.struct((slot + len(self.medians)).alias("index"), F.lit(1.0).alias("entry")),
-        )
-        filled = F.filter(F.concat(numbers, ones), lambda cell: cell["entry"] != 0)
-        return self._encode(df).withColumn("_filled", filled).select(
+        """Add each row's vector as its ``size`` and its non-zero ``indices`` and ``entries``."""
+        numbers = "transform(_numbers, (x, at) -> struct(at AS index, x AS entry))"
+        one = f"struct(slot + {len(self.medians)} AS index, 1D AS entry)"
+        ones = f"transform(array_compact(_slots), slot -> {one})"
+        cells = F.expr(f"filter(concat({numbers}, {ones}), cell -> cell.entry <> 0)")
+        encoded = self._encode(df).withColumn("_cells", cells)
+        return encoded.select(
             "_row.*",
             F.lit(self.size).alias("size"),
-            F.col("_filled.index").alias("indices"),
-            F.col("_filled.entry").alias("entries"),
+            F.col("_cells.index").alias("indices"),
+            F.col("_cells.entry").alias("entries"),
         )
 
     def dense(self, df: DataFrame) -> DataFrame:
         """Add each row's vector in full, as the array ``features``."""
-        flags = ", ".join(f"double(array_contains(_slots, {n}) IS TRUE)" for n in range(self.n_indicators))
-        return self._encode(df).selectExpr("_row.*", f"concat(_numbers, array({flags})) AS features")
+        flags = [f"if(array_contains(_slots, {slot}), 1D, 0D)" for slot in range(self.n_indicators)]
+        vector = f"concat(_numbers, array({', '.join(flags)})) AS features"
+        return self._encode(df).selectExpr("_row.*", vector)
 
     def _encode(self, df: DataFrame) -> DataFrame:
-        """Return each unchanged ``_row`` with its filled ``_numbers`` and its categories' ``_slots``."""
+        """Return each unchanged ``_row`` with its filled ``_numbers`` and category ``_slots``."""
         rows = df.withColumn("_row", F.struct(*map(named, df.columns)))
         rows, slots = fill_text(fill_numbers(rows, self.medians), self.modes), []
         for name in self.modes:

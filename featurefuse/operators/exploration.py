@@ -19,6 +19,7 @@ from featurefuse.operators.profiling import QUARTILE_NAMES, centred
 from featurefuse.operators.quantiles import QUARTILES, Distribution, distributions
 from featurefuse.operators.ranking import with_index
 from featurefuse.runtime.concurrency import run_together
+from featurefuse.runtime.scratch import local_table
 
 DENSITY_POINTS = 200
 FENCE_FACTOR = 1.5
@@ -38,35 +39,53 @@ def _automatic_bins(values: Distribution) -> int:
     return max(_sturges_bins(values), math.ceil(scaled_range / (2 * (q3 - q1))) if q3 > q1 else 0)
 
 
+_BIN_RULES = {"auto": _automatic_bins, "sturges": _sturges_bins}
+
+
+class _Grid(NamedTuple):
+    """A column's equally wide bins: ``n_bins`` of them over ``span``, starting at ``low``."""
+
+    column: str
+    low: float
+    span: float
+    n_bins: int
+
+    @classmethod
+    def over(cls, column: str, values: Distribution, bins: int | str) -> _Grid:
+        span = values.maximum - values.minimum
+        if not span:
+            return cls(column, values.minimum - 0.5, 1.0, 1)
+        n_bins = _BIN_RULES[bins](values) if isinstance(bins, str) else bins
+        return cls(column, values.minimum, span, n_bins)
+
+    def bin(self) -> Column:
+        position = F.floor((number(self.column) - self.low) * self.n_bins / self.span)
+        return F.when(position >= self.n_bins, self.n_bins - 1).otherwise(position)
+
+
 def histograms(df: DataFrame, columns: Sequence[str], bins: int | str = "auto") -> DataFrame:
     """Count each column in equally wide bins, empty ones included; the last bin is closed.
 
     ``bins`` is a number, 'sturges' or 'auto'. A constant column gets one bin of width 1.
     """
-    rules = {"auto": _automatic_bins, "sturges": _sturges_bins}
-    rule = rules[bins] if isinstance(bins, str) else lambda _: bins
-    grids, placed = [], []
-    for name, values in distributions(df, columns, QUARTILES if bins == "auto" else ()).items():
-        if not values.count:
-            continue
-        span = values.maximum - values.minimum
-        low, span, count = (values.minimum, span, rule(values)) if span else (values.minimum - 0.5, 1.0, 1)
-        position = F.least(F.floor((number(name) - low) * count / span), F.lit(count - 1))
-        placed.append(F.when(number(name).isNotNull(), position))
-        grids.append((name, low, span, count))
     spark = df.sparkSession
+    found = distributions(df, columns, QUARTILES if bins == "auto" else ())
+    grids = [_Grid.over(name, values, bins) for name, values in found.items() if values.count]
     if not grids:
-        return spark.createDataFrame([], "feature string, bin int, lo double, hi double, n bigint")
+        return local_table(spark, [], "feature string, bin int, lo double, hi double, n bigint")
 
-    hits = df.select(F.posexplode(F.array(*placed)).alias("grid", "bin"), F.lit(1).alias("n"))
-    empty = [spark.range(grid[-1]).select(F.lit(at), "id", F.lit(0)) for at, grid in enumerate(grids)]
-    counts = reduce(DataFrame.union, empty, hits.dropna()).groupBy("grid", "bin").agg(F.sum("n").alias("n"))
-    name, low, span, count = (F.get(F.lit(list(values)), "grid") for values in zip(*grids))
+    placed = F.posexplode(F.array(*[grid.bin() for grid in grids])).alias("grid", "bin")
+    hits = df.select(placed, F.lit(1).alias("n")).dropna()
+    for index, grid in enumerate(grids):
+        hits = hits.union(spark.range(grid.count).select(F.lit(index), "id", F.lit(0)))
+    counts = hits.groupBy("grid", "bin").agg(F.sum("n").alias("n"))
+
+    column, low, span, n_bins = (F.get(F.lit(list(field)), "grid") for field in zip(*grids))
     return counts.select(
-        name.alias("feature"),
+        column.alias("feature"),
         F.col("bin").cast("int"),
-        (low + F.col("bin") * span / count).alias("lo"),
-        (low + (F.col("bin") + 1) * span / count).alias("hi"),
+        (low + F.col("bin") * span / n_bins).alias("lo"),
+        (low + (F.col("bin") + 1) * span / n_bins).alias("hi"),
         "n",
     )
 
@@ -85,7 +104,7 @@ def density_curve(df: DataFrame, column: str, points: int = DENSITY_POINTS) -> D
     summary = values.agg(F.count("*"), F.stddev_samp("value"), F.min("value"), F.max("value"))
     n, deviation, low, high = summary.first()
     if low == high:
-        return df.sparkSession.createDataFrame([], "point int, x double, density double")
+        return local_table(df.sparkSession, [], "point int, x double, density double")
     bandwidth = deviation * n**-0.2
     x = low + F.col("point") * (high - low) / (points - 1)
     distance = (x - F.col("value")) / bandwidth
@@ -96,7 +115,10 @@ def density_curve(df: DataFrame, column: str, points: int = DENSITY_POINTS) -> D
         .count()
         .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .groupBy("point")
-        .agg(x.alias("x"), F.when(density < _NEGLIGIBLE_DENSITY, 0).otherwise(density).alias("density"))
+        .agg(
+            x.alias("x"),
+            F.when(density < _NEGLIGIBLE_DENSITY, 0).otherwise(density).alias("density"),
+        )
     )
 
 
@@ -128,7 +150,7 @@ def box_summary(df: DataFrame, column: str) -> DataFrame:
 
 
 def box_outliers(df: DataFrame, column: str) -> tuple[DataFrame, Box]:
-    """Return the rows outside the fences, each with its ``side`` and the five statistics, and the box."""
+    """Return the rows outside the fences with their ``side`` and the box's figures, and the box."""
     box = Box(*box_summary(df, column).first())
     low, high = number(column) < F.lit(box.whisker_low), number(column) > F.lit(box.whisker_high)
     figures = {name: F.lit(value).cast("double") for name, value in zip(Box._fields[:5], box)}
@@ -188,7 +210,7 @@ def monthly_counts(df: DataFrame, column: str = "purchase_date") -> DataFrame:
 
 
 def exploration_report(profiles: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Compute six panels as ``panel``, ``item`` and ``value``; one without its column is left out."""
+    """Compute six panels of ``item`` and ``value``; a panel without its column is left out."""
     roles.require_columns(profiles.columns, ["engagement_score"], "profiles")
     roles.require_columns(purchases.columns, ["purchase_amount"], "purchases")
     panels: dict[str, Callable[[], DataFrame]] = {

@@ -60,12 +60,17 @@ def fuse(merged: DataFrame, *per_member: DataFrame) -> DataFrame:
 
 def known_members(profiles: DataFrame, photos: DataFrame) -> DataFrame:
     """List everyone who has a profile or a folder of enrolment photos."""
-    customers = profiles.select(normalize_id(named(roles.customer_id(profiles.columns))).alias(MEMBER))
+    customers = profiles.select(
+        normalize_id(named(roles.customer_id(profiles.columns))).alias(MEMBER)
+    )
     return customers.union(media_files(photos, IMAGE).select(MEMBER)).distinct().dropna()
 
 
 def first_rows(
-    merged: DataFrame, members: DataFrame, order_by: Sequence[str] | None = None, fallback: bool = True
+    merged: DataFrame,
+    members: DataFrame,
+    order_by: Sequence[str] | None = None,
+    fallback: bool = True,
 ) -> DataFrame:
     """Give each member their first merged row as the struct ``row``, and ``used_fallback``.
 

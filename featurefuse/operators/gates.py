@@ -30,7 +30,7 @@ def _is_stranger(member: str) -> Column:
 
 
 def face_denial() -> Column:
-    """Give the first reason to deny a face, or null if it passes. Equality with the threshold passes."""
+    """Give the first reason to deny a face, or null if it passes, as it does at the threshold."""
     confidence = number("face_confidence")
     return (
         F.when(F.isnull("face_member") | confidence.isNull(), "no_score")
@@ -47,17 +47,22 @@ def decide(identities: DataFrame) -> DataFrame:
     face_passes = face_denial().isNull()
     same_member = F.col("voice_member") == F.col("face_member")
     voice_passes = same_member & (number("voice_confidence") >= F.col("threshold"))
-    decision = F.when(~face_passes, DENIED_FACE).when(voice_passes, AUTHORIZED).otherwise(DENIED_VOICE)
-    heard = {name: F.when(face_passes, F.col(name)) for name in ("voice_member", "voice_confidence")}
+    decision = (
+        F.when(~face_passes, DENIED_FACE).when(voice_passes, AUTHORIZED).otherwise(DENIED_VOICE)
+    )
+    heard = {
+        name: F.when(face_passes, F.col(name)) for name in ("voice_member", "voice_confidence")
+    }
     return identities.withColumns({**heard, "decision": decision})
 
 
 def logged_identities(log: DataFrame, default_threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Replace the score lists of a recognition log or stream by their leaders. Copies are kept."""
-    led = spread(log, LOG_BYTES_PER_TASK, costly=False).withColumns({side: leader(f"{side}_scores") for side in ("face", "voice")})
+    leaders = {side: leader(f"{side}_scores") for side in ("face", "voice")}
+    led = spread(log, LOG_BYTES_PER_TASK, costly=False).withColumns(leaders)
     identities = {
         f"{side}_{name}": F.col(side)[field]
-        for side in ("face", "voice")
+        for side in leaders
         for name, field in (("member", "label"), ("confidence", "p"))
     }
     resolved = led.withColumns({"threshold": _threshold(default_threshold), **identities})
@@ -132,8 +137,12 @@ def decide_attempts(
     """
     rows = attempts.select("attempt_id", _threshold(default_threshold), "face_image", "voice_audio")
     for side, path, identified in (("face", "face_image", faces), ("voice", "voice_audio", voices)):
-        own = identified.select("source_path", "predicted", "confidence")
-        rows = balanced_join(rows, own.toDF(path, f"{side}_member", f"{side}_confidence"), path, "left")
+        renamed = identified.select(
+            F.col("source_path").alias(path),
+            F.col("predicted").alias(f"{side}_member"),
+            F.col("confidence").alias(f"{side}_confidence"),
+        )
+        rows = balanced_join(rows, renamed, path, "left")
     offers = products.select(F.col(MEMBER).alias("face_member"), "product", "used_fallback")
     readable = {f"{side}_readable": F.isnotnull(f"{side}_member") for side in ("face", "voice")}
     decided = decide(balanced_join(rows, offers, "face_member", "left").withColumns(readable))

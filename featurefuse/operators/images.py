@@ -45,7 +45,9 @@ def decode_image(content: bytes) -> np.ndarray:
     raise UnreadableMediaError("neither PNG nor JPEG")
 
 
-def load_images(files: DataFrame, strict: bool = False, decoder: Decoder = decode_image) -> DataFrame:
+def load_images(
+    files: DataFrame, strict: bool = False, decoder: Decoder = decode_image
+) -> DataFrame:
     """Turn image files into frames. An unreadable file gets an ``error``, or stops a strict job."""
     return map_files(
         spread(files, _HEAVY_TASK_BYTES), decoder, lambda _, image: [_frame(image)], _FRAME, strict
@@ -55,7 +57,7 @@ def load_images(files: DataFrame, strict: bool = False, decoder: Decoder = decod
 def augmented_features(
     files: DataFrame, strict: bool = False, decoder: Decoder = decode_image
 ) -> DataFrame:
-    """Give each image file one row of ``features`` per ``augmentation``, or one with an ``error``."""
+    """Give each image file a row of ``features`` per ``augmentation``, or an ``error``."""
     outputs = {**_VARIANT, "features": FLOATS}
     return map_files(spread(files, _HEAVY_TASK_BYTES), decoder, _variant_features, outputs, strict)
 
@@ -91,7 +93,9 @@ def rotate(frames: DataFrame, degrees: float = pixels.ROTATION_DEGREES) -> DataF
     return _transform(frames, partial(pixels.rotate, degrees=degrees))
 
 
-def resize(frames: DataFrame, height: int = pixels.HOG_SIDE, width: int = pixels.HOG_SIDE) -> DataFrame:
+def resize(
+    frames: DataFrame, height: int = pixels.HOG_SIDE, width: int = pixels.HOG_SIDE
+) -> DataFrame:
     """Bring every frame to one size, whatever its aspect ratio."""
     return _transform(frames, partial(pixels.resize, height=height, width=width), _HEAVY_TASK_BYTES)
 
@@ -107,12 +111,16 @@ def augment(frames: DataFrame) -> DataFrame:
 
 def color_histogram(frames: DataFrame) -> DataFrame:
     """Describe every frame by a ``histogram`` of 32 bins each for blue, green and red."""
-    return _map_frames(frames, lambda image: [(pixels.color_histogram(image),)], {"histogram": FLOATS})
+    return _map_frames(
+        frames, lambda image: [(pixels.color_histogram(image),)], {"histogram": FLOATS}
+    )
 
 
 def hog(frames: DataFrame) -> DataFrame:
     """Describe every frame by its histogram of oriented gradients, ``hog``."""
-    return _map_frames(frames, lambda image: [(pixels.hog(image),)], {"hog": FLOATS}, _HEAVY_TASK_BYTES)
+    return _map_frames(
+        frames, lambda image: [(pixels.hog(image),)], {"hog": FLOATS}, _HEAVY_TASK_BYTES
+    )
 
 
 def features(frames: DataFrame) -> DataFrame:
@@ -127,7 +135,9 @@ def _frame(image: np.ndarray) -> tuple:
 
 
 def _transform(
-    frames: DataFrame, change: Callable[[np.ndarray], np.ndarray], task_bytes: int = _LIGHT_TASK_BYTES
+    frames: DataFrame,
+    change: Callable[[np.ndarray], np.ndarray],
+    task_bytes: int = _LIGHT_TASK_BYTES,
 ) -> DataFrame:
     return _map_frames(frames, lambda image: [_frame(change(image))], _FRAME, task_bytes)
 
@@ -141,4 +151,6 @@ def _map_frames(
     def run(height: int, width: int, data: bytes) -> Iterable[tuple]:
         return expand(np.frombuffer(data, np.uint8).reshape(height, width, 3))
 
-    return map_rows(spread(usable_frames(frames), task_bytes), list(_FRAME), run, outputs, list(_FRAME))
+    return map_rows(
+        spread(usable_frames(frames), task_bytes), list(_FRAME), run, outputs, list(_FRAME)
+    )

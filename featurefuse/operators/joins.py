@@ -10,13 +10,11 @@ from pyspark.sql.types import AtomicType
 
 from featurefuse.functions.columns import named
 from featurefuse.runtime.scratch import pin
-from featurefuse.runtime.sizing import estimated_bytes, fits_broadcast
+from featurefuse.runtime.sizing import estimated_bytes, fits_broadcast, shuffle_tasks
 
 ROWS_PER_PIECE = 50_000
 MAX_SALTED_KEYS = 1_000
 
-_SALT, _PIECES, _CUT_LEFT = "_salt", "_pieces", "_cut_left"
-
 
 def balanced_join(
     left: DataFrame,
@@ -27,9 +25,9 @@ def balanced_join(
 ) -> DataFrame:
     """Join on ``key``, returning the left columns and then the other right ones.
 
-    The smaller side is broadcast if it is within the session's limit for that. Otherwise
-    the heaviest keys are salted: the longer side of each is cut into pieces, and the shorter side
-    is repeated for every piece. All other keys join as usual. Null keys match nothing.
+    The smaller side is broadcast if it is within the session's limit for that. Otherwise the
+    heaviest keys are salted: the longer side of each is cut into pieces, and the shorter side is
+    repeated for every piece. All other keys join as usual. Null keys match nothing.
     """
     if how == "inner" and fits_broadcast(left) and estimated_bytes(left) < estimated_bytes(right):
         joined = F.broadcast(left).join(right, key)
@@ -39,39 +37,41 @@ def balanced_join(
         hot = _hot_keys(left, right, key, rows_per_piece)
         if how == "left":
             # A repeated left row would come out unmatched from every piece without a partner.
-            hot = hot.withColumn(_CUT_LEFT, F.lit(True))
-        joined = _salted(left, hot, key, True).join(_salted(right, hot, key, False), [key, _SALT], how)
-    return joined.select(*map(named, left.columns + [name for name in right.columns if name != key]))
+            hot = hot.withColumn("_cut_side", F.lit("left"))
+        salted = _with_salt(left, "left", hot, key)
+        joined = salted.join(_with_salt(right, "right", hot, key), [key, "_salt"], how)
+    columns = left.columns + [name for name in right.columns if name != key]
+    return joined.select(*map(named, columns))
 
 
 def _hot_keys(left: DataFrame, right: DataFrame, key: str, rows_per_piece: int) -> DataFrame:
-    """Find the keys that give the most joined rows, with the number of pieces for each."""
-    spark = left.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    sides = left.select(named(key), F.lit(True).alias("_left")).union(
-        right.where(named(key).isNotNull()).select(named(key), F.lit(False))
-    )
-    n_left, n_right = F.count_if("_left"), F.count_if(~F.col("_left"))
+    """Find the keys that give the most joined rows: which side to cut, and into how many pieces."""
+    left_keys = left.select(named(key).alias("_hot"), F.lit(True).alias("_on_left"))
+    right_keys = right.where(F.isnotnull(named(key))).select(named(key), F.lit(False))
+    n_left, n_right = F.count_if("_on_left"), F.count_if(~F.col("_on_left"))
     load = F.greatest(n_left.cast("double") * n_right, n_left, n_right)
-    heaviest = (
-        sides.groupBy(named(key))
-        .agg(load.alias("_load"), (n_left >= n_right).alias(_CUT_LEFT))
-        .where(F.col("_load") > rows_per_piece)
-        .orderBy(F.desc("_load"))
+    longer_side = F.when(n_left >= n_right, "left").otherwise("right")
+    most_pieces = 4 * shuffle_tasks(left.sparkSession)
+    return pin(
+        left_keys.union(right_keys)
+        .groupBy("_hot")
+        .agg(F.ceil(load / rows_per_piece).alias("_pieces"), longer_side.alias("_cut_side"))
+        .where("_pieces > 1")
+        .orderBy(F.desc("_pieces"))
         .limit(MAX_SALTED_KEYS)
+        .withColumn("_pieces", F.least("_pieces", F.lit(most_pieces)).cast("int"))
     )
-    pieces = F.least(F.ceil(F.col("_load") / rows_per_piece), F.lit(4 * tasks)).cast("int")
-    return pin(heaviest.select(named(key).alias("_hot"), pieces.alias(_PIECES), _CUT_LEFT))
 
 
-def _salted(side: DataFrame, hot: DataFrame, key: str, is_left: bool) -> DataFrame:
+def _with_salt(df: DataFrame, side: str, hot: DataFrame, key: str) -> DataFrame:
+    """Give a hot key's rows one ``_salt`` each on the side that is cut, and all on the other."""
     # Hashing the content keeps a retried task's salts the same; the partition parts exact copies.
-    content = [named(field.name) for field in side.schema if isinstance(field.dataType, AtomicType)]
-    pieces = F.col(_PIECES)
+    content = [named(field.name) for field in df.schema if isinstance(field.dataType, AtomicType)]
+    own_piece = F.pmod(F.hash(*content, F.spark_partition_id()), "_pieces")
     salts = (
-        F.when(pieces.isNull(), F.array(F.lit(0)))
-        .when(F.col(_CUT_LEFT) == is_left, F.array(F.pmod(F.hash(*content, F.spark_partition_id()), pieces)))
-        .when(named(key).isNotNull(), F.sequence(F.lit(0), pieces - 1))
+        F.when(F.isnull("_pieces"), F.lit([0]))
+        .when(F.col("_cut_side") == side, F.array(own_piece))
+        .when(F.isnotnull(named(key)), F.expr("sequence(0, _pieces - 1)"))
     )
-    marked = side.join(F.broadcast(hot), named(key).eqNullSafe(F.col("_hot")), "left")
-    return marked.select(*map(named, side.columns), F.explode(salts).alias(_SALT))
+    marked = df.join(F.broadcast(hot), F.equal_null(named(key), "_hot"), "left")
+    return marked.select(*map(named, df.columns), F.explode(salts).alias("_salt"))

@@ -70,7 +70,10 @@ def align(profiles: DataFrame, purchases: DataFrame, key: str | None = None) ->
 
 
 def fit_merge(
-    profiles: DataFrame, purchases: DataFrame, key: str | None = None, date_formats: Sequence[str] = ()
+    profiles: DataFrame,
+    purchases: DataFrame,
+    key: str | None = None,
+    date_formats: Sequence[str] = (),
 ) -> tuple[DataFrame, FeatureRecipe]:
     """Return the joined rows and the recipe learned from them. No match at all is an error.
 
@@ -85,7 +88,10 @@ def fit_merge(
 
 
 def customer_features(
-    profiles: DataFrame, purchases: DataFrame, key: str | None = None, date_formats: Sequence[str] = ()
+    profiles: DataFrame,
+    purchases: DataFrame,
+    key: str | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Give every purchase its customer's profiles, cleaned and with calendar features."""
     joined, recipe = fit_merge(profiles, purchases, key, date_formats)
@@ -94,11 +100,13 @@ def customer_features(
 
 def merge_coverage(profiles: DataFrame, purchases: DataFrame) -> DataFrame:
     """Tell for each normalized id what a merge would match, lose and multiply, without joining."""
-    spelling, buyer = (named(roles.customer_id(side.columns)) for side in (profiles, purchases))
-    spellings = profiles.groupBy(spelling).agg(F.count("*").alias("profile_rows"))
-    both = spellings.select(_member_id(profiles).alias(MEMBER), "profile_rows").unionByName(
-        purchases.select(buyer).select(_member_id(purchases).alias(MEMBER)), allowMissingColumns=True
+    spellings = (
+        profiles.groupBy(named(roles.customer_id(profiles.columns)))
+        .agg(F.count("*").alias("profile_rows"))
+        .select(_member_id(profiles).alias(MEMBER), "profile_rows")
     )
+    buyers = purchases.select(_member_id(purchases).alias(MEMBER))
+    both = spellings.unionByName(buyers, allowMissingColumns=True)
     known = F.col(MEMBER).isNotNull()
     counts = both.groupBy(MEMBER).agg(
         F.zeroifnull(F.sum("profile_rows")).alias("profile_rows"),
@@ -113,4 +121,6 @@ def merge_coverage(profiles: DataFrame, purchases: DataFrame) -> DataFrame:
         .otherwise("matched")
     )
     merged_rows = F.when(known, n_profiles * n_purchases).otherwise(0).alias("merged_rows")
-    return counts.select(MEMBER, n_profiles, n_purchases, merged_rows, "spellings", status.alias("status"))
+    return counts.select(
+        MEMBER, n_profiles, n_purchases, merged_rows, "spellings", status.alias("status")
+    )

@@ -16,10 +16,12 @@ MIN_PROBABILITY = sys.float_info.epsilon
 
 
 def _per_label(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Reduce the rows to a confusion table, then count each cell for its truth and its prediction."""
+    """Reduce the rows to a confusion table, then count each cell for both of its labels."""
     surprise = -F.log(F.greatest("p_true", F.lit(MIN_PROBABILITY)))
     cells = predictions.groupBy(*by, F.col("label").alias("truth"), "predicted").agg(
-        F.count("*").alias("n"), F.count("p_true").alias("n_scored"), F.sum(surprise).alias("surprise")
+        F.count("*").alias("n"),
+        F.count("p_true").alias("n_scored"),
+        F.sum(surprise).alias("surprise"),
     )
     is_truth, is_prediction = F.col("label") == F.col("truth"), F.col("label") == F.col("predicted")
     sums = {
@@ -63,7 +65,7 @@ def confusion(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def logged_predictions(log: DataFrame) -> DataFrame:
-    """Turn a recognition log into one prediction per audited check and modality that has a leader."""
+    """Turn a recognition log into one prediction per audited check and scored modality."""
     both = F.stack(F.lit(2), F.lit("face"), "face_scores", F.lit("voice"), "voice_scores")
     audited = spread(log.where(F.isnotnull("true_member")), LOG_BYTES_PER_TASK, costly=False)
     predictions = audited.select("*", both.alias("modality", "scores")).select(

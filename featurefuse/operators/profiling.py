@@ -20,11 +20,15 @@ QUARTILE_NAMES = ("q1", "median", "q3")
 _SKETCH_BITS = 14
 
 
-def for_tables(summary: Callable[[DataFrame], DataFrame], tables: Mapping[str, DataFrame]) -> DataFrame:
+def for_tables(
+    summary: Callable[[DataFrame], DataFrame], tables: Mapping[str, DataFrame]
+) -> DataFrame:
     """Summarize several tables side by side, and stack the results under ``table_name``."""
     spark = next(iter(tables.values())).sparkSession
     results = run_together(spark, *[partial(summary, df) for df in tables.values()])
-    labelled = [df.select(F.lit(name).alias("table_name"), "*") for name, df in zip(tables, results)]
+    labelled = [
+        df.select(F.lit(name).alias("table_name"), "*") for name, df in zip(tables, results)
+    ]
     return reduce(DataFrame.union, labelled)
 
 
@@ -90,7 +94,7 @@ def describe_numeric_approx(df: DataFrame) -> DataFrame:
 
 
 def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count the non-null values of several columns as text: ``column`` (a position), ``value``, ``n``."""
+    """Count each non-null ``value``, as text, of each ``column``, which is given by position."""
     values = F.array(*[named(name).cast("string") for name in columns]).cast("array<string>")
     cells = df.select(F.posexplode(values).alias("column", "value"))
     return cells.where(F.isnotnull("value")).groupBy("column", "value").agg(F.count("*").alias("n"))

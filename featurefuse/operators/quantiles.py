@@ -110,9 +110,10 @@ def distributions(
 
 
 def medians(df: DataFrame, columns: Sequence[str], exact: bool = True) -> dict[str, float | None]:
-    """Return each column's median; unless ``exact``, one within 0.01% in rank from a single pass."""
+    """Return each column's median; unless ``exact``, one within 0.01% in rank, in one pass."""
     if exact or not columns:
-        return {name: found.quantiles[0] for name, found in distributions(df, columns, [0.5]).items()}
+        found = distributions(df, columns, [0.5])
+        return {name: values.quantiles[0] for name, values in found.items()}
     sketches = [F.percentile_approx(number(name), 0.5, SKETCH_ACCURACY) for name in columns]
     return dict(zip(columns, df.agg(*sketches).first()))
 
@@ -142,6 +143,8 @@ def _count_buckets(df: DataFrame, series: Sequence[Column], scale: Column) -> li
     owner, sizes, lows, highs = (column.to_numpy() for column in counts.columns)
     gap = np.isnan(lows)
     return [
-        _Buckets(sizes[own & ~gap], lows[own & ~gap], highs[own & ~gap], int(sizes[own & gap].sum()))
+        _Buckets(
+            sizes[own & ~gap], lows[own & ~gap], highs[own & ~gap], int(sizes[own & gap].sum())
+        )
         for own in (owner == index for index in range(len(series)))
     ]

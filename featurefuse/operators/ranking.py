@@ -32,4 +32,6 @@ def _index_by_partition(ordered: DataFrame, name: str) -> DataFrame:
     partition = F.shiftright(name, PARTITION_ROW_BITS).cast("int")
     sizes = dict(stored.groupBy(partition).count().collect())
     offsets = list(accumulate((sizes.get(index, 0) for index in range(max(sizes))), initial=0))
-    return stored.withColumn(name, F.get(F.lit(offsets), partition) + F.col(name) % 2**PARTITION_ROW_BITS)
+    return stored.withColumn(
+        name, F.get(F.lit(offsets), partition) + F.col(name) % 2**PARTITION_ROW_BITS
+    )

@@ -24,11 +24,18 @@ CUSTOMER_ID_NAMES = (
 # Names of a column that can stand in for the member key, all equally good.
 MEMBER_KEY_NAMES = ("customer_id", "user_id", "id")
 # Names of the column that the product model predicts, best first.
-PRODUCT_NAMES = ("product", "product_name", "purchased_product", "item", "target", "product_category")
+PRODUCT_NAMES = (
+    "product",
+    "product_name",
+    "purchased_product",
+    "item",
+    "target",
+    "product_category",
+)
 
 
 def matching(columns: Iterable[str], *patterns: str) -> list[str]:
-    """List the columns whose whole name fits a pattern in any case, by pattern, then table order."""
+    """List the columns whose whole name fits a pattern in any case, in the patterns' order."""
     names = list(columns)
     return [name for pattern in patterns for name in names if re.fullmatch(pattern, name, re.I)]
 

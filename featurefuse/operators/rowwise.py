@@ -69,7 +69,9 @@ def map_rows(
                 yield pack(batch, results)
 
     ship_package(df.sparkSession)
-    schema = StructType([*(df.schema[name] for name in kept), *from_arrow_schema(pa.schema(outputs))])
+    schema = StructType(
+        [*(df.schema[name] for name in kept), *from_arrow_schema(pa.schema(outputs))]
+    )
     return df.select(*map(named, dict.fromkeys([*kept, *inputs]))).mapInArrow(run, schema)
 
 
@@ -92,17 +94,20 @@ def map_files(
                 raise UnreadableMediaError("no content")
             media = decode(content)
         except _DAMAGE as error:
-            reason = str(error) if isinstance(error, UnreadableMediaError) else f"damaged: {error!r}"
+            explained = isinstance(error, UnreadableMediaError)
+            reason = str(error) if explained else f"damaged: {error!r}"
             if strict:
                 raise UnreadableMediaError(f"Cannot decode {path}: {reason}") from error
             return [(*[None] * len(outputs), reason)]
         return ((*result, None) for result in expand(path, media))
 
-    return map_rows(files, ["source_path", "content"], run, {**outputs, ERROR: pa.string()}, ["content"])
+    return map_rows(
+        files, ["source_path", "content"], run, {**outputs, ERROR: pa.string()}, ["content"]
+    )
 
 
 def _cells(column: pa.Array) -> Iterator[Any]:
-    """Yield a column's values one at a time. Lists come as NumPy views, with null entries as NaN."""
+    """Yield a column's values. Lists come as NumPy views, with null entries as NaN."""
     if not pa.types.is_list(column.type):
         return (cell.as_py() for cell in column)
     values, offsets = column.values.to_numpy(zero_copy_only=False), column.offsets.to_pylist()

@@ -1,8 +1,8 @@
-"""Exact, repeatable train/test splits by class that never shuffle the rows themselves.
+"""Exact, repeatable train/test splits by class, without sorting a class or giving it to one task.
 
-Every row draws a number from a seeded hash of its content, and the lowest draws of each class are
-its test rows. Only the draw at which each class is cut has to be found, by counting draws in ever
-finer buckets. A row's side then follows from comparing its draw with that cut.
+Every row draws a number from a seeded hash, and the lowest draws of each class are its test rows.
+Only the draw at which each class is cut has to be found, by counting draws in ever finer buckets.
+A row's side then follows from comparing its draw with that cut.
 """
 
 from __future__ import annotations
@@ -14,14 +14,14 @@ from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurefuse.functions.columns import named
+from featurefuse.functions.columns import named, quoted
 from featurefuse.operators.joins import balanced_join
 from featurefuse.operators.ranking import with_index
-from featurefuse.runtime.scratch import cached, materialize, pin
-from featurefuse.runtime.sizing import spread
+from featurefuse.runtime.scratch import materialize, pin
+from featurefuse.runtime.sizing import shuffle_tasks
 
 TEST_SHARE = 0.2
 SEED = 42
@@ -30,10 +30,9 @@ CLASS_ROWS = "class_rows"
 
 _DRAW_BITS = 63
 _BITS_PER_PASS = 12
+_DRAWS_PER_WINDOW = 50_000
 _COPIES_PER_CHUNK = 50_000
-_CUT_COLUMNS = ("_draw", "_cut", "_wanted", "_copies")
 _LOGGED_LABELS = 20
-_BYTES_PER_TASK = 1024 * 1024
 
 _log = logging.getLogger(__name__)
 
@@ -57,7 +56,7 @@ def held_out_rows(df: DataFrame) -> DataFrame:
 
 def class_sizes(df: DataFrame, label: str) -> DataFrame:
     """Count the rows of each non-null label, as ``class_rows``."""
-    return df.where(named(label).isNotNull()).groupBy(named(label)).agg(F.count("*").alias(CLASS_ROWS))
+    return _labelled(df, label).groupBy(named(label)).agg(F.count("*").alias(CLASS_ROWS))
 
 
 def single_row_labels(df: DataFrame, label: str) -> DataFrame:
@@ -68,23 +67,23 @@ def single_row_labels(df: DataFrame, label: str) -> DataFrame:
 def stratified_split(
     df: DataFrame,
     label: str,
-    identity: Sequence[str] | None = None,
+    unique_key: Sequence[str] | None = None,
     test_share: float = TEST_SHARE,
     seed: int = SEED,
 ) -> DataFrame:
-    """Add ``class_rows`` and ``split`` to the labelled rows.
+    """Add ``class_rows`` and ``split`` to the labelled rows, and log any one-row labels.
 
     Exactly ceil(n * test_share) rows are 'test', shared among the labels by largest remainder.
-    ``identity`` names the columns that tell rows apart, by default all of them.
+    With a ``unique_key`` the rows are not shuffled. Without one, equal rows are numbered first, so
+    that each copy draws its own side.
     """
-    drawn = _with_draw(spread(df, _BYTES_PER_TASK, costly=False), label, identity or df.columns, seed)
-    cuts = _find_cuts(drawn, label, test_share)
-    placed = balanced_join(drawn, cuts, label)
-    inside_copies = F.col("_wanted").between(1, F.col("_copies") - 1)
-    if cuts.where(inside_copies).isEmpty():
-        return _by_cut(placed)
-    divided = inside_copies & (F.col("_draw") == F.col("_cut"))
-    return _by_cut(placed.where(~divided)).unionByName(_divide_copies(placed.where(divided), label))
+    rows = _labelled(df, label)
+    if unique_key:
+        drawn = _with_draw(rows, unique_key, seed)
+    else:
+        numbered = _with_draw(_number_copies(rows), [*df.columns, "_copy"], seed)
+        drawn = materialize(numbered.drop("_copy"), "draws")
+    return _with_side(drawn, _find_cuts(drawn, label, test_share), label)
 
 
 def grouped_split(
@@ -94,48 +93,64 @@ def grouped_split(
 
     The shares count groups, not rows. All rows of a group must have the same label.
     """
-    sizes = df.groupBy(named(group), named(label)).agg(F.count("*").alias("n_rows"))
-    groups = _with_draw(materialize(sizes, "groups"), label, [group], seed)
+    rows = _labelled(df, label)
+    sizes = rows.groupBy(named(group), named(label)).agg(F.count("*").alias("n_rows"))
+    groups = _with_draw(materialize(sizes, "groups"), [group], seed)
     cuts = _find_cuts(groups, label, test_share).drop(CLASS_ROWS)
-    rows = _by_cut(balanced_join(_with_draw(df, label, [group], seed), cuts, label))
-    return GroupedSplit(_by_cut(balanced_join(groups, cuts, label)), rows)
+    drawn = _with_draw(rows, [group], seed)
+    return GroupedSplit(_with_side(groups, cuts, label), _with_side(drawn, cuts, label))
 
 
-def _with_draw(df: DataFrame, label: str, identity: Sequence[str], seed: int) -> DataFrame:
+def _labelled(df: DataFrame, label: str) -> DataFrame:
+    return df.where(F.isnotnull(named(label)))
+
+
+def _number_copies(df: DataFrame) -> DataFrame:
+    """Number equal rows from 1 as ``_copy``: count them, then make them anew in bounded chunks."""
+    counted = df.groupBy(*map(named, df.columns)).agg(F.count("*").alias("_copies"))
+    many = F.col("_copies") > _COPIES_PER_CHUNK
+    chunked = (
+        counted.where(many)
+        .selectExpr("*", f"explode(sequence(1, _copies, {_COPIES_PER_CHUNK})) AS _first")
+        .repartition(shuffle_tasks(df.sparkSession), *map(named, df.columns), "_first")
+    )
+    chunks = counted.where(~many).withColumn("_first", F.lit(1)).union(chunked)
+    numbers = F.expr(f"sequence(_first, least(_copies, _first + {_COPIES_PER_CHUNK - 1}))")
+    return chunks.withColumn("_copy", F.explode(numbers)).drop("_copies", "_first")
+
+
+def _with_draw(df: DataFrame, identity: Sequence[str], seed: int) -> DataFrame:
     # Spark's hashes skip nulls, so the null flags keep (null, 1) and (1, null) apart.
-    columns = [named(name) for name in identity]
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns)), 1)
-    return df.where(named(label).isNotNull()).withColumn("_draw", draw)
+    values = ", ".join(f"{name}, isnull({name})" for name in map(quoted, identity))
+    return df.withColumn("_draw", F.expr(f"shiftrightunsigned(xxhash64({seed}, {values}), 1)"))
 
 
-def _quotas(sizes: DataFrame, label: str, n_rows: int, test_share: float) -> DataFrame:
-    """Give each label its number of test rows as ``_wanted``, by largest remainder."""
-    n_test = math.ceil(n_rows * Fraction(str(test_share)))
-    claim = f"CAST({CLASS_ROWS} AS DECIMAL(19)) * {n_test}"
-    whole, remainder = F.expr(f"{claim} DIV {n_rows}"), F.expr(f"{claim} % {n_rows}")
-    ranked = with_index(sizes, [remainder.desc(), named(label)], "_rank")
-    places_left = n_test - sizes.agg(F.sum(whole)).scalar()
-    wanted = whole + (F.col("_rank") < places_left).cast("long")
-    return ranked.select(named(label), CLASS_ROWS, wanted.alias("_wanted"))
+def _with_side(drawn: DataFrame, cuts: DataFrame, label: str) -> DataFrame:
+    side = F.when(F.col("_draw") <= F.col("_cut"), TEST).otherwise(TRAIN)
+    return balanced_join(drawn, cuts, label, "left").withColumn(SPLIT, side).drop("_draw", "_cut")
 
 
 def _find_cuts(drawn: DataFrame, label: str, test_share: float) -> DataFrame:
-    """Find each label's last test draw ``_cut``, its ``_copies``, and how many are ``_wanted``."""
+    """Find each label's highest test draw, ``_cut``; it is null for a label without test rows."""
     if not 0 < test_share < 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
-    with cached(drawn.select(named(label), "_draw")) as draws:
-        sizes = pin(class_sizes(draws, label))
-        totals = sizes.agg(F.sum(CLASS_ROWS), F.min(CLASS_ROWS), F.max(CLASS_ROWS))
-        n_rows, smallest, largest = totals.first()
-        if smallest == 1:
-            _report_single_rows(sizes)
-        cuts = _quotas(sizes, label, n_rows or 1, test_share).withColumn("_cut", F.lit(0))
-
-        # Each pass fixes more bits of the cut; the last sees few enough draws to take them singly.
-        coarse_bits = range(_BITS_PER_PASS, (largest or 0).bit_length(), _BITS_PER_PASS)
-        for known_bits, bits in pairwise([0, *coarse_bits, _DRAW_BITS]):
-            cuts = pin(_narrow_cuts(draws, cuts, label, known_bits, bits))
-    return cuts
+    draws = drawn.select(named(label), "_draw")
+    sizes = pin(class_sizes(draws, label))
+    totals = sizes.agg(F.sum(CLASS_ROWS), F.min(CLASS_ROWS), F.max(CLASS_ROWS))
+    n_rows, smallest, largest = totals.first()
+    if not n_rows:
+        return sizes.withColumn("_cut", F.lit(None))
+    if smallest == 1:
+        _report_single_rows(sizes)
+
+    # Each pass fixes more bits of the cut; the last sees few enough draws to take them singly.
+    bits = [0]
+    while largest >> bits[-1] > _DRAWS_PER_WINDOW:
+        bits.append(bits[-1] + _BITS_PER_PASS)
+    cuts = _quotas(sizes, label, n_rows, test_share).withColumn("_cut", F.lit(0))
+    for known, wanted in pairwise([*bits, _DRAW_BITS]):
+        cuts = pin(_narrow_cuts(draws, cuts, label, known, wanted))
+    return cuts.withColumn("_cut", F.expr("if(_wanted > 0, _cut, NULL)")).drop("_wanted")
 
 
 def _report_single_rows(sizes: DataFrame) -> None:
@@ -147,42 +162,33 @@ def _report_single_rows(sizes: DataFrame) -> None:
     )
 
 
+def _quotas(sizes: DataFrame, label: str, n_rows: int, test_share: float) -> DataFrame:
+    """Give each label its number of test rows as ``_wanted``, by largest remainder."""
+    n_test = math.ceil(n_rows * Fraction(str(test_share)))
+    claim = f"CAST({CLASS_ROWS} AS DECIMAL(19)) * {n_test}"
+    whole, remainder = F.expr(f"{claim} DIV {n_rows}"), F.expr(f"{claim} % {n_rows}")
+    ranked = with_index(sizes, [remainder.desc(), named(label)], "_rank")
+    places_left = n_test - sizes.agg(F.sum(whole)).scalar()
+    wanted = whole + (F.col("_rank") < places_left).cast("long")
+    return ranked.select(named(label), CLASS_ROWS, wanted.alias("_wanted"))
+
+
 def _narrow_cuts(
     draws: DataFrame, cuts: DataFrame, label: str, known_bits: int, bits: int
 ) -> DataFrame:
-    """Extend each cut from its first ``known_bits`` to its first ``bits``."""
+    """Extend each cut from its first ``known_bits`` to its first ``bits``.
+
+    ``_wanted`` counts the test rows among the draws that start with the bits found so far.
+    """
     bucket = F.shiftright("_draw", _DRAW_BITS - bits).alias("_cut")
-    running = F.sum("_copies").over(Window.partitionBy(named(label)).orderBy("_cut"))
+    running = F.sum("_size").over(Window.partitionBy(named(label)).orderBy("_cut"))
     return (
         balanced_join(draws, cuts, label)
         .where(f"shiftright(_draw, {_DRAW_BITS - known_bits}) = _cut")
         .groupBy(named(label), CLASS_ROWS, "_wanted", bucket)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_before", running - F.col("_copies"))
-        .where("greatest(_wanted, 1) - _before BETWEEN 1 AND _copies")
+        .agg(F.count("*").alias("_size"))
+        .withColumn("_before", running - F.col("_size"))
+        .where("greatest(_wanted, 1) - _before BETWEEN 1 AND _size")
         .withColumn("_wanted", F.expr("_wanted - _before"))
-        .drop("_before")
-    )
-
-
-def _side(is_test: Column) -> Column:
-    return F.when(is_test, TEST).otherwise(TRAIN)
-
-
-def _by_cut(placed: DataFrame) -> DataFrame:
-    is_test = (F.col("_draw") <= F.col("_cut")) & (F.col("_wanted") > 0)
-    return placed.withColumn(SPLIT, _side(is_test)).drop(*_CUT_COLUMNS)
-
-
-def _divide_copies(tied: DataFrame, label: str) -> DataFrame:
-    """Split the copies of a row that a cut runs through: count them, then make them anew in chunks."""
-    columns = [named(name) for name in tied.columns]
-    running = F.sum("_n").over(Window.partitionBy(named(label)).orderBy(*columns))
-    counted = tied.groupBy(*columns).agg(F.count("*").alias("_n")).withColumn("_last", running)
-    starts = F.sequence(F.col("_last") - F.col("_n") + 1, "_last", F.lit(_COPIES_PER_CHUNK))
-    chunks = counted.withColumn("_first", F.explode(starts)).repartition(
-        tied.sparkSession.sparkContext.defaultParallelism, named(label), "_first"
+        .drop("_before", "_size")
     )
-    numbers = F.sequence("_first", F.least("_last", F.col("_first") + (_COPIES_PER_CHUNK - 1)))
-    copies = chunks.select(*columns, F.explode(numbers).alias("_copy"))
-    return copies.withColumn(SPLIT, _side(F.col("_copy") <= F.col("_wanted"))).drop("_copy", *_CUT_COLUMNS)

@@ -24,7 +24,7 @@ def build_customer_features(
     date_formats: Sequence[str] = (),
     as_csv: bool = False,
 ) -> DataFrame:
-    """Merge profiles with purchases, write the result as Parquet or CSV, and return it as stored."""
+    """Merge profiles with purchases, write Parquet or CSV, and return the stored rows."""
     merged = merging.customer_features(profiles, purchases, key, date_formats)
     return csv_sinks.write_csv(merged, out) if as_csv else tables.write_table(merged, out)
 
@@ -53,7 +53,7 @@ def enrolled_files(corpus: DataFrame, modality: Modality) -> DataFrame:
 
 def build_image_features(
     photos: DataFrame, out: str, strict: bool = False, decoder: images.Decoder = images.decode_image
-) -> tables.Sorted:
+) -> tables.Triaged:
     """Write four feature rows per photo, and list the unreadable photos beside the table."""
     rows = images.augmented_features(enrolled_files(photos, IMAGE), strict, decoder)
     return tables.write_with_rejects(rows, out, FILE_DETAILS)
@@ -61,7 +61,7 @@ def build_image_features(
 
 def build_audio_features(
     recordings: DataFrame, out: str, strict: bool = False, decoder: audio.Decoder | None = None
-) -> tables.Sorted:
+) -> tables.Triaged:
     """Write four feature rows per recording, and list the undecodable ones beside the table."""
     rows = audio.augmented_features(enrolled_files(recordings, AUDIO), strict, decoder)
     return tables.write_with_rejects(rows, out, FILE_DETAILS)
@@ -77,9 +77,9 @@ def build_fused_table(
 
 def image_features(photos: DataFrame) -> DataFrame:
     """Return the rows of the face feature table without storing them, for a single use."""
-    return tables.sort_out(images.augmented_features(enrolled_files(photos, IMAGE)), ()).accepted
+    return tables.triage(images.augmented_features(enrolled_files(photos, IMAGE)), ()).accepted
 
 
 def audio_features(recordings: DataFrame) -> DataFrame:
     """Return the rows of the voice feature table without storing them, for a single use."""
-    return tables.sort_out(audio.augmented_features(enrolled_files(recordings, AUDIO)), ()).accepted
+    return tables.triage(audio.augmented_features(enrolled_files(recordings, AUDIO)), ()).accepted

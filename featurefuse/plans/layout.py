@@ -6,7 +6,9 @@ from dataclasses import dataclass
 
 from featurefuse.runtime import files
 
-MERGED_FEATURES, IMAGE_FEATURES, AUDIO_FEATURES = "merged_features", "image_features", "audio_features"
+MERGED_FEATURES = "merged_features"
+IMAGE_FEATURES = "image_features"
+AUDIO_FEATURES = "audio_features"
 
 
 @dataclass(frozen=True)

@@ -37,12 +37,14 @@ def last_run(spark: SparkSession, store: str) -> int:
     return max(runs)
 
 
-def read_store(spark: SparkSession, store: str) -> tables.Sorted:
+def read_store(spark: SparkSession, store: str) -> tables.Triaged:
     """Return the current feature rows and undecodable files."""
     run = last_run(spark, store)
     if not run:
         raise MissingInputError(f"Cannot find a voice feature store at {store}")
-    return tables.Sorted(*[tables.read_table(spark, _slot(store, run, n)) for n in tables.Sorted._fields])
+    return tables.Triaged(
+        *[tables.read_table(spark, _slot(store, run, n)) for n in tables.Triaged._fields]
+    )
 
 
 def refresh_audio_features(
@@ -50,14 +52,16 @@ def refresh_audio_features(
     store: str,
     modified_before: str | None = None,
     decoder: audio.Decoder | None = None,
-) -> tables.Sorted:
+) -> tables.Triaged:
     """Bring the store in line with the corpus. Each row's ``loaded_in`` names the run that made it.
 
     A file is unchanged if its path and ``modified_at`` are. Files modified at or after
     ``modified_before`` (UTC), which may still be uploading, are left for a later run.
     """
     spark = recordings.sparkSession
-    corpus = require_media(recordings, AUDIO).select(MEMBER, "source_path", "modified_at", "content")
+    corpus = require_media(recordings, AUDIO).select(
+        MEMBER, "source_path", "modified_at", "content"
+    )
     cutoff = F.lit(modified_before).cast("timestamp_ntz")
     settled = cutoff.isNull() | (F.col("modified_at") < cutoff)
     run = last_run(spark, store) + 1
@@ -76,24 +80,28 @@ def refresh_audio_features(
             return stored
         # The date filter reaches the scan, so most unchanged content is not even read.
         recent = corpus.where(F.col("modified_at") >= F.lit(oldest).cast("timestamp_ntz"))
-        kept = tables.Sorted(*[part.join(changes, "source_path", "anti") for part in stored])
+        kept = tables.Triaged(*[part.join(changes, "source_path", "anti") for part in stored])
         return _commit(recent.join(changes, "source_path", "semi"), kept, store, run, decoder)
 
 
 def _commit(
-    pending: DataFrame, kept: tables.Sorted | None, store: str, run: int, decoder: audio.Decoder | None
-) -> tables.Sorted:
+    pending: DataFrame,
+    kept: tables.Triaged | None,
+    store: str,
+    run: int,
+    decoder: audio.Decoder | None,
+) -> tables.Triaged:
     """Write the features of the pending files, with the kept rows, as the given run."""
     spark = pending.sparkSession
     numbered = pending.withColumn("loaded_in", F.lit(run)).select(*_DETAILS, "content")
     with cached(audio.augmented_features(numbered, decoder=decoder)) as extracted:
-        parts = tables.sort_out(extracted, _DETAILS)
+        parts = tables.triage(extracted, _DETAILS)
         if kept:
-            parts = tables.Sorted(*map(DataFrame.unionByName, parts, kept))
+            parts = tables.Triaged(*map(DataFrame.unionByName, parts, kept))
         writes = [
             lambda name=name, part=part: tables.write_table(part, _slot(store, run, name))
             for name, part in parts._asdict().items()
         ]
-        written = tables.Sorted(*run_together(spark, *writes))
+        written = tables.Triaged(*run_together(spark, *writes))
     files.write_json(spark, _slot(store, run, "run.json"), {"run": run})
     return written

@@ -44,7 +44,9 @@ class Trained:
     def evaluate(self) -> dict:
         """Score only the test rows, and return their metrics with the size of the input."""
         predictions = self.model.score(splits.held_out_rows(self.rows), LABEL)
-        sizes = self.rows.agg(F.count("*").alias("n_rows"), F.count_distinct(LABEL).alias("n_labels"))
+        sizes = self.rows.agg(
+            F.count("*").alias("n_rows"), F.count_distinct(LABEL).alias("n_labels")
+        )
         return {"model": self.name, **sizes.first().asDict(), **self._measure(predictions)}
 
     def report(self) -> DataFrame:
@@ -58,7 +60,9 @@ class Trained:
     def _measure(self, predictions: DataFrame) -> dict:
         """Return the metrics of test predictions. A label that was never trained leaves no loss."""
         trained = F.col(LABEL).isin(self.model.labels)
-        summary = metrics.summary(predictions.withColumn("p_true", F.when(trained, F.col("p_true"))))
+        summary = metrics.summary(
+            predictions.withColumn("p_true", F.when(trained, F.col("p_true")))
+        )
         return summary.withColumnRenamed("n", "n_test").first().asDict()
 
 
@@ -85,7 +89,9 @@ def train_product(
     settings: ForestSettings = product.SETTINGS,
 ) -> Trained:
     """Train and save the product model from the three feature tables."""
-    model, rows = product.ProductModel.fit(merged, image_features, audio_features, settings=settings)
+    model, rows = product.ProductModel.fit(
+        merged, image_features, audio_features, settings=settings
+    )
     model.save(merged.sparkSession, workspace.model(product.NAME))
     return Trained(product.NAME, model, rows, workspace)
 
@@ -112,7 +118,7 @@ def training_steps(
 def train_all(
     spark: SparkSession, merged_path: str, image_path: str, audio_path: str, workspace: Workspace
 ) -> DataFrame:
-    """Train, evaluate and save all three models from stored feature tables, and write the report."""
+    """Train, evaluate and save all three models from stored tables, and write the report."""
     steps = training_steps(spark, merged_path, image_path, audio_path, workspace)
     results = run_together(spark, *[lambda train=train: train().evaluate() for train in steps])
     write_metrics(spark, workspace.metrics, {result["model"]: result for result in results})

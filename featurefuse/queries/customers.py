@@ -126,9 +126,12 @@ def ensure_member_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def keyed(name: str, row_id: str) -> DataFrame:
         rows = fusion.ensure_member_key(load(spark, data_dir, name))
-        return rows.select(F.lit(name).alias("table_name"), F.col(row_id).alias("row_id"), "member_id")
+        return rows.select(
+            F.lit(name).alias("table_name"), F.col(row_id).alias("row_id"), "member_id"
+        )
 
-    return keyed("legacy_profiles", "user_id").union(keyed("customer_transactions", "transaction_id"))
+    accounts = keyed("legacy_profiles", "user_id")
+    return accounts.union(keyed("customer_transactions", "transaction_id"))
 
 
 ENSURE_MEMBER_KEY_SQL = """
@@ -166,7 +169,8 @@ FROM legacy_profiles p JOIN customer_transactions t USING (customer_id_legacy)
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the merged table: every purchase with its customer's profiles, cleaned and dated."""
-    return features.build_customer_features(*raw_tables(spark, data_dir), new_folder(spark, "merged"))
+    out = new_folder(spark, "merged")
+    return features.build_customer_features(*raw_tables(spark, data_dir), out)
 
 
 CUSTOMER_FEATURES_SQL = sql.engineered(

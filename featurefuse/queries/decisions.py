@@ -55,7 +55,8 @@ def class_f1_report(spark: SparkSession, data_dir: str) -> DataFrame:
 CLASS_F1_REPORT_SQL = f"""{_LOG_SQL}
 SELECT modality, model_version, label, count(*) FILTER (label = true_member) AS support,
        count(*) FILTER (label = member) AS n_predicted,
-       count(*) FILTER (member = true_member) AS n_right, 2 * n_right / (support + n_predicted) AS f1
+       count(*) FILTER (member = true_member) AS n_right,
+       2 * n_right / (support + n_predicted) AS f1
 FROM (SELECT *, unnest(list_distinct([true_member, member])) AS label FROM audited)
 GROUP BY modality, model_version, label
 """
@@ -130,7 +131,8 @@ SELECT threshold_pct,
        count(*) FILTER (decision = 'denied_face') AS denied_face,
        count(*) FILTER (decision = 'denied_voice') AS denied_voice,
        count(*) FILTER (decision = 'authorized') AS authorized,
-       count(*) FILTER (decision = 'authorized' AND true_member <> face_member) AS wrongly_authorized,
+       count(*) FILTER (decision = 'authorized' AND true_member <> face_member)
+           AS wrongly_authorized,
        count(*) FILTER (decision <> 'authorized' AND lower(true_member) <> 'unauthorized')
            AS wrongly_denied
 FROM decided GROUP BY threshold_pct

@@ -27,7 +27,9 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each export file's column types, which shows where a type drifts between files."""
     records = csv_exports.records_of_texts(load(spark, data_dir, "csv_files"))
-    return csv_exports.infer_types(records).withColumnRenamed(csv_exports.EXPORT_PATH, "source_path")
+    return csv_exports.infer_types(records).withColumnRenamed(
+        csv_exports.EXPORT_PATH, "source_path"
+    )
 
 
 def metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,9 @@ FROM models
 def media_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List both corpora's media files under the member whose folder holds them."""
     photos, recordings = corpora(spark, data_dir)
-    run_together(spark, lambda: require_media(photos, IMAGE), lambda: require_media(recordings, AUDIO))
+    run_together(
+        spark, lambda: require_media(photos, IMAGE), lambda: require_media(recordings, AUDIO)
+    )
     return inventory.listing(photos, recordings)
 
 

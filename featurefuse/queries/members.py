@@ -10,6 +10,7 @@ from featurefuse.operators import fusion, inventory, merging
 from featurefuse.plans import features
 from featurefuse.queries.customers import CUSTOMER_FEATURES_SQL, NORMALIZE_ID_SQL, raw_tables
 from featurefuse.queries.files import MEDIA_SCAN_SQL, corpora
+from featurefuse.runtime.concurrency import run_together
 from featurefuse.sources.tables import load
 
 _SHOWN_COLUMNS = (
@@ -38,14 +39,19 @@ def member_audio_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fused_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Widen the merged table with each member's full mean vectors, and their sizes and checksums."""
-    faces = member_image_means(spark, data_dir).withColumns(
-        {"img_size": F.array_size("img_features"), "img_sum": series.total(F.col("img_features"))}
+    """Widen the merged table with each member's full mean vectors, and a brief of each."""
+    merged, faces, voices = run_together(
+        spark,
+        lambda: merging.customer_features(*raw_tables(spark, data_dir)),
+        lambda: member_image_means(spark, data_dir),
+        lambda: member_audio_means(spark, data_dir),
     )
-    voices = member_audio_means(spark, data_dir).select(
-        "member_id", "aud_features", F.array_size("aud_features").alias("aud_size"), "aud_duration_sec"
+    face, voice = F.col("img_features"), F.col("aud_features")
+    return fusion.fuse(
+        merged,
+        faces.withColumns({"img_size": F.array_size(face), "img_sum": series.total(face)}),
+        voices.select("member_id", voice, F.size(voice).alias("aud_size"), "aud_duration_sec"),
     )
-    return fusion.fuse(merging.customer_features(*raw_tables(spark, data_dir)), faces, voices)
 
 
 def fuse_modalities(spark: SparkSession, data_dir: str) -> DataFrame:

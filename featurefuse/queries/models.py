@@ -155,7 +155,9 @@ def recommend_product(spark: SparkSession, data_dir: str) -> DataFrame:
         trained = training.train_product(merged, faces, voices, _model_workspace(spark))
         saved = ProductModel.load(spark, trained.folder)
         offers = saved.recommend(merged, fusion.known_members(profiles, photos))
-    return offers.select("member_id", "row.transaction_id", "used_fallback", "product", "confidence")
+    return offers.select(
+        "member_id", "row.transaction_id", "used_fallback", "product", "confidence"
+    )
 
 
 def score_attempts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ _MEDIAN_FILLS_SQL = ", ".join(
 )
 _MODE_FILLS_SQL = ", ".join(
     f"""coalesce({name}, (
-        SELECT {name} AS x FROM training WHERE x IS NOT NULL GROUP BY x ORDER BY -count(*), x LIMIT 1
+        SELECT {name} AS x FROM training WHERE x IS NOT NULL
+        GROUP BY x ORDER BY count(*) DESC, x LIMIT 1
     )) AS {name}"""
     for name in _CATEGORIES
 )
@@ -49,7 +50,8 @@ def _labelled_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _training_and_accounts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Return the profiles to learn from and the old accounts to apply to, with clean text."""
-    profiles, accounts = load(spark, data_dir, "social_profiles"), load(spark, data_dir, "legacy_profiles")
+    profiles = load(spark, data_dir, "social_profiles")
+    accounts = load(spark, data_dir, "legacy_profiles")
     return cleaning.clean_strings(profiles), cleaning.clean_strings(accounts)
 
 
@@ -69,13 +71,13 @@ FROM customer_transactions
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the labelled purchases 80/20 with exact shares per class; one-row labels are logged."""
-    rows = splits.stratified_split(_labelled_purchases(spark, data_dir), LABEL)
-    return rows.select("transaction_id", LABEL, splits.CLASS_ROWS, splits.SPLIT)
+    """Split the labelled purchases 80/20 with exact shares per class, logging one-row labels."""
+    labelled = _labelled_purchases(spark, data_dir).select("transaction_id", LABEL)
+    return splits.stratified_split(labelled, LABEL)
 
 
 def grouped_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the merged rows as training and test tables that share no purchase; list each purchase."""
+    """Write the merged rows as training and test tables, and give each purchase's side."""
     merged = encoding.with_product_label(customer_features(spark, data_dir))
     purchases, rows = splits.grouped_split(merged, LABEL, "transaction_id")
     run_together(

@@ -6,7 +6,12 @@ from collections.abc import Iterable
 
 _SPACE = r"[\t-\r\x{85}\p{Z}]"
 _TIME = r"([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
-_PART_FORMULAS = {"year": "year({})", "month": "month({})", "day": "day({})", "dow": "isodow({}) - 1"}
+_PART_FORMULAS = {
+    "year": "year({})",
+    "month": "month({})",
+    "day": "day({})",
+    "dow": "isodow({}) - 1",
+}
 
 
 def stacked(selects: Iterable[str]) -> str:
@@ -57,7 +62,9 @@ def member_id(column: str) -> str:
     return f"CASE ltrim({digits}, '0') WHEN '' THEN '0' ELSE ltrim({digits}, '0') END"
 
 
-def engineered(rows: str, texts: Iterable[str], numbers: Iterable[str], dates: Iterable[str]) -> str:
+def engineered(
+    rows: str, texts: Iterable[str], numbers: Iterable[str], dates: Iterable[str]
+) -> str:
     """Clean, fill and add calendar features to the result of a statement."""
     replaced = [f"{cleaned(name)} AS {name}" for name in [*texts, *dates]]
     replaced += [f"{filled(name)} AS {name}" for name in numbers]

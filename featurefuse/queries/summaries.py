@@ -33,8 +33,12 @@ _COLUMN_TYPES = {
 _COLUMNS = [(table, *column) for table, types in _COLUMN_TYPES.items() for column in types.items()]
 
 
-def _on_both(summary: Callable[[DataFrame], DataFrame], spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.for_tables(summary, {name: load(spark, data_dir, name) for name in _COLUMN_TYPES})
+def _on_both(
+    summary: Callable[[DataFrame], DataFrame], spark: SparkSession, data_dir: str
+) -> DataFrame:
+    return profiling.for_tables(
+        summary, {name: load(spark, data_dir, name) for name in _COLUMN_TYPES}
+    )
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +46,15 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _on_both(profiling.quality_report, spark, data_dir)
 
 
+def _without_nan_sql(table: str) -> str:
+    doubles = [name for name, kind in _COLUMN_TYPES[table].items() if kind == "double"]
+    replaced = ", ".join(f"{sql.number(name)} AS {name}" for name in doubles)
+    return f"SELECT * REPLACE ({replaced}) FROM {table}"
+
+
 QUALITY_REPORT_SQL = sql.stacked(
     f"""
-    WITH plain AS (
-        SELECT {", ".join(
-            f"{sql.number(k) if v == 'double' else k} AS {k}" for k, v in _COLUMN_TYPES[table].items()
-        )}
-        FROM {table}
-    )
+    WITH plain AS ({_without_nan_sql(table)})
     SELECT '{table}' AS table_name, '{name}' AS column_name, '{kind}' AS data_type,
            count(*) - count({name}) AS null_count, count(*) AS row_count,
            {len(_COLUMN_TYPES[table])} AS column_count,
@@ -191,7 +196,9 @@ CORRELATION_MATRIX_SQL = sql.stacked(
     SELECT '{a}' AS column_a, '{b}' AS column_b, count(x + y) AS n, {sql.number("corr(x, y)")} AS r
     FROM (SELECT {sql.number(a)} AS x, {sql.number(b)} AS y FROM customer_transactions)
     """
-    for a, b in product([k for k, v in _COLUMN_TYPES[_PURCHASES].items() if v != "string"], repeat=2)
+    for a, b in product(
+        [k for k, v in _COLUMN_TYPES[_PURCHASES].items() if v != "string"], repeat=2
+    )
 )
 
 
@@ -241,7 +248,8 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXPLORATION_REPORT_SQL = sql.stacked(
     [
-        f"SELECT 'engagement' AS panel, bin::VARCHAR AS item, n::DOUBLE AS value FROM ({HISTOGRAM_SQL})",
+        "SELECT 'engagement' AS panel, bin::VARCHAR AS item, n::DOUBLE AS value "
+        f"FROM ({HISTOGRAM_SQL})",
         f"SELECT 'amount', * FROM (UNPIVOT ({BOX_SUMMARY_SQL}) ON COLUMNS(*))",
         f"SELECT 'correlation', column_a || '|' || column_b, r FROM ({CORRELATION_MATRIX_SQL})",
         f"SELECT 'classes', value, n FROM ({TOP_CLASSES_SQL})",

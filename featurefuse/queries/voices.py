@@ -101,14 +101,16 @@ def audio_zcr_rms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AUDIO_ZCR_RMS_SQL = f"""
 WITH numbered AS (
-    SELECT source_path, samples, unnest(range(1 + n // 512))::INT AS frame FROM ({_USABLE_CLIPS_SQL})
+    SELECT source_path, samples, unnest(range(1 + n // 512))::INT AS frame
+    FROM ({_USABLE_CLIPS_SQL})
 ), frames AS (
     SELECT source_path, frame,
            samples[greatest(512 * frame - 1023, 1):512 * frame + 1024]::DOUBLE[] AS x
     FROM numbered
 )
 SELECT source_path, frame,
-       len(list_filter(list_zip(x, x[2:]), lambda p: (p[1] < -1e-10) <> (p[2] < -1e-10))) / 2048 AS zcr,
+       len(list_filter(list_zip(x, x[2:]), lambda p: (p[1] < -1e-10) <> (p[2] < -1e-10)))
+           / 2048 AS zcr,
        sqrt(list_dot_product(x, x) / 2048) AS rms
 FROM frames
 """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -17,6 +17,12 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Return how many tasks can share the work after a shuffle."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 def idle_core_partitions(df: DataFrame, bytes_per_task: int, costly: bool = True) -> int | None:
     """Return how many partitions would put idle cores to work on a small table, if any would.
 

@@ -34,7 +34,9 @@ def write_wide_csv(features: DataFrame, path: str, size: int) -> None:
     """
     header = ",".join([*LABEL_COLUMNS, *(f"{FEATURE_PREFIX}{index}" for index in range(size))])
     labels = F.to_csv(F.struct(*LABEL_COLUMNS), _DIALECT)
-    refusal = F.raise_error(F.concat(F.lit("Cannot export a path that holds CRLF: "), "source_path"))
+    refusal = F.raise_error(
+        F.concat(F.lit("Cannot export a path that holds CRLF: "), "source_path")
+    )
     line = F.when(labels.contains(_WIDE_LINE_END), refusal).otherwise(
         F.concat_ws(",", labels, F.array_join(F.col("features").cast("array<string>"), ",", ""))
     )

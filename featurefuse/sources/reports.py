@@ -14,13 +14,15 @@ _JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 _ENVELOPE = "report map<string, map<string, variant>>, whole boolean, _corrupt_record string"
 
 
-def parse_reports(reports: DataFrame) -> tables.Sorted:
+def parse_reports(reports: DataFrame) -> tables.Triaged:
     """Turn a table of report files into one row per file and model, and the unreadable files.
 
     A metric that is absent, NaN or not a number is null. Of a repeated name, the last counts.
     """
     # The field after the report is reached only if nothing is missing from it or follows it.
-    wrapped = F.concat(F.lit('{"report":'), F.col("content").cast("string"), F.lit(',"whole":true}'))
+    wrapped = F.concat(
+        F.lit('{"report":'), F.col("content").cast("string"), F.lit(',"whole":true}')
+    )
     parsed = reports.select(
         "source_path", F.inline(F.array(F.from_json(wrapped, _ENVELOPE, _JSON_OPTIONS)))
     )
@@ -33,7 +35,7 @@ def parse_reports(reports: DataFrame) -> tables.Sorted:
     metrics = models.withColumn("metrics", _last_value(F.col("report"), F.col("model")))
     numbers = [_number(_last_value(F.col("metrics"), F.lit(name))).alias(name) for name in METRICS]
     error = F.lit("not a JSON object of models and their metrics").alias(tables.ERROR)
-    return tables.Sorted(
+    return tables.Triaged(
         metrics.select("source_path", "model", *numbers),
         parsed.where(~readable).select("source_path", error),
     )

@@ -26,7 +26,7 @@ _BULKY_ROW_OPTIONS = {
 }
 
 
-class Sorted(NamedTuple):
+class Triaged(NamedTuple):
     """The rows that a job could use, and those it set aside, each with its ``error``."""
 
     accepted: DataFrame
@@ -99,14 +99,14 @@ def rejects_path(path: str) -> str:
     return f"{path.rstrip('/')}_rejects"
 
 
-def sort_out(df: DataFrame, details: Sequence[str]) -> Sorted:
+def triage(df: DataFrame, details: Sequence[str]) -> Triaged:
     """Separate rows by their ``error`` column. Rejected rows keep only ``details`` beside it."""
     failed = F.col(ERROR).isNotNull()
-    return Sorted(df.where(~failed).drop(ERROR), df.where(failed).select(*details, ERROR))
+    return Triaged(df.where(~failed).drop(ERROR), df.where(failed).select(*details, ERROR))
 
 
-def write_with_rejects(df: DataFrame, path: str, details: Sequence[str]) -> Sorted:
+def write_with_rejects(df: DataFrame, path: str, details: Sequence[str]) -> Triaged:
     """Write the good rows to ``path`` and the failed ones beside it, computing ``df`` once."""
     with cached(df):
-        accepted, rejected = sort_out(df, details)
-        return Sorted(write_table(accepted, path), write_table(rejected, rejects_path(path)))
+        accepted, rejected = triage(df, details)
+        return Triaged(write_table(accepted, path), write_table(rejected, rejects_path(path)))

@@ -10,7 +10,16 @@ import zlib
 import numpy as np
 
 # The pass in which each pixel of an 8 x 8 tile of an interlaced PNG is sent.
-_PASSES = ("16462646", "77777777", "56565656", "77777777", "36463646", "77777777", "56565656", "77777777")
+_PASSES = (
+    "16462646",
+    "77777777",
+    "56565656",
+    "77777777",
+    "36463646",
+    "77777777",
+    "56565656",
+    "77777777",
+)
 
 
 def _chunk(kind: bytes, payload: bytes) -> bytes:
@@ -33,7 +42,11 @@ def _filtered(lines: list[bytes], step: int) -> bytes:
 
 
 def png_bytes(
-    samples: np.ndarray, colour: int = 2, depth: int = 8, palette: bytes = b"", interlaced: bool = False
+    samples: np.ndarray,
+    colour: int = 2,
+    depth: int = 8,
+    palette: bytes = b"",
+    interlaced: bool = False,
 ) -> bytes:
     """Encode height x width x channels samples as a PNG."""
     height, width, channels = samples.shape

@@ -14,18 +14,26 @@ def run(command, **options):
 
 
 def test_two_csv_files_merge_into_a_csv_folder(spark, tmp_path):
-    profiles, purchases, out = tmp_path / "profiles.csv", tmp_path / "purchases.csv", tmp_path / "merged"
+    profiles, purchases = tmp_path / "profiles.csv", tmp_path / "purchases.csv"
+    out = tmp_path / "merged"
     profiles.write_text("customer_id_new,mood\r\nA17, glad \r\nA18,sad\r\n")
-    purchases.write_text("customer_id_legacy,purchase_date,rating\n17,2024-01-01,\n17,2024-01-07,4.5\n")
+    purchases.write_text(
+        "customer_id_legacy,purchase_date,rating\n17,2024-01-01,\n17,2024-01-07,4.5\n"
+    )
     assert run("merge --as-csv", profiles=profiles, purchases=purchases, out=out) == 0
     assert_rows(
-        inputs.read_tabular(spark, str(out)).select("mood", "member_id", "rating", "purchase_date_dow"),
+        inputs.read_tabular(spark, str(out)).select(
+            "mood", "member_id", "rating", "purchase_date_dow"
+        ),
         [("glad", 17, 4.5, 0.0), ("glad", 17, 4.5, 6.0)],
     )
 
 
 def test_the_steps_chain_through_csv_exports(spark, tiny_dir, tmp_path):
-    raw = {"profiles": table_path(tiny_dir, "social_profiles"), "purchases": table_path(tiny_dir, "customer_transactions")}
+    raw = {
+        "profiles": table_path(tiny_dir, "social_profiles"),
+        "purchases": table_path(tiny_dir, "customer_transactions"),
+    }
     photos, recordings = table_path(tiny_dir, "face_files"), table_path(tiny_dir, "voice_files")
     merged, faces, voices = tmp_path / "merged", tmp_path / "faces", tmp_path / "voices"
     statuses = [
@@ -34,11 +42,19 @@ def test_the_steps_chain_through_csv_exports(spark, tiny_dir, tmp_path):
         run("image-features", photos=photos, out=tmp_path / "image", export_csv=faces),
         run("audio-features", recordings=recordings, out=tmp_path / "audio", export_csv=voices),
         run("check-audio", audio_features=tmp_path / "audio", out=tmp_path / "check"),
-        run("fuse", merged=merged, image_features=faces, audio_features=voices, out=tmp_path / "fused"),
+        run(
+            "fuse",
+            merged=merged,
+            image_features=faces,
+            audio_features=voices,
+            out=tmp_path / "fused",
+        ),
     ]
     assert not any(statuses)
     fused = spark.read.parquet(str(tmp_path / "fused")).where("member_id = '701'")
-    assert_rows(fused.selectExpr("size(img_features)", "size(aud_features)").distinct(), [(8196, 69)])
+    assert_rows(
+        fused.selectExpr("size(img_features)", "size(aud_features)").distinct(), [(8196, 69)]
+    )
 
 
 def test_a_missing_input_ends_with_a_message(spark, tmp_path, capsys):

@@ -41,7 +41,9 @@ def test_bad_records_are_quarantined_with_a_reason(spark, table, tmp_path, form)
         records = csv_exports.records_of_texts(table(schemas.TEXT_FILES, texts))
     accepted = csv_exports.read_typed(records, SCHEMA, str(tmp_path / "bad"))
     assert_rows(accepted, [(f"file:{export}", *row) for row in ACCEPTED])
-    assert_rows(spark.read.parquet(str(tmp_path / "bad")), [(f"file:{export}", *row) for row in REJECTED])
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "bad")), [(f"file:{export}", *row) for row in REJECTED]
+    )
 
 
 def test_fields_are_found_by_their_header(table):
@@ -71,16 +73,22 @@ def test_types_are_inferred_across_a_folder(spark, tmp_path):
 def slow_records(spark, data_dir, folder=""):
     """Yield each file's path, header and padded records, as Python's csv module reads them."""
     for path, _, content in rows_of(load(spark, data_dir, "csv_files")):
-        lines = [line for line in csv.reader(io.StringIO((content or "").lstrip("\ufeff"), "")) if line]
+        lines = [
+            line for line in csv.reader(io.StringIO((content or "").lstrip("\ufeff"), "")) if line
+        ]
         if lines and path.startswith(folder):
             width = len(lines[0])
             padded = [line + [""] * (width - len(line)) for line in lines[1:] if len(line) <= width]
-            records = [[None if v in csv_exports.MISSING_TOKENS else v for v in row] for row in padded]
+            records = [
+                [None if v in csv_exports.MISSING_TOKENS else v for v in row] for row in padded
+            ]
             yield path, lines[0], records
 
 
 def slow_typed(spark, data_dir, folder, schema):
-    kinds = [{"bigint": int, "double": float, "string": str}[c.split()[1]] for c in schema.split(",")]
+    kinds = [
+        {"bigint": int, "double": float, "string": str}[c.split()[1]] for c in schema.split(",")
+    ]
     for path, _, records in slow_records(spark, data_dir, folder):
         for record in records:
             try:
@@ -95,12 +103,19 @@ def test_exports_read_like_the_csv_module(spark, data_dir):
 
 
 def test_types_are_inferred_per_file(spark, data_dir):
-    patterns = {"empty": "(?!)", "bigint": r"[+-]?\d+", "double": r"[+-]?[\d.]+(e[+-]?\d+)?", "string": ".*"}
+    patterns = {
+        "empty": "(?!)",
+        "bigint": r"[+-]?\d+",
+        "double": r"[+-]?[\d.]+(e[+-]?\d+)?",
+        "string": ".*",
+    }
     expected = []
     for path, header, records in slow_records(spark, data_dir):
         for position, name in enumerate(header):
             values = [record[position].strip(" ") for record in records if record[position]]
-            kind = next(k for k, p in patterns.items() if all(re.fullmatch(p, v, re.S) for v in values))
+            kind = next(
+                k for k, p in patterns.items() if all(re.fullmatch(p, v, re.S) for v in values)
+            )
             expected.append((path, position, name, kind, len(values), len(records) - len(values)))
     assert_rows(files.csv_type_inference(spark, data_dir), expected)
 
@@ -123,7 +138,9 @@ def test_written_text_reads_back_unchanged(table, tmp_path):
 def test_wide_csv_is_plain_csv_and_replaces_itself(spark, table, tmp_path):
     values = np.float32([0, 1e-9, 1 / 3]).tolist()
     rows = [("007", ' a,"b"\n.png', "flip", values), ("", "#c.png", "original", values[::-1])]
-    features = table("member_id string, source_path string, augmentation string, features array<float>", rows)
+    features = table(
+        "member_id string, source_path string, augmentation string, features array<float>", rows
+    )
     for _ in range(2):
         csv_sinks.write_wide_csv(features.coalesce(1), str(tmp_path), 3)
     assert_rows(csv_sinks.read_wide_csv(spark, str(tmp_path)), rows, tolerance=0)

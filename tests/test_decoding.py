@@ -15,14 +15,28 @@ from tests.media import noise_image, png_bytes, wav_bytes
 @pytest.mark.parametrize("shape", [(1, 1), (13, 11)])
 @pytest.mark.parametrize(
     "colour, channels, depth",
-    [(0, 1, 1), (0, 1, 4), (0, 1, 8), (2, 3, 8), (2, 3, 16), (3, 1, 2), (3, 1, 8), (4, 2, 8), (6, 4, 8)],
+    [
+        (0, 1, 1),
+        (0, 1, 4),
+        (0, 1, 8),
+        (2, 3, 8),
+        (2, 3, 16),
+        (3, 1, 2),
+        (3, 1, 8),
+        (4, 2, 8),
+        (6, 4, 8),
+    ],
 )
 def test_every_kind_of_png(colour, channels, depth, shape, interlaced):
     samples = np.random.default_rng(depth).integers(0, 2**depth, (*shape, channels))
     palette = noise_image(1, 256)[0]
     scaled = samples >> 8 if depth == 16 else samples * 255 // (2**depth - 1)
-    rgb = palette[samples[..., 0]] if colour == 3 else scaled[..., [0, 1, 2] if channels > 2 else [0] * 3]
-    content = png_bytes(samples, colour, depth, palette.tobytes() if colour == 3 else b"", interlaced)
+    rgb = palette[samples[..., 0]] if colour == 3 else scaled[
+        ..., [0, 1, 2] if channels > 2 else [0] * 3
+    ]
+    content = png_bytes(
+        samples, colour, depth, palette.tobytes() if colour == 3 else b"", interlaced
+    )
     np.testing.assert_array_equal(decode_image(content), rgb[..., ::-1])
 
 

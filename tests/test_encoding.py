@@ -9,7 +9,9 @@ NEW = [(None, 5.0, None, "a"), (0.0, None, "green", None), (float("nan"), None,
 
 
 def test_vectors_hold_fills_and_known_categories_only(spark, table, tmp_path, no_broadcast):
-    fitted = encoding.Preparation.fit(table(SCHEMA, TRAINING), ["x", "blank"], ["colour", "nothing"])
+    fitted = encoding.Preparation.fit(
+        table(SCHEMA, TRAINING), ["x", "blank"], ["colour", "nothing"]
+    )
     assert_rows(
         fitted.sparse(table(SCHEMA, NEW)).select("size", "indices", "entries"),
         [(3, [0, 1], [1.5, 1.0]), (3, [], []), (3, [0, 2], [1.5, 1.0])],
@@ -33,7 +35,9 @@ def test_a_table_without_text_columns(table):
 
 def test_null_and_unseen_values_get_no_indicator(table):
     encoded = encoding.one_hot(table(SCHEMA, TRAINING), table(SCHEMA, NEW), "colour")
-    assert_rows(encoded.select("colour", "indicators"), [(None, [0, 0]), ("green", [0, 0]), ("red", [0, 1])])
+    assert_rows(
+        encoded.select("colour", "indicators"), [(None, [0, 0]), ("green", [0, 0]), ("red", [0, 1])]
+    )
 
 
 def test_a_tied_mode_is_the_lowest_value(table):

@@ -33,7 +33,9 @@ def test_held_out_rows_are_recognised_whatever_the_row_order(spark, table, tmp_p
     scored = rows_of(forest.score(new, "label"))
     assert np.mean([label == predicted for _, label, predicted, _, _ in scored]) > 0.95
     for _, label, predicted, confidence, p_true in scored:
-        assert 1 / 3 <= confidence <= 1 and (p_true == confidence if label == predicted else p_true <= confidence)
+        assert 1 / 3 <= confidence <= 1 and (
+            p_true == confidence if label == predicted else p_true <= confidence
+        )
 
     Forest.fit(table(SCHEMA, training[::-1]).repartition(3), 4, settings).save(spark, str(tmp_path))
     assert_rows(Forest.load(spark, str(tmp_path)).score(new, "label"), scored, tolerance=0)
@@ -41,7 +43,9 @@ def test_held_out_rows_are_recognised_whatever_the_row_order(spark, table, tmp_p
 
 def test_one_class_and_untrained_labels(table):
     forest = Forest.fit(table(SCHEMA, [(1, "a", [0.0]), (2, "a", [1.0])]), 1, SETTINGS)
-    assert_rows(forest.score(table(SCHEMA, [(3, "new", [2.0])]), "label"), [(3, "new", "a", 1.0, 0.0)])
+    assert_rows(
+        forest.score(table(SCHEMA, [(3, "new", [2.0])]), "label"), [(3, "new", "a", 1.0, 0.0)]
+    )
     with pytest.raises(DataError):
         Forest.fit(table(SCHEMA, []), 1, SETTINGS)
 

@@ -51,7 +51,16 @@ def test_text_loses_only_outer_white_space(table):
 def test_only_real_iso_days_are_dates(table):
     leap_day = date(2024, 2, 29)
     good = ["2024-02-29", "\xa02024-02-29\n", "2024-02-29 23:59:59", "2024-02-29T00:00:00"]
-    bad = ["2023-02-29", "2024", "2024-2-9", "29/02/2024", "2024-02-29 24:00:00", "0000-01-01", "", None]
+    bad = [
+        "2023-02-29",
+        "2024",
+        "2024-2-9",
+        "29/02/2024",
+        "2024-02-29 24:00:00",
+        "0000-01-01",
+        "",
+        None,
+    ]
     check(table, dates.parse_date, dict.fromkeys(good, leap_day) | dict.fromkeys(bad))
     check(table, lambda value: dates.parse_date(value, ["dd/MM/yyyy"]), {"29/02/2024": leap_day})
     check(table, dates.month_of, {"2024-02-29": "2024-02", "0999-01-01": "0999-01", "soon": None})

@@ -18,7 +18,9 @@ def slow_means(features):
 def test_means_and_fused_rows(spark, tiny_dir):
     image_means = slow_means(faces.image_feature_table(spark, tiny_dir))
     audio_means = slow_means(voices.audio_feature_table(spark, tiny_dir))
-    assert_rows(members.member_image_means(spark, tiny_dir), [(k, *v) for k, v in image_means.items()])
+    assert_rows(
+        members.member_image_means(spark, tiny_dir), [(k, *v) for k, v in image_means.items()]
+    )
     assert_rows(
         members.member_audio_means(spark, tiny_dir),
         [(member, n, mean[-1], mean) for member, (n, mean) in audio_means.items()],

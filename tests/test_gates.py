@@ -31,10 +31,21 @@ def test_both_checkpoints_must_pass(table):
 
 
 def test_a_product_is_released_only_when_authorized(table, no_broadcast):
-    identified = table("source_path string, predicted string, confidence double", [("a", "ann", 0.7)])
-    products = table("member_id string, product string, used_fallback boolean", [("ann", "Toys", False)])
-    attempts = [(1, None, "a", "a", NAN), (2, None, "a", "a", 0.8), (3, None, "a", "?", None), (4, None, None, "a", 0.0)]
-    decided = gates.decide_attempts(table(schemas.ATTEMPTS, attempts), identified, identified, products, 0.6)
+    identified = table(
+        "source_path string, predicted string, confidence double", [("a", "ann", 0.7)]
+    )
+    products = table(
+        "member_id string, product string, used_fallback boolean", [("ann", "Toys", False)]
+    )
+    attempts = [
+        (1, None, "a", "a", NAN),
+        (2, None, "a", "a", 0.8),
+        (3, None, "a", "?", None),
+        (4, None, None, "a", 0.0),
+    ]
+    decided = gates.decide_attempts(
+        table(schemas.ATTEMPTS, attempts), identified, identified, products, 0.6
+    )
     assert_rows(
         decided,
         [

@@ -22,7 +22,12 @@ PICTURES = {
     "tall": noise_image(150, 5),
     "flat": np.full((4, 4, 3), (10, 200, 255), np.uint8),
 }
-UNUSABLE = [("short", 2, 2, b"abc"), ("null", 1, 1, None), ("sizeless", None, 1, b"abc"), ("negative", -1, -1, b"abc")]
+UNUSABLE = [
+    ("short", 2, 2, b"abc"),
+    ("null", 1, 1, None),
+    ("sizeless", None, 1, b"abc"),
+    ("negative", -1, -1, b"abc"),
+]
 
 
 @pytest.fixture
@@ -60,7 +65,10 @@ def slow_rotate(image):
 
 def slow_resize(image):
     ys, xs = (
-        [float(min(max(Fraction(2 * d + 1, 256) * size - Fraction(1, 2), 0), size - 1)) for d in range(128)]
+        [
+            float(min(max(Fraction(2 * d + 1, 256) * size - Fraction(1, 2), 0), size - 1))
+            for d in range(128)
+        ]
         for size in image.shape[:2]
     )
     return np.uint8([[sample(image, x, y) for x in xs] for y in ys])
@@ -75,7 +83,9 @@ def slow_hog(image):
     for y, x in np.ndindex(128, 128):
         gx = grey[y][x + 1] - grey[y][x - 1] if 0 < x < 127 else 0
         gy = grey[y + 1][x] - grey[y - 1][x] if 0 < y < 127 else 0
-        cells[y // 8, x // 8, int(math.degrees(math.atan2(gy, gx)) % 180 // 20)] += math.hypot(gx, gy) / 64
+        cells[
+            y // 8, x // 8, int(math.degrees(math.atan2(gy, gx)) % 180 // 20)
+        ] += math.hypot(gx, gy) / 64
     values = []
     for row, column in np.ndindex(15, 15):
         block = cells[row : row + 2, column : column + 2].ravel()
@@ -119,7 +129,11 @@ def test_descriptors(frames):
     assert not any(gradients["flat"])
     assert_rows(images.color_histogram(frames), colours.items(), 1e-7)
     assert_rows(images.hog(frames), gradients.items(), 1e-7)
-    assert_rows(images.features(frames), [(name, colours[name] + gradients[name]) for name in PICTURES], 1e-7)
+    assert_rows(
+        images.features(frames),
+        [(name, colours[name] + gradients[name]) for name in PICTURES],
+        1e-7,
+    )
 
 
 def test_a_folder_tree_becomes_a_feature_table(spark, tmp_path):
@@ -135,7 +149,12 @@ def test_a_folder_tree_becomes_a_feature_table(spark, tmp_path):
     for _ in range(2):
         accepted, rejected = features.build_image_features(corpus, str(tmp_path / "out"))
     expected = [
-        ("ann", "my photos/ann/a b+%20.JPG", name, slow_histogram(make(image)) + slow_hog(make(image)))
+        (
+            "ann",
+            "my photos/ann/a b+%20.JPG",
+            name,
+            slow_histogram(make(image)) + slow_hog(make(image)),
+        )
         for name, make in VARIANTS.items()
     ]
     assert_rows(accepted, expected, 1e-7)
@@ -144,18 +163,24 @@ def test_a_folder_tree_becomes_a_feature_table(spark, tmp_path):
 
 def test_a_corpus_without_images_is_an_error(table, tmp_path):
     with pytest.raises(MissingInputError, match="no image file"):
-        features.build_image_features(table(schemas.BINARY_FILES, [("a/b.txt", None, b"")]), str(tmp_path))
+        features.build_image_features(
+            table(schemas.BINARY_FILES, [("a/b.txt", None, b"")]), str(tmp_path)
+        )
 
 
 def test_strict_loading_names_the_unreadable_file(table):
     with pytest.raises(PythonException, match="Cannot decode a/b.png"):
-        images.load_images(table(schemas.BINARY_FILES, [("a/b.png", None, None)]), strict=True).count()
+        images.load_images(
+            table(schemas.BINARY_FILES, [("a/b.png", None, None)]), strict=True
+        ).count()
 
 
 def test_damaged_files_never_fail_the_job(spark, table, tiny_dir):
     # Corpus files with bytes overwritten at random, made up for the test.
     generator, damaged = random.Random(0), []
-    contents = rows_of(tables.load(spark, tiny_dir, "face_files").select("content").where("content > X''"))
+    contents = rows_of(
+        tables.load(spark, tiny_dir, "face_files").select("content").where("content > X''")
+    )
     for number in range(600):
         content = bytearray(generator.choice(contents)[0])
         content[generator.randrange(min(len(content), 250))] = generator.randrange(256)

@@ -12,7 +12,9 @@ NAN = float("nan")
 
 
 def test_roles_follow_the_order_of_preference():
-    assert roles.shared_key(["x", "ID", "User_Id"], ["x", "id", "user_id"]) == ("User_Id", "user_id")
+    assert roles.shared_key(
+        ["x", "ID", "User_Id"], ["x", "id", "user_id"]
+    ) == ("User_Id", "user_id")
     assert roles.shared_key(["a", "b", "c"], ["c", "b"]) == ("b", "b")
     assert roles.shared_key(["a"], ["b"]) is None
     assert roles.customer_id(["order_id", "id_of_customer", "Client_ID"]) == "Client_ID"
@@ -42,14 +44,23 @@ def test_a_key_that_is_text_on_one_side_is_normalized(table):
 def test_medians_come_from_the_joined_rows_and_spare_ids(table):
     profiles = table("user_id int", [(1,), (1,), (1,), (2,), (3,)])
     purchases = table(
-        "user_id int, order_id int, rating double", [(1, 5, 4.0), (2, 6, 1.0), (3, None, NAN), (9, 7, 0.0)]
+        "user_id int, order_id int, rating double", [
+            (1, 5, 4.0),
+            (2, 6, 1.0),
+            (3, None, NAN),
+            (9, 7, 0.0),
+        ]
+    )
+    assert_rows(
+        merging.customer_features(profiles, purchases).where("user_id = 3"), [(3, None, 4.0)]
     )
-    assert_rows(merging.customer_features(profiles, purchases).where("user_id = 3"), [(3, None, 4.0)])
 
 
 def test_no_match_is_an_error(table):
     with pytest.raises(DataError, match="No profile matches"):
-        merging.customer_features(table("id double", [(1.0,), (NAN,)]), table("id double", [(NAN,)]))
+        merging.customer_features(
+            table("id double", [(1.0,), (NAN,)]), table("id double", [(NAN,)])
+        )
 
 
 def test_date_columns_are_found_by_name_and_content(table):
@@ -65,7 +76,9 @@ def test_date_columns_are_found_by_name_and_content(table):
 
 
 def test_one_value_keeps_a_column(table):
-    df = table("a double, b double, c string, d string", [(NAN, NAN, "", None), (None, 1.0, None, None)])
+    df = table(
+        "a double, b double, c string, d string", [(NAN, NAN, "", None), (None, 1.0, None, None)]
+    )
     kept = cleaning.drop_empty_columns(df)
     assert kept.columns == ["b", "c"]
     assert_rows(kept, [(None, ""), (1.0, None)])

@@ -12,7 +12,9 @@ NAN = float("nan")
 
 def test_an_empty_table_still_has_a_row_per_column(table):
     empty = table("x double, t string", [])
-    assert_rows(profiling.quality_report(empty), [("x", "double", 0, 0, 2, 0), ("t", "string", 0, 0, 2, 0)])
+    assert_rows(
+        profiling.quality_report(empty), [("x", "double", 0, 0, 2, 0), ("t", "string", 0, 0, 2, 0)]
+    )
     assert_rows(profiling.describe_numeric(empty), [("x", 0, *[None] * 7)])
     assert_rows(profiling.describe_numeric_approx(empty), [("x", 0, *[None] * 5)])
     assert_rows(profiling.describe_categorical(empty), [("t", 0, 0, None, None)])
@@ -27,7 +29,9 @@ def test_an_empty_table_still_has_a_row_per_column(table):
 
 def test_null_and_nan_make_the_same_duplicate(table):
     df = table("x double, t string", [(NAN, "a"), (None, "a"), (None, "a"), (None, "a ")])
-    assert_rows(profiling.quality_report(df), [("x", "double", 4, 4, 2, 2), ("t", "string", 0, 4, 2, 2)])
+    assert_rows(
+        profiling.quality_report(df), [("x", "double", 4, 4, 2, 2), ("t", "string", 0, 4, 2, 2)]
+    )
 
 
 def test_a_constant_column(table):
@@ -48,7 +52,9 @@ def test_huge_ids_keep_their_spread(table):
 
 def test_histograms_keep_empty_bins_and_close_the_last(table):
     df = table("x int", [(0,), (1,), (9,), (None,)])
-    assert_rows(exploration.histogram(df, "x", 3), [(0, 0.0, 3.0, 2), (1, 3.0, 6.0, 0), (2, 6.0, 9.0, 1)])
+    assert_rows(
+        exploration.histogram(df, "x", 3), [(0, 0.0, 3.0, 2), (1, 3.0, 6.0, 0), (2, 6.0, 9.0, 1)]
+    )
 
 
 def test_a_value_on_a_fence_is_no_outlier(table):
@@ -66,7 +72,9 @@ def test_tied_counts_are_ordered_by_value_with_null_last(table):
 
 
 def test_panels_without_their_column_are_left_out(table):
-    profiles, purchases = table("engagement_score int", [(1,)]), table("purchase_amount int", [(2,)])
+    profiles, purchases = table("engagement_score int", [(1,)]), table(
+        "purchase_amount int", [(2,)]
+    )
     panels = exploration.exploration_report(profiles, purchases).select("panel").distinct()
     assert_rows(panels, [("engagement",), ("amount",), ("correlation",)])
 
@@ -82,7 +90,9 @@ def assert_near_in_rank(values, estimate, p):
 
 
 def test_sketched_quartiles_are_near_in_rank(spark, data_dir):
-    for name, column, n, low, *quartiles, high in rows_of(summaries.describe_numeric_approx(spark, data_dir)):
+    for name, column, n, low, *quartiles, high in rows_of(
+        summaries.describe_numeric_approx(spark, data_dir)
+    ):
         values = values_of(data_dir, name, column)
         assert (n, low, high) == (len(values), values.min(), values.max())
         for estimate, p in zip(quartiles, (0.25, 0.5, 0.75)):
@@ -91,7 +101,10 @@ def test_sketched_quartiles_are_near_in_rank(spark, data_dir):
 
 def test_sketched_medians_fill_only_the_gaps(spark, data_dir):
     filled = customers.fill_median_approx(spark, data_dir).toPandas()
-    for column, flag in (("purchase_amount", "amount_filled"), ("customer_rating", "rating_filled")):
+    for column, flag in (
+        ("purchase_amount", "amount_filled"),
+        ("customer_rating", "rating_filled"),
+    ):
         values = values_of(data_dir, "customer_transactions", column)
         assert sorted(filled[column][~filled[flag]]) == sorted(values)
         (estimate,) = filled[column][filled[flag]].unique()
@@ -99,6 +112,10 @@ def test_sketched_medians_fill_only_the_gaps(spark, data_dir):
 
 
 def test_distinct_estimates_are_close(spark, data_dir):
-    exact = {row[:2]: row[2:4] for row in rows_of(run_sql(summaries.DESCRIBE_CATEGORICAL_SQL, data_dir))}
-    estimates = {row[:2]: row[2:] for row in rows_of(summaries.distinct_counts_approx(spark, data_dir))}
+    exact = {
+        row[:2]: row[2:4] for row in rows_of(run_sql(summaries.DESCRIBE_CATEGORICAL_SQL, data_dir))
+    }
+    estimates = {
+        row[:2]: row[2:] for row in rows_of(summaries.distinct_counts_approx(spark, data_dir))
+    }
     assert estimates == {k: (n, pytest.approx(d, rel=0.05, abs=2)) for k, (n, d) in exact.items()}

@@ -21,18 +21,26 @@ def test_exact_quantiles_of_awkward_distributions(table):
     df = table(", ".join(f"{name} double" for name in columns), rows)
     for name, found in quantiles.distributions(df, list(columns), PROBABILITIES).items():
         values = columns[name][~np.isnan(columns[name])]
-        assert found.quantiles == pytest.approx(np.quantile(values, PROBABILITIES), rel=1e-15, abs=0)
+        assert found.quantiles == pytest.approx(
+            np.quantile(values, PROBABILITIES), rel=1e-15, abs=0
+        )
         assert (found.count, found.missing) == (len(values), n - len(values))
         assert (found.minimum, found.maximum) == (values.min(), values.max())
 
 
 def test_medians_of_short_and_empty_columns(table):
     infinite = float("inf")
-    rows = [(1, None, None, -infinite), (2, None, 4.0, 1.0), (3, None, None, infinite), (10, None, None, None)]
+    rows = [
+        (1, None, None, -infinite),
+        (2, None, 4.0, 1.0),
+        (3, None, None, infinite),
+        (10, None, None, None),
+    ]
     df = table("even bigint, empty double, `one.value` double, endless double", rows)
     assert list(quantiles.medians(df, df.columns).values()) == [2.5, None, 4.0, 1.0]
     assert quantiles.medians(df.where("even < 0"), ["even"]) == {"even": None}
 
 
 def test_sketched_median_is_close_in_rank(spark):
-    assert quantiles.medians(spark.range(200_000), ["id"], exact=False)["id"] == pytest.approx(1e5, abs=200)
+    found = quantiles.medians(spark.range(200_000), ["id"], exact=False)
+    assert found["id"] == pytest.approx(1e5, abs=200)

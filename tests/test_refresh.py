@@ -15,13 +15,25 @@ EARLY, LATE = datetime(2024, 1, 1), datetime(2024, 6, 1)
 SHORT, LONG = wav_bytes([100] * 80), wav_bytes([100] * 160)
 # The undecodable file is made up for the tests.
 JUNK = ("a/junk.wav", EARLY, b"junk")
-BEFORE = [("a/same.wav", EARLY, SHORT), ("a/changed.wav", LATE, SHORT), ("a/gone.wav", EARLY, SHORT), JUNK]
-AFTER = [("a/same.wav", EARLY, LONG), ("a/changed.wav", EARLY, LONG), ("b/new.wav", LATE, LONG), JUNK]
+BEFORE = [
+    ("a/same.wav", EARLY, SHORT),
+    ("a/changed.wav", LATE, SHORT),
+    ("a/gone.wav", EARLY, SHORT),
+    JUNK,
+]
+AFTER = [
+    ("a/same.wav", EARLY, LONG),
+    ("a/changed.wav", EARLY, LONG),
+    ("b/new.wav", LATE, LONG),
+    JUNK,
+]
 
 
 def originals(stored):
     assert stored.accepted.count() == 12
-    return stored.accepted.where("augmentation = 'original'").select("source_path", "loaded_in", "duration_sec")
+    return stored.accepted.where("augmentation = 'original'").select(
+        "source_path", "loaded_in", "duration_sec"
+    )
 
 
 def test_only_changes_are_extracted_even_after_a_stop(spark, table, tmp_path, monkeypatch):
@@ -29,7 +41,9 @@ def test_only_changes_are_extracted_even_after_a_stop(spark, table, tmp_path, mo
         raise InterruptedError
 
     store, after = str(tmp_path), table(schemas.BINARY_FILES, AFTER)
-    first = rows_of(originals(refresh.refresh_audio_features(table(schemas.BINARY_FILES, BEFORE), store)))
+    first = rows_of(
+        originals(refresh.refresh_audio_features(table(schemas.BINARY_FILES, BEFORE), store))
+    )
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(refresh.files, "write_json", stop)
         refresh.refresh_audio_features(after, store)
@@ -37,7 +51,10 @@ def test_only_changes_are_extracted_even_after_a_stop(spark, table, tmp_path, mo
 
     for _ in range(2):
         stored = refresh.refresh_audio_features(after, store)
-        assert_rows(originals(stored), [("a/same.wav", 1, 0.01), ("a/changed.wav", 2, 0.02), ("b/new.wav", 2, 0.02)])
+        assert_rows(
+            originals(stored),
+            [("a/same.wav", 1, 0.01), ("a/changed.wav", 2, 0.02), ("b/new.wav", 2, 0.02)],
+        )
         assert_rows(stored.rejected.select("source_path", "loaded_in"), [("a/junk.wav", 1)])
         assert refresh.last_run(spark, store) == 2
 
@@ -47,6 +64,11 @@ def test_only_changes_are_extracted_even_after_a_stop(spark, table, tmp_path, mo
 
 def test_a_refreshed_store_equals_a_full_build(spark, tiny_dir):
     refreshed = voices.audio_feature_refresh(spark, tiny_dir)
-    assert_rows(refreshed.drop("loaded_in"), rows_of(voices.audio_feature_table(spark, tiny_dir)), 0)
+    assert_rows(
+        refreshed.drop("loaded_in"), rows_of(voices.audio_feature_table(spark, tiny_dir)), 0
+    )
     dated = refreshed.join(load(spark, tiny_dir, "voice_files"), "source_path")
-    assert_rows(dated.selectExpr("loaded_in", "year(modified_at) < 2025").distinct(), [(1, True), (2, False)])
+    assert_rows(
+        dated.selectExpr("loaded_in", "year(modified_at) < 2025").distinct(),
+        [(1, True), (2, False)],
+    )

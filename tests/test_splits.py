@@ -41,7 +41,7 @@ def test_order_does_not_matter_but_the_seed_does(table):
     assert Counter(rows_of(reseeded)) != Counter(first)
 
 
-def test_a_cut_through_many_copies_keeps_every_row(table, no_broadcast, caplog):
+def test_many_copies_of_one_row_are_all_kept(table, no_broadcast, caplog):
     rows = [(1, "copies")] * 120_001 + [(None, "nulls")] * 9 + [(2, "single"), (3, None)]
     split = splits.stratified_split(table(SCHEMA, rows), "label")
     assert_largest_remainder_shares(split)
@@ -53,6 +53,12 @@ def test_a_cut_through_many_copies_keeps_every_row(table, no_broadcast, caplog):
     assert_rows(splits.single_row_labels(table(SCHEMA, rows[-20:]), "label"), [("single",)])
 
 
+def test_copies_do_not_crowd_out_the_rest_of_their_class(table):
+    rows = [(0, "a")] * 5000 + [(number, "a") for number in range(1, 1001)]
+    held_out = splits.held_out_rows(splits.stratified_split(table(SCHEMA, rows), "label"))
+    assert held_out.where("id > 0").count() == pytest.approx(200, abs=45)
+
+
 def test_tiny_inputs(table):
     assert_rows(splits.stratified_split(table(SCHEMA, []), "label"), [])
     assert_rows(splits.stratified_split(table(SCHEMA, [(1, "a")]), "label"), [(1, "a", 1, "test")])

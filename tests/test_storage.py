@@ -53,7 +53,8 @@ def test_a_missing_table_is_named(spark, tmp_path):
 
 
 def test_only_small_inputs_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
     assert sizing.idle_core_partitions(spark.range(10), 1024) is None
-    assert sizing.idle_core_partitions(spark.range(10**5), 1024) == spark.sparkContext.defaultParallelism
+    assert sizing.idle_core_partitions(spark.range(10**5), 1024) == cores
     assert sizing.idle_core_partitions(spark.range(10**10), 1024) is None
     assert sizing.fits_broadcast(spark.range(10)) and not sizing.fits_broadcast(spark.range(10**10))
