@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import pkgutil
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -17,7 +18,7 @@ from featurefuse.plans import build, diagnostics, features, refresh, scoring, tr
 from featurefuse.plans.layout import Workspace
 from featurefuse.runtime import files
 from featurefuse.runtime.session import build_session
-from featurefuse.sources import csv_sinks, inputs, schemas, tables
+from featurefuse.sources import csv_exports, csv_sinks, inputs, schemas, tables
 from featurefuse.sources.corpus import read_files
 from featurefuse.streaming import jobs
 
@@ -36,6 +37,8 @@ _LOCATIONS = {
     "--clips": "the attempts' microphone clips, or recording files",
     "--photo": "one photo file",
     "--recording": "one recording file",
+    "--log": "the recognition log, as Parquet",
+    "--reports": "JSON metric reports, as a folder tree or a Parquet table of files",
     "--source": "the folder in which Parquet files arrive",
     "--workspace": "the folder of feature tables, models and reports",
     "--out": "where to write the result",
@@ -51,6 +54,7 @@ _SETTINGS = {
     "--as-csv": {"action": "store_true", "help": "write CSV instead of Parquet"},
     "--export-csv": {"help": "where to write a CSV copy as well"},
     "--strict": {"action": "store_true", "help": "stop on a file that cannot be decoded"},
+    "--decoder": {"type": pkgutil.resolve_name, "help": "your own decoder, as module:function"},
     "--modified-before": {"help": "leave files modified from this UTC time on for a later run"},
     "--resume": {"action": "store_true", "help": "keep the tables that the last run finished"},
     "--threshold": {"type": float, "default": DEFAULT_THRESHOLD, "help": "the default confidence"},
@@ -74,6 +78,10 @@ def _customer_tables(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     ]
 
 
+def _corpora(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    return read_files(spark, args.photos), read_files(spark, args.recordings)
+
+
 def _captures(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
     return scoring.as_captures(read_files(spark, args.frames), read_files(spark, args.clips))
 
@@ -97,20 +105,35 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     print(f"{merged.count()} merged rows")
 
 
-@_command("image-features", "--photos --out --strict --export-csv")
+@_command("merge-exports", "--profiles --purchases --out")
+def _merge_exports(spark: SparkSession, args: Namespace) -> None:
+    """Merge CSV exports of the usual layout into CSV, setting records that do not fit aside."""
+    records = [csv_exports.records_of_folder(spark, at) for at in (args.profiles, args.purchases)]
+    merged = features.build_customer_features_from_csv(*records, args.out)
+    print(f"{merged.count()} merged rows")
+
+
+@_command("inventory", "--photos --recordings --out")
+def _inventory(spark: SparkSession, args: Namespace) -> None:
+    """List and count the enrolment files of each member."""
+    diagnostics.check_corpora(*_corpora(spark, args), args.out)["counts"].show(100)
+
+
+@_command("image-features", "--photos --out --strict --decoder --export-csv")
 def _image_features(spark: SparkSession, args: Namespace) -> None:
     """Turn enrolment photos into the augmented face feature table."""
-    written = features.build_image_features(read_files(spark, args.photos), args.out, args.strict)
+    photos = read_files(spark, args.photos)
+    written = features.build_image_features(photos, args.out, args.strict, args.decoder)
     if args.export_csv:
         csv_sinks.write_wide_csv(written.accepted, args.export_csv, FEATURE_SIZE)
     _print_counts(written)
 
 
-@_command("audio-features", "--recordings --out --strict --export-csv")
+@_command("audio-features", "--recordings --out --strict --decoder --export-csv")
 def _audio_features(spark: SparkSession, args: Namespace) -> None:
     """Turn enrolment recordings into the augmented voice feature table."""
     recordings = read_files(spark, args.recordings)
-    written = features.build_audio_features(recordings, args.out, args.strict)
+    written = features.build_audio_features(recordings, args.out, args.strict, args.decoder)
     if args.export_csv:
         csv_sinks.write_csv(written.accepted, args.export_csv)
     _print_counts(written)
@@ -151,8 +174,7 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 @_command("build", "--profiles --purchases --photos --recordings --workspace --quarantine --resume")
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Build all feature tables from the raw inputs, then train all models."""
-    corpora = read_files(spark, args.photos), read_files(spark, args.recordings)
-    raw = build.RawInputs(*_customer_tables(spark, args), *corpora)
+    raw = build.RawInputs(*_customer_tables(spark, args), *_corpora(spark, args))
     build.build_and_train(raw, Workspace(args.workspace), args.resume).show(truncate=False)
 
 
@@ -173,6 +195,18 @@ def _verify(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps(decision.asDict(), indent=2))
 
 
+@_command("audit", "--log --out")
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Replay logged sign-ins: decisions, recogniser quality and a sweep of thresholds."""
+    diagnostics.audit_sign_ins(tables.read_table(spark, args.log), args.out)["metrics"].show(100)
+
+
+@_command("collect-reports", "--reports --out")
+def _collect_reports(spark: SparkSession, args: Namespace) -> None:
+    """Gather the metric reports of many training runs."""
+    diagnostics.collect_reports(read_files(spark, args.reports), args.out).show(100, False)
+
+
 @_command("stream-score", "--source --frames --clips --workspace --out --threshold --interval")
 def _stream_score(spark: SparkSession, args: Namespace) -> None:
     """Decide sign-in attempts as they arrive."""

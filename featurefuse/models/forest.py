@@ -29,14 +29,18 @@ from featurefuse.models.grove import Grove, GroveLearner, load_grove
 from featurefuse.runtime import files
 from featurefuse.runtime.concurrency import run_together
 from featurefuse.runtime.scratch import cached
+from featurefuse.runtime.sizing import shuffle_tasks
 
 MAX_CLASSES = 10_000
 
 _MANIFEST = "model.json"
 _ROWS_PER_EXTRA_GROVE = 1_000
+# A grove's trees get one more level for each of these row counts that it reaches.
+_ROWS_FOR_EXTRA_LEVELS = (20_000, 500_000, 10_000_000)
+_MLLIB_MAX_DEPTH = 30
 # Partitions stay small until a grove has this many, and then grow, because each sends histograms.
 _SMALL_PARTITIONS = 32
-_SMALL_PARTITION_VALUES = 2**23
+_SMALL_PARTITION_VALUES = 2**25
 _LARGE_PARTITION_VALUES = 2**27
 
 
@@ -48,6 +52,7 @@ class ForestSettings:
         trees: The number of trees in all groves together.
         max_bins: Into how many ranges a feature is cut when looking for splits.
         spare_depth: Tree levels beyond the log2(classes) that it takes to give each class a leaf.
+            Large training sets get up to three more.
         split_share: The share of the features that a split chooses from; by default their root.
         deal: Whether the groves share out the rows or the columns.
         groves: The most groves to grow. With 1 this is a plain MLlib forest.
@@ -80,16 +85,18 @@ class Forest:
         patches = _patches(width, settings)
         distinct = training.withColumns(patches).groupBy("label", *patches).count()
         keyed = distinct.withColumn("key", F.xxhash64(F.lit(settings.seed), "label", *patches))
-        with cached(keyed) as examples:
+        with cached(keyed.coalesce(shuffle_tasks(training.sparkSession))) as examples:
             sizes = dict(examples.groupBy("label").count().take(MAX_CLASSES + 1))
             if not 0 < len(sizes) <= MAX_CLASSES:
                 raise DataError(f"Training needs rows of between 1 and {MAX_CLASSES:,} classes")
             labels, n_rows = sorted(sizes), sum(sizes.values())
             hands = _deal(examples, list(patches), n_rows, settings)
-            learners = _learners(settings, len(hands), width, len(labels))
+            grove_rows = n_rows if settings.deal == "columns" else n_rows / len(hands)
+            depth = _depth(settings, len(labels), grove_rows)
+            learners = _learners(settings, len(hands), width, depth)
             # MLlib keeps each row's features, and its place in each of the grove's trees.
-            values_per_row = width + settings.trees * len(patches) / len(hands)
-            partitions = _partitions(n_rows * values_per_row / len(hands))
+            values_per_row = width / len(patches) + settings.trees / len(hands)
+            partitions = _partitions(grove_rows * values_per_row)
             steps = [partial(_grow, *pair, labels, partitions) for pair in zip(learners, hands)]
             return cls(settings, width, labels, run_together(training.sparkSession, *steps))
 
@@ -186,14 +193,17 @@ def _partitions(n_values: float) -> int:
     return max(small, math.ceil(n_values / _LARGE_PARTITION_VALUES))
 
 
-def _learners(
-    settings: ForestSettings, count: int, width: int, n_classes: int
-) -> list[GroveLearner]:
+def _depth(settings: ForestSettings, n_classes: int, n_rows: float) -> int:
+    extra = sum(n_rows >= needed for needed in _ROWS_FOR_EXTRA_LEVELS)
+    return min(math.ceil(math.log2(n_classes)) + settings.spare_depth + extra, _MLLIB_MAX_DEPTH)
+
+
+def _learners(settings: ForestSettings, count: int, width: int, depth: int) -> list[GroveLearner]:
     candidates = width * settings.split_share if settings.split_share else math.sqrt(width)
     return [
         GroveLearner(
             numTrees=len(range(index, settings.trees, count)),
-            maxDepth=min(math.ceil(math.log2(n_classes)) + settings.spare_depth, 30),
+            maxDepth=depth,
             maxBins=settings.max_bins,
             featureSubsetStrategy=str(math.ceil(candidates)),
             impurity="entropy",

@@ -77,7 +77,7 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int | str = "auto")
     placed = F.posexplode(F.array(*[grid.bin() for grid in grids])).alias("grid", "bin")
     hits = df.select(placed, F.lit(1).alias("n")).dropna()
     for index, grid in enumerate(grids):
-        hits = hits.union(spark.range(grid.count).select(F.lit(index), "id", F.lit(0)))
+        hits = hits.union(spark.range(grid.n_bins).select(F.lit(index), "id", F.lit(0)))
     counts = hits.groupBy("grid", "bin").agg(F.sum("n").alias("n"))
 
     column, low, span, n_bins = (F.get(F.lit(list(field)), "grid") for field in zip(*grids))

@@ -46,20 +46,31 @@ def decode_image(content: bytes) -> np.ndarray:
 
 
 def load_images(
-    files: DataFrame, strict: bool = False, decoder: Decoder = decode_image
+    files: DataFrame, strict: bool = False, decoder: Decoder | None = None
 ) -> DataFrame:
-    """Turn image files into frames. An unreadable file gets an ``error``, or stops a strict job."""
-    return map_files(
-        spread(files, _HEAVY_TASK_BYTES), decoder, lambda _, image: [_frame(image)], _FRAME, strict
-    )
+    """Turn image files into frames. An unreadable file gets an ``error``, or stops a strict job.
+
+    ``decoder`` takes the place of :func:`decode_image`, which is slow on photos of many megapixels.
+    """
+    return _map_photos(files, lambda _, image: [_frame(image)], _FRAME, strict, decoder)
 
 
 def augmented_features(
-    files: DataFrame, strict: bool = False, decoder: Decoder = decode_image
+    files: DataFrame, strict: bool = False, decoder: Decoder | None = None
 ) -> DataFrame:
     """Give each image file a row of ``features`` per ``augmentation``, or an ``error``."""
-    outputs = {**_VARIANT, "features": FLOATS}
-    return map_files(spread(files, _HEAVY_TASK_BYTES), decoder, _variant_features, outputs, strict)
+    return _map_photos(files, _variant_features, {**_VARIANT, "features": FLOATS}, strict, decoder)
+
+
+def _map_photos(
+    files: DataFrame,
+    expand: Callable[[str, np.ndarray], Iterable[tuple]],
+    outputs: Mapping[str, pa.DataType],
+    strict: bool,
+    decoder: Decoder | None,
+) -> DataFrame:
+    spread_files = spread(files, _HEAVY_TASK_BYTES)
+    return map_files(spread_files, decoder or decode_image, expand, outputs, strict)
 
 
 def _variant_features(_: str, image: np.ndarray) -> Iterator[tuple]:

@@ -13,6 +13,7 @@ from featurefuse.operators.gates import LOG_BYTES_PER_TASK
 from featurefuse.runtime.sizing import spread
 
 MIN_PROBABILITY = sys.float_info.epsilon
+PER_RECOGNISER = ("modality", "model_version")
 
 
 def _per_label(predictions: DataFrame, by: Sequence[str]) -> DataFrame:

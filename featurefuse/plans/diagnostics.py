@@ -1,4 +1,4 @@
-"""Reports that check tables before they are merged or trained on."""
+"""Reports that check inputs before training, and models and sign-ins after it."""
 
 from __future__ import annotations
 
@@ -8,11 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurefuse.operators import exploration, merging, profiling
+from featurefuse.operators import exploration, gates, inventory, merging, metrics, profiling
 from featurefuse.operators.roles import MEMBER
 from featurefuse.runtime import files
 from featurefuse.runtime.concurrency import run_together
 from featurefuse.sources import tables
+from featurefuse.sources.reports import parse_reports, write_reports
 
 # The voice features whose distributions are checked.
 KEY_AUDIO_FEATURES = ("mfcc_1_mean", "rolloff_mean", "centroid_mean", "rms_mean", "duration_sec")
@@ -40,6 +41,41 @@ def profile_raw_tables(profiles: DataFrame, purchases: DataFrame, out: str) -> d
     return _write_all(profiles.sparkSession, reports, out)
 
 
+def check_corpora(photos: DataFrame, recordings: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Write the ``listing`` of both corpora, their file ``counts`` and a ``preview``."""
+    listed = inventory.listing(photos, recordings)
+    reports = {
+        "listing": lambda: listed,
+        "counts": lambda: inventory.file_counts(listed),
+        "preview": lambda: inventory.preview(photos, recordings),
+    }
+    return _write_all(photos.sparkSession, reports, out)
+
+
+def audit_sign_ins(log: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Write a recognition log's decisions, its recognisers' quality and a threshold sweep."""
+    predictions = metrics.logged_predictions(log)
+    reports = {
+        "decisions": lambda: gates.gate_decisions(log),
+        "face_gate": lambda: gates.face_gate(log),
+        "thresholds": lambda: gates.threshold_sweep(log),
+        "metrics": lambda: metrics.summary(predictions, metrics.PER_RECOGNISER),
+        "members": lambda: metrics.class_report(predictions, metrics.PER_RECOGNISER),
+    }
+    return _write_all(log.sparkSession, reports, out)
+
+
+def collect_reports(report_files: DataFrame, out: str) -> DataFrame:
+    """Return one row per run and model, write them as nested JSON, and list unreadable reports."""
+    rows, unreadable = parse_reports(report_files)
+    run_together(
+        report_files.sparkSession,
+        lambda: write_reports(rows, out),
+        lambda: tables.write_table(unreadable, tables.rejects_path(out)),
+    )
+    return rows
+
+
 def _write_all(
     spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], out: str
 ) -> dict[str, DataFrame]:

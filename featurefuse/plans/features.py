@@ -46,16 +46,32 @@ def build_customer_features_from_csv(
     return build_customer_features(profiles, purchases, out, as_csv=True)
 
 
-def enrolled_files(corpus: DataFrame, modality: Modality) -> DataFrame:
+def _enrolled_files(corpus: DataFrame, modality: Modality) -> DataFrame:
     """Return the member, path and content of a corpus's media files; none is an error."""
     return require_media(corpus, modality).select(*FILE_DETAILS, "content")
 
 
+def decode_photos(
+    photos: DataFrame, out: str, strict: bool = False, decoder: images.Decoder | None = None
+) -> tables.Triaged:
+    """Write every photo's pixels, and list the unreadable photos beside the table."""
+    rows = images.load_images(_enrolled_files(photos, IMAGE), strict, decoder)
+    return tables.write_with_rejects(rows, out, FILE_DETAILS)
+
+
+def decode_recordings(
+    recordings: DataFrame, out: str, strict: bool = False, decoder: audio.Decoder | None = None
+) -> tables.Triaged:
+    """Write every recording's mono signal, and list the undecodable ones beside the table."""
+    rows = audio.load_clips(_enrolled_files(recordings, AUDIO), strict, decoder)
+    return tables.write_with_rejects(rows, out, FILE_DETAILS)
+
+
 def build_image_features(
-    photos: DataFrame, out: str, strict: bool = False, decoder: images.Decoder = images.decode_image
+    photos: DataFrame, out: str, strict: bool = False, decoder: images.Decoder | None = None
 ) -> tables.Triaged:
     """Write four feature rows per photo, and list the unreadable photos beside the table."""
-    rows = images.augmented_features(enrolled_files(photos, IMAGE), strict, decoder)
+    rows = images.augmented_features(_enrolled_files(photos, IMAGE), strict, decoder)
     return tables.write_with_rejects(rows, out, FILE_DETAILS)
 
 
@@ -63,7 +79,7 @@ def build_audio_features(
     recordings: DataFrame, out: str, strict: bool = False, decoder: audio.Decoder | None = None
 ) -> tables.Triaged:
     """Write four feature rows per recording, and list the undecodable ones beside the table."""
-    rows = audio.augmented_features(enrolled_files(recordings, AUDIO), strict, decoder)
+    rows = audio.augmented_features(_enrolled_files(recordings, AUDIO), strict, decoder)
     return tables.write_with_rejects(rows, out, FILE_DETAILS)
 
 
@@ -77,9 +93,9 @@ def build_fused_table(
 
 def image_features(photos: DataFrame) -> DataFrame:
     """Return the rows of the face feature table without storing them, for a single use."""
-    return tables.triage(images.augmented_features(enrolled_files(photos, IMAGE)), ()).accepted
+    return tables.triage(images.augmented_features(_enrolled_files(photos, IMAGE)), ()).accepted
 
 
 def audio_features(recordings: DataFrame) -> DataFrame:
     """Return the rows of the voice feature table without storing them, for a single use."""
-    return tables.triage(audio.augmented_features(enrolled_files(recordings, AUDIO)), ()).accepted
+    return tables.triage(audio.augmented_features(_enrolled_files(recordings, AUDIO)), ()).accepted

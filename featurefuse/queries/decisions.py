@@ -8,8 +8,6 @@ from featurefuse.operators import gates, metrics
 from featurefuse.queries import sql_fragments as sql
 from featurefuse.sources.tables import load
 
-_RECOGNISER = ["modality", "model_version"]
-
 _LOG_SQL = f"""
 WITH checks AS (
     SELECT DISTINCT ON (check_id) * FROM recognition_log
@@ -49,7 +47,7 @@ def _logged_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_f1_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each logged recogniser's F1 down by member, to show whom it fails."""
-    return metrics.class_report(_logged_predictions(spark, data_dir), _RECOGNISER)
+    return metrics.class_report(_logged_predictions(spark, data_dir), metrics.PER_RECOGNISER)
 
 
 CLASS_F1_REPORT_SQL = f"""{_LOG_SQL}
@@ -64,7 +62,7 @@ GROUP BY modality, model_version, label
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure accuracy, weighted F1 and log loss of each logged face and voice recogniser."""
-    return metrics.summary(_logged_predictions(spark, data_dir), _RECOGNISER)
+    return metrics.summary(_logged_predictions(spark, data_dir), metrics.PER_RECOGNISER)
 
 
 CLASSIFICATION_METRICS_SQL = f"""{_LOG_SQL}
@@ -79,7 +77,7 @@ GROUP BY a.modality, a.model_version
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count whom each logged recogniser takes each member for, which exposes look-alikes."""
-    return metrics.confusion(_logged_predictions(spark, data_dir), _RECOGNISER)
+    return metrics.confusion(_logged_predictions(spark, data_dir), metrics.PER_RECOGNISER)
 
 
 CONFUSION_MATRIX_SQL = f"""{_LOG_SQL}

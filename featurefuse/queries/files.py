@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from featurefuse.operators import inventory
+from featurefuse.plans import diagnostics
 from featurefuse.runtime.concurrency import run_together
 from featurefuse.runtime.scratch import new_folder
-from featurefuse.sources import csv_exports, reports, schemas, tables
+from featurefuse.sources import csv_exports, schemas
 from featurefuse.sources.corpus import AUDIO, IMAGE, require_media
 from featurefuse.sources.tables import load
 
@@ -34,14 +35,8 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read many runs' JSON reports as one row per run and model, and write them back cleaned."""
-    rows, unreadable = reports.parse_reports(load(spark, data_dir, "metric_files"))
     out = new_folder(spark, "reports")
-    run_together(
-        spark,
-        lambda: reports.write_reports(rows, out),
-        lambda: tables.write_table(unreadable, tables.rejects_path(out)),
-    )
-    return rows
+    return diagnostics.collect_reports(load(spark, data_dir, "metric_files"), out)
 
 
 METRICS_REPORT_SQL = """

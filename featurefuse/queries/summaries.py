@@ -73,9 +73,9 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 DESCRIBE_NUMERIC_SQL = sql.stacked(
     f"""
     SELECT '{table}' AS table_name, '{name}' AS column_name, count(x) AS n, avg(x) AS mean,
-           stddev_samp(x) AS std, min(x) AS min_value, quantile_cont(x, 0.25) AS q1,
+           stddev_samp(x - low) AS std, min(x) AS min_value, quantile_cont(x, 0.25) AS q1,
            median(x) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max_value
-    FROM (SELECT {sql.number(name)} AS x FROM {table})
+    FROM (SELECT {sql.number(name)} AS x, min(x) OVER () AS low FROM {table})
     """
     for table, name, kind in _COLUMNS
     if kind != "string"

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from featurefuse.operators import audio
 from featurefuse.plans import diagnostics, features, refresh
 from featurefuse.runtime.scratch import new_folder
-from featurefuse.sources import tables
-from featurefuse.sources.corpus import AUDIO
 from featurefuse.sources.tables import load
 
 BACKFILL_CUTOFF = "2025-01-01 00:00:00"
@@ -28,9 +26,8 @@ def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audio_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the recording corpus into mono signals, listing undecodable files beside them."""
-    decoded = audio.load_clips(features.enrolled_files(load(spark, data_dir, "voice_files"), AUDIO))
     out = new_folder(spark, "clips")
-    return tables.write_with_rejects(decoded, out, features.FILE_DETAILS).accepted
+    return features.decode_recordings(load(spark, data_dir, "voice_files"), out).accepted
 
 
 def audio_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

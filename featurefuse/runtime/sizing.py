@@ -6,6 +6,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """Return the optimizer's size estimate, which starts from file sizes and runs no job."""
@@ -18,9 +20,14 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
-    """Return how many tasks can share the work after a shuffle."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    """Return how many tasks should share a shuffle's output where Spark cannot adapt their number.
+
+    On one machine, more tasks than cores would only add overhead.
+    """
+    context, partitions = spark.sparkContext, int(spark.conf.get(SHUFFLE_PARTITIONS))
+    if context.master.startswith("local"):
+        return min(partitions, context.defaultParallelism)
+    return partitions
 
 
 def idle_core_partitions(df: DataFrame, bytes_per_task: int, costly: bool = True) -> int | None:

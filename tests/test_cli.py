@@ -13,17 +13,18 @@ def run(command, **options):
     return cli.main([*command.split(), *arguments])
 
 
-def test_two_csv_files_merge_into_a_csv_folder(spark, tmp_path):
+@pytest.mark.parametrize("command", ["merge --as-csv", "merge-exports"])
+def test_two_csv_files_merge_into_a_csv_folder(spark, tmp_path, command):
     profiles, purchases = tmp_path / "profiles.csv", tmp_path / "purchases.csv"
     out = tmp_path / "merged"
-    profiles.write_text("customer_id_new,mood\r\nA17, glad \r\nA18,sad\r\n")
+    profiles.write_text("customer_id_new,review_sentiment\r\nA17, glad \r\nA18,sad\r\n")
     purchases.write_text(
-        "customer_id_legacy,purchase_date,rating\n17,2024-01-01,\n17,2024-01-07,4.5\n"
+        "customer_id_legacy,purchase_date,customer_rating\n17,2024-01-01,\n17,2024-01-07,4.5\n"
     )
-    assert run("merge --as-csv", profiles=profiles, purchases=purchases, out=out) == 0
+    assert run(command, profiles=profiles, purchases=purchases, out=out) == 0
     assert_rows(
         inputs.read_tabular(spark, str(out)).select(
-            "mood", "member_id", "rating", "purchase_date_dow"
+            "review_sentiment", "member_id", "customer_rating", "purchase_date_dow"
         ),
         [("glad", 17, 4.5, 0.0), ("glad", 17, 4.5, 6.0)],
     )
@@ -38,6 +39,9 @@ def test_the_steps_chain_through_csv_exports(spark, tiny_dir, tmp_path):
     merged, faces, voices = tmp_path / "merged", tmp_path / "faces", tmp_path / "voices"
     statuses = [
         run("profile", **raw, out=tmp_path / "profile"),
+        run("inventory", photos=photos, recordings=recordings, out=tmp_path / "inventory"),
+        run("audit", log=table_path(tiny_dir, "recognition_log"), out=tmp_path / "audit"),
+        run("collect-reports", reports=table_path(tiny_dir, "metric_files"), out=tmp_path / "runs"),
         run("merge", **raw, out=merged),
         run("image-features", photos=photos, out=tmp_path / "image", export_csv=faces),
         run("audio-features", recordings=recordings, out=tmp_path / "audio", export_csv=voices),

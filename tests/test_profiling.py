@@ -72,9 +72,8 @@ def test_tied_counts_are_ordered_by_value_with_null_last(table):
 
 
 def test_panels_without_their_column_are_left_out(table):
-    profiles, purchases = table("engagement_score int", [(1,)]), table(
-        "purchase_amount int", [(2,)]
-    )
+    profiles = table("engagement_score int", [(1,)])
+    purchases = table("purchase_amount int", [(2,)])
     panels = exploration.exploration_report(profiles, purchases).select("panel").distinct()
     assert_rows(panels, [("engagement",), ("amount",), ("correlation",)])
 
