@@ -9,6 +9,7 @@ import numpy as np
 
 # Luma weights of blue, green and red, in units of 1/32768.
 LUMA_WEIGHTS = np.array([3735, 19235, 9798], np.int32)
+# The turn of the rotated training variant, and the bins of each channel's histogram.
 ROTATION_DEGREES = 15.0
 COLOR_BINS = 32
 

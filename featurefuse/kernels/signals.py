@@ -13,6 +13,7 @@ from functools import lru_cache
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+# The analysis behind every frame series; frame length and hop are in samples.
 FRAME = 2048
 HOP = 512
 MEL_BANDS = 128
@@ -20,6 +21,7 @@ MFCC_COUNT = 13
 DYNAMIC_RANGE_DB = 80.0
 ROLLOFF_SHARE = 0.85
 
+# How strongly the three training variants change a recording.
 NOISE_DEVIATION = 0.005
 STRETCH_RATE = 0.9
 PITCH_SEMITONES = 2.0

@@ -54,6 +54,7 @@ class Recogniser:
         return scored.select("source_path", folder, "predicted", "confidence")
 
 
+# With thousands of features to choose from, splitting each at its median is enough for faces.
 FACE = Recogniser(
     name="facial_recognition",
     width=pixels.FEATURE_SIZE,

@@ -13,6 +13,7 @@ from featurefuse.operators.joins import balanced_join
 from featurefuse.operators.roles import MEMBER
 from featurefuse.runtime.sizing import spread
 
+# The confidence demanded of an attempt that names no threshold of its own.
 DEFAULT_THRESHOLD = 0.55
 # The class that stands for everyone who is not enrolled.
 STRANGER = "unauthorized"

@@ -23,6 +23,7 @@ from featurefuse.operators.ranking import with_index
 from featurefuse.runtime.scratch import materialize, pin
 from featurefuse.runtime.sizing import shuffle_tasks
 
+# The share of rows that is held out, and the seed of their draw.
 TEST_SHARE = 0.2
 SEED = 42
 SPLIT, TRAIN, TEST = "split", "train", "test"

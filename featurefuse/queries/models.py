@@ -1,7 +1,7 @@
 """Training the three models and scoring with them.
 
 A data folder holds no models, so each query first builds and saves the ones that it needs. The
-feature tables that it builds on the way are removed again.
+media feature tables that it builds on the way are removed again.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ from featurefuse.operators import fusion
 from featurefuse.plans import build, features, scoring, training
 from featurefuse.plans.layout import AUDIO_FEATURES, IMAGE_FEATURES, Workspace
 from featurefuse.plans.training import Trained
-from featurefuse.queries.customers import raw_tables
+from featurefuse.queries.customers import customer_features, raw_tables
 from featurefuse.queries.files import corpora
 from featurefuse.runtime.concurrency import run_together
 from featurefuse.runtime.scratch import new_folder, temporary_folder
-from featurefuse.sources.tables import load, read_table
+from featurefuse.sources.tables import load
 
 _OUTCOME = ("split", "predicted", "confidence", "p_true")
 _SAME_CONFIDENCE = 1e-9
@@ -74,6 +74,13 @@ def _trained(
         yield training.train_identity(recogniser, stored.accepted, _model_workspace(spark), by_file)
 
 
+def _train_recommender(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Trained]:
+    """Return the merged table and its model. Media features are read once, so are not stored."""
+    merged, (photos, recordings) = customer_features(spark, data_dir), corpora(spark, data_dir)
+    media = features.image_features(photos), features.audio_features(recordings)
+    return merged, training.train_product(merged, *media, _model_workspace(spark))
+
+
 def train_face_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, evaluate and save the face model; return its prediction for every feature row."""
     with _trained(FACE, spark, data_dir) as trained:
@@ -88,9 +95,8 @@ def train_voice_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_product_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, evaluate and save the product model; return its prediction for every labelled row."""
-    with _feature_workspace(spark, data_dir) as workspace:
-        stored = [read_table(spark, path) for path in workspace.feature_tables]
-        predictions = training.train_product(*stored, _model_workspace(spark)).report()
+    _, trained = _train_recommender(spark, data_dir)
+    predictions = trained.report()
     return predictions.select("transaction_id", "member_id", "label", *_OUTCOME)
 
 
@@ -150,11 +156,9 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict one product category for everyone who has a profile or enrolment photos."""
     profiles, photos = load(spark, data_dir, "social_profiles"), load(spark, data_dir, "face_files")
-    with _feature_workspace(spark, data_dir) as workspace:
-        merged, faces, voices = (read_table(spark, path) for path in workspace.feature_tables)
-        trained = training.train_product(merged, faces, voices, _model_workspace(spark))
-        saved = ProductModel.load(spark, trained.folder)
-        offers = saved.recommend(merged, fusion.known_members(profiles, photos))
+    merged, trained = _train_recommender(spark, data_dir)
+    saved = ProductModel.load(spark, trained.folder)
+    offers = saved.recommend(merged, fusion.known_members(profiles, photos))
     return offers.select(
         "member_id", "row.transaction_id", "used_fallback", "product", "confidence"
     )

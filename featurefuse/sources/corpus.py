@@ -26,6 +26,7 @@ class Modality:
     extensions: tuple[str, ...]
 
 
+# The lower-case extensions of photos and of recordings.
 IMAGE = Modality("image", ("jpg", "jpeg", "png"))
 AUDIO = Modality("audio", ("wav", "mp3", "flac", "ogg"))
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from featurefuse.runtime.scratch import local_table
 from featurefuse.runtime.session import build_session
+from featurefuse.sources import schemas, tables
 
 
 @pytest.fixture(scope="session")
@@ -63,3 +64,16 @@ def no_coalescing(spark: SparkSession) -> Iterator[None]:
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture(scope="session")
+def data_folder(table: Callable, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
+    """Write a data folder from rows given by table name, and return its path."""
+
+    def build(**rows_by_table: Sequence[tuple]) -> str:
+        folder = str(tmp_path_factory.mktemp("data"))
+        for name, rows in rows_by_table.items():
+            table(schemas.TABLES[name], rows).write.parquet(tables.table_path(folder, name))
+        return folder
+
+    return build

@@ -11,6 +11,7 @@ from pyspark.errors import PythonException
 from featurefuse.errors import MissingInputError
 from featurefuse.operators import images
 from featurefuse.plans import features
+from featurefuse.queries import faces
 from featurefuse.sources import schemas, tables
 from featurefuse.sources.corpus import read_files
 from tests.comparison import assert_rows, rows_of
@@ -30,10 +31,10 @@ UNUSABLE = [
 ]
 
 
-@pytest.fixture
-def frames(table):
+@pytest.fixture(scope="module")
+def frames(data_folder):
     usable = [(name, *image.shape[:2], image.tobytes()) for name, image in PICTURES.items()]
-    return table(schemas.FRAMES, usable + UNUSABLE)
+    return data_folder(face_captures=usable + UNUSABLE)
 
 
 def sample(image, x, y):
@@ -102,35 +103,37 @@ def as_frame(image):
 
 
 @pytest.mark.parametrize(
-    "job, slow",
+    "query, slow",
     [
-        (images.grayscale, slow_gray),
-        (images.flip, np.fliplr),
-        (images.rotate, slow_rotate),
-        (images.resize, slow_resize),
+        (faces.image_grayscale, slow_gray),
+        (faces.image_flip, np.fliplr),
+        (faces.image_rotate, slow_rotate),
+        (faces.image_resize, slow_resize),
     ],
 )
-def test_transforms_are_exact(frames, job, slow):
-    assert_rows(job(frames), [(name, *as_frame(slow(image))) for name, image in PICTURES.items()])
+def test_transforms_are_exact(spark, frames, query, slow):
+    assert_rows(
+        query(spark, frames), [(name, *as_frame(slow(image))) for name, image in PICTURES.items()]
+    )
 
 
-def test_every_variant_is_made_from_the_original(frames):
+def test_every_variant_is_made_from_the_original(spark, frames):
     expected = [
         (name, variant, *as_frame(make(image)))
         for name, image in PICTURES.items()
         for variant, make in VARIANTS.items()
     ]
-    assert_rows(images.augment(frames), expected)
+    assert_rows(faces.image_augment(spark, frames), expected)
 
 
-def test_descriptors(frames):
+def test_descriptors(spark, frames):
     colours = {name: slow_histogram(image) for name, image in PICTURES.items()}
     gradients = {name: slow_hog(image) for name, image in PICTURES.items()}
     assert not any(gradients["flat"])
-    assert_rows(images.color_histogram(frames), colours.items(), 1e-7)
-    assert_rows(images.hog(frames), gradients.items(), 1e-7)
+    assert_rows(faces.image_color_histogram(spark, frames), colours.items(), 1e-7)
+    assert_rows(faces.image_hog(spark, frames), gradients.items(), 1e-7)
     assert_rows(
-        images.features(frames),
+        faces.image_features(spark, frames),
         [(name, colours[name] + gradients[name]) for name in PICTURES],
         1e-7,
     )
@@ -161,6 +164,17 @@ def test_a_folder_tree_becomes_a_feature_table(spark, tmp_path):
     assert_rows(rejected, [("Bob", "my photos/x/Bob/cut.png", "PNG is cut off")])
 
 
+def test_the_content_decides_what_loads(spark, data_folder):
+    image = PICTURES["small"]
+    content = png_bytes(image[..., ::-1])
+    # The unreadable files are made up for the test.
+    rows = [("a/1.jpg", content), ("2.PNG", content), ("a/3.gif", content), ("a/4.png", b"junk")]
+    rows += [("a/5.png", b""), ("a/6.png", None)]
+    folder = data_folder(face_files=[(path, None, data) for path, data in rows])
+    expected = [("a", "a/1.jpg", *as_frame(image)), ("", "2.PNG", *as_frame(image))]
+    assert_rows(faces.image_load(spark, folder), expected)
+
+
 def test_a_corpus_without_images_is_an_error(table, tmp_path):
     with pytest.raises(MissingInputError, match="no image file"):
         features.build_image_features(

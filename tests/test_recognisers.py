@@ -1,0 +1,48 @@
+"""The face and voice queries on a small corpus. All media here are made up for the tests."""
+
+import numpy as np
+import pytest
+
+from featurefuse.queries import models
+from tests.comparison import assert_rows
+from tests.media import noise_image, png_bytes, tone, wav_bytes
+
+PITCHES = {"ann": 200, "Bob": 900, "unauthorized": 2500}
+TAKES = 5
+
+
+def portrait(member, take):
+    """Stripes across, stripes down or a chequerboard, under a little noise."""
+    y, x = np.mgrid[:24, :24] // 4
+    pattern = {"ann": y, "Bob": x, "unauthorized": x + y}[member] % 2
+    return np.uint8(pattern[..., None] * 200 + noise_image(24, 24, take) // 16)
+
+
+def speech(member, take):
+    return tone(PITCHES[member] + 3 * take, 2500 + 50 * take)
+
+
+@pytest.fixture(scope="module")
+def corpus(data_folder):
+    takes = [(member, take) for member in PITCHES for take in range(TAKES)]
+    photos = [(f"{m}/{n}.png", None, png_bytes(portrait(m, n))) for m, n in takes]
+    recordings = [(f"{m}/{n}.wav", None, wav_bytes(speech(m, n) * 32768)) for m, n in takes]
+    frames = [(f"{m}/new", 24, 24, portrait(m, TAKES).tobytes()) for m in PITCHES]
+    clips = [(f"{m}/new", 8000, speech(m, TAKES).tolist()) for m in PITCHES]
+    return data_folder(
+        face_files=[*photos, ("ghost/junk.png", None, b"junk"), ("ann/null.png", None, None)],
+        voice_files=[*recordings, ("ghost/junk.wav", None, b"junk")],
+        face_captures=[*frames, ("ann/short", 24, 24, b"abc")],
+        voice_captures=[*clips, ("ann/gap", 8000, [None])],
+    )
+
+
+def test_held_out_photos_are_recognised(spark, corpus):
+    predictions = models.train_face_model(spark, corpus)
+    right = predictions.where("predicted = member_id AND p_true = confidence")
+    assert_rows(right.groupBy("split").count(), [("train", 48), ("test", 12)])
+
+
+def test_new_clips_are_identified_alike_after_saving(spark, corpus):
+    scored = models.model_roundtrip(spark, corpus).select("source_path", "label_after", "same")
+    assert_rows(scored, [(f"{member}/new", member, True) for member in PITCHES])
