@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from featurefuse.functions.text import ascii_lower
+
 
 def file_name(path: Column) -> Column:
     """Return the text after the last slash."""
@@ -14,7 +16,7 @@ def file_name(path: Column) -> Column:
 def extension(path: Column) -> Column:
     """Return the lower-cased text after the file name's last dot, or null if it has none."""
     name = file_name(path)
-    return F.when(name.contains("."), F.lower(F.substring_index(name, ".", -1)))
+    return F.when(name.contains("."), ascii_lower(F.substring_index(name, ".", -1)))
 
 
 def parent_folder(path: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def clean_text(name: str) -> Column:
     )
 
 
+def ascii_lower(text: Column) -> Column:
+    """Lower-case A to Z only. Spark's ``lower`` takes seconds to load its tables in each JVM."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def normalize_id(identifier: Column) -> Column:
     """Reduce an id to its first run of digits without leading zeros: 'CUST-0042-2' gives '42'.
 

@@ -43,7 +43,9 @@ FEATURE_NAMES = (
 _CLIP = {"sample_rate": pa.int32(), "n_samples": pa.int32(), "samples": FLOATS}
 _VARIANT = {"augmentation": pa.string()}
 _FRAME = {"frame": pa.int32()}
-_TASK_BYTES = 128 * 1024
+# Input bytes that keep a task busy for long enough, when taking spectra and otherwise.
+_HEAVY_TASK_BYTES = 128 * 1024
+_LIGHT_TASK_BYTES = 512 * 1024
 
 
 def _with_fallback(decoder: Decoder | None) -> Decoder:
@@ -69,7 +71,11 @@ def load_clips(files: DataFrame, strict: bool = False, decoder: Decoder | None =
     ``decoder`` maps the bytes of any format but PCM WAV to a sample rate and mono samples.
     """
     return map_files(
-        spread(files, _TASK_BYTES), _with_fallback(decoder), lambda _, c: [_clip(*c)], _CLIP, strict
+        spread(files, _HEAVY_TASK_BYTES),
+        _with_fallback(decoder),
+        lambda _, c: [_clip(*c)],
+        _CLIP,
+        strict,
     )
 
 
@@ -84,7 +90,7 @@ def augmented_features(
 
     outputs = {**_VARIANT, "features": DOUBLES}
     vectors = map_files(
-        spread(files, _TASK_BYTES), _with_fallback(decoder), expand, outputs, strict
+        spread(files, _HEAVY_TASK_BYTES), _with_fallback(decoder), expand, outputs, strict
     )
     columns = [f"features[{index}] AS {name}" for index, name in enumerate(FEATURE_NAMES)]
     return vectors.selectExpr("*", *columns).drop("features")
@@ -169,7 +175,7 @@ def usable_clips(clips: DataFrame) -> DataFrame:
     """Keep the clips that have a positive rate and samples, all of them finite."""
     # NaN sorts above infinity, and searching an array with a null entry in vain gives null.
     finite = "array_max(samples) < float('inf') AND NOT array_contains(samples, float('-inf'))"
-    return _with_samples(clips).where(finite)
+    return spread(_with_samples(clips).where(finite), _LIGHT_TASK_BYTES, costly=False)
 
 
 def signal_summary(clips: DataFrame) -> DataFrame:
@@ -232,4 +238,6 @@ def _map_clips(
         return expand(path, rate, samples) if np.isfinite(samples).all() else ()
 
     inputs = ["source_path", "sample_rate", "samples"]
-    return map_rows(spread(_with_samples(clips), _TASK_BYTES), inputs, run, outputs, list(_CLIP))
+    return map_rows(
+        spread(_with_samples(clips), _HEAVY_TASK_BYTES), inputs, run, outputs, list(_CLIP)
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from featurefuse.functions.columns import number
 from featurefuse.functions.scores import leader
+from featurefuse.functions.text import ascii_lower
 from featurefuse.operators.joins import balanced_join
 from featurefuse.operators.roles import MEMBER
 from featurefuse.runtime.sizing import spread
@@ -27,7 +28,7 @@ def _threshold(default: float) -> Column:
 
 
 def _is_stranger(member: str) -> Column:
-    return F.lower(member) == STRANGER
+    return ascii_lower(F.col(member)) == STRANGER
 
 
 def face_denial() -> Column:

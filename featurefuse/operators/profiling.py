@@ -1,4 +1,4 @@
-"""Per-column summaries of a table. Each returns one row per column, even for an empty table."""
+"""A first look at a table. Summaries have one row per column, even for an empty table."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from featurefuse.operators import quantiles
 from featurefuse.runtime.concurrency import run_together
 
 QUARTILE_NAMES = ("q1", "median", "q3")
+PREVIEW_ROWS = 5
 
 _SKETCH_BITS = 14
 
@@ -32,6 +33,11 @@ def for_tables(
     return reduce(DataFrame.union, labelled)
 
 
+def preview(df: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
+    """Return a table's first rows when it is ordered by all its columns, nulls last."""
+    return df.orderBy(*[named(name).asc_nulls_last() for name in df.columns]).limit(count)
+
+
 def quality_report(df: DataFrame) -> DataFrame:
     """Report each column's type and gaps, with the table's shape and number of repeated rows."""
     distinct = nan_to_null(df).groupBy(*map(named, df.columns)).agg(F.count("*").alias("_copies"))

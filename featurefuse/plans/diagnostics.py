@@ -32,6 +32,8 @@ def profile_raw_tables(profiles: DataFrame, purchases: DataFrame, out: str) -> d
     """Write every validation and exploration report of the two raw tables below ``out``."""
     both = {"profiles": profiles, "purchases": purchases}
     reports = {
+        "profiles_preview": lambda: profiling.preview(profiles),
+        "purchases_preview": lambda: profiling.preview(purchases),
         "quality": lambda: profiling.for_tables(profiling.quality_report, both),
         "numeric_columns": lambda: profiling.for_tables(profiling.describe_numeric, both),
         "text_columns": lambda: profiling.for_tables(profiling.describe_categorical, both),

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from featurefuse.errors import StorageError
 from featurefuse.runtime import files
+from featurefuse.runtime.session import on_one_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_PINNED_ROWS = 10_000
@@ -27,11 +28,10 @@ _APPLICATION_FOLDER = f"featurefuse-{uuid.uuid4().hex}"
 
 def shared_root(spark: SparkSession) -> str:
     """Return the session's shared folder. Only a one-machine session may go without naming one."""
-    context = spark.sparkContext
-    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if context.master.startswith("local"):
+    if on_one_machine(spark):
         return f"file://{tempfile.gettempdir()}"
     raise StorageError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 

@@ -6,6 +6,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featurefuse.runtime.session import on_one_machine
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -24,26 +26,33 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
     On one machine, more tasks than cores would only add overhead.
     """
-    context, partitions = spark.sparkContext, int(spark.conf.get(SHUFFLE_PARTITIONS))
-    if context.master.startswith("local"):
-        return min(partitions, context.defaultParallelism)
+    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    if on_one_machine(spark):
+        return min(partitions, spark.sparkContext.defaultParallelism)
     return partitions
 
 
+def _source_bytes(df: DataFrame) -> int:
+    """Return the size of all that a table is computed from; joins would inflate the estimate."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+
+
 def idle_core_partitions(df: DataFrame, bytes_per_task: int, costly: bool = True) -> int | None:
     """Return how many partitions would put idle cores to work on a small table, if any would.
 
-    Large inputs are never shuffled for this reason. A table counts as large once every core gets
-    the smallest file split, or a full one if its rows are ``costly`` compared with a shuffle.
+    Large inputs are never shuffled for this reason. If rows are ``costly`` compared with a shuffle,
+    a table is large once every core gets a full file split. Otherwise a small split, or a file of
+    any size, for every core is enough.
     """
     spark = df.sparkSession
     cores, settings = spark.sparkContext.defaultParallelism, spark._jconf
     split = settings.filesMaxPartitionBytes() if costly else settings.filesOpenCostInBytes()
-    size = estimated_bytes(df)
+    size = _source_bytes(df)
     if not bytes_per_task < size < cores * split:
         return None
     wanted = min(cores, math.ceil(size / bytes_per_task))
-    return wanted if len(df.inputFiles()) < wanted else None
+    return wanted if costly or len(df.inputFiles()) < wanted else None
 
 
 def spread(df: DataFrame, bytes_per_task: int, costly: bool = True) -> DataFrame:

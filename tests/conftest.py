@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from featurefuse.runtime.scratch import local_table
-from featurefuse.runtime.session import build_session
+from featurefuse.runtime.session import build_session, temporary_settings
 from featurefuse.sources import schemas, tables
 
 
@@ -53,17 +53,15 @@ def table(spark: SparkSession) -> Callable[[str, Sequence[tuple]], DataFrame]:
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Treat every table as too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 @pytest.fixture
 def no_coalescing(spark: SparkSession) -> Iterator[None]:
     """Keep every shuffle partition apart, as a large input would."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 @pytest.fixture(scope="session")

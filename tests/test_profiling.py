@@ -34,6 +34,10 @@ def test_null_and_nan_make_the_same_duplicate(table):
     )
 
 
+def test_a_preview_shows_the_lowest_rows(table):
+    assert_rows(profiling.preview(table("x int", [(None,), (3,), (1,), (2,)]), 2), [(1,), (2,)])
+
+
 def test_a_constant_column(table):
     df = table("x double, y int", [(0.1, n) for n in range(7)])
     assert_rows(exploration.histogram(df, "x"), [(0, -0.4, 0.6, 7)])
