@@ -15,7 +15,7 @@ from featurefuse.errors import FeatureFuseError
 from featurefuse.kernels.pixels import FEATURE_SIZE
 from featurefuse.operators.gates import DEFAULT_THRESHOLD
 from featurefuse.plans import build, diagnostics, features, refresh, scoring, training
-from featurefuse.plans.layout import Workspace
+from featurefuse.plans.layout import FeatureTables, Workspace
 from featurefuse.runtime import files
 from featurefuse.runtime.session import build_session
 from featurefuse.sources import csv_exports, csv_sinks, inputs, schemas, tables
@@ -57,6 +57,7 @@ _SETTINGS = {
     "--decoder": {"type": pkgutil.resolve_name, "help": "your own decoder, as module:function"},
     "--modified-before": {"help": "leave files modified from this UTC time on for a later run"},
     "--resume": {"action": "store_true", "help": "keep the tables that the last run finished"},
+    "--extra-depth": {"type": int, "default": 0, "help": "more tree levels: slower, more accurate"},
     "--threshold": {"type": float, "default": DEFAULT_THRESHOLD, "help": "the default confidence"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
 }
@@ -164,18 +165,23 @@ def _fuse(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@_command("train", "--merged --image-features --audio-features --workspace")
+@_command("train", "--merged --image-features --audio-features --workspace --extra-depth")
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train, evaluate and save the face, voice and product models."""
-    stored = args.merged, args.image_features, args.audio_features
-    training.train_all(spark, *stored, Workspace(args.workspace)).show(truncate=False)
+    stored = FeatureTables(args.merged, args.image_features, args.audio_features)
+    summary = training.train_all(spark, stored, Workspace(args.workspace), args.extra_depth)
+    summary.show(truncate=False)
 
 
-@_command("build", "--profiles --purchases --photos --recordings --workspace --quarantine --resume")
+@_command(
+    "build",
+    "--profiles --purchases --photos --recordings --workspace --quarantine --resume --extra-depth",
+)
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Build all feature tables from the raw inputs, then train all models."""
     raw = build.RawInputs(*_customer_tables(spark, args), *_corpora(spark, args))
-    build.build_and_train(raw, Workspace(args.workspace), args.resume).show(truncate=False)
+    summary = build.build_and_train(raw, Workspace(args.workspace), args.resume, args.extra_depth)
+    summary.show(truncate=False)
 
 
 @_command("score", "--attempts --frames --clips --workspace --out --threshold")

@@ -13,9 +13,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
-from itertools import cycle, product
+from itertools import product
 from typing import Literal
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -37,6 +37,8 @@ _MANIFEST = "model.json"
 _ROWS_PER_EXTRA_GROVE = 1_000
 # A grove's trees get one more level for each of these row counts that it reaches.
 _ROWS_FOR_EXTRA_LEVELS = (20_000, 500_000, 10_000_000)
+# So few rows make small trees at any depth.
+_ROWS_FOR_FULL_TREES = 300
 _MLLIB_MAX_DEPTH = 30
 # Partitions stay small until a grove has this many, and then grow, because each sends histograms.
 _SMALL_PARTITIONS = 32
@@ -52,7 +54,7 @@ class ForestSettings:
         trees: The number of trees in all groves together.
         max_bins: Into how many ranges a feature is cut when looking for splits.
         spare_depth: Tree levels beyond the log2(classes) that it takes to give each class a leaf.
-            Large training sets get up to three more.
+            Large training sets get up to three more, and tiny ones are grown in full.
         split_share: The share of the features that a split chooses from; by default their root.
         deal: Whether the groves share out the rows or the columns.
         groves: The most groves to grow. With 1 this is a plain MLlib forest.
@@ -69,6 +71,10 @@ class ForestSettings:
     levels: int | None = None
     seed: int = 42
 
+    def deepened(self, levels: int) -> ForestSettings:
+        """Allow more tree levels. Each adds accuracy and up to doubles the time of a fit."""
+        return replace(self, spare_depth=self.spare_depth + levels)
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -97,7 +103,10 @@ class Forest:
             # MLlib keeps each row's features, and its place in each of the grove's trees.
             values_per_row = width / len(patches) + settings.trees / len(hands)
             partitions = _partitions(grove_rows * values_per_row)
-            steps = [partial(_grow, *pair, labels, partitions) for pair in zip(learners, hands)]
+            steps = [
+                partial(_grow, learner, rows, patch, labels, partitions)
+                for learner, (rows, patch) in zip(learners, hands)
+            ]
             return cls(settings, width, labels, run_together(training.sparkSession, *steps))
 
     def score(self, df: DataFrame, truth: str | None = None) -> DataFrame:
@@ -119,10 +128,10 @@ class Forest:
     def _with_votes(self, df: DataFrame) -> DataFrame:
         """Add ``_votes``: each label's probability, summed over the trees of all groves."""
         patches = _patches(self.width, self.settings)
-        ballots = [f"_votes_{index}" for index in range(len(self.groves))]
+        ballots = [_ballot(index) for index in range(len(self.groves))]
         voted = df.withColumns({name: array_to_vector(patch) for name, patch in patches.items()})
-        for grove, patch, ballot in zip(self.groves, cycle(patches), ballots):
-            voted = grove.vote(voted, patch, ballot)
+        for grove in self.groves:
+            voted = grove.transform(voted)
         voted = voted.withColumns({ballot: vector_to_array(ballot) for ballot in ballots})
         total = " + ".join(f"{ballot}[at]" for ballot in ballots)
         return voted.withColumn("_votes", F.expr(f"transform({ballots[0]}, (_, at) -> {total})"))
@@ -174,13 +183,17 @@ def _patches(width: int, settings: ForestSettings) -> dict[str, Column]:
 
 def _deal(
     examples: DataFrame, patches: list[str], n_rows: int, settings: ForestSettings
-) -> list[DataFrame]:
-    """Return each grove's rows, with the features that it sees as ``values``."""
+) -> list[tuple[DataFrame, str]]:
+    """Return each grove's rows, and the name of the patch that it reads."""
     if settings.deal == "columns":
-        return [examples.withColumnRenamed(patch, "values") for patch in patches]
+        return [(examples, patch) for patch in patches]
     count = min(settings.groves, settings.trees, math.ceil(n_rows / _ROWS_PER_EXTRA_GROVE))
-    rows = examples.withColumnRenamed(patches[0], "values")
-    return [rows.where(f"pmod(key, {count}) = {index}") for index in range(count)]
+    return [(examples.where(f"pmod(key, {count}) = {hand}"), patches[0]) for hand in range(count)]
+
+
+def _ballot(index: int) -> str:
+    """Name the column of a grove's votes: its trees' class probabilities, summed."""
+    return f"_votes_{index}"
 
 
 def _label_index(labels: list[str], column: str) -> Column:
@@ -194,6 +207,8 @@ def _partitions(n_values: float) -> int:
 
 
 def _depth(settings: ForestSettings, n_classes: int, n_rows: float) -> int:
+    if n_rows <= _ROWS_FOR_FULL_TREES:
+        return _MLLIB_MAX_DEPTH
     extra = sum(n_rows >= needed for needed in _ROWS_FOR_EXTRA_LEVELS)
     return min(math.ceil(math.log2(n_classes)) + settings.spare_depth + extra, _MLLIB_MAX_DEPTH)
 
@@ -208,6 +223,9 @@ def _learners(settings: ForestSettings, count: int, width: int, depth: int) -> l
             featureSubsetStrategy=str(math.ceil(candidates)),
             impurity="entropy",
             weightCol="weight",
+            rawPredictionCol=_ballot(index),
+            probabilityCol="",
+            predictionCol="",
             cacheNodeIds=True,
             seed=settings.seed + index,
         )
@@ -216,7 +234,7 @@ def _learners(settings: ForestSettings, count: int, width: int, depth: int) -> l
 
 
 def _grow(
-    learner: GroveLearner, examples: DataFrame, labels: list[str], partitions: int
+    learner: GroveLearner, examples: DataFrame, patch: str, labels: list[str], partitions: int
 ) -> Grove:
     """Fit one grove, with weights that make the classes of its own rows count equally."""
     sizes = dict(examples.groupBy("label").sum("count").collect())
@@ -226,10 +244,10 @@ def _grow(
     index = _label_index(labels, "label")
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(labels))}}
     ordered = examples.repartition(partitions, "key").sortWithinPartitions("key")
-    return learner.fit(
+    return learner.setFeaturesCol(patch).fit(
         ordered.select(
             index.cast("double").alias("label", metadata=classes),
             (F.get(weights, index).cast("double") * F.col("count")).alias("weight"),
-            array_to_vector(F.col("values")).alias("features"),
+            array_to_vector(F.col(patch)).alias(patch),
         )
     )

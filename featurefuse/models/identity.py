@@ -32,7 +32,9 @@ class Recogniser:
     extract: Callable[[DataFrame], DataFrame]
     settings: ForestSettings
 
-    def fit(self, features: DataFrame, by_file: bool = False) -> tuple[Forest, DataFrame]:
+    def fit(
+        self, features: DataFrame, by_file: bool = False, extra_depth: int = 0
+    ) -> tuple[Forest, DataFrame]:
         """Hold out a fifth of a feature table and learn ``member_id`` from the rest.
 
         Returns the forest and all rows with their ``label`` and ``split``. With ``by_file`` the
@@ -45,7 +47,8 @@ class Recogniser:
             rows = splits.grouped_split(rows, LABEL, "source_path").rows
         else:
             rows = splits.stratified_split(rows, LABEL, _ROW_KEY).drop(splits.CLASS_ROWS)
-        return Forest.fit(splits.training_rows(rows), self.width, self.settings), rows
+        settings = self.settings.deepened(extra_depth)
+        return Forest.fit(splits.training_rows(rows), self.width, settings), rows
 
     def identify(self, forest: Forest, captures: DataFrame) -> DataFrame:
         """Name the most probable member for every usable capture, from its media alone."""

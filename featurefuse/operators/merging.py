@@ -16,6 +16,7 @@ from featurefuse.operators import roles
 from featurefuse.operators.cleaning import FeatureRecipe
 from featurefuse.operators.joins import balanced_join
 from featurefuse.operators.roles import MEMBER
+from featurefuse.runtime.scratch import materialize
 from featurefuse.runtime.sizing import fits_broadcast, spread
 
 # Suffixes that keep apart the columns that profiles and purchases both have.
@@ -81,6 +82,9 @@ def fit_merge(
     """
     aligned = align(profiles, purchases, key)
     joined = aligned.join()
+    if not (fits_broadcast(aligned.profiles) or fits_broadcast(aligned.purchases)):
+        # The rows are read several times, and each time would shuffle both tables again.
+        joined = materialize(joined, "joined")
     recipe = FeatureRecipe.fit(joined, [aligned.key], date_formats)
     if not recipe.n_rows:
         raise DataError(f"No profile matches any purchase on {aligned.key}")

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
 
 from featurefuse.runtime import files
 
@@ -10,6 +13,16 @@ MERGED_FEATURES = "merged_features"
 IMAGE_FEATURES = "image_features"
 AUDIO_FEATURES = "audio_features"
 
+_NOTE = "customer_table.json"
+
+
+class FeatureTables(NamedTuple):
+    """The locations of the three tables that the models are trained on."""
+
+    merged: str
+    faces: str
+    voices: str
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -35,11 +48,16 @@ class Workspace:
         return self.report("metrics.json")
 
     @property
-    def training_inputs(self) -> str:
-        """The JSON note of where the tables lie that the models were trained on."""
-        return self.model("inputs.json")
-
-    @property
-    def feature_tables(self) -> list[str]:
-        """The locations of the merged, the face and the voice feature table."""
-        return [self.table(name) for name in (MERGED_FEATURES, IMAGE_FEATURES, AUDIO_FEATURES)]
+    def feature_tables(self) -> FeatureTables:
+        """The workspace's own feature tables."""
+        return FeatureTables(*map(self.table, (MERGED_FEATURES, IMAGE_FEATURES, AUDIO_FEATURES)))
+
+    def note_customer_table(self, spark: SparkSession, path: str) -> None:
+        """Record the merged table that the models were trained on, and that scoring draws on."""
+        given, own = (files.absolute(spark, at) for at in (path, self.table(MERGED_FEATURES)))
+        files.write_json(spark, self.model(_NOTE), {"elsewhere": None if given == own else given})
+
+    def customer_table(self, spark: SparkSession) -> str:
+        """Return the location that :meth:`note_customer_table` recorded."""
+        note = files.read_json(spark, self.model(_NOTE), "the note of the models' customer table")
+        return note["elsewhere"] or self.table(MERGED_FEATURES)

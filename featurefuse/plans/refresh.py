@@ -2,12 +2,14 @@
 
 The store has two slots that are written in turn, each with its feature rows, its undecodable files
 and, written last, the number of its run. Readers take the slot with the higher number, so a run
-that stops half-way changes nothing and can simply be started again.
+that stops half-way changes nothing and can simply be started again. The other slot holds the
+previous state, rows of removed files included, until the next change replaces it.
 """
 
 from __future__ import annotations
 
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from featurefuse.sources import tables
 from featurefuse.sources.corpus import AUDIO, require_media
 
 _DETAILS = (MEMBER, "source_path", "modified_at", "loaded_in")
+_TABLES = ("features", "rejects")
 
 
 def _slot(store: str, run: int, name: str) -> str:
@@ -42,9 +45,7 @@ def read_store(spark: SparkSession, store: str) -> tables.Triaged:
     run = last_run(spark, store)
     if not run:
         raise MissingInputError(f"Cannot find a voice feature store at {store}")
-    return tables.Triaged(
-        *[tables.read_table(spark, _slot(store, run, n)) for n in tables.Triaged._fields]
-    )
+    return tables.Triaged(*[tables.read_table(spark, _slot(store, run, name)) for name in _TABLES])
 
 
 def refresh_audio_features(
@@ -98,10 +99,8 @@ def _commit(
         parts = tables.triage(extracted, _DETAILS)
         if kept:
             parts = tables.Triaged(*map(DataFrame.unionByName, parts, kept))
-        writes = [
-            lambda name=name, part=part: tables.write_table(part, _slot(store, run, name))
-            for name, part in parts._asdict().items()
-        ]
+        paths = [_slot(store, run, name) for name in _TABLES]
+        writes = [partial(tables.write_table, *pair) for pair in zip(parts, paths)]
         written = tables.Triaged(*run_together(spark, *writes))
     files.write_json(spark, _slot(store, run, "run.json"), {"run": run})
     return written

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurefuse.models import product
-from featurefuse.models.forest import Forest, ForestSettings
+from featurefuse.models.forest import Forest
 from featurefuse.models.identity import FACE, VOICE, Recogniser
 from featurefuse.operators import metrics, roles, splits
 from featurefuse.operators.encoding import LABEL
-from featurefuse.plans.layout import AUDIO_FEATURES, IMAGE_FEATURES, MERGED_FEATURES, Workspace
+from featurefuse.plans.layout import FeatureTables, Workspace
 from featurefuse.runtime import files
 from featurefuse.runtime.concurrency import run_together
 from featurefuse.runtime.scratch import local_table
@@ -73,53 +73,55 @@ def write_metrics(spark: SparkSession, path: str, by_model: Mapping[str, Mapping
 
 
 def train_identity(
-    recogniser: Recogniser, features: DataFrame, workspace: Workspace, by_file: bool = False
+    recogniser: Recogniser,
+    features: DataFrame,
+    workspace: Workspace,
+    by_file: bool = False,
+    extra_depth: int = 0,
 ) -> Trained:
     """Train and save the face or the voice model from its feature table."""
-    forest, rows = recogniser.fit(features, by_file)
+    forest, rows = recogniser.fit(features, by_file, extra_depth)
     forest.save(features.sparkSession, workspace.model(recogniser.name))
     return Trained(recogniser.name, forest, rows, workspace)
 
 
 def train_product(
     merged: DataFrame,
-    image_features: DataFrame,
-    audio_features: DataFrame,
+    faces: DataFrame,
+    voices: DataFrame,
     workspace: Workspace,
-    settings: ForestSettings = product.SETTINGS,
+    extra_depth: int = 0,
 ) -> Trained:
     """Train and save the product model from the three feature tables."""
-    model, rows = product.ProductModel.fit(
-        merged, image_features, audio_features, settings=settings
-    )
+    settings = product.SETTINGS.deepened(extra_depth)
+    model, rows = product.ProductModel.fit(merged, faces, voices, settings=settings)
     model.save(merged.sparkSession, workspace.model(product.NAME))
     return Trained(product.NAME, model, rows, workspace)
 
 
 def training_steps(
-    spark: SparkSession, merged_path: str, image_path: str, audio_path: str, workspace: Workspace
+    spark: SparkSession, stored: FeatureTables, workspace: Workspace, extra_depth: int = 0
 ) -> list[Callable[[], Trained]]:
     """Check the three stored feature tables, and return one independent training step per model."""
-    merged, voices = inputs.read_tabular(spark, merged_path), inputs.read_tabular(spark, audio_path)
-    faces = inputs.read_image_features(spark, image_path)
+    merged = inputs.read_tabular(spark, stored.merged)
+    faces = inputs.read_image_features(spark, stored.faces)
+    voices = inputs.read_tabular(spark, stored.voices)
     roles.product_target(merged.columns)
     roles.require_columns(faces.columns, [roles.MEMBER], "face features")
     roles.require_columns(voices.columns, [roles.MEMBER], "voice features")
-    paths = {MERGED_FEATURES: merged_path, IMAGE_FEATURES: image_path, AUDIO_FEATURES: audio_path}
-    located = {name: files.absolute(spark, path) for name, path in paths.items()}
-    files.write_json(spark, workspace.training_inputs, located)
+    workspace.note_customer_table(spark, stored.merged)
     return [
-        partial(train_identity, FACE, faces, workspace),
-        partial(train_identity, VOICE, voices, workspace),
-        partial(train_product, merged, faces, voices, workspace),
+        partial(train_identity, FACE, faces, workspace, extra_depth=extra_depth),
+        partial(train_identity, VOICE, voices, workspace, extra_depth=extra_depth),
+        partial(train_product, merged, faces, voices, workspace, extra_depth=extra_depth),
     ]
 
 
 def train_all(
-    spark: SparkSession, merged_path: str, image_path: str, audio_path: str, workspace: Workspace
+    spark: SparkSession, stored: FeatureTables, workspace: Workspace, extra_depth: int = 0
 ) -> DataFrame:
     """Train, evaluate and save all three models from stored tables, and write the report."""
-    steps = training_steps(spark, merged_path, image_path, audio_path, workspace)
+    steps = training_steps(spark, stored, workspace, extra_depth)
     results = run_together(spark, *[lambda train=train: train().evaluate() for train in steps])
     write_metrics(spark, workspace.metrics, {result["model"]: result for result in results})
     return local_table(spark, results, _SUMMARY)

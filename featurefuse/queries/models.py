@@ -1,7 +1,7 @@
 """Training the three models and scoring with them.
 
-A data folder holds no models, so each query first builds and saves the ones that it needs. The
-media feature tables that it builds on the way are removed again.
+A data folder holds no models, so each query first builds and saves the ones that it needs. Media
+feature tables that only serve as a step on the way are removed again.
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ def _raw_inputs(spark: SparkSession, data_dir: str) -> build.RawInputs:
     return build.RawInputs(*raw_tables(spark, data_dir), *corpora(spark, data_dir))
 
 
-def _model_workspace(spark: SparkSession) -> Workspace:
-    return Workspace(new_folder(spark, "models"))
+def _new_workspace(spark: SparkSession) -> Workspace:
+    return Workspace(new_folder(spark, "workspace"))
 
 
 @contextmanager
@@ -60,7 +60,7 @@ def _feature_workspace(spark: SparkSession, data_dir: str) -> Iterator[Workspace
 def trained_workspace(spark: SparkSession, data_dir: str) -> Iterator[Workspace]:
     """Provide a data folder's feature tables and three saved models for the length of a block."""
     with _feature_workspace(spark, data_dir) as workspace:
-        run_together(spark, *training.training_steps(spark, *workspace.feature_tables, workspace))
+        run_together(spark, *training.training_steps(spark, workspace.feature_tables, workspace))
         yield workspace
 
 
@@ -71,14 +71,14 @@ def _trained(
     corpus, table, build_table = _ENROLMENT[recogniser]
     with temporary_folder(spark, "workspace") as folder:
         stored = build_table(load(spark, data_dir, corpus), Workspace(folder).table(table))
-        yield training.train_identity(recogniser, stored.accepted, _model_workspace(spark), by_file)
+        yield training.train_identity(recogniser, stored.accepted, _new_workspace(spark), by_file)
 
 
 def _train_recommender(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Trained]:
     """Return the merged table and its model. Media features are read once, so are not stored."""
     merged, (photos, recordings) = customer_features(spark, data_dir), corpora(spark, data_dir)
     media = features.image_features(photos), features.audio_features(recordings)
-    return merged, training.train_product(merged, *media, _model_workspace(spark))
+    return merged, training.train_product(merged, *media, _new_workspace(spark))
 
 
 def train_face_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,13 +116,12 @@ def identity_holdout_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, evaluate and save all three models from stored feature tables; one row per model."""
     with _feature_workspace(spark, data_dir) as workspace:
-        return training.train_all(spark, *workspace.feature_tables, workspace)
+        return training.train_all(spark, workspace.feature_tables, _new_workspace(spark))
 
 
 def build_and_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from the raw inputs to the metrics report; one row per feature table."""
-    with temporary_folder(spark, "workspace") as folder:
-        return build.build_and_train(_raw_inputs(spark, data_dir), Workspace(folder))
+    return build.build_and_train(_raw_inputs(spark, data_dir), _new_workspace(spark))
 
 
 def identify_faces(spark: SparkSession, data_dir: str) -> DataFrame:

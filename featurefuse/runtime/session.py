@@ -14,14 +14,10 @@ DISK_STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-DEFAULT_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    **DISK_STATE_SETTINGS,
 }
 
 
@@ -35,7 +31,7 @@ def build_session(
     builder = SparkSession.builder.appName("featurefuse")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def on_one_machine(spark: SparkSession) -> bool:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurefuse.runtime.scratch import materialize
 from featurefuse.sources import tables
 
 # The metrics that a report holds for each model.
@@ -29,16 +30,16 @@ def parse_reports(reports: DataFrame) -> tables.Triaged:
     all_objects = F.forall(F.map_values("report"), lambda metrics: metrics.isNotNull())
     readable = (F.col("whole") & F.col("_corrupt_record").isNull() & all_objects).eqNullSafe(True)
 
-    models = parsed.where(readable).select(
-        "source_path", "report", F.explode(F.array_distinct(F.map_keys("report"))).alias("model")
-    )
-    metrics = models.withColumn("metrics", _last_value(F.col("report"), F.col("model")))
+    names = F.when(F.isnull(tables.ERROR), F.array_distinct(F.map_keys("report")))
     numbers = [_number(_last_value(F.col("metrics"), F.lit(name))).alias(name) for name in METRICS]
-    error = F.lit("not a JSON object of models and their metrics").alias(tables.ERROR)
-    return tables.Triaged(
-        metrics.select("source_path", "model", *numbers),
-        parsed.where(~readable).select("source_path", error),
+    rows = (
+        parsed.withColumn(tables.ERROR, F.when(~readable, "not a JSON object of metric objects"))
+        .withColumn("model", F.explode_outer(names))
+        .withColumn("metrics", _last_value(F.col("report"), F.col("model")))
+        .select("source_path", "model", *numbers, tables.ERROR)
     )
+    accepted, rejected = tables.triage(materialize(rows, "reports"), ["source_path"])
+    return tables.Triaged(accepted.where(F.isnotnull("model")), rejected)
 
 
 def _last_value(entries: Column, key: Column) -> Column:

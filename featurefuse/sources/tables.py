@@ -17,6 +17,8 @@ from featurefuse.runtime.scratch import cached
 from featurefuse.sources import schemas
 
 ERROR = "error"
+STREAM_BATCH_BYTES = 256 * 1024**3
+
 _TABLE_ENTRIES = "{part-*,_SUCCESS,_temporary,.*.crc}"
 # Rows with media or vectors are large. Small row groups bound the memory of writers and readers.
 _BULKY_ROW_OPTIONS = {
@@ -45,13 +47,14 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
 
 
 def stream_table(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, bytes_per_batch: int = STREAM_BATCH_BYTES
 ) -> DataFrame:
-    """Read the Parquet files that arrive in a folder, or one Parquet file, as a stream."""
+    """Read the Parquet files that arrive in a folder, or one Parquet file, as a stream.
+
+    A backlog is worked off in batches of bounded size, so that a stop costs at most one of them.
+    """
     files.require(spark, path, "an input table")
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     # The file source takes a folder or a pattern, so a single file is given as a pattern.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]" if files.is_file(spark, path) else path)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from featurefuse.runtime.scratch import local_table
-from featurefuse.runtime.session import build_session, temporary_settings
+from featurefuse.runtime.session import DISK_STATE_SETTINGS, build_session, temporary_settings
 from featurefuse.sources import schemas, tables
 
 
@@ -23,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        **DISK_STATE_SETTINGS,
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")

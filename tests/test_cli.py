@@ -5,6 +5,7 @@ import pytest
 from featurefuse import cli
 from featurefuse.sources import inputs
 from featurefuse.sources.tables import table_path
+from featurefuse.streaming import sinks
 from tests.comparison import assert_rows
 
 
@@ -70,3 +71,10 @@ def test_help_lists_the_commands(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     assert "stream-score" in capsys.readouterr().out
+
+
+def test_a_stream_catches_up_and_stops(spark, tiny_dir, tmp_path):
+    source = table_path(tiny_dir, "customer_transactions")
+    assert run("stream-monthly-trend", source=source, out=tmp_path) == 0
+    counted = sinks.read_output(spark, str(tmp_path)).groupBy().sum("n")
+    assert_rows(counted, [(spark.read.parquet(source).count(),)])
