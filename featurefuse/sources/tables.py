@@ -25,6 +25,8 @@ _BULKY_ROW_OPTIONS = {
     "parquet.block.size": 8 * 1024 * 1024,
     "parquet.page.size.row.check.min": 1,
     "parquet.enable.dictionary": False,
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
 }
 
 

@@ -22,10 +22,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert not Path(folder).exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_local_session_may_go_without_a_shared_folder():
+    def session(master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(sparkContext=context, conf={})
+
+    assert scratch.shared_root(session("local[2]")).startswith("file:///")
     with pytest.raises(StorageError, match="spark.checkpoint.dir"):
-        scratch.shared_root(SimpleNamespace(sparkContext=context, conf={}))
+        scratch.shared_root(session("yarn"))
 
 
 def test_only_a_table_is_ever_replaced(spark, tmp_path):
