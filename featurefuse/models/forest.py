@@ -3,8 +3,8 @@
 MLlib shows every row to every tree, and every partition sends a histogram for every open node.
 Both costs fall when the trees are grown in *groves*: independent MLlib forests that each learn from
 their own patch of the training table and then vote together (Louppe and Geurts, "Ensembles on
-Random Patches", 2012). A long table is dealt out by rows and a wide one by columns, so every
-training value is used by exactly one grove.
+Random Patches", 2012). A wide table is dealt out by columns, and a long one by rows once it has
+more than a grove needs. Every training value is used by at least one grove.
 
 A fit depends only on the training rows and the settings, not on row order or cluster size.
 """
@@ -57,6 +57,7 @@ class ForestSettings:
             Large training sets get up to three more, and tiny ones are grown in full.
         split_share: The share of the features that a split chooses from; by default their root.
         deal: Whether the groves share out the rows or the columns.
+        rows_per_share: The fewest rows that sharing them out may leave to a grove.
         groves: The most groves to grow. With 1 this is a plain MLlib forest.
         levels: If set, features from 0 to 1 are first reduced to this many square-root steps,
             which spares MLlib from gathering millions of distinct values to place its bins.
@@ -67,6 +68,7 @@ class ForestSettings:
     spare_depth: int = 3
     split_share: float | None = None
     deal: Literal["rows", "columns"] = "rows"
+    rows_per_share: int = 15_000
     groves: int = 8
     levels: int | None = None
     seed: int = 42
@@ -96,8 +98,7 @@ class Forest:
             if not 0 < len(sizes) <= MAX_CLASSES:
                 raise DataError(f"Training needs rows of between 1 and {MAX_CLASSES:,} classes")
             labels, n_rows = sorted(sizes), sum(sizes.values())
-            hands = _deal(examples, list(patches), n_rows, settings)
-            grove_rows = n_rows if settings.deal == "columns" else n_rows / len(hands)
+            hands, grove_rows = _deal(examples, list(patches), n_rows, settings)
             depth = _depth(settings, len(labels), grove_rows)
             learners = _learners(settings, len(hands), width, depth)
             # MLlib keeps each row's features, and its place in each of the grove's trees.
@@ -183,12 +184,14 @@ def _patches(width: int, settings: ForestSettings) -> dict[str, Column]:
 
 def _deal(
     examples: DataFrame, patches: list[str], n_rows: int, settings: ForestSettings
-) -> list[tuple[DataFrame, str]]:
-    """Return each grove's rows, and the name of the patch that it reads."""
+) -> tuple[list[tuple[DataFrame, str]], float]:
+    """Return each grove's rows with the patch that it reads, and about how many rows that is."""
     if settings.deal == "columns":
-        return [(examples, patch) for patch in patches]
+        return [(examples, patch) for patch in patches], n_rows
     count = min(settings.groves, settings.trees, math.ceil(n_rows / _ROWS_PER_EXTRA_GROVE))
-    return [(examples.where(f"pmod(key, {count}) = {hand}"), patches[0]) for hand in range(count)]
+    n_shares = max(1, min(count, n_rows // settings.rows_per_share))
+    shares = [examples.where(f"pmod(key, {n_shares}) = {share}") for share in range(n_shares)]
+    return [(shares[index % n_shares], patches[0]) for index in range(count)], n_rows / n_shares
 
 
 def _ballot(index: int) -> str:

@@ -23,7 +23,7 @@ from featurefuse.runtime.sizing import spread
 from featurefuse.sources import tables
 
 NAME = "product_recommendation"
-SETTINGS = ForestSettings(trees=400, spare_depth=1, split_share=1 / 3)
+SETTINGS = ForestSettings(trees=400, spare_depth=1, split_share=1 / 3, rows_per_share=1_500)
 # Rarer categories, such as pasted reviews, share one encoding. This bounds the vector's length.
 MIN_CATEGORY_SHARE = 0.005
 # The voice features that stand for a member: loudness, timbre and length.

@@ -8,6 +8,7 @@ samples long and 512 apart. All other columns are passed through.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -48,21 +49,17 @@ _HEAVY_TASK_BYTES = 128 * 1024
 _LIGHT_TASK_BYTES = 512 * 1024
 
 
-def _with_fallback(decoder: Decoder | None) -> Decoder:
-    """Read PCM WAV here and leave other formats to the caller's decoder, if there is one."""
-
-    def decode(content: bytes) -> tuple[int, np.ndarray]:
-        try:
-            rate, samples = wav.decode(content)
-        except UnreadableMediaError:
-            if decoder is None:
-                raise
-            rate, samples = decoder(content)
-        if rate <= 0 or not len(samples) or not np.isfinite(samples).all():
-            raise UnreadableMediaError("no usable samples")
-        return rate, np.asarray(samples, np.float32)
-
-    return decode
+def decode_recording(content: bytes, fallback: Decoder | None = None) -> tuple[int, np.ndarray]:
+    """Return the sample rate and mono samples of PCM WAV, leaving other formats to ``fallback``."""
+    try:
+        rate, samples = wav.decode(content)
+    except UnreadableMediaError:
+        if fallback is None:
+            raise
+        rate, samples = fallback(content)
+    if rate <= 0 or not len(samples) or not np.isfinite(samples).all():
+        raise UnreadableMediaError("no usable samples")
+    return rate, np.asarray(samples, np.float32)
 
 
 def load_clips(files: DataFrame, strict: bool = False, decoder: Decoder | None = None) -> DataFrame:
@@ -70,13 +67,7 @@ def load_clips(files: DataFrame, strict: bool = False, decoder: Decoder | None =
 
     ``decoder`` maps the bytes of any format but PCM WAV to a sample rate and mono samples.
     """
-    return map_files(
-        spread(files, _HEAVY_TASK_BYTES),
-        _with_fallback(decoder),
-        lambda _, c: [_clip(*c)],
-        _CLIP,
-        strict,
-    )
+    return _map_recordings(files, lambda _, clip: [_clip(*clip)], _CLIP, strict, decoder)
 
 
 def augmented_features(
@@ -89,9 +80,7 @@ def augmented_features(
         return ((name, _vector(variant, rate)) for name, variant in _variants(samples, path, seed))
 
     outputs = {**_VARIANT, "features": DOUBLES}
-    vectors = map_files(
-        spread(files, _HEAVY_TASK_BYTES), _with_fallback(decoder), expand, outputs, strict
-    )
+    vectors = _map_recordings(files, expand, outputs, strict, decoder)
     columns = [f"features[{index}] AS {name}" for index, name in enumerate(FEATURE_NAMES)]
     return vectors.selectExpr("*", *columns).drop("features")
 
@@ -229,6 +218,17 @@ def _transform(clips: DataFrame, change: Callable[[str, np.ndarray], np.ndarray]
     return _map_clips(clips, lambda path, rate, x: [_clip(rate, change(path, x))], _CLIP)
 
 
+def _map_recordings(
+    files: DataFrame,
+    expand: Callable[[str, tuple[int, np.ndarray]], Iterable[tuple]],
+    outputs: Mapping[str, pa.DataType],
+    strict: bool,
+    decoder: Decoder | None,
+) -> DataFrame:
+    decode = partial(decode_recording, fallback=decoder)
+    return map_files(spread(files, _HEAVY_TASK_BYTES), decode, expand, outputs, strict)
+
+
 def _map_clips(
     clips: DataFrame,
     expand: Callable[[str, int, np.ndarray], Iterable[tuple]],

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from featurefuse.errors import DataError
-from featurefuse.functions.columns import named, text_columns
+from featurefuse.functions.columns import named, quoted, text_columns
 from featurefuse.functions.text import normalize_id
 from featurefuse.operators import roles
 from featurefuse.operators.cleaning import FeatureRecipe
@@ -43,6 +43,7 @@ class Aligned(NamedTuple):
 def _member_id(df: DataFrame) -> Column:
     name = roles.customer_id(df.columns)
     if isinstance(df.schema[name].dataType, IntegralType):
+        # A whole number is already normal but for its sign, and needs no pattern matching.
         return F.substring_index(named(name).cast("string"), "-", -1)
     return normalize_id(named(name))
 
@@ -53,23 +54,35 @@ def align(profiles: DataFrame, purchases: DataFrame, key: str | None = None) ->
     A shared column is used unless it is text on one side only. Without one, each side's customer
     id is normalized into ``member_id``.
     """
-    pair = (key, key) if key else roles.shared_key(profiles.columns, purchases.columns)
-    if pair and (pair[0] in text_columns(profiles)) == (pair[1] in text_columns(purchases)):
-        key, purchases = pair[0], purchases.withColumnRenamed(pair[1], pair[0])
-        profiles = profiles.dropna(subset=key)
+    if key:
+        roles.require_columns(profiles.columns, [key], "profiles")
+        roles.require_columns(purchases.columns, [key], "purchases")
+    spellings = (key, key) if key else roles.shared_key(profiles.columns, purchases.columns)
+    if spellings and _is_text(profiles, spellings[0]) == _is_text(purchases, spellings[1]):
+        key = spellings[0]
+        # Spark would match NaN with NaN, so those keys are dropped along with the nulls.
+        profiles = profiles.dropna(subset=quoted(key))
+        purchases = purchases.withColumnRenamed(spellings[1], key)
     else:
         key = MEMBER
-        profiles, purchases = (
-            side.withColumn(MEMBER, _member_id(side)) for side in (profiles, purchases)
-        )
+        profiles = profiles.withColumn(MEMBER, _member_id(profiles))
+        purchases = purchases.withColumn(MEMBER, _member_id(purchases))
     clashes = roles.clashing(profiles.columns, purchases.columns) - {key}
     return Aligned(
-        profiles.toDF(*[name + PROFILE_SUFFIX * (name in clashes) for name in profiles.columns]),
-        purchases.toDF(*[name + PURCHASE_SUFFIX * (name in clashes) for name in purchases.columns]),
+        _with_suffix(profiles, clashes, PROFILE_SUFFIX),
+        _with_suffix(purchases, clashes, PURCHASE_SUFFIX),
         key,
     )
 
 
+def _is_text(df: DataFrame, name: str) -> bool:
+    return name in text_columns(df)
+
+
+def _with_suffix(df: DataFrame, names: set[str], suffix: str) -> DataFrame:
+    return df.toDF(*[name + suffix if name in names else name for name in df.columns])
+
+
 def fit_merge(
     profiles: DataFrame,
     purchases: DataFrame,

@@ -19,7 +19,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-Xmn400m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-Xms1500m -Xmn500m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -10,6 +10,8 @@ from featurefuse.sources.tables import load
 from tests.comparison import rows_of
 from tests.media import noise_image, png_bytes, wav_bytes
 
+JPEG_METADATA = "javax_imageio_jpeg_image_1.0"
+
 
 @pytest.mark.parametrize("interlaced", [False, True])
 @pytest.mark.parametrize("shape", [(1, 1), (13, 11)])
@@ -45,18 +47,29 @@ def java_read(spark, content):
     return java.javax.imageio.ImageIO.read(java.java.io.ByteArrayInputStream(content))
 
 
-def java_write(spark, picture, kind, progressive=False):
+def java_write(spark, picture, kind):
     """Encode a picture with the JVM's own image library."""
+    buffer = spark._jvm.java.io.ByteArrayOutputStream()
+    spark._jvm.javax.imageio.ImageIO.write(picture, kind, buffer)
+    return bytes(buffer.toByteArray())
+
+
+def java_jpeg(spark, picture, coding):
+    """Encode a picture as a 'plain' or 'progressive' JPEG, or as one with 'restarts'."""
     image_io, buffer = spark._jvm.javax.imageio, spark._jvm.java.io.ByteArrayOutputStream()
-    if not progressive:
-        image_io.ImageIO.write(picture, kind, buffer)
-        return bytes(buffer.toByteArray())
-    settings = image_io.plugins.jpeg.JPEGImageWriteParam(None)
-    settings.setProgressiveMode(image_io.ImageWriteParam.MODE_DEFAULT)
-    writer = image_io.ImageIO.getImageWritersByFormatName(kind).next()
+    writer = image_io.ImageIO.getImageWritersByFormatName("jpeg").next()
+    settings, metadata = image_io.plugins.jpeg.JPEGImageWriteParam(None), None
+    if coding == "progressive":
+        settings.setProgressiveMode(image_io.ImageWriteParam.MODE_DEFAULT)
+    if coding == "restarts":
+        metadata = writer.getDefaultImageMetadata(image_io.ImageTypeSpecifier(picture), settings)
+        tree, marker = metadata.getAsTree(JPEG_METADATA), image_io.metadata.IIOMetadataNode("dri")
+        marker.setAttribute("interval", "5")
+        tree.getLastChild().appendChild(marker)
+        metadata.setFromTree(JPEG_METADATA, tree)
     stream = image_io.ImageIO.createImageOutputStream(buffer)
     writer.setOutput(stream)
-    writer.write(None, image_io.IIOImage(picture, None, None), settings)
+    writer.write(None, image_io.IIOImage(picture, None, metadata), settings)
     stream.close()
     return bytes(buffer.toByteArray())
 
@@ -65,12 +78,14 @@ def java_pixels(spark, content):
     return decode_image(java_write(spark, java_read(spark, content), "png")).astype(int)
 
 
-@pytest.mark.parametrize("progressive", [False, True])
+@pytest.mark.parametrize(
+    "coding, marker", [("plain", 0xC0), ("progressive", 0xC2), ("restarts", 0xD1)]
+)
 @pytest.mark.parametrize("colour, channels", [(0, 1), (2, 3)])
-def test_detailed_jpeg_agrees_with_the_jvm(spark, colour, channels, progressive):
+def test_detailed_jpeg_agrees_with_the_jvm(spark, colour, channels, coding, marker):
     picture = java_read(spark, png_bytes(noise_image(37, 53)[..., :channels], colour))
-    content = java_write(spark, picture, "jpeg", progressive)
-    assert (b"\xff\xc2" in content) == progressive
+    content = java_jpeg(spark, picture, coding)
+    assert bytes([0xFF, marker]) in content
     assert np.abs(decode_image(content) - java_pixels(spark, content)).max() <= 3
 
 

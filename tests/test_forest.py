@@ -23,7 +23,11 @@ def blobs(count, seed):
     ]
 
 
-@pytest.mark.parametrize("settings", [SETTINGS, replace(SETTINGS, deal="columns", levels=16)])
+@pytest.mark.parametrize(
+    "settings",
+    [SETTINGS, replace(SETTINGS, rows_per_share=700), replace(SETTINGS, deal="columns", levels=16)],
+    ids=["shared", "rows", "columns"],
+)
 def test_held_out_rows_are_recognised_whatever_the_row_order(spark, table, tmp_path, settings):
     training, new = blobs(1500, 0), table(SCHEMA, blobs(200, 1))
     forest = Forest.fit(table(SCHEMA, training), 4, settings)
