@@ -84,9 +84,8 @@ def slow_hog(image):
     for y, x in np.ndindex(128, 128):
         gx = grey[y][x + 1] - grey[y][x - 1] if 0 < x < 127 else 0
         gy = grey[y + 1][x] - grey[y - 1][x] if 0 < y < 127 else 0
-        cells[
-            y // 8, x // 8, int(math.degrees(math.atan2(gy, gx)) % 180 // 20)
-        ] += math.hypot(gx, gy) / 64
+        angle = math.degrees(math.atan2(gy, gx)) % 180
+        cells[y // 8, x // 8, int(angle // 20)] += math.hypot(gx, gy) / 64
     values = []
     for row, column in np.ndindex(15, 15):
         block = cells[row : row + 2, column : column + 2].ravel()
@@ -183,10 +182,9 @@ def test_a_corpus_without_images_is_an_error(table, tmp_path):
 
 
 def test_strict_loading_names_the_unreadable_file(table):
+    corpus = table(schemas.BINARY_FILES, [("a/b.png", None, None)])
     with pytest.raises(PythonException, match="Cannot decode a/b.png"):
-        images.load_images(
-            table(schemas.BINARY_FILES, [("a/b.png", None, None)]), strict=True
-        ).count()
+        images.load_images(corpus, strict=True).count()
 
 
 def test_damaged_files_never_fail_the_job(spark, table, tiny_dir):

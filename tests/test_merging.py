@@ -12,9 +12,8 @@ NAN = float("nan")
 
 
 def test_roles_follow_the_order_of_preference():
-    assert roles.shared_key(
-        ["x", "ID", "User_Id"], ["x", "id", "user_id"]
-    ) == ("User_Id", "user_id")
+    left, right = ["x", "ID", "User_Id"], ["x", "id", "user_id"]
+    assert roles.shared_key(left, right) == ("User_Id", "user_id")
     assert roles.shared_key(["a", "b", "c"], ["c", "b"]) == ("b", "b")
     assert roles.shared_key(["a"], ["b"]) is None
     assert roles.customer_id(["order_id", "id_of_customer", "Client_ID"]) == "Client_ID"
