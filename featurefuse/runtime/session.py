@@ -36,7 +36,7 @@ def build_session(
 
 def on_one_machine(spark: SparkSession) -> bool:
     """Tell a local session from one on a cluster."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager
