@@ -49,8 +49,7 @@ def with_computed(
     call = F.arrow_udf(run, layout).asNondeterministic()
     holder = "_computed" + "_" * max(map(len, df.columns))
     arguments = F.struct(*(column.alias(f"input{at}") for at, column in enumerate(inputs)))
-    # Spark cannot plan a UDF whose arguments nest lambdas, so they become a column first.
-    computed = df.withColumn(holder, arguments).withColumn(holder, call(holder))
+    computed = df.withColumn(holder, call(arguments))
     return computed.withColumns({name: F.col(holder)[name] for name in layout.names}).drop(holder)
 
 

@@ -89,9 +89,11 @@ def count_tokens(
             np.diff(np.flatnonzero(touched == 0).searchsorted(bounds)),
         ]
 
-    inputs = [text_bytes(), F.length(whole_text()), sections]
+    # Spark cannot plan a UDF whose argument nests lambdas. A generator keeps them out of the call.
+    cut = on_all_cores(docs).withColumn("section_tokens", F.explode(F.array(sections)))
+    inputs = [text_bytes(), F.length(whole_text()), F.col("section_tokens")]
     schema = "n_tokens long, section_tokens array<long>, n_crossing long, n_unassigned long"
-    return with_computed(on_all_cores(docs), inputs, count, schema)
+    return with_computed(cut, inputs, count, schema)
 
 
 def allocate(tokens: np.ndarray, sections: np.ndarray, rule: Rule) -> tuple[np.ndarray, np.ndarray]:
