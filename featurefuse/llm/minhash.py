@@ -27,6 +27,7 @@ from featurefuse.llm.sketches import Similarity
 from featurefuse.llm.tables import (
     Store,
     identified,
+    join_by_id,
     on_all_cores,
     summary,
     text_bytes,
@@ -58,7 +59,8 @@ def near_duplicates(
     with work_tables(docs.sparkSession) as store:
         sketched = store(_sketch(on_all_cores(texts), similarity))
         distinct = store(_without_copies(sketched))
-        members = store(_neighbourhoods(store(_inverted_lists(distinct, similarity)), block_rows))
+        lists = store(_inverted_lists(distinct, similarity))
+        members = store(_neighbourhoods(lists, similarity, block_rows))
         roots = _link(members, distinct, texts, similarity, store).toDF("doc_id", "root")
         outcomes = distinct.join(roots, "doc_id", "left").select(
             "digest", F.coalesce("root", "doc_id").alias("root")
@@ -76,7 +78,7 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the document with the smallest id of every group, with all its columns."""
     kept = near_duplicates(docs, similarity).where("kept").select("doc_id")
-    return identified(docs).join(kept, "doc_id", "left_semi")
+    return join_by_id(identified(docs), kept, "left_semi")
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -114,11 +116,14 @@ def _inverted_lists(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     return shared.withColumn("place", place).where(needed).select("value", "doc_id", "n_shingles")
 
 
-def _neighbourhoods(lists: DataFrame, block_rows: int) -> DataFrame:
+def _neighbourhoods(lists: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
     """Return ``hub``, ``doc_id``, the share of a block that it fills and the hub's ``blocks``."""
-    hubs = with_summary(lists, "value", F.min("doc_id").alias("hub"), F.count("*").alias("listed"))
+    # Most lists that arise by chance hold two documents, whose sizes alone rule a link out.
+    comparable = similarity.reached(F.min("n_shingles"), F.max("n_shingles"))
+    useful = F.count("*") > F.when(comparable, 1).otherwise(2)
+    hubs = with_summary(lists, "value", F.min("doc_id").alias("hub"), useful.alias("useful"))
     load = F.greatest(F.col("n_shingles") / _SHINGLES_PER_ROW, F.lit(1)) / block_rows
-    members = hubs.where("listed > 1").select(
+    members = hubs.where("useful").select(
         "hub", "doc_id", F.least(load, F.lit(0.5)).cast("decimal(8, 7)").alias("load")
     )
     return with_summary(members.distinct(), "hub", _blocks_for(F.lit(True)).alias("blocks"))
@@ -134,13 +139,16 @@ def _link(
     """Return the root of every document that has a smaller one in its group."""
     crowded = members.where("blocks > 1")
     inner = store(_screen(_seats_within_blocks(members), distinct, similarity))
-    suspects = inner.select("doc_id").union(crowded.select("doc_id"))
-    fetched = store(texts.join(suspects, "doc_id", "left_semi"))
-    roots = connected_components(store(_verify(inner, fetched, similarity)), store)
+    # One pass over the corpus also fetches, without a tile, what comparing blocks may need later.
+    wanted = inner.unionByName(crowded.select("doc_id").distinct(), allowMissingColumns=True)
+    fetched = store(join_by_id(texts, wanted))
+    links = store(_verify(fetched.where("tile IS NOT NULL"), similarity))
+    roots = connected_components(links, store)
     if crowded.isEmpty():
         return roots
     across = _screen(_seats_across_blocks(crowded, roots, store), distinct, similarity)
-    return connected_components(roots.union(store(_verify(across, fetched, similarity))), store)
+    seated = join_by_id(fetched.where("tile IS NULL").select("doc_id", "text"), across)
+    return connected_components(roots.union(store(_verify(seated, similarity))), store)
 
 
 def _seats_within_blocks(members: DataFrame) -> DataFrame:
@@ -177,13 +185,16 @@ def _screen(seats: DataFrame, distinct: DataFrame, similarity: Similarity) -> Da
     name = F.concat_ws("/", "tile.hub", "tile.i", "tile.j").alias("tile")
     columns = ["doc_id", "left", "right", "group", "n_shingles", "sketch"]
     schema = "tile string, doc_id long, left boolean, right boolean, group long"
-    return map_groups(seats.join(distinct, "doc_id").select(name, *columns), screen, schema)
+    # A tile only asks whether values are equal, for which their last 31 bits are enough.
+    short = F.transform("sketch", lambda value: value.bitwiseAND(2**31 - 1).cast("int"))
+    seated = join_by_id(distinct.withColumn("sketch", short), seats)
+    return map_groups(seated.select(name, *columns), screen, schema)
 
 
-def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _verify(seated: DataFrame, similarity: Similarity) -> DataFrame:
     """Link the seated documents by their full shingle sets."""
     return map_groups(
-        seats.join(texts, "doc_id").select("tile", "left", "right", "group", "text"),
+        seated.select("tile", "left", "right", "group", "text"),
         lambda tile, *columns: sketches.verify(similarity, *columns),
         "node long, root long",
     )

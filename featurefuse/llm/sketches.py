@@ -10,6 +10,7 @@ from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
+from pyspark.sql import Column
 
 from featurefuse.llm.components import merge_groups
 from featurefuse.llm.words import window_hashes, word_hashes
@@ -45,7 +46,7 @@ class Similarity:
         tail = accumulate(math.comb(k, n) * p**n * (1 - p) ** (k - n) for n in range(k))
         return sum(probability <= self.miss_rate for probability in tail)
 
-    def reached(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
+    def reached[Counts: (np.ndarray, Column)](self, shared: Counts, union: Counts) -> Counts:
         """Tell which ratios of intersection to union reach the threshold."""
         return shared * self.ratio[1] >= union * self.ratio[0]
 

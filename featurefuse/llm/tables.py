@@ -68,6 +68,15 @@ def work_tables(spark: SparkSession) -> Iterator[Store]:
         yield store
 
 
+def join_by_id(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join bulky rows with narrow ones about the same documents.
+
+    The narrow side grows with the corpus, so it is not broadcast. Each task hashes its share of it
+    and streams the bulky rows past, which a sort-merge join would first sort and spill.
+    """
+    return docs.join(findings.hint("shuffle_hash"), "doc_id", how)
+
+
 def with_summary(df: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """Add aggregates over all rows with the same non-null key to each of them.
 
