@@ -3,7 +3,7 @@
 A source that is to give 1.3 times its words gives every document once, and a second time with
 probability 0.3. The cube method (Deville and Tillé, 2004) moves those probabilities at random to 0
 or 1, only in directions that change neither the expected words nor the expected documents. Every
-document keeps its exact chance, while the totals of the draw miss by about one short document.
+document keeps its chance, while the totals of the draw miss by about one short document.
 """
 
 from __future__ import annotations
@@ -17,7 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurefuse.llm.tables import Store, identified, on_all_cores, whole_text, work_tables
+from featurefuse.llm.tables import (
+    Store,
+    identified,
+    join_by_id,
+    on_all_cores,
+    whole_text,
+    work_tables,
+)
 from featurefuse.llm.words import WORD_PATTERN
 from featurefuse.operators.joins import balanced_join
 from featurefuse.operators.ranking import with_index
@@ -29,6 +36,7 @@ Weights = Mapping[str | None, float] | Sequence[float]
 BLOCK_ROWS = 4096
 # How many documents a block leaves undecided, so that short ones can still offset the long ones.
 RESERVE = 48
+LANDINGS = 16
 
 _EPSILON = 1e-9
 
@@ -80,16 +88,18 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Return every document, with all its columns, as many times as the plan takes it."""
     rows = identified(docs).select("doc_id", F.struct("*").alias("row"))
-    taken = rows.join(plan.where("copies > 0").select("doc_id", "copies"), "doc_id")
+    taken = join_by_id(rows, plan.where("copies > 0").select("doc_id", "copies"))
     return taken.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
-def fly_in_triples(chances: np.ndarray, sizes: np.ndarray, rng: np.random.Generator) -> None:
+def fly(chances: np.ndarray, sizes: np.ndarray, rng: np.random.Generator) -> None:
     """Decide all but at most ``RESERVE`` documents in place, keeping both totals.
 
-    For three documents, the cross product of their sizes with (1, 1, 1) spans the null space of the
-    two constraints. Many triples move at once, and each move decides at least one document.
+    The longest go first, while there are many others to offset them. The rest move in triples, many
+    at once: the cross product of three sizes with (1, 1, 1) spans the null space of the two
+    constraints. Each move decides at least one document.
     """
+    _move_longest(chances, sizes, rng, 2, min(RESERVE, len(_undecided(chances)) - RESERVE))
     while len(undecided := _undecided(chances)) > RESERVE:
         triples = undecided[: 3 * min(len(undecided) // 3, len(undecided) - RESERVE)].reshape(-1, 3)
         directions = np.cross(sizes[triples], np.ones(3))
@@ -98,29 +108,45 @@ def fly_in_triples(chances: np.ndarray, sizes: np.ndarray, rng: np.random.Genera
 
 
 def land(chances: np.ndarray, sizes: np.ndarray, rng: np.random.Generator) -> None:
-    """Decide the few remaining documents in place, the longest first.
+    """Decide the few remaining documents in place.
 
-    The longest moves against all others together. Once no direction keeps both totals, the number
-    of documents is let go, and for the very last document the number of words.
+    Once no direction keeps both totals, the number of documents is let go, and for the very last
+    document the number of words. A landing that misses the words by more than a short document is
+    drawn again, and the closest of ``LANDINGS`` stands. That shifts chances only where a document
+    is too long for the others to offset.
     """
-    constraints = np.column_stack([sizes, np.ones(len(sizes))])
-    for kept in (2, 1, 0):
-        while len(undecided := _undecided(chances)):
-            direction = _direction(chances[undecided], constraints[undecided], kept)
-            if direction is None:
-                break
-            chances[undecided] = _move(chances[None, undecided], direction[None], rng)[0]
-
-
-def _direction(chances: np.ndarray, constraints: np.ndarray, kept: int) -> np.ndarray | None:
-    """Find a null vector of the first constraints that moves the longest movable document."""
-    room = np.sqrt(chances * (1 - chances))
-    weighted = constraints[:, :kept] * room[:, None]
-    projection = np.eye(len(chances)) - weighted @ np.linalg.pinv(weighted, rtol=1e-12)
-    movable = np.flatnonzero(projection.diagonal() > _EPSILON)
-    if not len(movable):
-        return None
-    return room * projection[movable[constraints[movable, 0].argmax()]]
+    left = _undecided(chances)
+    start, closest = chances[left], np.inf
+    for _ in range(LANDINGS if len(left) else 0):
+        outcome = start.copy()
+        for kept in (2, 1, 0):
+            _move_longest(outcome, sizes[left], rng, kept, len(left))
+        if (miss := abs((outcome - start) @ sizes[left])) < closest:
+            chances[left], closest = outcome, miss
+        if closest <= np.median(sizes[left]):
+            return
+
+
+def _move_longest(
+    chances: np.ndarray, sizes: np.ndarray, rng: np.random.Generator, kept: int, moves: int
+) -> None:
+    """Move the longest movable document against all others, up to ``moves`` times.
+
+    The direction is its unit vector, projected onto the null space of the first ``kept`` of the
+    constraints on words and on documents.
+    """
+    constraints = np.column_stack([sizes, np.ones(len(sizes))])[:, :kept]
+    for _ in range(moves):
+        undecided = _undecided(chances)
+        room = np.sqrt(chances[undecided] * (1 - chances[undecided]))
+        weighted = constraints[undecided] * room[:, None]
+        inverse = np.linalg.pinv(weighted, rtol=1e-12)
+        movable = np.flatnonzero((weighted * inverse.T).sum(axis=1) < 1 - _EPSILON)
+        if not len(movable):
+            return
+        longest = movable[sizes[undecided[movable]].argmax()]
+        direction = room * ((np.arange(len(room)) == longest) - weighted @ inverse[:, longest])
+        chances[undecided] = _move(chances[None, undecided], direction[None], rng)[0]
 
 
 def _move(chances: np.ndarray, directions: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -185,15 +211,15 @@ def _draw(expected: DataFrame, seed: int, block_rows: int, store: Store) -> Data
 
 
 def _fly_blocks(dealt: DataFrame, block: Column, entropy: list[int]) -> DataFrame:
-    def fly(rows: pa.Table) -> pa.Table:
+    def decide(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("size", "descending"), ("doc_id", "ascending")])
         rng = np.random.default_rng([n % 2**64 for n in (*entropy, rows["doc_id"][0].as_py())])
         chances, certain = np.modf(rows["copies"].to_numpy())
         sizes = rows["size"].to_numpy().astype(float)
-        fly_in_triples(chances, sizes, rng)
+        fly(chances, sizes, rng)
         if rows["blocks"][0].as_py() == 1:
             land(chances, sizes, rng)
         return rows.drop_columns("copies").append_column("copies", pa.array(certain + chances))
 
     blocked = dealt.withColumn("block", block)
-    return blocked.groupBy("stratum", "block").applyInArrow(fly, blocked.schema)
+    return blocked.groupBy("stratum", "block").applyInArrow(decide, blocked.schema)
