@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurefuse.errors import UnreadableMediaError
-from featurefuse.kernels import jpeg, pixels, png
+from featurefuse import jvm
+from featurefuse.kernels import pixels
 from featurefuse.operators.rowwise import FLOATS, map_files, map_rows
 from featurefuse.runtime.sizing import spread
+from featurefuse.sources.tables import ERROR
 
 Decoder = Callable[[bytes], np.ndarray]
 
@@ -37,49 +38,45 @@ _HEAVY_TASK_BYTES = 96 * 1024
 _LIGHT_TASK_BYTES = 1024 * 1024
 
 
-def decode_image(content: bytes) -> np.ndarray:
-    """Decode a PNG or JPEG, which its first bytes tell apart, to blue-green-red pixels."""
-    for codec in (png, jpeg):
-        if content.startswith(codec.SIGNATURE):
-            return codec.decode(content)
-    raise UnreadableMediaError("neither PNG nor JPEG")
-
-
 def load_images(
     files: DataFrame, strict: bool = False, decoder: Decoder | None = None
 ) -> DataFrame:
     """Turn image files into frames. An unreadable file gets an ``error``, or stops a strict job.
 
-    ``decoder`` takes the place of :func:`decode_image`, which is slow on photos of many megapixels.
+    The JVM decodes PNG and JPEG, which it tells apart by their first bytes. A ``decoder`` from
+    bytes to blue-green-red pixels takes its place.
     """
-    return _map_photos(files, lambda _, image: [_frame(image)], _FRAME, strict, decoder)
+    shared = spread(files, _HEAVY_TASK_BYTES)
+    if decoder:
+        return map_files(shared, decoder, lambda _, image: [_frame(image)], _FRAME, strict)
+    # As a generator, the decoder is not run again for a filter on one of its results.
+    decoded = F.inline(F.array(jvm.decode_image(files.sparkSession, F.col("content"))))
+    frames = shared.select("*", decoded).drop("content")
+    if strict:
+        message = F.format_string("Cannot decode %s: %s", "source_path", ERROR)
+        return frames.where(F.assert_true(F.isnull(ERROR), message).isNull())
+    return frames
 
 
 def augmented_features(
     files: DataFrame, strict: bool = False, decoder: Decoder | None = None
 ) -> DataFrame:
     """Give each image file a row of ``features`` per ``augmentation``, or an ``error``."""
-    return _map_photos(files, _variant_features, {**_VARIANT, "features": FLOATS}, strict, decoder)
-
-
-def _map_photos(
-    files: DataFrame,
-    expand: Callable[[str, np.ndarray], Iterable[tuple]],
-    outputs: Mapping[str, pa.DataType],
-    strict: bool,
-    decoder: Decoder | None,
-) -> DataFrame:
-    spread_files = spread(files, _HEAVY_TASK_BYTES)
-    return map_files(spread_files, decoder or decode_image, expand, outputs, strict)
+    inputs, outputs = [*_FRAME, ERROR], {**_VARIANT, "features": FLOATS, ERROR: pa.string()}
+    return map_rows(load_images(files, strict, decoder), inputs, _variant_features, outputs, inputs)
 
 
-def _variant_features(_: str, image: np.ndarray) -> Iterator[tuple]:
+def _variant_features(height: int, width: int, data: bytes, error: str | None) -> Iterator[tuple]:
+    if error is not None:
+        yield None, None, error
+        return
+    image = np.frombuffer(data, np.uint8).reshape(height, width, 3)
     gradients = pixels.hog(image)
     for name, make in AUGMENTATIONS.items():
         variant = make(image)
         # Gradients are taken from the luma, which the grey variant shares with the original.
         own = gradients if name in ("original", "grayscale") else pixels.hog(variant)
-        yield name, np.concatenate([pixels.color_histogram(variant), own])
+        yield name, np.concatenate([pixels.color_histogram(variant), own]), None
 
 
 def usable_frames(frames: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from featurefuse.errors import MissingInputError
+from featurefuse.errors import MissingInputError, StorageError
 
 
 def child(folder: str, *names: str) -> str:
@@ -27,6 +27,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """Spell a path out as a URI, with its special characters escaped."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder is there."""
     system, location = resolve(spark, path)
@@ -51,6 +57,15 @@ def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(system.globStatus(location) or [])
 
 
+def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files that Spark has just written to a folder another extension."""
+    system, parts = resolve(spark, child(folder, f"part-*{old}"))
+    for part in system.globStatus(parts):
+        _, renamed = resolve(spark, part.getPath().toString().removesuffix(old) + new)
+        if not system.rename(part.getPath(), renamed):
+            raise StorageError(f"Cannot rename {part.getPath()}")
+
+
 def write_bytes(spark: SparkSession, path: str, payload: bytes) -> None:
     """Write one small file, replacing an earlier one."""
     system, location = resolve(spark, path)

@@ -6,9 +6,10 @@ so it outlives any executor. That folder is removed when the application ends.
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -20,6 +21,8 @@ from featurefuse.errors import StorageError
 from featurefuse.runtime import files
 from featurefuse.runtime.session import on_one_machine
 
+Store = Callable[[DataFrame], DataFrame]
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_PINNED_ROWS = 10_000
 
@@ -57,21 +60,21 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a table on the executors for the length of a block. Lost parts are recomputed."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """Provide a :func:`materialize` whose tables are removed when the block ends."""
+    numbers = itertools.count()
+    with temporary_folder(spark, "work") as folder:
+        yield lambda df: _write(df, files.child(folder, str(next(numbers))))
 
 
 def materialize(df: DataFrame, purpose: str = "table") -> DataFrame:
     """Compute a table once into the shared folder, which cuts its lineage and settles its size."""
-    spark = df.sparkSession
-    folder = new_folder(spark, purpose)
+    return _write(df, new_folder(df.sparkSession, purpose))
+
+
+def _write(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def pin(df: DataFrame, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:

@@ -39,6 +39,12 @@ def on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def set_default(spark: SparkSession, key: str, value: str) -> None:
+    """Apply a setting for good, unless the session's owner has chosen a value."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block, then put the session back as it was."""

@@ -27,8 +27,7 @@ def ship_package(spark: SparkSession) -> None:
             return
         archive = scratch.new_folder(spark, "sources") + ".zip"
         files.write_bytes(spark, archive, _zipped_sources())
-        system, location = files.resolve(spark, archive)
-        context.addPyFile(system.makeQualified(location).toUri().toString())
+        context.addPyFile(files.uri(spark, archive))
         _served_applications.add(context.applicationId)
 
 

@@ -7,16 +7,23 @@ that directly holds a file names the member it belongs to.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurefuse import jvm
 from featurefuse.errors import MissingInputError
 from featurefuse.functions import paths
 from featurefuse.runtime import files
+from featurefuse.runtime.scratch import local_table, materialize
+from featurefuse.runtime.sizing import shuffle_tasks
 from featurefuse.sources import tables
 
+_FILE_BYTES_PER_TASK = 128 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Modality:
@@ -32,20 +39,44 @@ AUDIO = Modality("audio", ("wav", "mp3", "flac", "ogg"))
 
 
 def read_files(spark: SparkSession, location: str) -> DataFrame:
-    """Read a table of files, a folder tree or a single file.
-
-    Paths in a tree start with the name of its top folder, so they survive a move of the tree.
-    Spark does not list empty files, nor names that start with a dot or an underscore.
-    """
+    """Read a table of files, a folder tree or a single file."""
     files.require(spark, location, "a folder or table of files")
     if tables.is_parquet(spark, location):
-        return spark.read.parquet(location)
-    outside = files.absolute(spark, location).rindex("/") + 1
-    return spark.read.load(location, "binaryFile", recursiveFileLookup=True).select(
-        F.substr("path", F.lit(outside + 1)).alias("source_path"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
-        "content",
-    )
+        return tables.read_table(spark, location)
+    return with_content(list_tree(spark, location))
+
+
+def list_tree(spark: SparkSession, location: str) -> DataFrame:
+    """List every file below a location: ``source_path``, ``modified_at``, ``uri`` and ``size``.
+
+    Executors list the folders of one level at a time. Spark's file sources would leave out empty
+    files and all names that start with a dot or an underscore, as those of many cameras do.
+    """
+    folders = local_table(spark, [{"uri": files.absolute(spark, location)}], "uri string")
+    levels = []
+    while count := folders.count():
+        shared = folders.repartition(min(count, shuffle_tasks(spark)))
+        entries = shared.select(F.inline(jvm.list_folder(spark, F.col("uri"))))
+        levels.append(materialize(entries, "listing"))
+        folders = levels[-1].where("is_folder")
+    modified = F.convert_timezone(None, F.lit("UTC"), F.timestamp_millis("modified_millis"))
+    found = reduce(DataFrame.union, levels).where("NOT is_folder")
+    path = path_in_tree(spark, location, F.col("uri"))
+    return found.select(path.alias("source_path"), modified.alias("modified_at"), "uri", "size")
+
+
+def path_in_tree(spark: SparkSession, location: str, uri: Column) -> Column:
+    """Name a file from its tree's top folder on, so that the name survives a move of the tree."""
+    return F.substr(uri, F.lit(files.absolute(spark, location).rindex("/") + 2))
+
+
+def with_content(listed: DataFrame) -> DataFrame:
+    """Turn rows of :func:`list_tree` into a table of files. A file is opened only if it is used."""
+    spark = listed.sparkSession
+    count, size = listed.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    tasks = max(1, min(count, shuffle_tasks(spark)), math.ceil(size / _FILE_BYTES_PER_TASK))
+    content = jvm.read_file(spark, F.col("uri")).alias("content")
+    return listed.repartition(tasks, "uri").select("source_path", "modified_at", content)
 
 
 def media_files(corpus: DataFrame, modality: Modality) -> DataFrame:

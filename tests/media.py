@@ -22,7 +22,8 @@ _PASSES = (
 )
 
 
-def _chunk(kind: bytes, payload: bytes) -> bytes:
+def png_chunk(kind: bytes, payload: bytes) -> bytes:
+    """Frame one chunk of a PNG."""
     checksum = struct.pack(">I", zlib.crc32(kind + payload))
     return struct.pack(">I", len(payload)) + kind + payload + checksum
 
@@ -62,8 +63,8 @@ def png_bytes(
     header = struct.pack(">IIBBBBB", width, height, depth, colour, 0, 0, interlaced)
     packed = zlib.compress(data)
     chunks = [(b"IHDR", header), (b"PLTE", palette), (b"IDAT", packed[:5]), (b"IDAT", packed[5:])]
-    body = b"".join(_chunk(kind, payload) for kind, payload in chunks if payload)
-    return b"\x89PNG\r\n\x1a\n" + body + _chunk(b"IEND", b"")
+    body = b"".join(png_chunk(kind, payload) for kind, payload in chunks if payload)
+    return b"\x89PNG\r\n\x1a\n" + body + png_chunk(b"IEND", b"")
 
 
 def noise_image(height: int, width: int, seed: int = 0) -> np.ndarray:

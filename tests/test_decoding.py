@@ -1,45 +1,57 @@
 """Decoders against independent encoders. All damaged files here are made up for the tests."""
 
+import itertools
+import struct
+
 import numpy as np
 import pytest
 
-from featurefuse.errors import UnreadableMediaError
 from featurefuse.kernels import wav
-from featurefuse.operators.images import decode_image
-from featurefuse.sources.tables import load
+from featurefuse.operators import images
 from tests.comparison import rows_of
-from tests.media import noise_image, png_bytes, wav_bytes
+from tests.media import noise_image, png_bytes, png_chunk, wav_bytes
 
 JPEG_METADATA = "javax_imageio_jpeg_image_1.0"
-
-
-@pytest.mark.parametrize("interlaced", [False, True])
-@pytest.mark.parametrize("shape", [(1, 1), (13, 11)])
-@pytest.mark.parametrize(
-    "colour, channels, depth",
-    [
-        (0, 1, 1),
-        (0, 1, 4),
-        (0, 1, 8),
-        (2, 3, 8),
-        (2, 3, 16),
-        (3, 1, 2),
-        (3, 1, 8),
-        (4, 2, 8),
-        (6, 4, 8),
-    ],
-)
-def test_every_kind_of_png(colour, channels, depth, shape, interlaced):
-    samples = np.random.default_rng(depth).integers(0, 2**depth, (*shape, channels))
-    palette = noise_image(1, 256)[0]
-    scaled = samples >> 8 if depth == 16 else samples * 255 // (2**depth - 1)
-    rgb = palette[samples[..., 0]] if colour == 3 else scaled[
-        ..., [0, 1, 2] if channels > 2 else [0] * 3
-    ]
-    content = png_bytes(
-        samples, colour, depth, palette.tobytes() if colour == 3 else b"", interlaced
-    )
-    np.testing.assert_array_equal(decode_image(content), rgb[..., ::-1])
+# Colour type, channels and bit depth.
+PNG_KINDS = [
+    (0, 1, 1),
+    (0, 1, 4),
+    (0, 1, 8),
+    (2, 3, 8),
+    (2, 3, 16),
+    (3, 1, 2),
+    (3, 1, 8),
+    (4, 2, 8),
+    (6, 4, 8),
+]
+
+
+@pytest.fixture(scope="module")
+def decode(table):
+    """Decode contents into their pixels, or into the reason why they have none."""
+
+    def run(contents):
+        files = table("source_path int, content binary", list(enumerate(contents)))
+        return [
+            error or np.frombuffer(pixels, np.uint8).reshape(height, width, 3).astype(int)
+            for _, height, width, pixels, error in sorted(rows_of(images.load_images(files)))
+        ]
+
+    return run
+
+
+def test_every_kind_of_png(decode):
+    contents, expected, palette = [], [], noise_image(1, 256)[0]
+    for (colour, channels, depth), shape, interlaced in itertools.product(
+        PNG_KINDS, [(1, 1), (13, 11)], [False, True]
+    ):
+        samples = np.random.default_rng(depth).integers(0, 2**depth, (*shape, channels))
+        scaled = samples >> 8 if depth == 16 else samples * 255 // (2**depth - 1)
+        rgb = scaled[..., [0, 1, 2] if channels > 2 else [0] * 3]
+        expected.append((palette[samples[..., 0]] if colour == 3 else rgb)[..., ::-1])
+        table = palette[: 2**depth].tobytes() if colour == 3 else b""
+        contents.append(png_bytes(samples, colour, depth, table, interlaced))
+    np.testing.assert_equal(decode(contents), expected)
 
 
 def java_read(spark, content):
@@ -74,35 +86,41 @@ def java_jpeg(spark, picture, coding):
     return bytes(buffer.toByteArray())
 
 
-def java_pixels(spark, content):
-    return decode_image(java_write(spark, java_read(spark, content), "png")).astype(int)
-
-
-@pytest.mark.parametrize(
-    "coding, marker", [("plain", 0xC0), ("progressive", 0xC2), ("restarts", 0xD1)]
-)
 @pytest.mark.parametrize("colour, channels", [(0, 1), (2, 3)])
-def test_detailed_jpeg_agrees_with_the_jvm(spark, colour, channels, coding, marker):
-    picture = java_read(spark, png_bytes(noise_image(37, 53)[..., :channels], colour))
-    content = java_jpeg(spark, picture, coding)
-    assert bytes([0xFF, marker]) in content
-    assert np.abs(decode_image(content) - java_pixels(spark, content)).max() <= 3
-
-
-def test_the_corpus_jpegs_equal_the_jvm_decoding(spark, data_dir):
-    photos = load(spark, data_dir, "face_files").where("startswith(content, X'FFD8')")
-    contents = rows_of(photos.select("content"))
-    assert contents
-    for (content,) in contents:
-        np.testing.assert_array_equal(decode_image(content), java_pixels(spark, content))
+def test_every_coding_of_a_jpeg_gives_the_picture_back(spark, decode, colour, channels):
+    y, x = np.mgrid[:37, :53]
+    rgb = np.dstack([30 + 3 * x, 200 - 2 * y, 90 + x + y])[..., :channels]
+    picture = java_read(spark, png_bytes(rgb, colour))
+    markers = {"plain": 0xC0, "progressive": 0xC2, "restarts": 0xD1}
+    contents = [java_jpeg(spark, picture, coding) for coding in markers]
+    assert all(bytes([0xFF, marker]) in data for marker, data in zip(markers.values(), contents))
+    for pixels in decode(contents):
+        assert np.abs(pixels - rgb[..., ::-1]).mean() < 2
+
+
+def test_neither_gamma_nor_a_colour_profile_is_applied(spark, decode):
+    as_png = png_bytes(noise_image(16, 16))
+    as_jpeg = java_write(spark, java_read(spark, as_png), "jpeg")
+    colours = spark._jvm.java.awt.color
+    linear = bytes(colours.ICC_Profile.getInstance(colours.ColorSpace.CS_LINEAR_RGB).getData())
+    profile = b"\xff\xe2" + struct.pack(">H", len(linear) + 16) + b"ICC_PROFILE\0\1\1" + linear
+    with_gamma = as_png[:33] + png_chunk(b"gAMA", struct.pack(">I", 100_000)) + as_png[33:]
+    with_profile = as_jpeg[:20] + profile + as_jpeg[20:]
+    np.testing.assert_equal(decode([with_gamma, with_profile]), decode([as_png, as_jpeg]))
+
+
+def test_cut_off_images_are_unreadable(spark, decode):
+    as_png = png_bytes(noise_image(20, 20))
+    wholes = as_png, java_write(spark, java_read(spark, as_png), "jpeg")
+    cut = [whole[:length] for whole in wholes for length in (3, 20, len(whole) // 2, -20, -1)]
+    assert all(isinstance(outcome, str) for outcome in decode(cut))
 
 
-def test_cut_off_images_are_unreadable(spark):
-    as_png = png_bytes(noise_image(20, 20))
-    for content in (as_png, java_write(spark, java_read(spark, as_png), "jpeg")):
-        for length in (3, 20, len(content) // 2, len(content) - 1):
-            with pytest.raises(UnreadableMediaError):
-                decode_image(content[:length])
+def test_other_formats_and_huge_claims_are_refused(spark, decode):
+    as_png = png_bytes(noise_image(2, 2))
+    huge = png_chunk(b"IHDR", struct.pack(">IIBBBBB", 20_000, 20_000, 8, 2, 0, 0, 0))
+    contents = [java_write(spark, java_read(spark, as_png), "gif"), as_png[:8] + huge + as_png[33:]]
+    assert decode(contents) == ["neither PNG nor JPEG", f"more than {2**26} pixels"]
 
 
 @pytest.mark.parametrize("width", [1, 2, 3, 4])

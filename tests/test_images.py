@@ -1,12 +1,14 @@
 """Image jobs against pixel-by-pixel versions of their definitions."""
 
 import math
+import os
 import random
+from datetime import datetime
 from fractions import Fraction
 
 import numpy as np
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import SparkRuntimeException
 
 from featurefuse.errors import MissingInputError
 from featurefuse.operators import images
@@ -163,6 +165,25 @@ def test_a_folder_tree_becomes_a_feature_table(spark, tmp_path):
     assert_rows(rejected, [("Bob", "my photos/x/Bob/cut.png", "PNG is cut off")])
 
 
+def test_a_folder_tree_gives_what_the_table_of_its_files_gives(spark, table, tmp_path):
+    content = png_bytes(PICTURES["small"])
+    names = ["701/a.png", "701/_DSC0001.png", "_guest/b.png", "701/.old/[1] 5%.png"]
+    tree = {f"images/{name}": content for name in names} | {"images/701/empty.png": b""}
+    for name, data in tree.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(data)
+        os.utime(tmp_path / name, (86_400, 86_400))
+    rows = [(name, datetime(1970, 1, 2), data) for name, data in tree.items()]
+    folder = read_files(spark, str(tmp_path / "images"))
+    assert folder.dtypes == table(schemas.BINARY_FILES, rows).dtypes
+    assert_rows(folder, rows)
+
+    accepted, rejected = features.decode_photos(folder, str(tmp_path / "out"))
+    assert_rows(accepted.select("member_id"), [("701",), ("701",), ("_guest",), (".old",)])
+    assert_rows(rejected, [("701", "images/701/empty.png", "no content")])
+    assert_rows(tables.read_table(spark, str(tmp_path / "out")), rows_of(accepted))
+
+
 def test_the_content_decides_what_loads(spark, data_folder):
     image = PICTURES["small"]
     content = png_bytes(image[..., ::-1])
@@ -183,7 +204,7 @@ def test_a_corpus_without_images_is_an_error(table, tmp_path):
 
 def test_strict_loading_names_the_unreadable_file(table):
     corpus = table(schemas.BINARY_FILES, [("a/b.png", None, None)])
-    with pytest.raises(PythonException, match="Cannot decode a/b.png"):
+    with pytest.raises(SparkRuntimeException, match="Cannot decode a/b.png"):
         images.load_images(corpus, strict=True).count()
 
 
