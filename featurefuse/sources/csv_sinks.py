@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from featurefuse.errors import SchemaError
@@ -17,6 +17,8 @@ FEATURE_PREFIX = "img_f_"
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _WIDE_LINE_END = "\r\n"
+# Marks an export in which a quoted path holds a line end, so that it cannot be read line by line.
+_MULTILINE_EXTENSION = ".multiline.csv"
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
@@ -34,16 +36,15 @@ def write_wide_csv(features: DataFrame, path: str, size: int) -> None:
     """
     header = ",".join([*LABEL_COLUMNS, *(f"{FEATURE_PREFIX}{index}" for index in range(size))])
     labels = F.to_csv(F.struct(*LABEL_COLUMNS), _DIALECT)
-    refusal = F.raise_error(
-        F.concat(F.lit("Cannot export a path that holds CRLF: "), "source_path")
-    )
-    line = F.when(labels.contains(_WIDE_LINE_END), refusal).otherwise(
-        F.concat_ws(",", labels, F.array_join(F.col("features").cast("array<string>"), ",", ""))
-    )
+    seen = Observation()
+    watched = features.observe(seen, F.bool_or(labels.contains(_WIDE_LINE_END)).alias("multiline"))
+    numbers = F.array_join(F.col("features").cast("array<string>"), ",", "")
     starts_file = F.monotonically_increasing_id() % 2**PARTITION_ROW_BITS == 0
-    text = F.concat(F.when(starts_file, header + _WIDE_LINE_END).otherwise(""), line)
-    writer = tables.replacing(features.select(text.alias("line")), path)
-    writer.option("maxRecordsPerFile", 0).text(path, lineSep=_WIDE_LINE_END)
+    lead = F.when(starts_file, header + _WIDE_LINE_END).otherwise("")
+    lines = watched.select(F.concat(lead, labels, F.lit(","), numbers).alias("line"))
+    tables.replacing(lines, path).option("maxRecordsPerFile", 0).text(path, "none", _WIDE_LINE_END)
+    extension = _MULTILINE_EXTENSION if seen.get["multiline"] else ".csv"
+    files.change_extension(features.sparkSession, path, ".txt", extension)
 
 
 def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -54,6 +55,10 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     header = spark.read.text(path, lineSep="\n").first()
     if not (header and header.value.startswith(header_start)):
         raise SchemaError(f"The header at {path} does not start with {header_start}0")
+    if files.count_matches(spark, path, f"*{_MULTILINE_EXTENSION}"):
+        wide = spark.read.options(**_DIALECT).csv(path, header=True, multiLine=True, lineSep="\n")
+        numbers = F.array(*wide.columns[len(LABEL_COLUMNS) :]).try_cast("array<float>")
+        return wide.select(*LABEL_COLUMNS, numbers.alias("features")).fillna("")
     line_end = _WIDE_LINE_END if header.value.endswith("\r") else "\n"
     records = spark.read.text(path, lineSep=line_end).where(~line.startswith(header_start))
     parted = records.withColumn("labels", leading_fields(line, len(LABEL_COLUMNS))).select(

@@ -12,7 +12,7 @@ from featurefuse.sources import tables
 METRICS = ("accuracy", "f1_weighted", "loss")
 
 _JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
-_ENVELOPE = "report map<string, map<string, variant>>, whole boolean, _corrupt_record string"
+_REPORTS = f"array<map<string, struct<{', '.join(f'{name}: variant' for name in METRICS)}>>>"
 
 
 def parse_reports(reports: DataFrame) -> tables.Triaged:
@@ -20,18 +20,19 @@ def parse_reports(reports: DataFrame) -> tables.Triaged:
 
     A metric that is absent, NaN or not a number is null. Of a repeated name, the last counts.
     """
-    # The field after the report is reached only if nothing is missing from it or follows it.
-    wrapped = F.concat(
-        F.lit('{"report":'), F.col("content").cast("string"), F.lit(',"whole":true}')
-    )
-    parsed = reports.select(
-        "source_path", F.inline(F.array(F.from_json(wrapped, _ENVELOPE, _JSON_OPTIONS)))
-    )
-    all_objects = F.forall(F.map_values("report"), lambda metrics: metrics.isNotNull())
-    readable = (F.col("whole") & F.col("_corrupt_record").isNull() & all_objects).eqNullSafe(True)
+    # Spark ignores what follows a JSON value. The report is therefore parsed in a list, ahead of a
+    # seal that it cannot contain itself, which comes second only if the report is just one value.
+    content = F.col("content").cast("string")
+    seal = F.sha2(content, 256)
+    listed = F.concat(F.lit("["), content, F.lit(',{"'), seal, F.lit('":{}}]'))
+    values = F.explode(F.array(F.from_json(listed, _REPORTS, _JSON_OPTIONS)))
+    parsed = reports.withColumn("values", values).withColumn("report", F.get("values", 0))
+    is_alone = F.map_contains_key(F.get("values", 1), seal)
+    all_objects = F.forall(F.map_values("report"), F.isnotnull)
+    readable = (is_alone & all_objects).eqNullSafe(True)
 
     names = F.when(F.isnull(tables.ERROR), F.array_distinct(F.map_keys("report")))
-    numbers = [_number(_last_value(F.col("metrics"), F.lit(name))).alias(name) for name in METRICS]
+    numbers = [_number(F.col("metrics")[name]).alias(name) for name in METRICS]
     rows = (
         parsed.withColumn(tables.ERROR, F.when(~readable, "not a JSON object of metric objects"))
         .withColumn("model", F.explode_outer(names))

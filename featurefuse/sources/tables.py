@@ -13,13 +13,15 @@ from pyspark.sql.types import ArrayType, BinaryType
 
 from featurefuse.errors import StorageError
 from featurefuse.runtime import files
-from featurefuse.runtime.scratch import cached
+from featurefuse.runtime.session import set_default
 from featurefuse.sources import schemas
 
 ERROR = "error"
 STREAM_BATCH_BYTES = 256 * 1024**3
 
-_TABLE_ENTRIES = "{part-*,_SUCCESS,_temporary,.*.crc}"
+# The partition column of a table that was written together with the rows its job set aside.
+_TRIAGE = "triage"
+_TABLE_ENTRIES = f"{{part-*,{_TRIAGE}=*,_SUCCESS,_temporary,.*.crc}}"
 # Rows with media or vectors are large. Small row groups bound the memory of writers and readers.
 _BULKY_ROW_OPTIONS = {
     "parquet.block.size": 8 * 1024 * 1024,
@@ -43,9 +45,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a Parquet file or folder, stopping with a clear error if it is missing."""
+    """Read a Parquet file or folder, stopping with a clear error if it is missing.
+
+    Of the output of :func:`write_with_rejects`, this reads the accepted rows.
+    """
     files.require(spark, path, "an input table")
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    table = (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    if ERROR in table.columns and _TRIAGE in table.columns:
+        return table.where(F.col(_TRIAGE) == "accepted").drop(ERROR, _TRIAGE)
+    return table
 
 
 def stream_table(
@@ -94,11 +102,15 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table, replacing an earlier one, and return the stored rows."""
-    bulky = any(isinstance(field.dataType, (ArrayType, BinaryType)) for field in df.schema)
-    replacing(df, path).options(**_BULKY_ROW_OPTIONS if bulky else {}).parquet(path)
+    _parquet_writer(df, path).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _parquet_writer(df: DataFrame, path: str) -> DataFrameWriter:
+    bulky = any(isinstance(field.dataType, (ArrayType, BinaryType)) for field in df.schema)
+    return replacing(df, path).options(**_BULKY_ROW_OPTIONS if bulky else {})
+
+
 def rejects_path(path: str) -> str:
     """Return where the side output of the table at ``path`` goes."""
     return f"{path.rstrip('/')}_rejects"
@@ -110,8 +122,23 @@ def triage(df: DataFrame, details: Sequence[str]) -> Triaged:
     return Triaged(df.where(~failed).drop(ERROR), df.where(failed).select(*details, ERROR))
 
 
-def write_with_rejects(df: DataFrame, path: str, details: Sequence[str]) -> Triaged:
-    """Write the good rows to ``path`` and the failed ones beside it, computing ``df`` once."""
-    with cached(df):
-        accepted, rejected = triage(df, details)
-        return Triaged(write_table(accepted, path), write_table(rejected, rejects_path(path)))
+def write_with_rejects(
+    df: DataFrame, path: str, details: Sequence[str], listing: str | None = None
+) -> Triaged:
+    """Write all rows in one pass, as the partitions ``triage=accepted`` and ``triage=rejected``.
+
+    The rejected rows are also listed, with only their ``details``, at ``listing`` or else beside
+    the table.
+    """
+    spark = df.sparkSession
+    # With a file open for each partition, tasks need not sort their bulky rows first.
+    set_default(spark, "spark.sql.maxConcurrentOutputFileWriters", "3")
+    outcome = F.when(F.isnull(ERROR), "accepted").otherwise("rejected")
+    marked = df.withColumn(_TRIAGE, outcome)
+    _parquet_writer(marked, path).parquet(path, partitionBy=_TRIAGE)
+    good = files.child(path, f"{_TRIAGE}=accepted")
+    if not files.exists(spark, good):
+        df.limit(0).write.parquet(good)
+    failed = spark.read.schema(marked.schema).parquet(path).where(F.col(_TRIAGE) == "rejected")
+    rejected = write_table(failed.select(*details, ERROR), listing or rejects_path(path))
+    return Triaged(spark.read.schema(df.schema).parquet(good).drop(ERROR), rejected)

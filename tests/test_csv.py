@@ -1,6 +1,7 @@
 """Reading and writing CSV. All malformed records here are made up for the tests."""
 
 import csv
+import gzip
 import io
 import re
 
@@ -10,6 +11,7 @@ import pytest
 from featurefuse.errors import DataError, MissingInputError
 from featurefuse.operators import merging
 from featurefuse.queries import customers, faces, files
+from featurefuse.runtime.session import temporary_settings
 from featurefuse.sources import csv_exports, csv_sinks, inputs, schemas
 from featurefuse.sources.tables import load
 from tests.comparison import assert_rows, rows_of
@@ -21,31 +23,46 @@ DIRTY = (
 )
 ACCEPTED = [(1, 'a,"b"\nc', 2.5), (None, " kept ", None), (3, None, None), (7, '12" disc', 10.0)]
 REJECTED = [
-    ("4,x,1,", "surplus fields"),
-    ('"1,250",x,1', "id is not a bigint"),
-    ("5.0,x,1", "id is not a bigint"),
-    ("6,x,1d", "rating is not a double"),
-    ("9223372036854775808,x,1", "id is not a bigint"),
+    ("4,x,1,", None, "surplus_fields"),
+    ('"1,250",x,1', "id", "bad_number"),
+    ("5.0,x,1", "id", "bad_number"),
+    ("6,x,1d", "rating", "bad_number"),
+    ("9223372036854775808,x,1", "id", "bad_number"),
 ]
 
 
-@pytest.mark.parametrize("form", ["table", "folder"])
-def test_bad_records_are_quarantined_with_a_reason(spark, table, tmp_path, form):
-    export = tmp_path / "in" / "a b+c%20.CSV"
-    export.parent.mkdir()
-    export.write_bytes(DIRTY.encode())
-    if form == "folder":
-        records = csv_exports.records_of_folder(spark, str(export.parent))
+@pytest.mark.parametrize("form", ["table", "small files", "large files"])
+def test_every_file_is_read_by_its_own_header_and_misfits_are_quarantined(
+    spark, table, tmp_path, form
+):
+    dirty, turned, hidden = "in/a [b]+c%20.CSV", "in/more/turned.csv", "in/_hidden.csv"
+    texts = {dirty: DIRTY, turned: "rating,id\n1.5,8\nx,y", hidden: "id\n9", "in/empty.csv": ""}
+    if form == "table":
+        rows = [(path, None, text) for path, text in (texts | {"in/null.csv": None}).items()]
+        records = csv_exports.records_of_texts(table(schemas.TEXT_FILES, rows))
     else:
-        texts = [(f"file:{export}", None, DIRTY), ("null.csv", None, None), ("empty.csv", None, "")]
-        records = csv_exports.records_of_texts(table(schemas.TEXT_FILES, texts))
+        (tmp_path / turned).parent.mkdir(parents=True)
+        for path, text in texts.items():
+            (tmp_path / path).write_bytes(text.encode())
+        limit = 1000 if form == "small files" else 0
+        records = csv_exports.records_of_folder(spark, str(tmp_path / "in"), True, limit)
     accepted = csv_exports.read_typed(records, SCHEMA, str(tmp_path / "bad"))
-    assert_rows(accepted, [(f"file:{export}", *row) for row in ACCEPTED])
+    others = [(turned, 8, None, 1.5), (hidden, 9, None, None)]
+    assert_rows(accepted, [(dirty, *row) for row in ACCEPTED] + others)
     assert_rows(
-        spark.read.parquet(str(tmp_path / "bad")), [(f"file:{export}", *row) for row in REJECTED]
+        spark.read.parquet(str(tmp_path / "bad")),
+        [(dirty, *row) for row in REJECTED] + [(turned, "x,y", "rating", "bad_number")],
     )
 
 
+def test_many_tasks_share_a_large_file_of_single_lines(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("id\n" + "".join(f"{n}\n" for n in range(5000)))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        records = csv_exports.records_of_folder(spark, str(tmp_path), False, whole_file_bytes=0)
+        assert records.selectExpr("spark_partition_id()").distinct().count() > 4
+        assert_rows(records.select("fields"), [([str(n)],) for n in range(5000)])
+
+
 def test_fields_are_found_by_their_header(table):
     exports = table(schemas.TEXT_FILES, [("a", None, "\n\nrating,extra,id\n1.5,x,2\n")])
     accepted, _ = csv_exports.parse(csv_exports.records_of_texts(exports), SCHEMA)
@@ -61,12 +78,12 @@ def test_missing_exports_are_an_error(spark, table, tmp_path):
 
 def test_types_are_inferred_across_a_folder(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,note,rating\n1,NA,2\n")
-    (tmp_path / "b.csv").write_text("id,note,rating\nnull,x,2.5\n")
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"id,rating,note\nnull,2.5,x\n"))
     read = inputs.read_tabular(spark, str(tmp_path))
     assert read.dtypes == [("id", "bigint"), ("note", "string"), ("rating", "double")]
     assert_rows(read, [(1, None, 2.0), (None, "x", 2.5)])
     (tmp_path / "c.csv").write_text("id,note,rating\n1,2,3,4\n")
-    with pytest.raises(DataError, match="surplus fields"):
+    with pytest.raises(DataError, match="surplus_fields"):
         inputs.read_tabular(spark, str(tmp_path))
 
 
@@ -102,6 +119,20 @@ def test_exports_read_like_the_csv_module(spark, data_dir):
     assert_rows(files.csv_scan(spark, data_dir), expected)
 
 
+def test_every_record_is_either_read_or_listed_as_rejected(spark, data_dir):
+    contents = rows_of(load(spark, data_dir, "csv_files").select("content").dropna())
+    lines = [list(filter(None, csv.reader(io.StringIO(text, "")))) for (text,) in contents]
+    good = [
+        *slow_typed(spark, data_dir, "raw/profiles/", schemas.PROFILES),
+        *slow_typed(spark, data_dir, "raw/transactions/", schemas.PURCHASES),
+    ]
+    rejects = files.csv_rejects(spark, data_dir)
+    assert 0 < rejects.count() == sum(len(own[1:]) for own in lines) - len(good)
+    placed = rejects.join(load(spark, data_dir, "csv_files"), "source_path")
+    checks = placed.selectExpr("contains(content, record)", "reason", "isnull(column_name)")
+    assert_rows(checks.distinct(), [(True, "surplus_fields", True), (True, "bad_number", False)])
+
+
 def test_types_are_inferred_per_file(spark, data_dir):
     patterns = {
         "empty": "(?!)",
@@ -135,9 +166,10 @@ def test_written_text_reads_back_unchanged(table, tmp_path):
     assert_rows(csv_sinks.write_csv(table(SCHEMA, rows), str(tmp_path / "out")), rows, tolerance=0)
 
 
-def test_wide_csv_is_plain_csv_and_replaces_itself(spark, table, tmp_path):
+@pytest.mark.parametrize("path", [' a,"b"\n.png', "a\r\nb.png"])
+def test_wide_csv_is_plain_csv_and_replaces_itself(spark, table, tmp_path, path):
     values = np.float32([0, 1e-9, 1 / 3]).tolist()
-    rows = [("007", ' a,"b"\n.png', "flip", values), ("", "#c.png", "original", values[::-1])]
+    rows = [("007", path, "flip", values), ("", "#c.png", "original", values[::-1])]
     features = table(
         "member_id string, source_path string, augmentation string, features array<float>", rows
     )
@@ -145,7 +177,7 @@ def test_wide_csv_is_plain_csv_and_replaces_itself(spark, table, tmp_path):
         csv_sinks.write_wide_csv(features.coalesce(1), str(tmp_path), 3)
     assert_rows(csv_sinks.read_wide_csv(spark, str(tmp_path)), rows, tolerance=0)
 
-    (part,) = tmp_path.glob("part-*")
+    (part,) = tmp_path.glob("part-*.csv")
     header, *records = csv.reader(io.StringIO(part.read_bytes().decode(), ""))
     assert header == ["member_id", "source_path", "augmentation", "img_f_0", "img_f_1", "img_f_2"]
     assert [(*record[:3], np.float32(record[3:]).tolist()) for record in records] == rows
