@@ -1,51 +1,41 @@
 """Keeps a stored voice feature table up to date, extracting only new and changed recordings.
 
-The store has two slots that are written in turn, each with its feature rows, its undecodable files
-and, written last, the number of its run. Readers take the slot with the higher number, so a run
-that stops half-way changes nothing and can simply be started again. The other slot holds the
-previous state, rows of removed files included, until the next change replaces it.
+Rows lie in buckets by the hash of their path, and a run rewrites only the buckets with a change.
+Each bucket has two slots. A run writes to those not in use and then publishes which slots count, so
+one that stops half-way changes nothing and can simply be started again. A bucket's other slot holds
+its previous state, rows of removed files included, until its next change replaces it.
 """
 
 from __future__ import annotations
 
-from contextlib import suppress
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from featurefuse.errors import MissingInputError
 from featurefuse.operators import audio
 from featurefuse.operators.roles import MEMBER
-from featurefuse.runtime import files
-from featurefuse.runtime.concurrency import run_together
-from featurefuse.runtime.scratch import cached, temporary_folder
+from featurefuse.runtime import files, versions
+from featurefuse.runtime.scratch import temporary_tables
 from featurefuse.sources import tables
 from featurefuse.sources.corpus import AUDIO, require_media
 
-_DETAILS = (MEMBER, "source_path", "modified_at", "loaded_in")
-_TABLES = ("features", "rejects")
-
+BUCKETS = 16
 
-def _slot(store: str, run: int, name: str) -> str:
-    return files.child(store, f"slot-{run % 2}", name)
+_DETAILS = (MEMBER, "source_path", "modified_at", "loaded_in")
 
 
 def last_run(spark: SparkSession, store: str) -> int:
     """Return the number of the last run that changed the store, or 0 if there was none."""
-    runs = [0]
-    for slot in (0, 1):
-        with suppress(MissingInputError):
-            runs.append(files.read_json(spark, _slot(store, slot, "run.json"), "a run")["run"])
-    return max(runs)
+    return versions.current(spark, store)["version"]
 
 
 def read_store(spark: SparkSession, store: str) -> tables.Triaged:
     """Return the current feature rows and undecodable files."""
-    run = last_run(spark, store)
-    if not run:
+    state = versions.current(spark, store)
+    if not state["version"]:
         raise MissingInputError(f"Cannot find a voice feature store at {store}")
-    return tables.Triaged(*[tables.read_table(spark, _slot(store, run, name)) for name in _TABLES])
+    return tables.triage(_rows_in(spark, store, state, state["slots"]), _DETAILS)
 
 
 def refresh_audio_features(
@@ -53,54 +43,60 @@ def refresh_audio_features(
     store: str,
     modified_before: str | None = None,
     decoder: audio.Decoder | None = None,
+    buckets: int = BUCKETS,
 ) -> tables.Triaged:
     """Bring the store in line with the corpus. Each row's ``loaded_in`` names the run that made it.
 
     A file is unchanged if its path and ``modified_at`` are. Files modified at or after
-    ``modified_before`` (UTC), which may still be uploading, are left for a later run.
+    ``modified_before`` (UTC), which may still be uploading, are left for a later run. The first run
+    settles the number of ``buckets``, which should exceed the usual number of changes per run.
     """
     spark = recordings.sparkSession
-    corpus = require_media(recordings, AUDIO).select(
-        MEMBER, "source_path", "modified_at", "content"
-    )
+    state = {"buckets": buckets, "slots": []} | versions.current(spark, store)
+    numbered = require_media(recordings, AUDIO).withColumn("loaded_in", F.lit(state["version"] + 1))
+    corpus = numbered.select(*_DETAILS, "content")
     cutoff = F.lit(modified_before).cast("timestamp_ntz")
     settled = cutoff.isNull() | (F.col("modified_at") < cutoff)
-    run = last_run(spark, store) + 1
-    if run == 1:
-        return _commit(corpus.where(settled), None, store, run, decoder)
-
-    stored = read_store(spark, store)
-    known = stored.accepted.select(*_DETAILS).union(stored.rejected.select(*_DETAILS))
-    versions = known.select("source_path", F.col("modified_at").alias("stored_at")).distinct()
-    compared = corpus.select("source_path", "modified_at").join(versions, "source_path", "full")
+    if not state["version"]:
+        _commit(audio.augmented_features(corpus.where(settled), decoder=decoder), store, state, [])
+        return read_store(spark, store)
+
+    stored = _rows_in(spark, store, state, state["slots"])
+    known = stored.select("source_path", F.col("modified_at").alias("stored_at")).distinct()
+    compared = corpus.select("source_path", "modified_at").join(known, "source_path", "full")
     differs = F.isnull("modified_at") | (settled & ~F.equal_null("modified_at", "stored_at"))
-    with temporary_folder(spark, "changes") as folder:
-        changes = tables.write_table(compared.where(differs), folder)
-        count, oldest = changes.agg(F.count("*"), F.min("modified_at").cast("string")).first()
-        if not count:
-            return stored
-        # The date filter reaches the scan, so most unchanged content is not even read.
-        recent = corpus.where(F.col("modified_at") >= F.lit(oldest).cast("timestamp_ntz"))
-        kept = tables.Triaged(*[part.join(changes, "source_path", "anti") for part in stored])
-        return _commit(recent.join(changes, "source_path", "semi"), kept, store, run, decoder)
-
-
-def _commit(
-    pending: DataFrame,
-    kept: tables.Triaged | None,
-    store: str,
-    run: int,
-    decoder: audio.Decoder | None,
-) -> tables.Triaged:
-    """Write the features of the pending files, with the kept rows, as the given run."""
-    spark = pending.sparkSession
-    numbered = pending.withColumn("loaded_in", F.lit(run)).select(*_DETAILS, "content")
-    with cached(audio.augmented_features(numbered, decoder=decoder)) as extracted:
-        parts = tables.triage(extracted, _DETAILS)
-        if kept:
-            parts = tables.Triaged(*map(DataFrame.unionByName, parts, kept))
-        paths = [_slot(store, run, name) for name in _TABLES]
-        writes = [partial(tables.write_table, *pair) for pair in zip(parts, paths)]
-        written = tables.Triaged(*run_together(spark, *writes))
-    files.write_json(spark, _slot(store, run, "run.json"), {"run": run})
-    return written
+    with temporary_tables(spark) as keep:
+        changes = keep(compared.where(differs))
+        oldest = F.min("modified_at").cast("string")
+        touched, since = changes.agg(F.collect_set(_bucket(state)), oldest).first()
+        if touched:
+            # The date filter reaches the scan, so most unchanged content is not even read.
+            recent = corpus.where(F.col("modified_at") >= F.lit(since).cast("timestamp_ntz"))
+            pending = recent.join(changes, "source_path", "semi")
+            outdated = [slot for slot in state["slots"] if slot // 2 in touched]
+            kept = _rows_in(spark, store, state, outdated).join(changes, "source_path", "anti")
+            rows = audio.augmented_features(pending, decoder=decoder).unionByName(kept)
+            _commit(rows, store, state, outdated)
+    return read_store(spark, store)
+
+
+def _bucket(state: dict) -> Column:
+    return F.pmod(F.hash("source_path"), F.lit(state["buckets"]))
+
+
+def _rows_in(spark: SparkSession, store: str, state: dict, slots: list[int]) -> DataFrame:
+    folders = [files.child(store, "rows", f"slot={slot}") for slot in slots]
+    return spark.read.schema(StructType.fromJson(state["schema"])).parquet(*folders)
+
+
+def _commit(rows: DataFrame, store: str, state: dict, outdated: list[int]) -> None:
+    """Publish ``rows`` in place of the ``outdated`` slots. Bucket b owns slots 2b and 2b + 1."""
+    first = 2 * _bucket(state)
+    placed = rows.withColumn("slot", first + first.isin(outdated).cast("int"))
+    filled = Observation()
+    writer = placed.observe(filled, F.collect_set("slot").alias("slots")).write.partitionBy("slot")
+    only_those_slots = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    only_those_slots.parquet(files.child(store, "rows"))
+    slots = sorted(set(state["slots"]).difference(outdated).union(filled.get["slots"]))
+    details = {"buckets": state["buckets"], "slots": slots, "schema": rows.schema.jsonValue()}
+    versions.publish(rows.sparkSession, store, state["version"] + 1, **details)

@@ -72,3 +72,15 @@ def test_a_refreshed_store_equals_a_full_build(spark, tiny_dir):
         dated.selectExpr("loaded_in", "year(modified_at) < 2025").distinct(),
         [(1, True), (2, False)],
     )
+
+
+def test_only_buckets_with_a_change_are_rewritten(spark, table, tmp_path):
+    def stored_files(rows):
+        corpus = table(schemas.BINARY_FILES, rows)
+        stored = refresh.refresh_audio_features(corpus, str(tmp_path), buckets=4).accepted
+        assert stored.count() == 4 * len(rows)
+        return set(stored.inputFiles())
+
+    rows = [(f"a/{number}.wav", EARLY, SHORT) for number in range(20)]
+    before, after = stored_files(rows[1:]), stored_files(rows)
+    assert len({path.split("/")[-2] for path in after & before}) == 3
