@@ -1,49 +1,32 @@
-"""A class-balanced random forest with named labels, grown by MLlib in several groves at once.
+"""A class-balanced MLlib random forest with named labels.
 
-MLlib shows every row to every tree, and every partition sends a histogram for every open node.
-Both costs fall when the trees are grown in *groves*: independent MLlib forests that each learn from
-their own patch of the training table and then vote together (Louppe and Geurts, "Ensembles on
-Random Patches", 2012). A wide table is dealt out by columns, and a long one by rows once it has
-more than a grove needs. Every training value is used by at least one grove.
-
-A fit depends only on the training rows and the settings, not on row order or cluster size.
+Every tree draws from all training rows and all features, under one weight per class. A fit depends
+only on the rows and the settings, not on their order or on the size of the cluster.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, replace
-from functools import partial
-from itertools import product
-from typing import Literal
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from featurefuse.errors import DataError
-from featurefuse.functions import series
 from featurefuse.functions.columns import named
-from featurefuse.models.grove import Grove, GroveLearner, load_grove
+from featurefuse.models.mllib import ForestLearner, ForestModel, load_forest
+from featurefuse.operators.encoding import LABEL, class_weights
+from featurefuse.operators.joins import balanced_join
 from featurefuse.runtime import files
 from featurefuse.runtime.concurrency import run_together
-from featurefuse.runtime.scratch import cached
-from featurefuse.runtime.sizing import shuffle_tasks
-
-MAX_CLASSES = 10_000
+from featurefuse.runtime.scratch import local_table
 
-_MANIFEST = "model.json"
-_ROWS_PER_EXTRA_GROVE = 1_000
-# A grove's trees get one more level for each of these row counts that it reaches.
-_ROWS_FOR_EXTRA_LEVELS = (20_000, 500_000, 10_000_000)
-# So few rows make small trees at any depth.
-_ROWS_FOR_FULL_TREES = 300
-_MLLIB_MAX_DEPTH = 30
-# Partitions stay small until a grove has this many, and then grow, because each sends histograms.
-_SMALL_PARTITIONS = 32
-_SMALL_PARTITION_VALUES = 2**25
-_LARGE_PARTITION_VALUES = 2**27
+_MANIFEST, _TREES = "model.json", "trees"
+_MAX_PARTITION_VALUES = 2**27
 
 
 @dataclass(frozen=True)
@@ -51,206 +34,116 @@ class ForestSettings:
     """How a forest is grown.
 
     Attributes:
-        trees: The number of trees in all groves together.
+        trees: The number of trees.
+        max_depth: The levels of a tree, at most 30. Each up to doubles the time of a fit.
         max_bins: Into how many ranges a feature is cut when looking for splits.
-        spare_depth: Tree levels beyond the log2(classes) that it takes to give each class a leaf.
-            Large training sets get up to three more, and tiny ones are grown in full.
-        split_share: The share of the features that a split chooses from; by default their root.
-        deal: Whether the groves share out the rows or the columns.
-        rows_per_share: The fewest rows that sharing them out may leave to a grove.
-        groves: The most groves to grow. With 1 this is a plain MLlib forest.
-        levels: If set, features from 0 to 1 are first reduced to this many square-root steps,
-            which spares MLlib from gathering millions of distinct values to place its bins.
+        split_features: How many features a split chooses from, as MLlib names it.
+        partitions: How many tasks share the training rows; by default it follows their size.
     """
 
     trees: int
+    max_depth: int
     max_bins: int = 32
-    spare_depth: int = 3
-    split_share: float | None = None
-    deal: Literal["rows", "columns"] = "rows"
-    rows_per_share: int = 15_000
-    groves: int = 8
-    levels: int | None = None
+    split_features: str = "sqrt"
+    partitions: int | None = None
     seed: int = 42
 
-    def deepened(self, levels: int) -> ForestSettings:
-        """Allow more tree levels. Each adds accuracy and up to doubles the time of a fit."""
-        return replace(self, spare_depth=self.spare_depth + levels)
-
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest. It reads the array column ``features`` of length ``width``."""
+    """A fitted forest. It reads ``features``, an array or an MLlib vector."""
 
     settings: ForestSettings
-    width: int
     labels: list[str]
-    groves: list[Grove]
+    trees: ForestModel
 
     @classmethod
     def fit(cls, training: DataFrame, width: int, settings: ForestSettings) -> Forest:
-        """Learn ``label`` from ``features``. Equal rows are merged into one of greater weight."""
-        patches = _patches(width, settings)
-        distinct = training.withColumns(patches).groupBy("label", *patches).count()
-        keyed = distinct.withColumn("key", F.xxhash64(F.lit(settings.seed), "label", *patches))
-        with cached(keyed.coalesce(shuffle_tasks(training.sparkSession))) as examples:
-            sizes = dict(examples.groupBy("label").count().take(MAX_CLASSES + 1))
-            if not 0 < len(sizes) <= MAX_CLASSES:
-                raise DataError(f"Training needs rows of between 1 and {MAX_CLASSES:,} classes")
-            labels, n_rows = sorted(sizes), sum(sizes.values())
-            hands, grove_rows = _deal(examples, list(patches), n_rows, settings)
-            depth = _depth(settings, len(labels), grove_rows)
-            learners = _learners(settings, len(hands), width, depth)
-            # MLlib keeps each row's features, and its place in each of the grove's trees.
-            values_per_row = width / len(patches) + settings.trees / len(hands)
-            partitions = _partitions(grove_rows * values_per_row)
-            steps = [
-                partial(_grow, learner, rows, patch, labels, partitions)
-                for learner, (rows, patch) in zip(learners, hands)
-            ]
-            return cls(settings, width, labels, run_together(training.sparkSession, *steps))
+        """Learn ``label`` from ``width`` features, with all classes counting equally.
+
+        Rows are dealt to tasks by a hash of all columns, so others should tell copies apart.
+        """
+        classes = sorted(class_weights(training).collect())
+        if not classes:
+            raise DataError("Training needs at least one labelled row")
+        numbered = [{"_class": at, **row.asDict()} for at, row in enumerate(classes)]
+        # Single-precision weights add up exactly in double precision, in whatever order tasks end.
+        schema = "label string, _class int, weight float"
+        weights = local_table(training.sparkSession, numbered, schema)
+        key = F.xxhash64(*map(named, training.columns)).alias("key")
+        weighted = balanced_join(training.select(LABEL, "features", key), weights, LABEL)
+
+        values = sum(row.class_rows for row in classes) * (width + settings.trees)
+        dealt = weighted.repartition(settings.partitions or _partitions(values), "key")
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(classes))}}
+        examples = dealt.sortWithinPartitions("key").select(
+            F.col("_class").alias(LABEL, metadata=nominal), "weight", _vector(dealt)
+        )
+        return cls(settings, [row.label for row in classes], _learner(settings).fit(examples))
 
     def score(self, df: DataFrame, truth: str | None = None) -> DataFrame:
         """Replace ``features`` by the most probable label, ``predicted``, and its ``confidence``.
 
         A tie goes to the lowest label. With ``truth``, ``p_true`` is the probability of the label
-        in that column, 0 if it was never trained.
+        in that column: 0 if it was never trained, and null if it is null.
         """
-        labels, all_votes = F.lit(self.labels), series.total(F.col("_votes"))
-        most_votes = F.array_max("_votes")
-        winner = F.element_at(labels, F.array_position("_votes", most_votes).cast("int"))
-        results = [winner.alias("predicted"), (most_votes / all_votes).alias("confidence")]
+        voted = self.trees.transform(df.withColumn("features", _vector(df)))
+        labels = F.from_json(F.lit(json.dumps(self.labels)), "array<string>")
+        confidence = F.array_max("_votes")
+        winner = F.element_at(labels, F.array_position("_votes", confidence).cast("int"))
+        results = [winner.alias("predicted"), confidence.alias("confidence")]
         if truth:
-            own_votes = F.get("_votes", _label_index(self.labels, truth))
-            results.append((F.zeroifnull(own_votes) / all_votes).alias("p_true"))
+            own = F.get("_votes", F.array_position(labels, named(truth)).cast("int") - 1)
+            results.append(F.when(named(truth).isNotNull(), F.zeroifnull(own)).alias("p_true"))
         kept = [named(name) for name in df.columns if name != "features"]
-        return self._with_votes(df).select(*kept, *results)
-
-    def _with_votes(self, df: DataFrame) -> DataFrame:
-        """Add ``_votes``: each label's probability, summed over the trees of all groves."""
-        patches = _patches(self.width, self.settings)
-        ballots = [_ballot(index) for index in range(len(self.groves))]
-        voted = df.withColumns({name: array_to_vector(patch) for name, patch in patches.items()})
-        for grove in self.groves:
-            voted = grove.transform(voted)
-        voted = voted.withColumns({ballot: vector_to_array(ballot) for ballot in ballots})
-        total = " + ".join(f"{ballot}[at]" for ballot in ballots)
-        return voted.withColumn("_votes", F.expr(f"transform({ballots[0]}, (_, at) -> {total})"))
+        return voted.withColumn("_votes", vector_to_array("_votes")).select(*kept, *results)
 
     def save(self, spark: SparkSession, folder: str, *extras: Callable[[], object]) -> None:
-        """Write the groves and the label mapping, replacing earlier ones.
+        """Write the trees and the label mapping, replacing earlier ones.
 
         ``extras`` write further pieces of the same model. The mapping is blanked first and written
         last, so a save that stops half-way leaves nothing that loads.
         """
         manifest = files.child(folder, _MANIFEST)
         files.write_bytes(spark, manifest, b"")
-        writes = [
-            partial(grove.write().session(spark).overwrite().save, _grove_path(folder, index))
-            for index, grove in enumerate(self.groves)
-        ]
-        run_together(spark, *writes, *extras)
-        described = {**vars(self), "settings": asdict(self.settings), "groves": len(self.groves)}
+        writer = self.trees.write().session(spark).overwrite()
+        run_together(spark, lambda: writer.save(files.child(folder, _TREES)), *extras)
+        described = {"settings": asdict(self.settings), "labels": self.labels}
         files.write_json(spark, manifest, described)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Forest:
         """Read a saved forest, stopping with a clear error if a piece is missing."""
         saved = files.read_json(spark, files.child(folder, _MANIFEST), "a trained model")
-        paths = [_grove_path(folder, index) for index in range(saved["groves"])]
-        for path, piece in product(paths, ("metadata", "treesMetadata", "data")):
+        path = files.child(folder, _TREES)
+        for piece in ("metadata", "treesMetadata", "data"):
             files.require(spark, files.child(path, piece), "a trained model's trees")
-        reads = [partial(load_grove, spark, path) for path in paths]
-        settings = ForestSettings(**saved["settings"])
-        return cls(settings, saved["width"], saved["labels"], run_together(spark, *reads))
-
-
-def _grove_path(folder: str, index: int) -> str:
-    return files.child(folder, f"grove-{index}")
-
-
-def _patches(width: int, settings: ForestSettings) -> dict[str, Column]:
-    """Return the arrays that the groves read: every n-th feature each, or one with all features."""
-    count = min(settings.groves, settings.trees, width) if settings.deal == "columns" else 1
-    if count == 1 and not settings.levels:
-        return {"_patch_0": F.col("features")}
-    value = "features[at]"
-    if settings.levels:
-        value = f"tinyint(sqrt({value}) * {settings.levels})"
-    strides = [f"sequence({first}, {width - 1}, {count})" for first in range(count)]
-    patches = [f"transform({positions}, at -> {value})" for positions in strides]
-    return {f"_patch_{index}": F.expr(patch) for index, patch in enumerate(patches)}
-
+        return cls(ForestSettings(**saved["settings"]), saved["labels"], load_forest(spark, path))
 
-def _deal(
-    examples: DataFrame, patches: list[str], n_rows: int, settings: ForestSettings
-) -> tuple[list[tuple[DataFrame, str]], float]:
-    """Return each grove's rows with the patch that it reads, and about how many rows that is."""
-    if settings.deal == "columns":
-        return [(examples, patch) for patch in patches], n_rows
-    count = min(settings.groves, settings.trees, math.ceil(n_rows / _ROWS_PER_EXTRA_GROVE))
-    n_shares = max(1, min(count, n_rows // settings.rows_per_share))
-    shares = [examples.where(f"pmod(key, {n_shares}) = {share}") for share in range(n_shares)]
-    return [(shares[index % n_shares], patches[0]) for index in range(count)], n_rows / n_shares
 
+def _vector(df: DataFrame) -> Column:
+    is_array = isinstance(df.schema["features"].dataType, ArrayType)
+    return array_to_vector(F.col("features")).alias("features") if is_array else F.col("features")
 
-def _ballot(index: int) -> str:
-    """Name the column of a grove's votes: its trees' class probabilities, summed."""
-    return f"_votes_{index}"
 
+def _partitions(values: int) -> int:
+    """Weigh scanning rows, which tasks share, against histograms, which each of them sends.
 
-def _label_index(labels: list[str], column: str) -> Column:
-    """Return the position of a column's value among the labels, or -1."""
-    return F.array_position(F.lit(labels), named(column)).cast("int") - 1
-
-
-def _partitions(n_values: float) -> int:
-    small = min(math.ceil(n_values / _SMALL_PARTITION_VALUES), _SMALL_PARTITIONS)
-    return max(small, math.ceil(n_values / _LARGE_PARTITION_VALUES))
-
-
-def _depth(settings: ForestSettings, n_classes: int, n_rows: float) -> int:
-    if n_rows <= _ROWS_FOR_FULL_TREES:
-        return _MLLIB_MAX_DEPTH
-    extra = sum(n_rows >= needed for needed in _ROWS_FOR_EXTRA_LEVELS)
-    return min(math.ceil(math.log2(n_classes)) + settings.spare_depth + extra, _MLLIB_MAX_DEPTH)
-
-
-def _learners(settings: ForestSettings, count: int, width: int, depth: int) -> list[GroveLearner]:
-    candidates = width * settings.split_share if settings.split_share else math.sqrt(width)
-    return [
-        GroveLearner(
-            numTrees=len(range(index, settings.trees, count)),
-            maxDepth=depth,
-            maxBins=settings.max_bins,
-            featureSubsetStrategy=str(math.ceil(candidates)),
-            impurity="entropy",
-            weightCol="weight",
-            rawPredictionCol=_ballot(index),
-            probabilityCol="",
-            predictionCol="",
-            cacheNodeIds=True,
-            seed=settings.seed + index,
-        )
-        for index in range(count)
-    ]
-
-
-def _grow(
-    learner: GroveLearner, examples: DataFrame, patch: str, labels: list[str], partitions: int
-) -> Grove:
-    """Fit one grove, with weights that make the classes of its own rows count equally."""
-    sizes = dict(examples.groupBy("label").sum("count").collect())
-    mean_size = sum(sizes.values()) / len(sizes)
-    # Single-precision weights add up exactly in double precision, in whatever order tasks finish.
-    weights = F.lit([mean_size / sizes.get(label, 1) for label in labels]).cast("array<float>")
-    index = _label_index(labels, "label")
-    classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(labels))}}
-    ordered = examples.repartition(partitions, "key").sortWithinPartitions("key")
-    return learner.setFeaturesCol(patch).fit(
-        ordered.select(
-            index.cast("double").alias("label", metadata=classes),
-            (F.get(weights, index).cast("double") * F.col("count")).alias("weight"),
-            array_to_vector(F.col(patch)).alias(patch),
-        )
+    ``values`` counts what MLlib keeps: each row's features, and its draw for each tree.
+    """
+    return math.ceil(max(math.sqrt(values / 2**20), values / _MAX_PARTITION_VALUES))
+
+
+def _learner(settings: ForestSettings) -> ForestLearner:
+    return ForestLearner(
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
+        featureSubsetStrategy=settings.split_features,
+        impurity="entropy",
+        weightCol="weight",
+        probabilityCol="_votes",
+        rawPredictionCol="",
+        predictionCol="",
+        seed=settings.seed,
     )

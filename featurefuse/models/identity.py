@@ -33,7 +33,7 @@ class Recogniser:
     settings: ForestSettings
 
     def fit(
-        self, features: DataFrame, by_file: bool = False, extra_depth: int = 0
+        self, features: DataFrame, settings: ForestSettings, by_file: bool = False
     ) -> tuple[Forest, DataFrame]:
         """Hold out a fifth of a feature table and learn ``member_id`` from the rest.
 
@@ -47,7 +47,6 @@ class Recogniser:
             rows = splits.grouped_split(rows, LABEL, "source_path").rows
         else:
             rows = splits.stratified_split(rows, LABEL, _ROW_KEY).drop(splits.CLASS_ROWS)
-        settings = self.settings.deepened(extra_depth)
         return Forest.fit(splits.training_rows(rows), self.width, settings), rows
 
     def identify(self, forest: Forest, captures: DataFrame) -> DataFrame:
@@ -57,20 +56,20 @@ class Recogniser:
         return scored.select("source_path", folder, "predicted", "confidence")
 
 
-# With thousands of features to choose from, splitting each at its median is enough for faces.
+# Strangers are many people in one class, which takes far deeper trees than the members do.
 FACE = Recogniser(
     name="facial_recognition",
     width=pixels.FEATURE_SIZE,
     vector=lambda: F.col("features"),
     extract=images.features,
-    settings=ForestSettings(trees=300, max_bins=2, deal="columns", levels=16),
+    settings=ForestSettings(trees=300, max_depth=12, max_bins=8),
 )
 VOICE = Recogniser(
     name="voice_verification",
     width=len(audio.FEATURE_NAMES),
     vector=audio.feature_vector,
     extract=audio.features,
-    settings=ForestSettings(trees=300, max_bins=12),
+    settings=ForestSettings(trees=300, max_depth=12, max_bins=16),
 )
 
 

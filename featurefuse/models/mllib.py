@@ -15,7 +15,7 @@ from pyspark.ml.classification import (
 from pyspark.sql import SparkSession
 
 
-class Grove(RandomForestClassificationModel):
+class ForestModel(RandomForestClassificationModel):
     """One MLlib forest. It is saved in MLlib's own format."""
 
     @property
@@ -24,13 +24,13 @@ class Grove(RandomForestClassificationModel):
         return super().trees
 
 
-class GroveLearner(RandomForestClassifier):
-    """Fits a :class:`Grove`."""
+class ForestLearner(RandomForestClassifier):
+    """Fits a :class:`ForestModel`."""
 
-    def _create_model(self, java_model: object) -> Grove:
-        return Grove(java_model)
+    def _create_model(self, java_model: object) -> ForestModel:
+        return ForestModel(java_model)
 
 
-def load_grove(spark: SparkSession, path: str) -> Grove:
+def load_forest(spark: SparkSession, path: str) -> ForestModel:
     """Read a saved MLlib forest."""
-    return Grove(RandomForestClassificationModel.read().session(spark)._jread.load(path))
+    return ForestModel(RandomForestClassificationModel.read().session(spark)._jread.load(path))

@@ -23,9 +23,7 @@ from featurefuse.runtime.sizing import spread
 from featurefuse.sources import tables
 
 NAME = "product_recommendation"
-SETTINGS = ForestSettings(trees=400, spare_depth=1, split_share=1 / 3, rows_per_share=1_500)
-# Rarer categories, such as pasted reviews, share one encoding. This bounds the vector's length.
-MIN_CATEGORY_SHARE = 0.005
+SETTINGS = ForestSettings(trees=400, max_depth=7, split_features="onethird")
 # The voice features that stand for a member: loudness, timbre and length.
 VOICE_TRAITS = ("rms_mean", "mfcc_2_mean", "centroid_mean", "duration_sec")
 
@@ -75,23 +73,24 @@ class ProductModel:
         Returns the model and those rows with their ``label`` and ``split``. Ids, raw dates and
         columns without a training value are not learned from.
         """
-        target = target or roles.product_target(merged.columns)
+        target = roles.product_target(merged.columns, target)
         labelled = with_product_label(fusion.ensure_member_key(merged), target).drop(target)
         rows, media = run_together(
             merged.sparkSession,
-            lambda: splits.stratified_split(labelled, LABEL).drop(splits.CLASS_ROWS),
+            lambda: splits.split_with_copies(labelled, LABEL).drop(splits.CLASS_ROWS),
             lambda: pin(condense_media(image_features, audio_features)),
         )
         training = balanced_join(splits.training_rows(rows), media, MEMBER, "left")
         raw_dates = [name for name in rows.columns if f"{name}_year" in rows.columns]
-        usable = training.drop(LABEL, splits.SPLIT, *raw_dates, *roles.identifiers(rows.columns))
+        bookkeeping = LABEL, splits.SPLIT, splits.COPY
+        usable = training.drop(*bookkeeping, *raw_dates, *roles.identifiers(rows.columns))
         numeric = numeric_columns(usable)
         categorical = [name for name in usable.columns if name not in numeric]
-        preparation = Preparation.fit(training, numeric, categorical, MIN_CATEGORY_SHARE)
+        preparation = Preparation.fit(training, numeric, categorical)
         if not preparation.size:
             raise DataError(f"There are no training values from which to learn {target}")
-        forest = Forest.fit(preparation.dense(training), preparation.size, settings)
-        return cls(media, preparation, forest), rows
+        forest = Forest.fit(preparation.vectors(training), preparation.size, settings)
+        return cls(media, preparation, forest), rows.drop(splits.COPY)
 
     @property
     def labels(self) -> list[str]:
@@ -103,7 +102,7 @@ class ProductModel:
         keyed = fusion.ensure_member_key(spread(rows, _SCORING_TASK_BYTES))
         fused = balanced_join(keyed, self.member_media, MEMBER, "left")
         traits = self.member_media.drop(MEMBER).columns
-        return self.forest.score(self.preparation.dense(fused).drop(*traits), truth)
+        return self.forest.score(self.preparation.vectors(fused).drop(*traits), truth)
 
     def recommend(self, merged: DataFrame, members: DataFrame, fallback: bool = True) -> DataFrame:
         """Predict a ``product`` for each member from their first merged row, kept as ``row``."""

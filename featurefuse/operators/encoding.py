@@ -9,8 +9,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from featurefuse.functions.columns import named, number, numeric_columns
 from featurefuse.functions.text import clean_text
@@ -33,7 +35,7 @@ def features_and_label(
     df: DataFrame, keep: Sequence[str] = (), target: str | None = None
 ) -> DataFrame:
     """Split each row into its target as text, its other numeric values and its remaining values."""
-    target = target or roles.product_target(df.columns)
+    target = roles.product_target(df.columns, target)
     numeric = [name for name in numeric_columns(df) if name != target]
     texts = [named(name).cast("string") for name in df.columns if name not in (target, *numeric)]
     return df.select(
@@ -46,7 +48,7 @@ def features_and_label(
 
 def with_product_label(df: DataFrame, target: str | None = None) -> DataFrame:
     """Keep the rows that name a product, and add its cleaned name as ``label``."""
-    target = target or roles.product_target(df.columns)
+    target = roles.product_target(df.columns, target)
     return df.where(named(target).isNotNull()).withColumn(LABEL, clean_text(target))
 
 
@@ -115,21 +117,12 @@ class Preparation:
 
     @classmethod
     def fit(
-        cls,
-        training: DataFrame,
-        numeric: Sequence[str],
-        categorical: Sequence[str],
-        min_share: float = 0,
+        cls, training: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
     ) -> Preparation:
-        """Learn from the training rows. A column without values gets no positions.
-
-        Categories rarer than ``min_share`` of the rows are encoded alike, as all zeros.
-        """
+        """Learn from the training rows. A column without values gets no positions."""
 
         def learn_vocabulary() -> tuple[DataFrame, list]:
             frequencies = value_frequencies(training, categorical)
-            if min_share:
-                frequencies = frequencies.where(F.col("n") >= min_share * training.count())
             slots = with_index(frequencies, ["column", "value"], "slot")
             return slots, summarize_frequencies(slots).collect()
 
@@ -151,27 +144,33 @@ class Preparation:
 
     def sparse(self, df: DataFrame) -> DataFrame:
         """Add each row's vector as its ``size`` and its non-zero ``indices`` and ``entries``."""
+        parts = f"{self.size} AS size", "_cells.index AS indices", "_cells.entry AS entries"
+        return self._cells(df).selectExpr("_row.*", *parts)
+
+    def vectors(self, df: DataFrame) -> DataFrame:
+        """Add each row's vector as a sparse MLlib vector, ``features``."""
+        parts = f"0 AS type, {self.size} AS size, _cells.index AS indices, _cells.entry AS values"
+        # Spark has no function that builds a sparse vector, but it reads one from JSON.
+        as_json = F.to_json(F.expr(f"struct(struct({parts}) AS features)"))
+        vector = F.from_json(as_json, StructType().add("features", VectorUDT()))["features"]
+        return self._cells(df).select("_row.*", vector.alias("features"))
+
+    def _cells(self, df: DataFrame) -> DataFrame:
+        """Return each unchanged ``_row`` with the ``index`` and ``entry`` of its non-zero cells."""
         numbers = "transform(_numbers, (x, at) -> struct(at AS index, x AS entry))"
         one = f"struct(slot + {len(self.medians)} AS index, 1D AS entry)"
         ones = f"transform(array_compact(_slots), slot -> {one})"
-        cells = F.expr(f"filter(concat({numbers}, {ones}), cell -> cell.entry <> 0)")
-        encoded = self._encode(df).withColumn("_cells", cells)
-        return encoded.select(
-            "_row.*",
-            F.lit(self.size).alias("size"),
-            F.col("_cells.index").alias("indices"),
-            F.col("_cells.entry").alias("entries"),
-        )
-
-    def dense(self, df: DataFrame) -> DataFrame:
-        """Add each row's vector in full, as the array ``features``."""
-        flags = [f"if(array_contains(_slots, {slot}), 1D, 0D)" for slot in range(self.n_indicators)]
-        vector = f"concat(_numbers, array({', '.join(flags)})) AS features"
-        return self._encode(df).selectExpr("_row.*", vector)
+        cells = f"filter(concat({numbers}, {ones}), cell -> cell.entry <> 0) AS _cells"
+        return self._encode(df).selectExpr("_row", cells)
 
     def _encode(self, df: DataFrame) -> DataFrame:
-        """Return each unchanged ``_row`` with its filled ``_numbers`` and category ``_slots``."""
+        """Return each ``_row`` with its filled ``_numbers`` and category ``_slots``.
+
+        A column that the table lacks counts as missing in every row.
+        """
+        absent = [name for name in [*self.medians, *self.modes] if name not in df.columns]
         rows = df.withColumn("_row", F.struct(*map(named, df.columns)))
+        rows = rows.withColumns(dict.fromkeys(absent, F.lit(None)))
         rows, slots = fill_text(fill_numbers(rows, self.medians), self.modes), []
         for name in self.modes:
             position = self.categorical.index(name)

@@ -1,4 +1,4 @@
-"""Guesses what each column is for from its name. Every job lets its caller override the guess."""
+"""Guesses what each column is for from its name. Callers can name the key and the target."""
 
 from __future__ import annotations
 
@@ -59,8 +59,11 @@ def customer_id(columns: Sequence[str]) -> str:
     raise SchemaError(f"No customer id column among: {', '.join(columns)}")
 
 
-def product_target(columns: Sequence[str]) -> str:
-    """Find the column that names the product."""
+def product_target(columns: Sequence[str], chosen: str | None = None) -> str:
+    """Find the column that names the product, or check the one that the caller has chosen."""
+    if chosen:
+        require_columns(columns, [chosen], "merged rows")
+        return chosen
     if found := first_matching(columns, *PRODUCT_NAMES):
         return found
     raise SchemaError(f"No product target column; name one of: {', '.join(PRODUCT_NAMES)}")
@@ -76,6 +79,11 @@ def identifiers(columns: Sequence[str]) -> list[str]:
     return matching(columns, "customerid|(.*_)?id(_.*)?")
 
 
+def row_order(columns: Sequence[str]) -> list[str]:
+    """List the columns by which rows come first: the purchase's id, then all others."""
+    return sorted(columns, key=lambda name: name != "transaction_id")
+
+
 def date_candidates(columns: Sequence[str]) -> list[str]:
     """List the columns whose name suggests a date; only their content can confirm it."""
     return matching(columns, ".*(date|time).*")

@@ -22,18 +22,18 @@ from featurefuse.operators.joins import balanced_join
 from featurefuse.operators.ranking import with_index
 from featurefuse.runtime.scratch import materialize, pin
 from featurefuse.runtime.sizing import shuffle_tasks
+from featurefuse.sources.tables import write_table
 
 # The share of rows that is held out, and the seed of their draw.
 TEST_SHARE = 0.2
 SEED = 42
 SPLIT, TRAIN, TEST = "split", "train", "test"
-CLASS_ROWS = "class_rows"
+CLASS_ROWS, COPY = "class_rows", "_copy"
 
 _DRAW_BITS = 63
 _BITS_PER_PASS = 12
 _DRAWS_PER_WINDOW = 50_000
 _COPIES_PER_CHUNK = 50_000
-_LOGGED_LABELS = 20
 
 _log = logging.getLogger(__name__)
 
@@ -71,19 +71,28 @@ def stratified_split(
     unique_key: Sequence[str] | None = None,
     test_share: float = TEST_SHARE,
     seed: int = SEED,
+    report: str | None = None,
 ) -> DataFrame:
-    """Add ``class_rows`` and ``split`` to the labelled rows, and log any one-row labels.
+    """Add ``class_rows`` and ``split`` to the labelled rows, and warn of one-row labels.
 
     Exactly ceil(n * test_share) rows are 'test', shared among the labels by largest remainder.
     With a ``unique_key`` the rows are not shuffled. Without one, equal rows are numbered first, so
-    that each copy draws its own side.
+    that each copy draws its own side. All one-row labels are listed in the table ``report``.
     """
-    rows = _labelled(df, label)
-    if unique_key:
-        drawn = _with_draw(rows, unique_key, seed)
-    else:
-        numbered = _with_draw(_number_copies(rows), [*df.columns, "_copy"], seed)
-        drawn = materialize(numbered.drop("_copy"), "draws")
+    if report:
+        write_table(single_row_labels(df, label), report)
+    if not unique_key:
+        return split_with_copies(df, label, test_share, seed).drop(COPY)
+    drawn = _with_draw(_labelled(df, label), unique_key, seed)
+    return _with_side(drawn, _find_cuts(drawn, label, test_share), label)
+
+
+def split_with_copies(
+    df: DataFrame, label: str, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
+    """Split a table without a key, keeping the number ``_copy`` that tells equal rows apart."""
+    numbered = _number_copies(_labelled(df, label))
+    drawn = materialize(_with_draw(numbered, numbered.columns, seed), "draws")
     return _with_side(drawn, _find_cuts(drawn, label, test_share), label)
 
 
@@ -117,7 +126,7 @@ def _number_copies(df: DataFrame) -> DataFrame:
     )
     chunks = counted.where(~many).withColumn("_first", F.lit(1)).union(chunked)
     numbers = F.expr(f"sequence(_first, least(_copies, _first + {_COPIES_PER_CHUNK - 1}))")
-    return chunks.withColumn("_copy", F.explode(numbers)).drop("_copies", "_first")
+    return chunks.withColumn(COPY, F.explode(numbers)).drop("_copies", "_first")
 
 
 def _with_draw(df: DataFrame, identity: Sequence[str], seed: int) -> DataFrame:
@@ -137,12 +146,12 @@ def _find_cuts(drawn: DataFrame, label: str, test_share: float) -> DataFrame:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
     draws = drawn.select(named(label), "_draw")
     sizes = pin(class_sizes(draws, label))
-    totals = sizes.agg(F.sum(CLASS_ROWS), F.min(CLASS_ROWS), F.max(CLASS_ROWS))
-    n_rows, smallest, largest = totals.first()
+    totals = sizes.agg(F.sum(CLASS_ROWS), F.count_if(F.col(CLASS_ROWS) == 1), F.max(CLASS_ROWS))
+    n_rows, singles, largest = totals.first()
     if not n_rows:
         return sizes.withColumn("_cut", F.lit(None))
-    if smallest == 1:
-        _report_single_rows(sizes)
+    if singles:
+        _log.warning("%d labels have a single row and cannot be both learned and tested", singles)
 
     # Each pass fixes more bits of the cut; the last sees few enough draws to take them singly.
     bits = [0]
@@ -154,15 +163,6 @@ def _find_cuts(drawn: DataFrame, label: str, test_share: float) -> DataFrame:
     return cuts.withColumn("_cut", F.expr("if(_wanted > 0, _cut, NULL)")).drop("_wanted")
 
 
-def _report_single_rows(sizes: DataFrame) -> None:
-    singles = sizes.where(F.col(CLASS_ROWS) == 1)
-    _log.warning(
-        "%d labels have a single row, so they cannot be both learned and tested: %s",
-        singles.count(),
-        [label for label, _ in singles.take(_LOGGED_LABELS)],
-    )
-
-
 def _quotas(sizes: DataFrame, label: str, n_rows: int, test_share: float) -> DataFrame:
     """Give each label its number of test rows as ``_wanted``, by largest remainder."""
     n_test = math.ceil(n_rows * Fraction(str(test_share)))

@@ -8,6 +8,10 @@ TRAINING = [(1.0, None, "red", None), (2.0, None, "blue", None), (None, None, No
 NEW = [(None, 5.0, None, "a"), (0.0, None, "green", None), (float("nan"), None, "red", None)]
 
 
+def in_full(fitted, df):
+    return sorted(row.features.toArray().tolist() for row in fitted.vectors(df).collect())
+
+
 def test_vectors_hold_fills_and_known_categories_only(spark, table, tmp_path, no_broadcast):
     fitted = encoding.Preparation.fit(
         table(SCHEMA, TRAINING), ["x", "blank"], ["colour", "nothing"]
@@ -19,18 +23,23 @@ def test_vectors_hold_fills_and_known_categories_only(spark, table, tmp_path, no
     fitted.save(str(tmp_path))
     vectors = [[1.5, 1.0, 0.0], [0.0, 0.0, 0.0], [1.5, 0.0, 1.0]]
     loaded = encoding.Preparation.load(spark, str(tmp_path))
-    assert_rows(loaded.dense(table(SCHEMA, NEW)), [(*row, v) for row, v in zip(NEW, vectors)])
+    assert in_full(loaded, table(SCHEMA, NEW)) == sorted(vectors)
 
 
-def test_rare_categories_share_one_encoding(table):
-    rows = table("colour string", [("red",)] * 8 + [("blue",), ("green",)])
-    fitted = encoding.Preparation.fit(rows, [], ["colour"], min_share=0.2)
-    assert_rows(fitted.dense(rows).distinct(), [("red", [1.0]), ("blue", [0.0]), ("green", [0.0])])
+def test_every_category_has_a_position_however_rare(table):
+    rows = table("colour string", [("red",)] * 998 + [("blue",), ("green",)])
+    fitted = encoding.Preparation.fit(rows, [], ["colour"])
+    assert in_full(fitted, rows.distinct()) == [[0, 0, 1], [0, 1, 0], [1, 0, 0]]
 
 
 def test_a_table_without_text_columns(table):
     rows = table("x int", [(4,), (None,)])
-    assert_rows(encoding.Preparation.fit(rows, ["x"], []).dense(rows), [(4, [4.0]), (None, [4.0])])
+    assert in_full(encoding.Preparation.fit(rows, ["x"], []), rows) == [[4.0], [4.0]]
+
+
+def test_an_absent_column_takes_its_fill_value(table):
+    fitted = encoding.Preparation.fit(table(SCHEMA, TRAINING), ["x"], ["colour"])
+    assert in_full(fitted, table("other int", [(1,)])) == [[1.5, 1.0, 0.0]]
 
 
 def test_null_and_unseen_values_get_no_indicator(table):

@@ -4,13 +4,15 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from featurefuse.errors import DataError, MissingInputError
 from featurefuse.models.forest import Forest, ForestSettings
+from featurefuse.models.identity import VOICE
 from tests.comparison import assert_rows, rows_of
 
 SCHEMA = "id int, label string, features array<double>"
-SETTINGS = ForestSettings(trees=11, groves=2)
+SETTINGS = ForestSettings(trees=11, max_depth=6)
 
 
 def blobs(count, seed):
@@ -23,16 +25,13 @@ def blobs(count, seed):
     ]
 
 
-@pytest.mark.parametrize(
-    "settings",
-    [SETTINGS, replace(SETTINGS, rows_per_share=700), replace(SETTINGS, deal="columns", levels=16)],
-    ids=["shared", "rows", "columns"],
-)
-def test_held_out_rows_are_recognised_whatever_the_row_order(spark, table, tmp_path, settings):
+@pytest.mark.parametrize("partitions", [None, 3])
+def test_held_out_rows_are_recognised_whatever_the_row_order(spark, table, tmp_path, partitions):
     training, new = blobs(1500, 0), table(SCHEMA, blobs(200, 1))
+    settings = replace(SETTINGS, partitions=partitions)
     forest = Forest.fit(table(SCHEMA, training), 4, settings)
     assert forest.labels == ["B", "a", "rare"]
-    assert [grove.getNumTrees for grove in forest.groves] == [6, 5]
+    assert forest.trees.getNumTrees == 11
 
     scored = rows_of(forest.score(new, "label"))
     assert np.mean([label == predicted for _, label, predicted, _, _ in scored]) > 0.95
@@ -45,6 +44,28 @@ def test_held_out_rows_are_recognised_whatever_the_row_order(spark, table, tmp_p
     assert_rows(Forest.load(spark, str(tmp_path)).score(new, "label"), scored, tolerance=0)
 
 
+def test_four_rows_among_very_many_are_still_recognised(spark):
+    member = F.when(F.col("id") < 4, 3).otherwise(F.col("id") % 3)
+    features = F.array(*[member + F.rand(seed) / 2 for seed in range(9)]).alias("features")
+    rows = spark.range(121_000).select("id", member.cast("string").alias("label"), features)
+    forest = Forest.fit(rows, 9, replace(VOICE.settings, trees=20))
+    scored = forest.score(rows.where("id < 4"))
+    assert_rows(scored.selectExpr("predicted", "confidence > 0.55"), [("3", True)] * 4)
+
+
+def test_classes_count_equally_where_features_say_nothing(table):
+    rows = table(SCHEMA, [(n, "rare" if n < 100 else "common", [0.0]) for n in range(2000)])
+    scored = Forest.fit(rows, 1, SETTINGS).score(rows.where("id = 0"), "label")
+    assert scored.first().p_true == pytest.approx(0.5, abs=0.05)
+
+
+def test_the_number_of_classes_has_no_limit(spark):
+    rows = spark.range(10_001).selectExpr("string(id) AS label", "array(double(id)) AS features")
+    forest = Forest.fit(rows, 1, ForestSettings(trees=2, max_depth=1))
+    assert len(forest.labels) == 10_001
+    assert forest.score(rows.limit(1)).first().predicted in forest.labels
+
+
 def test_one_class_and_untrained_labels(table):
     forest = Forest.fit(table(SCHEMA, [(1, "a", [0.0]), (2, "a", [1.0])]), 1, SETTINGS)
     assert_rows(
@@ -63,7 +84,7 @@ def test_an_incomplete_model_does_not_load(spark, table, tmp_path):
         Forest.load(spark, folder)
 
     forest.save(spark, folder)
-    (tmp_path / "grove-0" / "data").rename(tmp_path / "elsewhere")
+    (tmp_path / "trees" / "data").rename(tmp_path / "elsewhere")
     with pytest.raises(MissingInputError, match="trees"):
         Forest.load(spark, folder)
 

@@ -49,8 +49,14 @@ def test_many_copies_of_one_row_are_all_kept(table, no_broadcast, caplog):
         split.groupBy("id", "label", "class_rows").count(),
         [(1, "copies", 120_001, 120_001), (None, "nulls", 9, 9), (2, "single", 1, 1)],
     )
-    assert "['single']" in caplog.text
-    assert_rows(splits.single_row_labels(table(SCHEMA, rows[-20:]), "label"), [("single",)])
+    assert "1 labels have a single row" in caplog.text
+
+
+def test_all_one_row_labels_are_listed(spark, table, tmp_path):
+    singles = [(number, f"only {number}") for number in range(25)]
+    rows = table(SCHEMA, [*singles, (30, "pair"), (31, "pair"), (32, None)])
+    splits.stratified_split(rows, "label", ["id"], report=str(tmp_path))
+    assert_rows(spark.read.parquet(str(tmp_path)), [(label,) for _, label in singles])
 
 
 def test_copies_do_not_crowd_out_the_rest_of_their_class(table):
