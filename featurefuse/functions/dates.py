@@ -28,6 +28,6 @@ def parse_date(text: Column, formats: Sequence[str] = ()) -> Column:
     return F.coalesce(iso, *others)
 
 
-def month_of(text: Column) -> Column:
+def month_of(text: Column, formats: Sequence[str] = ()) -> Column:
     """Return the month of a date as yyyy-MM, or null if it is no date."""
-    return F.substring(parse_date(text).cast("string"), 1, 7)
+    return F.substring(parse_date(text, formats).cast("string"), 1, 7)

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from featurefuse.functions.columns import named, number, numeric_columns
 from featurefuse.functions.dates import month_of
 from featurefuse.operators import roles
+from featurefuse.operators.joins import balanced_join
 from featurefuse.operators.profiling import QUARTILE_NAMES, centred
 from featurefuse.operators.quantiles import QUARTILES, Distribution, distributions
 from featurefuse.operators.ranking import with_index
 from featurefuse.runtime.concurrency import run_together
-from featurefuse.runtime.scratch import local_table
+from featurefuse.runtime.scratch import local_table, pin
 
 DENSITY_POINTS = 200
 FENCE_FACTOR = 1.5
@@ -95,33 +96,39 @@ def histogram(df: DataFrame, column: str, bins: int | str = "auto") -> DataFrame
     return histograms(df, [column], bins).drop("feature")
 
 
-def density_curve(df: DataFrame, column: str, points: int = DENSITY_POINTS) -> DataFrame:
-    """Estimate a Gaussian kernel density with Scott's bandwidth, from the minimum to the maximum.
+def density_curves(
+    df: DataFrame, columns: Sequence[str], points: int = DENSITY_POINTS
+) -> DataFrame:
+    """Estimate Gaussian kernel densities with Scott's bandwidth, from the minimum to the maximum.
 
-    Equal values are counted first, so each distinct value meets the grid only once.
+    Equal values are counted first, so each distinct value meets its grid only once. A column with
+    fewer than two different values has no curve.
     """
-    values = df.select(number(column).alias("value")).dropna()
-    summary = values.agg(F.count("*"), F.stddev_samp("value"), F.min("value"), F.max("value"))
-    n, deviation, low, high = summary.first()
-    if low == high:
-        return local_table(df.sparkSession, [], "point int, x double, density double")
-    bandwidth = deviation * n**-0.2
-    x = low + F.col("point") * (high - low) / (points - 1)
-    distance = (x - F.col("value")) / bandwidth
+    cells = F.array(*map(number, columns)).cast("array<double>")
+    values = df.select(F.posexplode(cells).alias("column", "value")).dropna()
+    bandwidth = F.stddev_samp("value") * F.pow(F.count("*"), -0.2)
+    figures = F.count("*"), bandwidth, F.min("value"), F.max("value")
+    grids = values.groupBy("column").agg(*figures).toDF("column", "n", "bandwidth", "low", "high")
+    counted = values.groupBy("column", "value").count()
+    gridded = balanced_join(counted, pin(grids.where("low < high")), "column")
+
+    distance = F.expr("(x - value) / bandwidth")
     mass = F.sum(F.col("count") * F.exp(-distance * distance / 2))
-    density = mass / (n * bandwidth * math.sqrt(2 * math.pi))
+    density = mass / (F.expr("n * bandwidth") * math.sqrt(2 * math.pi))
+    feature = F.get(F.lit(list(columns)), "column").cast("string").alias("feature")
     return (
-        values.groupBy("value")
-        .count()
-        .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-        .groupBy("point")
-        .agg(
-            x.alias("x"),
-            F.when(density < _NEGLIGIBLE_DENSITY, 0).otherwise(density).alias("density"),
-        )
+        gridded.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+        .withColumn("x", F.expr(f"low + point * (high - low) / {points - 1}"))
+        .groupBy(feature, "point", "n", "bandwidth", "x")
+        .agg(F.when(density < _NEGLIGIBLE_DENSITY, 0).otherwise(density).alias("density"))
     )
 
 
+def density_curve(df: DataFrame, column: str, points: int = DENSITY_POINTS) -> DataFrame:
+    """Return the ``point``, ``x`` and ``density`` of :func:`density_curves` for one column."""
+    return density_curves(df, [column], points).select("point", "x", "density")
+
+
 class Box(NamedTuple):
     """The figures of a box plot. Whiskers are the most extreme values within the fences."""
 
@@ -203,9 +210,11 @@ def top_values(df: DataFrame, column: str, k: int = TOP_CLASSES) -> DataFrame:
     return ranked.select((F.col("pos") + 1).alias("position"), "col.value", "col.n")
 
 
-def monthly_counts(df: DataFrame, column: str = "purchase_date") -> DataFrame:
+def monthly_counts(
+    df: DataFrame, column: str = "purchase_date", date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Count the rows of a table or stream per calendar month; non-dates form a null month."""
-    month = month_of(named(column).cast("string"))
+    month = month_of(named(column).cast("string"), date_formats)
     return df.groupBy(month.alias("month")).agg(F.count("*").alias("n"))
 
 

@@ -78,14 +78,14 @@ def first_rows(
     ``order_by`` says otherwise. A member without rows gets the first row of the whole table, or is
     left out if ``fallback`` is off.
     """
-    names = order_by or sorted(merged.columns, key=lambda name: name != "transaction_id")
+    names = order_by or roles.row_order(merged.columns)
     order = F.struct(*[part for name in names for part in (F.isnull(named(name)), named(name))])
     candidate = F.struct(order.alias("order"), F.struct(*map(named, merged.columns)).alias("row"))
-    firsts = materialize(merged.groupBy(MEMBER).agg(F.min(candidate).alias("first")), "first-rows")
-    first_of_all = firsts.agg(F.min("first")).scalar()
-    matched = members.select(MEMBER).join(firsts, MEMBER, "left" if fallback else "inner")
-    return matched.select(
-        MEMBER,
-        F.isnull("first").alias("used_fallback"),
-        F.coalesce("first", first_of_all)["row"].alias("row"),
-    )
+    wanted = members.select(MEMBER)
+    own = merged.join(wanted, MEMBER, "semi").groupBy(MEMBER).agg(F.min(candidate).alias("first"))
+    row = F.col("first")
+    if fallback:
+        first_of_all = merged.select(candidate.alias("first")).orderBy("first.order").limit(1)
+        row = F.coalesce(row, first_of_all.scalar())
+    matched = wanted.join(own, MEMBER, "left" if fallback else "inner")
+    return matched.select(MEMBER, F.isnull("first").alias("used_fallback"), row["row"].alias("row"))

@@ -27,7 +27,8 @@ def _threshold(default: float) -> Column:
     return F.coalesce(number("threshold"), F.lit(float(default))).alias("threshold")
 
 
-def _is_stranger(member: str) -> Column:
+def is_stranger(member: str) -> Column:
+    """Tell whether a column names the class of strangers, in any case."""
     return ascii_lower(F.col(member)) == STRANGER
 
 
@@ -36,7 +37,7 @@ def face_denial() -> Column:
     confidence = number("face_confidence")
     return (
         F.when(F.isnull("face_member") | confidence.isNull(), "no_score")
-        .when(_is_stranger("face_member"), "stranger")
+        .when(is_stranger("face_member"), "stranger")
         .when(confidence < F.col("threshold"), "low_confidence")
     )
 
@@ -99,10 +100,10 @@ def threshold_sweep(log: DataFrame, percents: Sequence[int] = SWEEP_PERCENTS) ->
 
     face, truth = F.col("face_member"), F.col("true_member")
     traits = {
-        "face_level": F.when(~_is_stranger("face_member"), lowered("face_confidence")),
+        "face_level": F.when(~is_stranger("face_member"), lowered("face_confidence")),
         "voice_level": F.when(F.col("voice_member") == face, lowered("voice_confidence")),
         "mistaken": truth != face,
-        "entitled": ~_is_stranger("true_member"),
+        "entitled": ~is_stranger("true_member"),
     }
     checks = logged_identities(log).withColumns(traits).select("check_id", *traits).distinct()
     no_check = log.sparkSession.range(1).selectExpr("id AS count")
@@ -125,6 +126,14 @@ def threshold_sweep(log: DataFrame, percents: Sequence[int] = SWEEP_PERCENTS) ->
     )
 
 
+def past_face_gate(
+    attempts: DataFrame, faces: DataFrame, default_threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Keep the attempts whose face passes, so that their voice has to be heard."""
+    resolved = attempts.withColumn("threshold", _threshold(default_threshold))
+    return _with_identity(resolved, "face", "face_image", faces).where(face_denial().isNull())
+
+
 def decide_attempts(
     attempts: DataFrame,
     faces: DataFrame,
@@ -137,22 +146,15 @@ def decide_attempts(
     ``faces`` and ``voices`` hold ``source_path``, ``predicted`` and ``confidence`` of the usable
     captures; ``products`` holds each member's ``product`` and ``used_fallback``.
     """
-    rows = attempts.select("attempt_id", _threshold(default_threshold), "face_image", "voice_audio")
-    for side, path, identified in (("face", "face_image", faces), ("voice", "voice_audio", voices)):
-        renamed = identified.select(
-            F.col("source_path").alias(path),
-            F.col("predicted").alias(f"{side}_member"),
-            F.col("confidence").alias(f"{side}_confidence"),
-        )
-        rows = balanced_join(rows, renamed, path, "left")
+    rows = attempts.withColumn("threshold", _threshold(default_threshold))
+    rows = _with_identity(rows, "face", "face_image", faces)
+    rows = _with_identity(rows, "voice", "voice_audio", voices)
     offers = products.select(F.col(MEMBER).alias("face_member"), "product", "used_fallback")
-    readable = {f"{side}_readable": F.isnotnull(f"{side}_member") for side in ("face", "voice")}
-    decided = decide(balanced_join(rows, offers, "face_member", "left").withColumns(readable))
     released = F.col("decision") == AUTHORIZED
-    return decided.select(
-        "attempt_id",
-        "threshold",
-        *readable,
+    return decide(balanced_join(rows, offers, "face_member", "left")).select(
+        *attempts.columns,
+        "face_readable",
+        "voice_readable",
         "face_member",
         "face_confidence",
         "voice_member",
@@ -160,3 +162,13 @@ def decide_attempts(
         "decision",
         *[F.when(released, F.col(name)).alias(name) for name in ("product", "used_fallback")],
     )
+
+
+def _with_identity(attempts: DataFrame, side: str, path: str, identified: DataFrame) -> DataFrame:
+    renamed = identified.select(
+        F.col("source_path").alias(path),
+        F.lit(True).alias(f"{side}_readable"),
+        F.col("predicted").alias(f"{side}_member"),
+        F.col("confidence").alias(f"{side}_confidence"),
+    )
+    return balanced_join(attempts, renamed, path, "left").fillna(False, f"{side}_readable")

@@ -12,7 +12,8 @@ from pyspark.sql.types import IntegralType
 
 from featurefuse.errors import SchemaError
 from featurefuse.functions.columns import named, nan_to_null, number, numeric_columns, text_columns
-from featurefuse.operators import quantiles
+from featurefuse.operators import quantiles, roles
+from featurefuse.operators.ranking import with_index
 from featurefuse.runtime.concurrency import run_together
 
 QUARTILE_NAMES = ("q1", "median", "q3")
@@ -30,12 +31,18 @@ def for_tables(
     labelled = [
         df.select(F.lit(name).alias("table_name"), "*") for name, df in zip(tables, results)
     ]
-    return reduce(DataFrame.union, labelled)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
 
 
 def preview(df: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
-    """Return a table's first rows when it is ordered by all its columns, nulls last."""
-    return df.orderBy(*[named(name).asc_nulls_last() for name in df.columns]).limit(count)
+    """Return a table's first rows with their ``position``, in an order that every run repeats.
+
+    That is by ``transaction_id`` if there is one, and then by all columns, nulls and NaN last.
+    """
+    order = [named(name).asc_nulls_last() for name in roles.row_order(df.columns)]
+    first = with_index(nan_to_null(df).orderBy(*order).limit(count), order, "_index")
+    position = (F.col("_index") + 1).cast("int").alias("position")
+    return first.select(position, *map(named, df.columns))
 
 
 def quality_report(df: DataFrame) -> DataFrame:

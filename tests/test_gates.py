@@ -47,7 +47,7 @@ def test_a_product_is_released_only_when_authorized(table, no_broadcast):
         table(schemas.ATTEMPTS, attempts), identified, identified, products, 0.6
     )
     assert_rows(
-        decided,
+        decided.drop("attempted_at", "face_image", "voice_audio"),
         [
             (1, 0.6, True, True, "ann", 0.7, "ann", 0.7, "authorized", "Toys", False),
             (2, 0.8, True, True, "ann", 0.7, None, None, "denied_face", None, None),
