@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import argparse
-import json
+import dataclasses
 import pkgutil
 import sys
 from argparse import Namespace
@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featurefuse.errors import FeatureFuseError
 from featurefuse.kernels.pixels import FEATURE_SIZE
+from featurefuse.operators import merging
 from featurefuse.operators.gates import DEFAULT_THRESHOLD
 from featurefuse.plans import build, diagnostics, features, refresh, scoring, training
 from featurefuse.plans.layout import FeatureTables, Workspace
+from featurefuse.plans.options import Options
 from featurefuse.runtime import files
 from featurefuse.runtime.session import build_session
 from featurefuse.sources import csv_exports, csv_sinks, inputs, schemas, tables
@@ -35,8 +37,6 @@ _LOCATIONS = {
     "--attempts": "sign-in attempts, as Parquet or CSV",
     "--frames": "the attempts' camera frames, or photo files",
     "--clips": "the attempts' microphone clips, or recording files",
-    "--photo": "one photo file",
-    "--recording": "one recording file",
     "--log": "the recognition log, as Parquet",
     "--reports": "JSON metric reports, as a folder tree or a Parquet table of files",
     "--source": "the folder in which Parquet files arrive",
@@ -47,20 +47,37 @@ _SETTINGS = {
     "--key": {"help": "the column to join on, instead of a guess"},
     "--date-format": {
         "action": "append",
+        "dest": "date_formats",
         "default": [],
         "help": "a further date pattern to accept",
     },
     "--quarantine": {"help": "where to put bad CSV records, which otherwise stop the job"},
+    "--profiles-schema": {"help": "the profiles' columns and types, instead of inferring them"},
+    "--purchases-schema": {"help": "the purchases' columns and types, instead of inferring them"},
+    "--single-line": {
+        "action": "store_false",
+        "dest": "multiline",
+        "help": "no CSV field holds a line end, so many tasks may share a large file",
+    },
+    "--target": {"help": "the column that names the product, instead of a guess"},
     "--as-csv": {"action": "store_true", "help": "write CSV instead of Parquet"},
     "--export-csv": {"help": "where to write a CSV copy as well"},
     "--strict": {"action": "store_true", "help": "stop on a file that cannot be decoded"},
-    "--decoder": {"type": pkgutil.resolve_name, "help": "your own decoder, as module:function"},
+    "--image-decoder": {"type": pkgutil.resolve_name, "help": "your own, as module:function"},
+    "--audio-decoder": {"type": pkgutil.resolve_name, "help": "your own, as module:function"},
+    "--buckets": {"type": int, "default": refresh.BUCKETS, "help": "the parts of a new store"},
     "--modified-before": {"help": "leave files modified from this UTC time on for a later run"},
     "--resume": {"action": "store_true", "help": "keep the tables that the last run finished"},
-    "--extra-depth": {"type": int, "default": 0, "help": "more tree levels: slower, more accurate"},
+    "--max-depth": {"type": int, "help": "the levels of a tree: more is slower and more accurate"},
+    "--partitions": {"type": int, "help": "how many tasks share a model's training rows"},
     "--threshold": {"type": float, "default": DEFAULT_THRESHOLD, "help": "the default confidence"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
 }
+_CSV = "--profiles-schema --purchases-schema --single-line --quarantine"
+_RAW_TABLES = f"--profiles --purchases {_CSV}"
+_DECODERS = "--image-decoder --audio-decoder"
+_TRAINING = "--target --max-depth --partitions"
+_SIGN_IN = f"--frames --clips --workspace --out --threshold {_DECODERS}"
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {}
 
 
@@ -72,11 +89,30 @@ def _command(name: str, options: str) -> Callable[[Command], Command]:
     return register
 
 
-def _customer_tables(spark: SparkSession, args: Namespace) -> list[DataFrame]:
-    return [
-        inputs.read_tabular(spark, path, args.quarantine and files.child(args.quarantine, name))
-        for name, path in (("profiles", args.profiles), ("purchases", args.purchases))
-    ]
+def _options(args: Namespace) -> Options:
+    names = {field.name for field in dataclasses.fields(Options)}
+    return Options(**{name: value for name, value in vars(args).items() if name in names})
+
+
+def _follow(
+    spark: SparkSession, args: Namespace, job: Callable, schema: str, *fixed: object
+) -> None:
+    stream = tables.stream_table(spark, args.source, schema)
+    job(stream, *fixed, args.out, args.interval, _options(args)).awaitTermination()
+
+
+def _customer_tables(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    def read(name: str, path: str, schema: str | None) -> DataFrame:
+        quarantine = args.quarantine and files.child(args.quarantine, name)
+        return inputs.read_tabular(spark, path, quarantine, schema, args.multiline)
+
+    profiles = read("profiles", args.profiles, args.profiles_schema)
+    return profiles, read("purchases", args.purchases, args.purchases_schema)
+
+
+def _media_features(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    faces = inputs.read_image_features(spark, args.image_features)
+    return faces, inputs.read_tabular(spark, args.audio_features)
 
 
 def _corpora(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
@@ -84,20 +120,20 @@ def _corpora(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame
 
 
 def _captures(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    return scoring.as_captures(read_files(spark, args.frames), read_files(spark, args.clips))
+    return read_files(spark, args.frames), read_files(spark, args.clips)
 
 
 def _print_counts(written: tables.Triaged) -> None:
     print(f"{written.accepted.count()} feature rows; {written.rejected.count()} files set aside")
 
 
-@_command("profile", "--profiles --purchases --out --quarantine")
+@_command("profile", f"{_RAW_TABLES} --out")
 def _profile(spark: SparkSession, args: Namespace) -> None:
     """Write quality, summary and exploration reports of the raw customer tables."""
     diagnostics.profile_raw_tables(*_customer_tables(spark, args), args.out)["quality"].show(100)
 
 
-@_command("merge", "--profiles --purchases --out --key --date-format --quarantine --as-csv")
+@_command("merge", f"{_RAW_TABLES} --out --key --date-format --as-csv")
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge profiles with purchases into a cleaned table with calendar features."""
     merged = features.build_customer_features(
@@ -106,12 +142,13 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     print(f"{merged.count()} merged rows")
 
 
-@_command("merge-exports", "--profiles --purchases --out")
+@_command("merge-exports", "--profiles --purchases --out --key --date-format --single-line")
 def _merge_exports(spark: SparkSession, args: Namespace) -> None:
     """Merge CSV exports of the usual layout into CSV, setting records that do not fit aside."""
-    records = [csv_exports.records_of_folder(spark, at) for at in (args.profiles, args.purchases)]
-    merged = features.build_customer_features_from_csv(*records, args.out)
-    print(f"{merged.count()} merged rows")
+    folders = args.profiles, args.purchases
+    sides = [csv_exports.records_of_folder(spark, folder, args.multiline) for folder in folders]
+    rows = features.build_customer_features_from_csv(*sides, args.out, args.key, args.date_formats)
+    print(f"{rows.count()} merged rows")
 
 
 @_command("inventory", "--photos --recordings --out")
@@ -120,31 +157,39 @@ def _inventory(spark: SparkSession, args: Namespace) -> None:
     diagnostics.check_corpora(*_corpora(spark, args), args.out)["counts"].show(100)
 
 
-@_command("image-features", "--photos --out --strict --decoder --export-csv")
+@_command("unreadable", f"--photos --recordings --out {_DECODERS}")
+def _unreadable(spark: SparkSession, args: Namespace) -> None:
+    """List the enrolment files that cannot be decoded, with the reason."""
+    listed = diagnostics.unreadable_media(*_corpora(spark, args), _options(args))
+    tables.write_table(listed, args.out).groupBy("modality", "reason").count().show(100, False)
+
+
+@_command("image-features", "--photos --out --strict --image-decoder --export-csv")
 def _image_features(spark: SparkSession, args: Namespace) -> None:
     """Turn enrolment photos into the augmented face feature table."""
     photos = read_files(spark, args.photos)
-    written = features.build_image_features(photos, args.out, args.strict, args.decoder)
+    written = features.build_image_features(photos, args.out, args.strict, args.image_decoder)
     if args.export_csv:
         csv_sinks.write_wide_csv(written.accepted, args.export_csv, FEATURE_SIZE)
     _print_counts(written)
 
 
-@_command("audio-features", "--recordings --out --strict --decoder --export-csv")
+@_command("audio-features", "--recordings --out --strict --audio-decoder --export-csv")
 def _audio_features(spark: SparkSession, args: Namespace) -> None:
     """Turn enrolment recordings into the augmented voice feature table."""
     recordings = read_files(spark, args.recordings)
-    written = features.build_audio_features(recordings, args.out, args.strict, args.decoder)
+    written = features.build_audio_features(recordings, args.out, args.strict, args.audio_decoder)
     if args.export_csv:
         csv_sinks.write_csv(written.accepted, args.export_csv)
     _print_counts(written)
 
 
-@_command("refresh-audio", "--recordings --out --modified-before")
+@_command("refresh-audio", "--recordings --out --modified-before --audio-decoder --buckets")
 def _refresh_audio(spark: SparkSession, args: Namespace) -> None:
     """Update a voice feature store with new, changed and removed recordings."""
     recordings = read_files(spark, args.recordings)
-    _print_counts(refresh.refresh_audio_features(recordings, args.out, args.modified_before))
+    choices = args.modified_before, args.audio_decoder, args.buckets
+    _print_counts(refresh.refresh_audio_features(recordings, args.out, *choices))
 
 
 @_command("check-audio", "--audio-features --out")
@@ -157,48 +202,59 @@ def _check_audio(spark: SparkSession, args: Namespace) -> None:
 @_command("fuse", "--merged --image-features --audio-features --out")
 def _fuse(spark: SparkSession, args: Namespace) -> None:
     """Widen the merged table with each member's mean face and voice vectors."""
-    features.build_fused_table(
-        inputs.read_tabular(spark, args.merged),
-        inputs.read_image_features(spark, args.image_features),
-        inputs.read_tabular(spark, args.audio_features),
-        args.out,
-    )
+    merged = inputs.read_tabular(spark, args.merged)
+    features.build_fused_table(merged, *_media_features(spark, args), args.out)
 
 
-@_command("train", "--merged --image-features --audio-features --workspace --extra-depth")
+@_command("train", f"--merged --image-features --audio-features --workspace {_TRAINING}")
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train, evaluate and save the face, voice and product models."""
     stored = FeatureTables(args.merged, args.image_features, args.audio_features)
-    summary = training.train_all(spark, stored, Workspace(args.workspace), args.extra_depth)
+    summary = training.train_all(spark, stored, Workspace(args.workspace), _options(args))
     summary.show(truncate=False)
 
 
 @_command(
     "build",
-    "--profiles --purchases --photos --recordings --workspace --quarantine --resume --extra-depth",
+    f"{_RAW_TABLES} --photos --recordings --workspace --resume --key --date-format "
+    f"{_DECODERS} {_TRAINING}",
 )
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Build all feature tables from the raw inputs, then train all models."""
     raw = build.RawInputs(*_customer_tables(spark, args), *_corpora(spark, args))
-    summary = build.build_and_train(raw, Workspace(args.workspace), args.resume, args.extra_depth)
+    summary = build.build_and_train(raw, Workspace(args.workspace), args.resume, _options(args))
     summary.show(truncate=False)
 
 
-@_command("score", "--attempts --frames --clips --workspace --out --threshold")
+@_command("score", f"--attempts {_SIGN_IN}")
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Decide a table of sign-in attempts."""
     attempts, workspace = inputs.read_tabular(spark, args.attempts), Workspace(args.workspace)
     frames, clips = _captures(spark, args)
-    decisions = scoring.score_attempts(attempts, frames, clips, workspace, args.out, args.threshold)
+    decisions = scoring.score_attempts(attempts, frames, clips, workspace, args.out, _options(args))
     decisions.groupBy("decision").count().show()
 
 
-@_command("verify", "--photo --recording --workspace --threshold")
-def _verify(spark: SparkSession, args: Namespace) -> None:
-    """Decide one sign-in from a photo and a recording, and print the decision as JSON."""
+@_command("rehearse", f"--photos --recordings --workspace --out --threshold {_DECODERS}")
+def _rehearse(spark: SparkSession, args: Namespace) -> None:
+    """Try every enrolment photo with its member's own voice and with a borrowed one."""
     workspace = Workspace(args.workspace)
-    decision = scoring.verify(spark, args.photo, args.recording, workspace, args.threshold)
-    print(json.dumps(decision.asDict(), indent=2))
+    decisions = scoring.rehearse(*_corpora(spark, args), workspace, args.out, _options(args))
+    decisions.groupBy("trial", "decision").count().show()
+
+
+@_command("score-purchases", f"{_RAW_TABLES} --workspace --out --key --date-format --target")
+def _score_purchases(spark: SparkSession, args: Namespace) -> None:
+    """Predict the product of new purchases, and measure the saved model on them."""
+    merged = merging.customer_features(*_customer_tables(spark, args), args.key, args.date_formats)
+    scoring.score_purchases(merged, Workspace(args.workspace), args.out, _options(args))
+
+
+@_command("drift", "--image-features --audio-features --frames --clips --out")
+def _drift(spark: SparkSession, args: Namespace) -> None:
+    """Show how far decoded sign-in captures have moved from the enrolment media, per feature."""
+    report = diagnostics.capture_drift(*_media_features(spark, args), *_captures(spark, args))
+    tables.write_table(report, args.out)
 
 
 @_command("audit", "--log --out")
@@ -213,42 +269,36 @@ def _collect_reports(spark: SparkSession, args: Namespace) -> None:
     diagnostics.collect_reports(read_files(spark, args.reports), args.out).show(100, False)
 
 
-@_command("stream-score", "--source --frames --clips --workspace --out --threshold --interval")
+@_command("stream-score", f"--source {_SIGN_IN} --interval")
 def _stream_score(spark: SparkSession, args: Namespace) -> None:
     """Decide sign-in attempts as they arrive."""
-    attempts = tables.stream_table(spark, args.source, schemas.ATTEMPTS)
     fixed = *_captures(spark, args), Workspace(args.workspace)
-    query = jobs.score_attempts(attempts, *fixed, args.out, args.interval, args.threshold)
-    query.awaitTermination()
+    _follow(spark, args, jobs.score_attempts, schemas.ATTEMPTS, *fixed)
 
 
-@_command("stream-merge", "--source --profiles --purchases --out --quarantine --interval")
+@_command("stream-merge", f"--source {_RAW_TABLES} --out --key --date-format --interval")
 def _stream_merge(spark: SparkSession, args: Namespace) -> None:
     """Enrich arriving purchases, with fill values frozen from the earlier --purchases."""
-    arriving = tables.stream_table(spark, args.source, schemas.PURCHASES)
-    profiles, history = _customer_tables(spark, args)
-    jobs.customer_features(arriving, profiles, history, args.out, args.interval).awaitTermination()
+    schema = args.purchases_schema or schemas.PURCHASES
+    _follow(spark, args, jobs.customer_features, schema, *_customer_tables(spark, args))
 
 
-@_command("stream-image-features", "--source --out --interval")
+@_command("stream-image-features", "--source --out --image-decoder --interval")
 def _stream_image_features(spark: SparkSession, args: Namespace) -> None:
     """Extend the face feature table as photos arrive."""
-    photos = tables.stream_table(spark, args.source, schemas.BINARY_FILES)
-    jobs.image_features(photos, args.out, args.interval).awaitTermination()
+    _follow(spark, args, jobs.image_features, schemas.BINARY_FILES)
 
 
-@_command("stream-monthly-trend", "--source --out --interval")
+@_command("stream-monthly-trend", "--source --out --date-format --interval")
 def _stream_monthly_trend(spark: SparkSession, args: Namespace) -> None:
     """Keep the monthly purchase counts up to date."""
-    purchases = tables.stream_table(spark, args.source, schemas.PURCHASES)
-    jobs.monthly_trend(purchases, args.out, args.interval).awaitTermination()
+    _follow(spark, args, jobs.monthly_trend, schemas.PURCHASES)
 
 
 @_command("stream-outcomes", "--source --out --threshold --interval")
 def _stream_outcomes(spark: SparkSession, args: Namespace) -> None:
     """Keep the daily counts of authorized and denied sign-ins up to date."""
-    log = tables.stream_table(spark, args.source, schemas.RECOGNITION_LOG)
-    jobs.gate_outcomes(log, args.out, args.interval, args.threshold).awaitTermination()
+    _follow(spark, args, jobs.gate_outcomes, schemas.RECOGNITION_LOG)
 
 
 def _parser() -> argparse.ArgumentParser:

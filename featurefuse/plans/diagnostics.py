@@ -8,11 +8,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurefuse.operators import exploration, gates, inventory, merging, metrics, profiling
+from featurefuse.models.identity import FACE, VOICE
+from featurefuse.operators import (
+    audio,
+    drift,
+    exploration,
+    gates,
+    images,
+    inventory,
+    merging,
+    metrics,
+    profiling,
+    verification,
+)
 from featurefuse.operators.roles import MEMBER
+from featurefuse.plans.options import DEFAULTS, Options
 from featurefuse.runtime import files
 from featurefuse.runtime.concurrency import run_together
 from featurefuse.sources import tables
+from featurefuse.sources.corpus import AUDIO, IMAGE, Modality, media_files
+from featurefuse.sources.csv_sinks import FEATURE_PREFIX
 from featurefuse.sources.reports import parse_reports, write_reports
 
 # The voice features whose distributions are checked.
@@ -20,9 +35,14 @@ KEY_AUDIO_FEATURES = ("mfcc_1_mean", "rolloff_mean", "centroid_mean", "rms_mean"
 
 
 def check_audio_features(features: DataFrame, out: str) -> dict[str, DataFrame]:
-    """Write ``histograms`` of the key voice features and the ``rows_per_member`` below ``out``."""
+    """Write ``histograms``, ``densities`` and ``rows_per_member`` below ``out``.
+
+    A key feature whose column the table lacks is left out.
+    """
+    present = [name for name in KEY_AUDIO_FEATURES if name in features.columns]
     reports = {
-        "histograms": lambda: exploration.histograms(features, KEY_AUDIO_FEATURES, "sturges"),
+        "histograms": lambda: exploration.histograms(features, present, "sturges"),
+        "densities": lambda: exploration.density_curves(features, present),
         "rows_per_member": lambda: features.groupBy(MEMBER).agg(F.count("*").alias("n_rows")),
     }
     return _write_all(features.sparkSession, reports, out)
@@ -54,15 +74,51 @@ def check_corpora(photos: DataFrame, recordings: DataFrame, out: str) -> dict[st
     return _write_all(photos.sparkSession, reports, out)
 
 
+def unreadable_media(
+    photos: DataFrame, recordings: DataFrame, options: Options = DEFAULTS
+) -> DataFrame:
+    """List the media files that cannot be decoded, with their member, size and the ``reason``."""
+
+    def failures(corpus: DataFrame, modality: Modality, load: Callable) -> DataFrame:
+        size = F.length("content").cast("long").alias("n_bytes")
+        loaded = load(media_files(corpus, modality).select("source_path", MEMBER, size, "content"))
+        rejected = tables.triage(loaded, ["source_path", MEMBER, "n_bytes"]).rejected
+        return rejected.select(F.lit(modality.name).alias("modality"), "*")
+
+    faces = failures(photos, IMAGE, partial(images.load_images, decoder=options.image_decoder))
+    voices = failures(recordings, AUDIO, partial(audio.load_clips, decoder=options.audio_decoder))
+    return faces.union(voices).withColumnRenamed(tables.ERROR, "reason")
+
+
+def capture_drift(
+    face_table: DataFrame, voice_table: DataFrame, frames: DataFrame, clips: DataFrame
+) -> DataFrame:
+    """Compare the captures' features with the unaugmented rows of both feature tables."""
+    original = F.col("augmentation") == "original"
+    faces = drift.feature_drift(
+        face_table.where(original),
+        FACE.extract(frames),
+        [f"{FEATURE_PREFIX}{position}" for position in range(FACE.width)],
+    )
+    voices = drift.feature_drift(
+        voice_table.where(original).select(VOICE.vector()),
+        VOICE.extract(clips),
+        audio.FEATURE_NAMES,
+    )
+    labelled = faces.select(F.lit(IMAGE.name).alias("modality"), "*")
+    return labelled.union(voices.select(F.lit(AUDIO.name), "*"))
+
+
 def audit_sign_ins(log: DataFrame, out: str) -> dict[str, DataFrame]:
     """Write a recognition log's decisions, its recognisers' quality and a threshold sweep."""
-    predictions = metrics.logged_predictions(log)
+    predictions, trials = metrics.logged_predictions(log), verification.logged_trials(log)
     reports = {
         "decisions": lambda: gates.gate_decisions(log),
         "face_gate": lambda: gates.face_gate(log),
         "thresholds": lambda: gates.threshold_sweep(log),
         "metrics": lambda: metrics.summary(predictions, metrics.PER_RECOGNISER),
         "members": lambda: metrics.class_report(predictions, metrics.PER_RECOGNISER),
+        "error_rates": lambda: verification.error_rates(trials, metrics.PER_RECOGNISER),
     }
     return _write_all(log.sparkSession, reports, out)
 

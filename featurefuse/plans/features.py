@@ -30,7 +30,11 @@ def build_customer_features(
 
 
 def build_customer_features_from_csv(
-    profile_records: DataFrame, purchase_records: DataFrame, out: str
+    profile_records: DataFrame,
+    purchase_records: DataFrame,
+    out: str,
+    key: str | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Run the merge from CSV records to a CSV folder. Bad records are quarantined beside it."""
 
@@ -43,7 +47,7 @@ def build_customer_features_from_csv(
         lambda: accept(profile_records, schemas.PROFILES, "profiles"),
         lambda: accept(purchase_records, schemas.PURCHASES, "purchases"),
     )
-    return build_customer_features(profiles, purchases, out, as_csv=True)
+    return build_customer_features(profiles, purchases, out, key, date_formats, as_csv=True)
 
 
 def _enrolled_files(corpus: DataFrame, modality: Modality) -> DataFrame:

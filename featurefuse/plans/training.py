@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,6 +15,7 @@ from featurefuse.models.identity import FACE, VOICE, Recogniser
 from featurefuse.operators import metrics, roles, splits
 from featurefuse.operators.encoding import LABEL
 from featurefuse.plans.layout import FeatureTables, Workspace
+from featurefuse.plans.options import DEFAULTS, Options
 from featurefuse.runtime import files
 from featurefuse.runtime.concurrency import run_together
 from featurefuse.runtime.scratch import local_table
@@ -47,23 +48,23 @@ class Trained:
         sizes = self.rows.agg(
             F.count("*").alias("n_rows"), F.count_distinct(LABEL).alias("n_labels")
         )
-        return {"model": self.name, **sizes.first().asDict(), **self._measure(predictions)}
+        measured = measure(predictions, self.model.labels)
+        return {"model": self.name, **sizes.first().asDict(), **measured}
 
     def report(self) -> DataFrame:
         """Write and return the predictions for all rows, and write the test metrics beside them."""
         scored = self.model.score(self.rows, LABEL)
         predictions = tables.write_table(scored, self.workspace.report(f"{self.name}_predictions"))
-        measured = {self.name: self._measure(splits.held_out_rows(predictions))}
+        measured = {self.name: measure(splits.held_out_rows(predictions), self.model.labels)}
         write_metrics(scored.sparkSession, self.workspace.report(f"{self.name}.json"), measured)
         return predictions
 
-    def _measure(self, predictions: DataFrame) -> dict:
-        """Return the metrics of test predictions. A label that was never trained leaves no loss."""
-        trained = F.col(LABEL).isin(self.model.labels)
-        summary = metrics.summary(
-            predictions.withColumn("p_true", F.when(trained, F.col("p_true")))
-        )
-        return summary.withColumnRenamed("n", "n_test").first().asDict()
+
+def measure(predictions: DataFrame, labels: Sequence[str]) -> dict:
+    """Return the metrics of test predictions. A label outside the trained ones leaves no loss."""
+    p_true = F.when(F.col(LABEL).isin(*labels), F.col("p_true"))
+    summary = metrics.summary(predictions.withColumn("p_true", p_true))
+    return summary.withColumnRenamed("n", "n_test").first().asDict()
 
 
 def write_metrics(spark: SparkSession, path: str, by_model: Mapping[str, Mapping]) -> None:
@@ -77,10 +78,10 @@ def train_identity(
     features: DataFrame,
     workspace: Workspace,
     by_file: bool = False,
-    extra_depth: int = 0,
+    options: Options = DEFAULTS,
 ) -> Trained:
     """Train and save the face or the voice model from its feature table."""
-    forest, rows = recogniser.fit(features, by_file, extra_depth)
+    forest, rows = recogniser.fit(features, options.forest(recogniser.settings), by_file)
     forest.save(features.sparkSession, workspace.model(recogniser.name))
     return Trained(recogniser.name, forest, rows, workspace)
 
@@ -90,38 +91,38 @@ def train_product(
     faces: DataFrame,
     voices: DataFrame,
     workspace: Workspace,
-    extra_depth: int = 0,
+    options: Options = DEFAULTS,
 ) -> Trained:
     """Train and save the product model from the three feature tables."""
-    settings = product.SETTINGS.deepened(extra_depth)
-    model, rows = product.ProductModel.fit(merged, faces, voices, settings=settings)
+    settings = options.forest(product.SETTINGS)
+    model, rows = product.ProductModel.fit(merged, faces, voices, options.target, settings)
     model.save(merged.sparkSession, workspace.model(product.NAME))
     return Trained(product.NAME, model, rows, workspace)
 
 
 def training_steps(
-    spark: SparkSession, stored: FeatureTables, workspace: Workspace, extra_depth: int = 0
+    spark: SparkSession, stored: FeatureTables, workspace: Workspace, options: Options = DEFAULTS
 ) -> list[Callable[[], Trained]]:
     """Check the three stored feature tables, and return one independent training step per model."""
     merged = inputs.read_tabular(spark, stored.merged)
     faces = inputs.read_image_features(spark, stored.faces)
     voices = inputs.read_tabular(spark, stored.voices)
-    roles.product_target(merged.columns)
+    roles.product_target(merged.columns, options.target)
     roles.require_columns(faces.columns, [roles.MEMBER], "face features")
     roles.require_columns(voices.columns, [roles.MEMBER], "voice features")
     workspace.note_customer_table(spark, stored.merged)
     return [
-        partial(train_identity, FACE, faces, workspace, extra_depth=extra_depth),
-        partial(train_identity, VOICE, voices, workspace, extra_depth=extra_depth),
-        partial(train_product, merged, faces, voices, workspace, extra_depth=extra_depth),
+        partial(train_identity, FACE, faces, workspace, options=options),
+        partial(train_identity, VOICE, voices, workspace, options=options),
+        partial(train_product, merged, faces, voices, workspace, options=options),
     ]
 
 
 def train_all(
-    spark: SparkSession, stored: FeatureTables, workspace: Workspace, extra_depth: int = 0
+    spark: SparkSession, stored: FeatureTables, workspace: Workspace, options: Options = DEFAULTS
 ) -> DataFrame:
     """Train, evaluate and save all three models from stored tables, and write the report."""
-    steps = training_steps(spark, stored, workspace, extra_depth)
+    steps = training_steps(spark, stored, workspace, options)
     results = run_together(spark, *[lambda train=train: train().evaluate() for train in steps])
     write_metrics(spark, workspace.metrics, {result["model"]: result for result in results})
     return local_table(spark, results, _SUMMARY)

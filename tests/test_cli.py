@@ -41,6 +41,7 @@ def test_the_steps_chain_through_csv_exports(spark, tiny_dir, tmp_path):
     statuses = [
         run("profile", **raw, out=tmp_path / "profile"),
         run("inventory", photos=photos, recordings=recordings, out=tmp_path / "inventory"),
+        run("unreadable", photos=photos, recordings=recordings, out=tmp_path / "unreadable"),
         run("audit", log=table_path(tiny_dir, "recognition_log"), out=tmp_path / "audit"),
         run("collect-reports", reports=table_path(tiny_dir, "metric_files"), out=tmp_path / "runs"),
         run("merge", **raw, out=merged),
