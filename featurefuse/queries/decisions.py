@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featurefuse.operators import gates, metrics
+from featurefuse.operators import gates, metrics, verification
 from featurefuse.queries import sql_fragments as sql
 from featurefuse.sources.tables import load
 
@@ -135,3 +135,33 @@ SELECT threshold_pct,
            AS wrongly_denied
 FROM decided GROUP BY threshold_pct
 """
+
+
+def verification_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the logged recognisers as verifiers, by equal error rate and area under the ROC."""
+    trials = verification.logged_trials(load(spark, data_dir, "recognition_log"))
+    return verification.error_rates(trials, metrics.PER_RECOGNISER)
+
+
+VERIFICATION_ERROR_RATES_SQL = f"""{_LOG_SQL}, trials AS (
+    SELECT modality, model_version, p, label = true_member AS genuine
+    FROM entries JOIN checks USING (check_id)
+    WHERE true_member IS NOT NULL AND NOT isnan(p) AND lower(label) <> 'unauthorized'
+), rates AS (
+    SELECT *, count(*) FILTER (genuine) OVER whole AS n_genuine,
+           count(*) FILTER (NOT genuine) OVER whole AS n_impostor,
+           (count(*) FILTER (NOT genuine) OVER admitted) / n_impostor AS far,
+           (n_genuine - count(*) FILTER (genuine) OVER admitted) / n_genuine AS frr,
+           (rank() OVER rising + count(*) OVER rising) / 2 AS midrank
+    FROM trials
+    WINDOW whole AS (PARTITION BY modality, model_version),
+           admitted AS (PARTITION BY modality, model_version ORDER BY p DESC),
+           rising AS (PARTITION BY modality, model_version ORDER BY p)
+)
+SELECT modality, model_version, n_genuine, n_impostor, min(p) FILTER (far <= frr) AS threshold,
+       arg_min(far, p) FILTER (far <= frr) AS far, arg_min(frr, p) FILTER (far <= frr) AS frr,
+       arg_min((far + frr) / 2, p) FILTER (far <= frr) AS eer,
+       (sum(midrank) FILTER (genuine) / n_genuine - (n_genuine + 1) / 2) / n_impostor AS auc
+FROM rates WHERE n_genuine > 0 AND n_impostor > 0
+GROUP BY modality, model_version, n_genuine, n_impostor
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from featurefuse.operators import inventory
 from featurefuse.plans import diagnostics
@@ -10,7 +11,7 @@ from featurefuse.runtime.concurrency import run_together
 from featurefuse.runtime.scratch import new_folder
 from featurefuse.sources import csv_exports, schemas
 from featurefuse.sources.corpus import AUDIO, IMAGE, require_media
-from featurefuse.sources.tables import load
+from featurefuse.sources.tables import ERROR, load
 
 
 def corpora(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -18,6 +19,11 @@ def corpora(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, data_dir, "face_files"), load(spark, data_dir, "voice_files")
 
 
+def captures(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Read the camera frames and microphone clips of a data folder."""
+    return load(spark, data_dir, "face_captures"), load(spark, data_dir, "voice_captures")
+
+
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw purchase exports into a typed table, quarantining bad records."""
     records = csv_exports.exports_under(load(spark, data_dir, "csv_files"), "raw/transactions/")
@@ -25,6 +31,27 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.withColumnRenamed(csv_exports.EXPORT_PATH, "source_path")
 
 
+def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every record of the raw exports that is set aside, with its file, text and reason."""
+    exports = load(spark, data_dir, "csv_files")
+
+    def rejected(folder: str, schema: str) -> DataFrame:
+        own = exports.where(F.col("source_path").startswith(folder))
+        return csv_exports.parse(csv_exports.records_of_texts(own), schema).rejected
+
+    profiles, purchases = run_together(
+        spark,
+        lambda: rejected("raw/profiles/", schemas.PROFILES),
+        lambda: rejected("raw/transactions/", schemas.PURCHASES),
+    )
+    return profiles.union(purchases).select(
+        F.col(csv_exports.EXPORT_PATH).alias("source_path"),
+        F.col(csv_exports.RAW_RECORD).alias("record"),
+        F.col(ERROR).alias("reason"),
+        "column_name",
+    )
+
+
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each export file's column types, which shows where a type drifts between files."""
     records = csv_exports.records_of_texts(load(spark, data_dir, "csv_files"))
@@ -71,6 +98,11 @@ WHERE if(modality = 'image', extension IN ('jpg', 'jpeg', 'png'),
 """
 
 
+def unreadable_media(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every enrolment photo and recording that cannot be decoded, with the reason."""
+    return diagnostics.unreadable_media(*corpora(spark, data_dir))
+
+
 def media_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the media files per member, per modality and in total."""
     return inventory.file_counts(inventory.listing(*corpora(spark, data_dir)))

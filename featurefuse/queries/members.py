@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from featurefuse.functions import series
 from featurefuse.operators import fusion, inventory, merging
-from featurefuse.plans import features
+from featurefuse.plans import diagnostics, features
 from featurefuse.queries.customers import CUSTOMER_FEATURES_SQL, NORMALIZE_ID_SQL, raw_tables
-from featurefuse.queries.files import MEDIA_SCAN_SQL, corpora
+from featurefuse.queries.files import MEDIA_SCAN_SQL, captures, corpora
 from featurefuse.runtime.concurrency import run_together
 from featurefuse.sources.tables import load
 
@@ -38,6 +38,13 @@ def member_audio_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return means.select("member_id", "n_rows", duration, "aud_features")
 
 
+def capture_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per feature how far the sign-in captures have moved from the enrolment media."""
+    photos, recordings = corpora(spark, data_dir)
+    enrolled = features.image_features(photos), features.audio_features(recordings)
+    return diagnostics.capture_drift(*enrolled, *captures(spark, data_dir))
+
+
 def fused_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen the merged table with each member's full mean vectors, and a brief of each."""
     merged, faces, voices = run_together(

@@ -21,13 +21,14 @@ from featurefuse.operators import fusion
 from featurefuse.plans import build, features, scoring, training
 from featurefuse.plans.layout import AUDIO_FEATURES, IMAGE_FEATURES, Workspace
 from featurefuse.plans.training import Trained
-from featurefuse.queries.customers import customer_features, raw_tables
-from featurefuse.queries.files import corpora
+from featurefuse.queries.customers import customer_features, customer_features_from_csv, raw_tables
+from featurefuse.queries.files import captures, corpora
 from featurefuse.runtime.concurrency import run_together
 from featurefuse.runtime.scratch import new_folder, temporary_folder
 from featurefuse.sources.tables import load
 
-_OUTCOME = ("split", "predicted", "confidence", "p_true")
+_PREDICTION = ("predicted", "confidence", "p_true")
+_OUTCOME = ("split", *_PREDICTION)
 _SAME_CONFIDENCE = 1e-9
 # Each recogniser's corpus, the name of its feature table, and the job that builds that table.
 _ENROLMENT = {
@@ -36,11 +37,6 @@ _ENROLMENT = {
 }
 
 
-def captures(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Read the camera frames and microphone clips of a data folder."""
-    return load(spark, data_dir, "face_captures"), load(spark, data_dir, "voice_captures")
-
-
 def _raw_inputs(spark: SparkSession, data_dir: str) -> build.RawInputs:
     return build.RawInputs(*raw_tables(spark, data_dir), *corpora(spark, data_dir))
 
@@ -168,3 +164,21 @@ def score_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     attempts, out = load(spark, data_dir, "auth_attempts"), new_folder(spark, "decisions")
     with trained_workspace(spark, data_dir) as workspace:
         return scoring.score_attempts(attempts, *captures(spark, data_dir), workspace, out)
+
+
+def signin_rehearsal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse sign-in from the enrolment files: own voices should pass, and borrowed ones not."""
+    out = new_folder(spark, "rehearsal")
+    with trained_workspace(spark, data_dir) as workspace:
+        return scoring.rehearse(*corpora(spark, data_dir), workspace, out)
+
+
+def score_new_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the product of the purchases in the CSV exports, which the model has never seen."""
+    (_, trained), fresh = run_together(
+        spark,
+        lambda: _train_recommender(spark, data_dir),
+        lambda: customer_features_from_csv(spark, data_dir),
+    )
+    scored = scoring.score_purchases(fresh, trained.workspace, new_folder(spark, "predictions"))
+    return scored.select("transaction_id", "member_id", "label", *_PREDICTION)

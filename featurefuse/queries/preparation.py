@@ -71,9 +71,9 @@ FROM customer_transactions
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the labelled purchases 80/20 with exact shares per class, logging one-row labels."""
+    """Split the labelled purchases 80/20 with exact shares per class, listing one-row labels."""
     labelled = _labelled_purchases(spark, data_dir).select("transaction_id", LABEL)
-    return splits.stratified_split(labelled, LABEL)
+    return splits.stratified_split(labelled, LABEL, report=new_folder(spark, "single-row-labels"))
 
 
 def grouped_split(spark: SparkSession, data_dir: str) -> DataFrame:

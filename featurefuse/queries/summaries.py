@@ -41,6 +41,25 @@ def _on_both(
     )
 
 
+def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the first five rows of both raw tables, in an order that is the same in every run."""
+    return _on_both(profiling.preview, spark, data_dir)
+
+
+TABLE_PREVIEW_SQL = f"""
+(SELECT '{_PROFILES}' AS table_name,
+        row_number() OVER (ORDER BY {", ".join(_COLUMN_TYPES[_PROFILES])})::INT AS position, *
+ FROM (SELECT * REPLACE ({sql.number("purchase_interest_score")} AS purchase_interest_score)
+       FROM {_PROFILES})
+ QUALIFY position <= 5)
+UNION ALL BY NAME
+(SELECT '{_PURCHASES}' AS table_name, row_number() OVER (ORDER BY transaction_id)::INT AS position,
+        * REPLACE ({sql.number("customer_rating")} AS customer_rating)
+ FROM {_PURCHASES}
+ QUALIFY position <= 5)
+"""
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report both tables' shape and repeated rows, and each column's type and gaps."""
     return _on_both(profiling.quality_report, spark, data_dir)

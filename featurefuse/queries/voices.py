@@ -49,6 +49,12 @@ def audio_feature_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.check_audio_features(stored_features(spark, data_dir), out)["histograms"]
 
 
+def audio_feature_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the voice feature table before training: smooth distributions of five key features."""
+    out = new_folder(spark, "audio-diagnostics")
+    return diagnostics.check_audio_features(stored_features(spark, data_dir), out)["densities"]
+
+
 def audio_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the vector that the voice model scores for every microphone clip."""
     return audio.features(load(spark, data_dir, "voice_captures"))
