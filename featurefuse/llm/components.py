@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurefuse.llm.tables import Store, summary, with_summary
+from featurefuse.llm.tables import summary, with_summary
+from featurefuse.runtime.scratch import Store
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:

@@ -25,7 +25,6 @@ from featurefuse.llm.batches import map_groups, map_slices
 from featurefuse.llm.components import connected_components
 from featurefuse.llm.sketches import Similarity
 from featurefuse.llm.tables import (
-    Store,
     identified,
     join_by_id,
     on_all_cores,
@@ -35,7 +34,7 @@ from featurefuse.llm.tables import (
     work_tables,
 )
 from featurefuse.llm.tiles import all_blocks, block_of, seat
-from featurefuse.runtime.scratch import materialize
+from featurefuse.runtime.scratch import Store, materialize
 
 BLOCK_ROWS = 512
 

@@ -17,18 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurefuse.llm.tables import (
-    Store,
-    identified,
-    join_by_id,
-    on_all_cores,
-    whole_text,
-    work_tables,
-)
+from featurefuse.llm.tables import identified, join_by_id, on_all_cores, whole_text, work_tables
 from featurefuse.llm.words import WORD_PATTERN
 from featurefuse.operators.joins import balanced_join
 from featurefuse.operators.ranking import with_index
-from featurefuse.runtime.scratch import materialize, pin
+from featurefuse.runtime.scratch import Store, materialize, pin
 from featurefuse.runtime.shipping import ship_package
 
 Weights = Mapping[str | None, float] | Sequence[float]

@@ -20,16 +20,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from featurefuse.llm.batches import map_slices, with_computed
-from featurefuse.llm.tables import (
-    Store,
-    identified,
-    on_all_cores,
-    text_bytes,
-    with_summary,
-    work_tables,
-)
+from featurefuse.llm.tables import identified, on_all_cores, text_bytes, with_summary, work_tables
 from featurefuse.llm.words import runs, window_hashes, word_hashes, word_spans
-from featurefuse.runtime.scratch import materialize
+from featurefuse.runtime.scratch import Store, materialize
 
 MIN_WORDS = 50
 BUCKET_ROWS = 16_384

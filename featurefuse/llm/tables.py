@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurefuse.functions.columns import named
-from featurefuse.runtime import files
-from featurefuse.runtime.scratch import temporary_folder
+from featurefuse.runtime.scratch import Store, temporary_tables
 from featurefuse.runtime.session import temporary_settings
 from featurefuse.runtime.sizing import spread
 
-Store = Callable[[DataFrame], DataFrame]
-
 _TEXT_BYTES_PER_TASK = 1024 * 1024
 # Once a step's result is written out, nothing reads its shuffle files again.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -57,14 +53,7 @@ def work_tables(spark: SparkSession) -> Iterator[Store]:
     Such tables outlive any executor and carry no lineage. They are removed when the block ends, so
     what the block returns must not read them.
     """
-    numbers = itertools.count()
-    with temporary_folder(spark, "work") as folder, temporary_settings(spark, _FREE_SHUFFLE_FILES):
-
-        def store(df: DataFrame) -> DataFrame:
-            path = files.child(folder, str(next(numbers)))
-            df.write.parquet(path)
-            return spark.read.schema(df.schema).parquet(path)
-
+    with temporary_tables(spark) as store, temporary_settings(spark, _FREE_SHUFFLE_FILES):
         yield store
 
 
