@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from featurefuse.llm import recipe, stages
 from featurefuse.runtime.scratch import materialize
+from featurefuse.runtime.session import build_session
+from featurefuse.sources.tables import write_table
 
 STAGES = [
     ("language_id", stages.keep_identified_languages),
@@ -26,3 +30,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("out", help="where to write the token ids")
+    args = parser.parse_args()
+    write_table(run(build_session(), args.data_dir), args.out)
+
+
+if __name__ == "__main__":
+    main()
