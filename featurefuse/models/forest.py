@@ -2,6 +2,10 @@
 
 Every tree draws from all training rows and all features, under one weight per class. A fit depends
 only on the rows and the settings, not on their order or on the size of the cluster.
+
+In MLlib every partition sends a histogram for every open node, so cutting the rows finer than their
+size demands makes deep trees no faster. Spare cores are used by growing the trees in *groves*
+instead: MLlib forests over the very same table, which run side by side and then vote together.
 """
 
 from __future__ import annotations
@@ -10,13 +14,17 @@ import json
 import math
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import partial
+from itertools import product
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from featurefuse.errors import DataError
+from featurefuse.functions import series
 from featurefuse.functions.columns import named
 from featurefuse.models.mllib import ForestLearner, ForestModel, load_forest
 from featurefuse.operators.encoding import LABEL, class_weights
@@ -25,8 +33,11 @@ from featurefuse.runtime import files
 from featurefuse.runtime.concurrency import run_together
 from featurefuse.runtime.scratch import local_table
 
-_MANIFEST, _TREES = "model.json", "trees"
-_MAX_PARTITION_VALUES = 2**27
+Edges = list[list[float]]
+
+_MANIFEST = "model.json"
+_VALUES_PER_PARTITION = 2**26
+_HISTOGRAM_MB = 64
 
 
 @dataclass(frozen=True)
@@ -34,10 +45,13 @@ class ForestSettings:
     """How a forest is grown.
 
     Attributes:
-        trees: The number of trees.
+        trees: The number of trees in all.
         max_depth: The levels of a tree, at most 30. Each up to doubles the time of a fit.
-        max_bins: Into how many ranges a feature is cut when looking for splits.
+        max_bins: Into how many equally filled ranges a feature is cut when looking for splits.
         split_features: How many features a split chooses from, as MLlib names it.
+        groves: Among how many MLlib forests the trees are shared.
+        edge_rows: If set, the ranges are found once for all groves, from a sample of about so many
+            rows. Otherwise MLlib samples 10,000 per grove, which is slow for very wide arrays.
         partitions: How many tasks share the training rows; by default it follows their size.
     """
 
@@ -45,6 +59,8 @@ class ForestSettings:
     max_depth: int
     max_bins: int = 32
     split_features: str = "sqrt"
+    groves: int = 1
+    edge_rows: int | None = None
     partitions: int | None = None
     seed: int = 42
 
@@ -55,7 +71,8 @@ class Forest:
 
     settings: ForestSettings
     labels: list[str]
-    trees: ForestModel
+    edges: Edges | None
+    groves: list[ForestModel]
 
     @classmethod
     def fit(cls, training: DataFrame, width: int, settings: ForestSettings) -> Forest:
@@ -63,23 +80,23 @@ class Forest:
 
         Rows are dealt to tasks by a hash of all columns, so others should tell copies apart.
         """
-        classes = sorted(class_weights(training).collect())
+        spark, classes = training.sparkSession, sorted(class_weights(training).collect())
         if not classes:
             raise DataError("Training needs at least one labelled row")
-        numbered = [{"_class": at, **row.asDict()} for at, row in enumerate(classes)]
-        # Single-precision weights add up exactly in double precision, in whatever order tasks end.
-        schema = "label string, _class int, weight float"
-        weights = local_table(training.sparkSession, numbered, schema)
+        n_rows = sum(row.class_rows for row in classes)
         key = F.xxhash64(*map(named, training.columns)).alias("key")
-        weighted = balanced_join(training.select(LABEL, "features", key), weights, LABEL)
+        keyed = training.select(LABEL, "features", key)
+        edges = _find_edges(keyed, n_rows, settings) if settings.edge_rows else None
 
-        values = sum(row.class_rows for row in classes) * (width + settings.trees)
-        dealt = weighted.repartition(settings.partitions or _partitions(values), "key")
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(classes))}}
-        examples = dealt.sortWithinPartitions("key").select(
-            F.col("_class").alias(LABEL, metadata=nominal), "weight", _vector(dealt)
-        )
-        return cls(settings, [row.label for row in classes], _learner(settings).fit(examples))
+        numbered = [{"index": index, **row.asDict()} for index, row in enumerate(classes)]
+        # Single-precision weights add up exactly in double precision, in whatever order tasks end.
+        weights = local_table(spark, numbered, "label string, index int, weight float")
+        weighted = balanced_join(_binned(keyed, edges), weights, LABEL)
+        # MLlib keeps each row's features, and its draw for each of a grove's trees.
+        values = n_rows * (width + settings.trees / settings.groves)
+        partitions = settings.partitions or math.ceil(values / _VALUES_PER_PARTITION)
+        groves = _grow(weighted, len(classes), partitions, settings)
+        return cls(settings, [row.label for row in classes], edges, groves)
 
     def score(self, df: DataFrame, truth: str | None = None) -> DataFrame:
         """Replace ``features`` by the most probable label, ``predicted``, and its ``confidence``.
@@ -87,16 +104,26 @@ class Forest:
         A tie goes to the lowest label. With ``truth``, ``p_true`` is the probability of the label
         in that column: 0 if it was never trained, and null if it is null.
         """
-        voted = self.trees.transform(df.withColumn("features", _vector(df)))
-        labels = F.from_json(F.lit(json.dumps(self.labels)), "array<string>")
-        confidence = F.array_max("_votes")
-        winner = F.element_at(labels, F.array_position("_votes", confidence).cast("int"))
-        results = [winner.alias("predicted"), confidence.alias("confidence")]
+        labels, all_votes = _constant(self.labels, "array<string>"), series.total(F.col("_votes"))
+        most_votes = F.array_max("_votes")
+        winner = F.element_at(labels, F.array_position("_votes", most_votes).cast("int"))
+        results = [winner.alias("predicted"), (most_votes / all_votes).alias("confidence")]
         if truth:
-            own = F.get("_votes", F.array_position(labels, named(truth)).cast("int") - 1)
-            results.append(F.when(named(truth).isNotNull(), F.zeroifnull(own)).alias("p_true"))
+            own_votes = F.get("_votes", F.array_position(labels, named(truth)).cast("int") - 1)
+            p_true = F.when(named(truth).isNotNull(), F.zeroifnull(own_votes) / all_votes)
+            results.append(p_true.alias("p_true"))
         kept = [named(name) for name in df.columns if name != "features"]
-        return voted.withColumn("_votes", vector_to_array("_votes")).select(*kept, *results)
+        return self._with_votes(df).select(*kept, *results)
+
+    def _with_votes(self, df: DataFrame) -> DataFrame:
+        """Add ``_votes``: each label's probability, summed over the trees of all groves."""
+        voted = _as_vectors(_binned(df, self.edges))
+        ballots = [_ballot(index) for index in range(len(self.groves))]
+        for grove in self.groves:
+            voted = grove.transform(voted)
+        voted = voted.withColumns({ballot: vector_to_array(ballot) for ballot in ballots})
+        total = " + ".join(f"{ballot}[at]" for ballot in ballots)
+        return voted.withColumn("_votes", F.expr(f"transform({ballots[0]}, (_, at) -> {total})"))
 
     def save(self, spark: SparkSession, folder: str, *extras: Callable[[], object]) -> None:
         """Write the trees and the label mapping, replacing earlier ones.
@@ -106,44 +133,95 @@ class Forest:
         """
         manifest = files.child(folder, _MANIFEST)
         files.write_bytes(spark, manifest, b"")
-        writer = self.trees.write().session(spark).overwrite()
-        run_together(spark, lambda: writer.save(files.child(folder, _TREES)), *extras)
-        described = {"settings": asdict(self.settings), "labels": self.labels}
+        writes = [
+            partial(grove.write().session(spark).overwrite().save, _grove_path(folder, index))
+            for index, grove in enumerate(self.groves)
+        ]
+        run_together(spark, *writes, *extras)
+        described = {**vars(self), "settings": asdict(self.settings), "groves": len(self.groves)}
         files.write_json(spark, manifest, described)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Forest:
         """Read a saved forest, stopping with a clear error if a piece is missing."""
         saved = files.read_json(spark, files.child(folder, _MANIFEST), "a trained model")
-        path = files.child(folder, _TREES)
-        for piece in ("metadata", "treesMetadata", "data"):
+        paths = [_grove_path(folder, index) for index in range(saved["groves"])]
+        for path, piece in product(paths, ("metadata", "treesMetadata", "data")):
             files.require(spark, files.child(path, piece), "a trained model's trees")
-        return cls(ForestSettings(**saved["settings"]), saved["labels"], load_forest(spark, path))
+        groves = run_together(spark, *[partial(load_forest, spark, path) for path in paths])
+        return cls(ForestSettings(**saved["settings"]), saved["labels"], saved["edges"], groves)
 
 
-def _vector(df: DataFrame) -> Column:
-    is_array = isinstance(df.schema["features"].dataType, ArrayType)
-    return array_to_vector(F.col("features")).alias("features") if is_array else F.col("features")
+def _grove_path(folder: str, index: int) -> str:
+    return files.child(folder, f"grove-{index}")
 
 
-def _partitions(values: int) -> int:
-    """Weigh scanning rows, which tasks share, against histograms, which each of them sends.
+def _ballot(index: int) -> str:
+    """Name the column of a grove's votes: its trees' class probabilities, summed."""
+    return f"_votes_{index}"
 
-    ``values`` counts what MLlib keeps: each row's features, and its draw for each tree.
-    """
-    return math.ceil(max(math.sqrt(values / 2**20), values / _MAX_PARTITION_VALUES))
-
-
-def _learner(settings: ForestSettings) -> ForestLearner:
-    return ForestLearner(
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        maxBins=settings.max_bins,
-        featureSubsetStrategy=settings.split_features,
-        impurity="entropy",
-        weightCol="weight",
-        probabilityCol="_votes",
-        rawPredictionCol="",
-        predictionCol="",
-        seed=settings.seed,
+
+def _constant(values: list, data_type: str) -> Column:
+    """Make an array literal in one step; ``lit`` calls into the JVM for each element."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
+def _find_edges(keyed: DataFrame, n_rows: int, settings: ForestSettings) -> Edges:
+    """Return the values that part each feature's ranges."""
+    sample = keyed.where(F.col("key") % math.ceil(n_rows / settings.edge_rows) == 0)
+    matrix = np.stack(sample.select("features").toArrow()["features"].to_numpy())
+    shares = np.arange(1, settings.max_bins) / settings.max_bins
+    return np.quantile(matrix, shares, axis=0).T.tolist()
+
+
+def _binned(df: DataFrame, edges: Edges | None) -> DataFrame:
+    """Replace every feature by the number of its range."""
+    if not edges:
+        return df
+    bins = F.zip_with(
+        "features",
+        _constant(edges, "array<array<double>>"),
+        lambda value, own: F.aggregate(own, F.lit(0), lambda n, e: n + (value > e).cast("int")),
     )
+    return df.withColumn("features", bins.cast("array<short>"))
+
+
+def _as_vectors(df: DataFrame) -> DataFrame:
+    is_array = isinstance(df.schema["features"].dataType, ArrayType)
+    return df.withColumn("features", array_to_vector(F.col("features"))) if is_array else df
+
+
+def _grow(
+    weighted: DataFrame, n_classes: int, partitions: int, settings: ForestSettings
+) -> list[ForestModel]:
+    """Shuffle the rows once, and fit as many groves at a time as it takes to fill the cores."""
+    spark = weighted.sparkSession
+    dealt = weighted.repartition(partitions, "key").sortWithinPartitions("key").persist()
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, n_classes)}}
+    examples = _as_vectors(dealt).withMetadata("index", nominal)
+    fits = [partial(learner.fit, examples) for learner in _learners(settings)]
+    at_once = math.ceil(spark.sparkContext.defaultParallelism / partitions)
+    try:
+        return run_together(spark, *fits, at_once=at_once)
+    finally:
+        dealt.unpersist()
+
+
+def _learners(settings: ForestSettings) -> list[ForestLearner]:
+    return [
+        ForestLearner(
+            numTrees=len(range(index, settings.trees, settings.groves)),
+            maxDepth=settings.max_depth,
+            maxBins=settings.max_bins,
+            maxMemoryInMB=_HISTOGRAM_MB,
+            featureSubsetStrategy=settings.split_features,
+            impurity="entropy",
+            labelCol="index",
+            weightCol="weight",
+            rawPredictionCol=_ballot(index),
+            probabilityCol="",
+            predictionCol="",
+            seed=settings.seed + index,
+        )
+        for index in range(min(settings.groves, settings.trees))
+    ]

@@ -10,11 +10,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run the steps at the same time and return their results in order.
+def run_together(
+    spark: SparkSession, *steps: Callable[[], Any], at_once: int | None = None
+) -> list[Any]:
+    """Run the steps at the same time, or ``at_once`` of them, and return their results in order.
 
     The steps inherit the caller's job group and tags, so cancelling the caller cancels them.
     """
-    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or max(1, len(steps))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]

@@ -13,13 +13,19 @@ from featurefuse.runtime.scratch import local_table
 from featurefuse.runtime.session import DISK_STATE_SETTINGS, build_session, temporary_settings
 from featurefuse.sources import schemas, tables
 
+# Tests run many short plans, which the JVM's optimizing compiler would only slow down.
+JVM_OPTIONS = (
+    "-Xms1500m -Xmn500m -XX:+UseParallelGC",
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-Xms1500m -Xmn500m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -12,7 +12,7 @@ from featurefuse.models.identity import VOICE
 from tests.comparison import assert_rows, rows_of
 
 SCHEMA = "id int, label string, features array<double>"
-SETTINGS = ForestSettings(trees=11, max_depth=6)
+SETTINGS = ForestSettings(trees=11, max_depth=6, groves=2)
 
 
 def blobs(count, seed):
@@ -25,13 +25,12 @@ def blobs(count, seed):
     ]
 
 
-@pytest.mark.parametrize("partitions", [None, 3])
-def test_held_out_rows_are_recognised_whatever_the_row_order(spark, table, tmp_path, partitions):
+@pytest.mark.parametrize("settings", [SETTINGS, replace(SETTINGS, partitions=3, edge_rows=500)])
+def test_held_out_rows_are_recognised_whatever_the_row_order(spark, table, tmp_path, settings):
     training, new = blobs(1500, 0), table(SCHEMA, blobs(200, 1))
-    settings = replace(SETTINGS, partitions=partitions)
     forest = Forest.fit(table(SCHEMA, training), 4, settings)
     assert forest.labels == ["B", "a", "rare"]
-    assert forest.trees.getNumTrees == 11
+    assert [grove.getNumTrees for grove in forest.groves] == [6, 5]
 
     scored = rows_of(forest.score(new, "label"))
     assert np.mean([label == predicted for _, label, predicted, _, _ in scored]) > 0.95
@@ -84,7 +83,7 @@ def test_an_incomplete_model_does_not_load(spark, table, tmp_path):
         Forest.load(spark, folder)
 
     forest.save(spark, folder)
-    (tmp_path / "trees" / "data").rename(tmp_path / "elsewhere")
+    (tmp_path / "grove-0" / "data").rename(tmp_path / "elsewhere")
     with pytest.raises(MissingInputError, match="trees"):
         Forest.load(spark, folder)
 

@@ -163,7 +163,7 @@ def test_each_of_many_equally_rare_categories_is_learned_from(spark, shop):
         features.audio_features(recordings),
         settings=ForestSettings(trees=2, max_depth=2),
     )
-    assert model.forest.trees.numFeatures == len(model.preparation.medians) + 300
+    assert model.forest.groves[0].numFeatures == len(model.preparation.medians) + 300
 
 
 def test_a_caller_s_formats_and_names_reach_building_and_scoring(spark, table, tmp_path):
