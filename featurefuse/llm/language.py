@@ -29,6 +29,7 @@ MIN_SCORE = 0.65
 # This byte never occurs in UTF-8, so it can stand for what precedes a text.
 _BEFORE_TEXT = b"\xff"
 _ROOT = 1
+_GRAMS_AT_ONCE = 2**22
 
 
 class ContextTree:
@@ -77,13 +78,16 @@ class LanguageModel:
 
     def code_lengths(self, texts: Sequence[bytes]) -> np.ndarray:
         """Return the bits that each text (row) takes in each language (column)."""
-        grams = pa.array(_grams(texts, self.order)).dictionary_encode()
-        distinct, which = grams.dictionary.to_numpy(), grams.indices.to_numpy().astype(np.intp)
         bounds, bits = bounds_of(texts), np.zeros((len(texts), len(self.trees)))
-        filled = np.flatnonzero(np.diff(bounds))
-        for column, tree in enumerate(self.trees.values()):
-            per_byte = tree.code_lengths(distinct, self.order).take(which)
-            bits[filled, column] = np.add.reduceat(per_byte, bounds[filled])
+        for grams in _grams(texts, self.order):
+            coded = pa.array(grams).dictionary_encode()
+            distinct, which = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+            starts = bounds.clip(0, len(grams))
+            present = np.flatnonzero(np.diff(starts))
+            for column, tree in enumerate(self.trees.values()):
+                per_byte = tree.code_lengths(distinct, self.order).take(which)
+                bits[present, column] += np.add.reduceat(per_byte, starts[present])
+            bounds -= len(grams)
         return bits
 
 
@@ -143,11 +147,12 @@ def _count_nodes(docs: DataFrame, order: int) -> DataFrame:
     """Count the longest grams in tasks; every shorter one is the sum of those that end in it."""
 
     def count(labels: pa.Array, contents: pa.Array) -> list:
-        langs = labels.unique()
-        texts = (contents.filter(pc.equal(labels, lang)).to_pylist() for lang in langs)
-        counts = [pc.value_counts(_grams(own, order)) for own in texts]
-        owners = np.arange(len(langs)).repeat([len(own) for own in counts])
-        return [langs.take(owners), *pa.concat_arrays(counts).flatten()]
+        langs, counts = [], []
+        for lang in labels.unique():
+            for grams in _grams(contents.filter(pc.equal(labels, lang)).to_pylist(), order):
+                counts.append(pc.value_counts(grams))
+                langs.append(pa.repeat(lang, len(counts[-1])))
+        return [pa.concat_arrays(langs), *pa.concat_arrays(counts).flatten()]
 
     labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), text_bytes())
     partial = map_slices(on_all_cores(labelled), count, "lang string, gram long, n long")
@@ -171,12 +176,17 @@ def _commonest(nodes: DataFrame, max_nodes: int) -> DataFrame:
     return nodes.where(band > F.coalesce(*floors, F.lit(-1)))
 
 
-def _grams(texts: Sequence[bytes], order: int) -> np.ndarray:
-    """Pack every byte of the texts, behind the ``order`` bytes before it, into an integer."""
+def _grams(texts: Sequence[bytes], order: int) -> Iterator[np.ndarray]:
+    """Pack every byte of the texts, behind the ``order`` bytes before it, into an integer.
+
+    The integers come in parts of bounded size, however long a text is.
+    """
     padded = _BEFORE_TEXT * 7 + (_BEFORE_TEXT * order).join(texts) + _BEFORE_TEXT
-    words = np.ndarray(len(padded) - 7, ">i8", padded, strides=1).astype(np.int64)
+    words = np.ndarray(len(padded) - 7, ">i8", padded, strides=1)
     is_text = np.frombuffer(padded, np.uint8)[7:] != _BEFORE_TEXT[0]
-    return words[is_text] & (256 ** (order + 1) - 1)
+    for start in range(0, len(words), _GRAMS_AT_ONCE):
+        part = slice(start, start + _GRAMS_AT_ONCE)
+        yield words[part].astype(np.int64)[is_text[part]] & (256 ** (order + 1) - 1)
 
 
 def _last_bytes(grams: np.ndarray, length: int | np.ndarray) -> np.ndarray:

@@ -51,7 +51,8 @@ def model(table):
 
 
 @pytest.mark.parametrize("order", [0, 3, 6])
-def test_code_lengths_are_those_of_the_textbook_coder(table, order):
+def test_code_lengths_are_those_of_the_textbook_coder(table, monkeypatch, order):
+    monkeypatch.setattr(language, "_GRAMS_AT_ONCE", 5)
     model = language.train_language_model(table(LABELLED, SENTENCES), order)
     texts = ["the Kinder are fine", "", "t", "中文 и?", SENTENCES[2][1]]
     training = [[text for lang, text in SENTENCES if lang == name] for name in model.trees]
