@@ -37,7 +37,10 @@ def encode_texts(
 
     The file, which only the submitting machine needs, has one base64 token and its rank per line.
     Each match of ``pattern`` is encoded by itself, and there are no special tokens. A null or empty
-    text has no ids. Every row gives one row.
+    text has no ids, and a long one is encoded whole. Of equal merges, the leftmost goes first.
+
+    Every row gives one row, also a repeated one or one without an id, and an empty table gives
+    none. Other columns stay, unless they have the name of an added one.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
 

@@ -98,7 +98,7 @@ def train_language_model(
 
     The model has at most ``max_nodes`` nodes, which bounds what is collected and broadcast. A
     language with more than its equal share forgets its rarest ones. A label that comes only with
-    null or empty texts is not learned.
+    null or empty texts is not learned. Repeated rows count again, and no rows give an empty model.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {MAX_ORDER}")
@@ -117,7 +117,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the posterior probability under equal priors. Ties go to the first language in code
     point order. A text that is null or has no letter, like any text under a model that knows no
-    language, is ``und`` with score 0 and null bits. Every row gives one row.
+    language, is ``und`` with score 0 and null bits.
+
+    Every row gives one row, also a repeated one or one without an id, and an empty table gives
+    none. Other columns stay, unless they have the name of an added one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -49,10 +49,13 @@ def near_duplicates(
 
     Words are split at ASCII white space, with A-Z lowered. A text with fewer words than a shingle
     has its whole sequence as one shingle. A null text or one without words has none and links with
-    nothing. Shingles are compared by 64-bit hashes.
+    nothing. Long texts count whole. Shingles are compared by 64-bit hashes.
 
     Returns one row per id: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable)
     and ``kept``.
+
+    Rows without an id are left out, rows that share one count once, other columns are ignored,
+    and an empty table gives no rows.
     """
     texts = identified(docs).select("doc_id", text_bytes().alias("text"))
     with work_tables(docs.sparkSession) as store:

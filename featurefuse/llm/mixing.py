@@ -53,6 +53,9 @@ def plan_mix(
     ``target``, ``copies`` and ``taken`` (words), one row per id. A source without words gives
     nothing. The draw depends on the rows and ``seed``, not on their order or partitions. No task
     holds much more than ``block_rows`` documents at a time.
+
+    Rows without an id are left out, rows that share one count once, other columns are ignored,
+    and an empty table gives no rows.
     """
     if block_rows < 2 * RESERVE:
         raise ValueError(f"block_rows must be at least {2 * RESERVE}")

@@ -52,7 +52,10 @@ def remove_repeated_passages(
 
     Returns one row per id: ``doc_id``, the remaining ``text``, the numbers of words ``n_repeated``
     and ``n_removed``, and the spans ``repeated`` and ``removed`` in code points of the original.
-    Null, empty and short texts stay as they are.
+    Null, empty and short texts stay as they are, and long ones are searched whole.
+
+    Rows without an id are left out, rows that share one count once, other columns are ignored,
+    and an empty table gives no rows.
     """
     unique = identified(docs).select("doc_id", F.col("text").cast("string"))
     with work_tables(docs.sparkSession) as store:

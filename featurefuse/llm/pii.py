@@ -182,7 +182,10 @@ def find_personal_data(
 
     Spans are ordered by start and then as the recognizers are. One that is not of a base kind needs
     ``min_score``, and is left out if it lies within an earlier span. A null or empty text has no
-    spans. Every row gives one row, and a column named ``spans`` is replaced.
+    spans, and a long one is searched whole.
+
+    Every row gives one row, also a repeated one or one without an id, and an empty table gives
+    none. Other columns stay, unless they have the name of an added one.
     """
     spans = let(whole_text(), lambda text: _all_spans(text, recognizers, min_score))
     return on_all_cores(docs).withColumn("spans", spans)
@@ -193,8 +196,8 @@ def redact_personal_data(
 ) -> DataFrame:
     """Replace every span of :func:`find_personal_data` in ``text`` by a mark such as ``<EMAIL>``.
 
-    Overlapping spans give one mark, that of the first. A text without spans, null included, and all
-    other columns stay as they are.
+    Overlapping spans give one mark, that of the first. A text without spans, null included, all
+    other columns and the number of rows stay as they are.
     """
 
     def redact(text: Column) -> Column:

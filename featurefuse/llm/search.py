@@ -48,6 +48,9 @@ def top_k_search(
     product, with a shorter vector padded by zeros. Ties go to the smaller id, and a query gets all
     rows if there are fewer than ``k``. With ``exclude_self`` it never finds its own id. Vectors
     that are null, hold a null or have a norm of 2**31 or more take no part.
+
+    Rows without an id are left out, rows that share one count once, other columns are ignored,
+    and an empty table gives no rows.
     """
     vectors, queries = _usable(vectors), _usable(queries).toDF("query_id", "query")
     shards = F.lit(max(1, math.ceil(vectors.count() / shard_rows)))

@@ -53,6 +53,9 @@ def near_duplicate_vectors(
 
     Returns one row per id: ``vec_id``, ``n_links`` (others linked directly), ``component_id`` (the
     smallest id reachable) and ``kept``.
+
+    Rows without an id are left out, rows that share one count once, other columns are ignored,
+    and an empty table gives no rows.
     """
     embedding, label = F.col("embedding"), named(within) if within else F.lit(0)
     scope = F.struct(label.alias("label"), F.size(embedding).alias("width"))

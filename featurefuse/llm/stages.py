@@ -1,7 +1,8 @@
 """The stages of the corpus pipeline. Each takes a session, documents and their data folder.
 
 All but the last return the columns of ``documents`` and drop any others. Odd rows fare as in the
-operator behind the stage, so rows without an id, and repeats of an id, end at deduplication.
+operator behind the stage, so rows without an id, and repeats of an id, end at deduplication. Long
+texts are processed whole, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: st
     """Drop texts without a letter and those that no learned language clearly explains.
 
     Languages are learned from the labelled documents, and the others get the predicted label. If
-    there is nothing to learn from, only texts without a letter go.
+    there is nothing to learn from, only texts without a letter go. Null and empty texts have none.
     """
     docs = docs.select(*recipe.DOCUMENT_COLUMNS)
     model = language.train_language_model(docs)
@@ -28,25 +29,38 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: st
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents that share 80% of their 5-word shingles."""
+    """Keep the smallest id of each group of documents that share 80% of their 5-word shingles.
+
+    Null and empty texts match nothing and stay. Rows without an id and repeats of an id go.
+    """
     return minhash.drop_near_duplicates(docs.select(*recipe.DOCUMENT_COLUMNS))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by marks, keep every document and count its characters anew."""
+    """Replace personal data by marks, keep every document and count its characters anew.
+
+    A null text stays null, with a null count. Repeated rows and rows without an id stay.
+    """
     masked = pii.redact_personal_data(docs.select(*recipe.DOCUMENT_COLUMNS))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document is left out, or taken once or twice."""
+    """Bring the sources to their weights. A document is left out, or taken once or twice.
+
+    A null source is a source, and a null text has no words. Rows without an id go, and rows that
+    share one count once. A document that is taken twice keeps its id in both rows.
+    """
     docs = docs.select(*recipe.DOCUMENT_COLUMNS)
     plan = mixing.plan_mix(docs, recipe.SOURCE_WEIGHTS, recipe.WORD_BUDGET, recipe.MAX_REPEATS)
     return mixing.apply_mix(docs, plan)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Turn every row, repeats included, into token ids, and say whether they decode to its text."""
+    """Turn every row, repeats included, into token ids, and say whether they decode to its text.
+
+    A null or empty text has no ids.
+    """
     encoded = bpe.encode_texts(docs, recipe.vocabulary_path(recipe.RANK_FILE), decode=True)
     round_trips = (F.col("decoded") == text_bytes()).alias("round_trips")
     return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", round_trips)

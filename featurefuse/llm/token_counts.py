@@ -66,7 +66,10 @@ def count_tokens(
     that overlaps none is unassigned, so ``n_tokens`` is always ``n_unassigned`` plus the sections'.
 
     Sections are clipped to the text. One that is null or lacks a bound is empty, and a null array
-    has no sections. A null or empty text has no tokens. Every row gives one row.
+    has no sections. A null or empty text has no tokens, and a long one is encoded whole.
+
+    Every row gives one row, also a repeated one or one without an id, and an empty table gives
+    none. Other columns stay, unless they have the name of an added one.
     """
     if rule not in _PRIORITIES:
         raise ValueError(f"rule must be one of {', '.join(_PRIORITIES)}")

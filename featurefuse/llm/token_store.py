@@ -49,10 +49,12 @@ def write_token_store(
 ) -> None:
     """Encode every whole text, append ``end_id`` and write all ids to a new store.
 
-    A null or empty text gives the end id alone. Each document id is stored once, and an empty table
-    gives a store without shards. A shard ends with the document that brings it to ``shard_tokens``.
-    It gets its name only when complete, and a repeated task writes the same bytes, so a lost
-    executor leaves no damaged shard.
+    A shard ends with the document that brings it to ``shard_tokens``, so a long text is never
+    parted. A shard gets its name only when complete, and a repeated task writes the same bytes, so
+    a lost executor leaves no damaged shard.
+
+    A null or empty text gives the end id alone. Rows without an id are left out, rows that share
+    one are stored once, other columns are ignored, and an empty table gives a store without shards.
     """
     spark = docs.sparkSession
     if files.exists(spark, folder):
