@@ -82,7 +82,8 @@ def first_rows(
     order = F.struct(*[part for name in names for part in (F.isnull(named(name)), named(name))])
     candidate = F.struct(order.alias("order"), F.struct(*map(named, merged.columns)).alias("row"))
     wanted = members.select(MEMBER)
-    own = merged.join(wanted, MEMBER, "semi").groupBy(MEMBER).agg(F.min(candidate).alias("first"))
+    theirs = balanced_join(merged, wanted.distinct(), MEMBER)
+    own = theirs.groupBy(MEMBER).agg(F.min(candidate).alias("first"))
     row = F.col("first")
     if fallback:
         first_of_all = merged.select(candidate.alias("first")).orderBy("first.order").limit(1)

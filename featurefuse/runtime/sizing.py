@@ -38,18 +38,25 @@ def _source_bytes(df: DataFrame) -> int:
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
+def _is_dealt_out(df: DataFrame) -> bool:
+    """Tell whether a table's plan repartitions it on purpose."""
+    patterns = df.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern
+    return df._jdf.queryExecution().analyzed().containsPattern(patterns.REPARTITION_OPERATION())
+
+
 def idle_core_partitions(df: DataFrame, bytes_per_task: int, costly: bool = True) -> int | None:
     """Return how many partitions would put idle cores to work on a small table, if any would.
 
     Large inputs are never shuffled for this reason. If rows are ``costly`` compared with a shuffle,
     a table is large once every core gets a full file split. Otherwise a small split, or a file of
-    any size, for every core is enough.
+    any size, for every core is enough. A table that was dealt out before, such as the files read
+    for a short listing, stays as it is.
     """
     spark = df.sparkSession
     cores, settings = spark.sparkContext.defaultParallelism, spark._jconf
     split = settings.filesMaxPartitionBytes() if costly else settings.filesOpenCostInBytes()
     size = _source_bytes(df)
-    if not bytes_per_task < size < cores * split:
+    if not bytes_per_task < size < cores * split or _is_dealt_out(df):
         return None
     wanted = min(cores, math.ceil(size / bytes_per_task))
     return wanted if costly or len(df.inputFiles()) < wanted else None

@@ -2,9 +2,11 @@
 
 import io
 import json
+import sys
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from featurefuse import cli
 from featurefuse.models import product
@@ -167,6 +169,7 @@ def test_each_of_many_equally_rare_categories_is_learned_from(spark, shop):
 
 
 def test_a_caller_s_formats_and_names_reach_building_and_scoring(spark, table, tmp_path):
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     for member, take in TAKES:
         for name, make in (("photos/{}/{}.png", portrait), ("sounds/{}/{}.mp3", speech)):
             path = tmp_path / name.format(member, take)

@@ -28,8 +28,9 @@ def test_only_a_local_session_may_go_without_a_shared_folder():
         return SimpleNamespace(sparkContext=context, conf={})
 
     assert scratch.shared_root(session("local[2]")).startswith("file:///")
-    with pytest.raises(StorageError, match="spark.checkpoint.dir"):
-        scratch.shared_root(session("yarn"))
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(StorageError, match="spark.checkpoint.dir"):
+            scratch.shared_root(session(master))
 
 
 def test_only_a_table_is_ever_replaced(spark, tmp_path):
@@ -61,4 +62,5 @@ def test_only_small_inputs_are_spread(spark):
     assert sizing.idle_core_partitions(spark.range(10), 1024) is None
     assert sizing.idle_core_partitions(spark.range(10**5), 1024) == cores
     assert sizing.idle_core_partitions(spark.range(10**10), 1024) is None
+    assert sizing.idle_core_partitions(spark.range(10**5).repartition(2, "id"), 1024) is None
     assert sizing.fits_broadcast(spark.range(10)) and not sizing.fits_broadcast(spark.range(10**10))
