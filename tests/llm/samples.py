@@ -1,4 +1,4 @@
-"""Made-up rows and plain reference algorithms for the tests of the corpus operators."""
+"""Made-up rows and plain algorithms for the tests of the corpus operators."""
 
 from __future__ import annotations
 
