@@ -18,6 +18,7 @@ from functools import partial
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from featurefuse.functions.columns import named
 from featurefuse.models.mllib import ForestLearner, ForestModel, load_forest
 from featurefuse.operators.encoding import LABEL, class_weights
 from featurefuse.operators.joins import balanced_join
+from featurefuse.operators.rowwise import map_rows
 from featurefuse.runtime import files
 from featurefuse.runtime.concurrency import run_together
 from featurefuse.runtime.scratch import local_table
@@ -36,7 +38,7 @@ from featurefuse.runtime.scratch import local_table
 Edges = list[list[float]]
 
 _MANIFEST = "model.json"
-_VALUES_PER_PARTITION = 2**26
+_VALUES_PER_PARTITION = 2**25
 _HISTOGRAM_MB = 64
 
 
@@ -104,8 +106,8 @@ class Forest:
         A tie goes to the lowest label. With ``truth``, ``p_true`` is the probability of the label
         in that column: 0 if it was never trained, and null if it is null.
         """
-        labels, all_votes = _constant(self.labels, "array<string>"), series.total(F.col("_votes"))
-        most_votes = F.array_max("_votes")
+        labels = F.from_json(F.lit(json.dumps(self.labels)), "array<string>")
+        most_votes, all_votes = F.array_max("_votes"), series.total(F.col("_votes"))
         winner = F.element_at(labels, F.array_position("_votes", most_votes).cast("int"))
         results = [winner.alias("predicted"), (most_votes / all_votes).alias("confidence")]
         if truth:
@@ -161,11 +163,6 @@ def _ballot(index: int) -> str:
     return f"_votes_{index}"
 
 
-def _constant(values: list, data_type: str) -> Column:
-    """Make an array literal in one step; ``lit`` calls into the JVM for each element."""
-    return F.from_json(F.lit(json.dumps(values)), data_type)
-
-
 def _find_edges(keyed: DataFrame, n_rows: int, settings: ForestSettings) -> Edges:
     """Return the values that part each feature's ranges."""
     sample = keyed.where(F.col("key") % math.ceil(n_rows / settings.edge_rows) == 0)
@@ -178,12 +175,12 @@ def _binned(df: DataFrame, edges: Edges | None) -> DataFrame:
     """Replace every feature by the number of its range."""
     if not edges:
         return df
-    bins = F.zip_with(
-        "features",
-        _constant(edges, "array<array<double>>"),
-        lambda value, own: F.aggregate(own, F.lit(0), lambda n, e: n + (value > e).cast("int")),
-    )
-    return df.withColumn("features", bins.cast("array<short>"))
+    steps = np.array(edges).T.copy()
+
+    def place(values: np.ndarray) -> list[tuple]:
+        return [((values > steps).sum(axis=0, dtype=np.int16),)]
+
+    return map_rows(df, ["features"], place, {"features": pa.list_(pa.int16())}, ["features"])
 
 
 def _as_vectors(df: DataFrame) -> DataFrame:

@@ -62,14 +62,14 @@ FACE = Recogniser(
     width=pixels.FEATURE_SIZE,
     vector=lambda: F.col("features"),
     extract=images.features,
-    settings=ForestSettings(trees=300, max_depth=11, max_bins=4, groves=8, edge_rows=1000),
+    settings=ForestSettings(trees=300, max_depth=10, max_bins=3, groves=4, edge_rows=1000),
 )
 VOICE = Recogniser(
     name="voice_verification",
     width=len(audio.FEATURE_NAMES),
     vector=audio.feature_vector,
     extract=audio.features,
-    settings=ForestSettings(trees=300, max_depth=11, max_bins=12, groves=6),
+    settings=ForestSettings(trees=300, max_depth=10, max_bins=8, groves=6),
 )
 
 
