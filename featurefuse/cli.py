@@ -137,7 +137,7 @@ def _profile(spark: SparkSession, args: Namespace) -> None:
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge profiles with purchases into a cleaned table with calendar features."""
     merged = features.build_customer_features(
-        *_customer_tables(spark, args), args.out, args.key, args.date_format, args.as_csv
+        *_customer_tables(spark, args), args.out, args.key, args.date_formats, args.as_csv
     )
     print(f"{merged.count()} merged rows")
 

@@ -47,6 +47,15 @@ def test_the_steps_chain_through_csv_exports(spark, tiny_dir, tmp_path):
         run("merge", **raw, out=merged),
         run("image-features", photos=photos, out=tmp_path / "image", export_csv=faces),
         run("audio-features", recordings=recordings, out=tmp_path / "audio", export_csv=voices),
+        run("refresh-audio", recordings=recordings, out=tmp_path / "store", buckets=2),
+        run(
+            "drift",
+            image_features=tmp_path / "image",
+            audio_features=tmp_path / "audio",
+            frames=table_path(tiny_dir, "face_captures"),
+            clips=table_path(tiny_dir, "voice_captures"),
+            out=tmp_path / "drift",
+        ),
         run("check-audio", audio_features=tmp_path / "audio", out=tmp_path / "check"),
         run(
             "fuse",

@@ -35,7 +35,8 @@ def test_null_and_nan_make_the_same_duplicate(table):
 
 
 def test_a_preview_shows_the_lowest_rows(table):
-    assert_rows(profiling.preview(table("x int", [(None,), (3,), (1,), (2,)]), 2), [(1,), (2,)])
+    first = profiling.preview(table("x int", [(None,), (30,), (10,), (20,)]), 2)
+    assert_rows(first.select("position", "x"), [(1, 10), (2, 20)])
 
 
 def test_a_constant_column(table):
