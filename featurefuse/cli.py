@@ -69,6 +69,7 @@ _SETTINGS = {
     "--modified-before": {"help": "leave files modified from this UTC time on for a later run"},
     "--resume": {"action": "store_true", "help": "keep the tables that the last run finished"},
     "--max-depth": {"type": int, "help": "the levels of a tree: more is slower and more accurate"},
+    "--rows-per-class": {"type": int, "help": "sample larger classes down to this; 0 takes all"},
     "--partitions": {"type": int, "help": "how many tasks share a model's training rows"},
     "--threshold": {"type": float, "default": DEFAULT_THRESHOLD, "help": "the default confidence"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
@@ -76,7 +77,7 @@ _SETTINGS = {
 _CSV = "--profiles-schema --purchases-schema --single-line --quarantine"
 _RAW_TABLES = f"--profiles --purchases {_CSV}"
 _DECODERS = "--image-decoder --audio-decoder"
-_TRAINING = "--target --max-depth --partitions"
+_TRAINING = "--target --max-depth --rows-per-class --partitions"
 _SIGN_IN = f"--frames --clips --workspace --out --threshold {_DECODERS}"
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {}
 

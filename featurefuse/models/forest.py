@@ -1,7 +1,7 @@
 """A class-balanced MLlib random forest with named labels.
 
-Every tree draws from all training rows and all features, under one weight per class. A fit depends
-only on the rows and the settings, not on their order or on the size of the cluster.
+Every tree draws from the same training rows and all features, under one weight per class. A fit
+depends only on the rows and the settings, not on their order or on the size of the cluster.
 
 In MLlib every partition sends a histogram for every open node, so cutting the rows finer than their
 size demands makes deep trees no faster. Spare cores are used by growing the trees in *groves*
@@ -31,9 +31,10 @@ from featurefuse.models.mllib import ForestLearner, ForestModel, load_forest
 from featurefuse.operators.encoding import LABEL, class_weights
 from featurefuse.operators.joins import balanced_join
 from featurefuse.operators.rowwise import map_rows
+from featurefuse.operators.splits import CLASS_ROWS, class_sizes
 from featurefuse.runtime import files
 from featurefuse.runtime.concurrency import run_together
-from featurefuse.runtime.scratch import local_table
+from featurefuse.runtime.scratch import local_table, pin
 
 Edges = list[list[float]]
 
@@ -52,6 +53,8 @@ class ForestSettings:
         max_bins: Into how many equally filled ranges a feature is cut when looking for splits.
         split_features: How many features a split chooses from, as MLlib names it.
         groves: Among how many MLlib forests the trees are shared.
+        rows_per_class: If set, a class with more rows is learned from a uniform sample of about so
+            many, which bounds the cost of a fit. Smaller classes stay whole.
         edge_rows: If set, the ranges are found once for all groves, from a sample of about so many
             rows. Otherwise MLlib samples 10,000 per grove, which is slow for very wide arrays.
         partitions: How many tasks share the training rows; by default it follows their size.
@@ -62,6 +65,7 @@ class ForestSettings:
     max_bins: int = 32
     split_features: str = "sqrt"
     groves: int = 1
+    rows_per_class: int | None = None
     edge_rows: int | None = None
     partitions: int | None = None
     seed: int = 42
@@ -80,14 +84,15 @@ class Forest:
     def fit(cls, training: DataFrame, width: int, settings: ForestSettings) -> Forest:
         """Learn ``label`` from ``width`` features, with all classes counting equally.
 
-        Rows are dealt to tasks by a hash of all columns, so others should tell copies apart.
+        Rows are sampled and dealt to tasks by a hash of all columns, so others should tell copies
+        apart.
         """
-        spark, classes = training.sparkSession, sorted(class_weights(training).collect())
+        key = F.xxhash64(*map(named, training.columns)).alias("key")
+        keyed = _sample_large_classes(training.select(LABEL, "features", key), settings)
+        spark, classes = training.sparkSession, sorted(class_weights(keyed).collect())
         if not classes:
             raise DataError("Training needs at least one labelled row")
         n_rows = sum(row.class_rows for row in classes)
-        key = F.xxhash64(*map(named, training.columns)).alias("key")
-        keyed = training.select(LABEL, "features", key)
         edges = _find_edges(keyed, n_rows, settings) if settings.edge_rows else None
 
         numbered = [{"index": index, **row.asDict()} for index, row in enumerate(classes)]
@@ -163,6 +168,15 @@ def _ballot(index: int) -> str:
     return f"_votes_{index}"
 
 
+def _sample_large_classes(keyed: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Keep each row with the chance that leaves its class ``rows_per_class`` rows."""
+    if not settings.rows_per_class:
+        return keyed
+    sized = balanced_join(keyed, pin(class_sizes(keyed, LABEL)), LABEL)
+    draw = F.pmod(F.xxhash64("key", F.lit(settings.seed)), F.col(CLASS_ROWS))
+    return sized.where(draw < settings.rows_per_class).drop(CLASS_ROWS)
+
+
 def _find_edges(keyed: DataFrame, n_rows: int, settings: ForestSettings) -> Edges:
     """Return the values that part each feature's ranges."""
     sample = keyed.where(F.col("key") % math.ceil(n_rows / settings.edge_rows) == 0)

@@ -23,7 +23,9 @@ from featurefuse.runtime.sizing import spread
 from featurefuse.sources import tables
 
 NAME = "product_recommendation"
-SETTINGS = ForestSettings(trees=400, max_depth=7, split_features="onethird", groves=8)
+SETTINGS = ForestSettings(
+    trees=400, max_depth=7, split_features="onethird", groves=8, rows_per_class=1000
+)
 # The voice features that stand for a member: loudness, timbre and length.
 VOICE_TRAITS = ("rms_mean", "mfcc_2_mean", "centroid_mean", "duration_sec")
 

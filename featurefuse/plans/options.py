@@ -8,6 +8,8 @@ from dataclasses import dataclass, replace
 from featurefuse.models.forest import ForestSettings
 from featurefuse.operators import audio, gates, images
 
+_FOREST_CHOICES = ("max_depth", "rows_per_class", "partitions")
+
 
 @dataclass(frozen=True)
 class Options:
@@ -21,6 +23,8 @@ class Options:
         audio_decoder: Decodes the recordings that are not PCM WAV.
         threshold: The confidence demanded of an attempt that names none itself.
         max_depth: The depth of all trees, instead of each model's own.
+        rows_per_class: About how many rows of a larger class are learned from, instead of each
+            model's own bound. With 0, all are.
         partitions: How many tasks share a model's training rows.
     """
 
@@ -31,12 +35,13 @@ class Options:
     audio_decoder: audio.Decoder | None = None
     threshold: float = gates.DEFAULT_THRESHOLD
     max_depth: int | None = None
+    rows_per_class: int | None = None
     partitions: int | None = None
 
     def forest(self, settings: ForestSettings) -> ForestSettings:
         """Apply the choices that concern training to a model's own settings."""
-        depth = self.max_depth or settings.max_depth
-        return replace(settings, max_depth=depth, partitions=self.partitions)
+        choices = {name: getattr(self, name) for name in _FOREST_CHOICES}
+        return replace(settings, **{k: v for k, v in choices.items() if v is not None})
 
 
 DEFAULTS = Options()

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from featurefuse.errors import DataError, MissingInputError
-from featurefuse.models.forest import Forest, ForestSettings
+from featurefuse.models import product
+from featurefuse.models.forest import Forest, ForestSettings, _sample_large_classes
 from featurefuse.models.identity import VOICE
+from featurefuse.plans.options import Options
 from tests.comparison import assert_rows, rows_of
 
 SCHEMA = "id int, label string, features array<double>"
@@ -25,7 +27,14 @@ def blobs(count, seed):
     ]
 
 
-@pytest.mark.parametrize("settings", [SETTINGS, replace(SETTINGS, partitions=3, edge_rows=500)])
+@pytest.mark.parametrize(
+    "settings",
+    [
+        SETTINGS,
+        replace(SETTINGS, partitions=3, edge_rows=500),
+        replace(SETTINGS, rows_per_class=200),
+    ],
+)
 def test_held_out_rows_are_recognised_whatever_the_row_order(spark, table, tmp_path, settings):
     training, new = blobs(1500, 0), table(SCHEMA, blobs(200, 1))
     forest = Forest.fit(table(SCHEMA, training), 4, settings)
@@ -43,18 +52,35 @@ def test_held_out_rows_are_recognised_whatever_the_row_order(spark, table, tmp_p
     assert_rows(Forest.load(spark, str(tmp_path)).score(new, "label"), scored, tolerance=0)
 
 
-def test_four_rows_among_very_many_are_still_recognised(spark):
+@pytest.mark.parametrize("rows_per_class", [None, 1000])
+def test_four_rows_among_very_many_are_still_recognised(spark, rows_per_class):
     member = F.when(F.col("id") < 4, 3).otherwise(F.col("id") % 3)
     features = F.array(*[member + F.rand(seed) / 2 for seed in range(9)]).alias("features")
     rows = spark.range(121_000).select("id", member.cast("string").alias("label"), features)
-    forest = Forest.fit(rows, 9, replace(VOICE.settings, trees=20))
+    forest = Forest.fit(rows, 9, replace(VOICE.settings, trees=20, rows_per_class=rows_per_class))
     scored = forest.score(rows.where("id < 4"))
     assert_rows(scored.selectExpr("predicted", "confidence > 0.55"), [("3", True)] * 4)
 
 
-def test_classes_count_equally_where_features_say_nothing(table):
+def test_only_classes_above_the_bound_are_sampled(spark):
+    label = F.when(F.col("id") < 400, "small").when(F.col("id") < 2000, "middling")
+    keyed = spark.range(50_000).select(label.otherwise("huge").alias("label"), F.xxhash64("id"))
+    kept = _sample_large_classes(keyed.toDF("label", "key"), replace(SETTINGS, rows_per_class=400))
+    sizes = dict(rows_of(kept.groupBy("label").count()))
+    assert sizes.pop("small") == 400
+    assert sizes == pytest.approx({"middling": 400, "huge": 400}, rel=0.15)
+
+
+def test_a_caller_can_lift_or_set_the_bound_on_rows():
+    assert Options().forest(product.SETTINGS) == product.SETTINGS
+    assert not Options(rows_per_class=0).forest(product.SETTINGS).rows_per_class
+    assert Options(rows_per_class=50).forest(VOICE.settings).rows_per_class == 50
+
+
+@pytest.mark.parametrize("settings", [SETTINGS, replace(SETTINGS, rows_per_class=300)])
+def test_classes_count_equally_where_features_say_nothing(table, settings):
     rows = table(SCHEMA, [(n, "rare" if n < 100 else "common", [0.0]) for n in range(2000)])
-    scored = Forest.fit(rows, 1, SETTINGS).score(rows.where("id = 0"), "label")
+    scored = Forest.fit(rows, 1, settings).score(rows.where("id = 0"), "label")
     assert scored.first().p_true == pytest.approx(0.5, abs=0.05)
 
 
