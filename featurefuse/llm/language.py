@@ -8,7 +8,7 @@ exclusion; Moffat, 1990). Counts are frozen while scoring, and the shortest code
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +25,8 @@ ORDER = 3
 MAX_ORDER = 6
 MAX_NODES = 2_000_000
 MIN_SCORE = 0.65
+# A language explains a text only if it codes it in fewer bits than the plain bytes take.
+MAX_BITS_PER_BYTE = 8.0
 
 # This byte never occurs in UTF-8, so it can stand for what precedes a text.
 _BEFORE_TEXT = b"\xff"
@@ -141,6 +143,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_computed(on_all_cores(docs), [readable], identify, schema)
 
 
+def is_identified(
+    min_score: float = MIN_SCORE, max_bits_per_byte: float = MAX_BITS_PER_BYTE
+) -> Column:
+    """Tell whether a prediction of :func:`identify_languages` is both clear and plausible.
+
+    The score only compares the learned languages with each other, so it can be high for a text in
+    none of them. Such a text shows in its code length. ``und`` is never identified.
+    """
+    plausible = F.coalesce(F.col("bits_per_byte") < max_bits_per_byte, F.lit(False))
+    return (F.col("score") >= min_score) & plausible
+
+
 def has_letter() -> Column:
     """Tell whether ``text`` holds a letter of any script."""
     return whole_text().rlike(r"\p{L}")

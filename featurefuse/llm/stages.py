@@ -15,7 +15,7 @@ from featurefuse.llm.tables import text_bytes
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without a letter and those that no learned language clearly explains.
+    """Drop texts without a letter, and those that fit several learned languages or none.
 
     Languages are learned from the labelled documents, and the others get the predicted label. If
     there is nothing to learn from, only texts without a letter go. Null and empty texts have none.
@@ -24,7 +24,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: st
     model = language.train_language_model(docs)
     if not model.trees:
         return docs.where(language.has_letter())
-    confident = language.identify_languages(docs, model).where(F.col("score") >= language.MIN_SCORE)
+    confident = language.identify_languages(docs, model).where(language.is_identified())
     return confident.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

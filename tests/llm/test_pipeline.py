@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from featurefuse.llm import bpe, recipe, stages
@@ -18,7 +19,7 @@ def test_planted_documents_meet_their_fate(spark, table, tmp_path):
     # The address is made up for the test.
     texts = [clean, clean, f"{clean} and more", "1234 !!", None, f"ann@example.org {other}"]
     rows = [(doc_id, text, "en", "a", 0) for doc_id, text in enumerate(texts)]
-    rows += [(doc_id, f"short text {doc_id}", None, "b", 0) for doc_id in range(100, 400)]
+    rows += [(n, f"short text {n}", None if n % 7 else "en", "b", 0) for n in range(100, 400)]
     table(DOCUMENTS, rows).write.parquet(str(tmp_path / "documents.parquet"))
 
     result = corpus_pipeline.run(spark, str(tmp_path))
@@ -63,3 +64,16 @@ def test_ambiguous_texts_go_unless_there_is_nothing_to_learn_from(spark, table):
     kept = stages.keep_identified_languages(spark, docs, "")
     assert_rows(kept.distinct(), rows[:2])
     assert_rows(stages.keep_identified_languages(spark, docs.where("lang IS NULL"), ""), rows[2:])
+
+
+def test_texts_in_a_script_that_was_never_learned_go(spark, table):
+    texts = [("en", "children are in the garden"), (None, "in the garden"), (None, "дети в саду")]
+    docs = table(DOCUMENTS, [(n, text, lang, "a", 0) for n, (lang, text) in enumerate(texts)])
+    kept = stages.keep_identified_languages(spark, docs, "")
+    assert_rows(kept.select("doc_id", "lang"), [(0, "en"), (1, "en")])
+
+
+def test_unlabelled_documents_in_learned_languages_stay(spark, data_dir):
+    docs = recipe.documents(spark, data_dir)
+    half_labelled = docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, F.col("lang")))
+    assert stages.keep_identified_languages(spark, half_labelled, "").count() > 0.99 * docs.count()

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from featurefuse.errors import DataError, MissingInputError, StorageError
 from featurefuse.llm import queries, recipe
 from featurefuse.llm.seekable import SeekableReader, SeekableWriter
-from featurefuse.llm.token_store import read_token_store, write_token_store
+from featurefuse.llm.token_store import _write_shard, read_token_store, write_token_store
 from tests.comparison import assert_rows, rows_of
 from tests.llm.samples import ODD_TEXTS, random_words
 
@@ -81,6 +81,28 @@ def test_only_wanted_frames_are_read(spark, table, documents, tokenizer_path, tm
         read_token_store(spark, str(folder)).collect()
 
 
+def test_a_writer_that_dies_half_way_leaves_no_damaged_shard(tmp_path):
+    rows = [(doc_id, np.arange(doc_id, dtype="<u2")) for doc_id in range(1, 200)]
+    shard = tmp_path / "0.zst"
+
+    def write(content):
+        return _write_shard(f"file:{tmp_path}", shard.name, content, 100, 10**6)
+
+    def dying():
+        yield from rows[:150]
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        write(dying())
+    assert not shard.exists()
+
+    lengths, complete = write(iter(rows)), shard.read_bytes()
+    with pytest.raises(InterruptedError):
+        write(dying())
+    assert shard.read_bytes() == complete
+    assert (write(iter(rows)), shard.read_bytes()) == (lengths, complete)
+
+
 def test_odd_rows_are_stored_once_per_id(spark, odd_documents, tokenizer_path, tmp_path):
     write_token_store(odd_documents, str(tmp_path / "store"), tokenizer_path, end_id=2)
     stored = read_token_store(spark, str(tmp_path / "store"))
