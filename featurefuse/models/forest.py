@@ -20,7 +20,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -56,7 +56,7 @@ class ForestSettings:
         rows_per_class: If set, a class with more rows is learned from a uniform sample of about so
             many, which bounds the cost of a fit. Smaller classes stay whole.
         edge_rows: If set, the ranges are found once for all groves, from a sample of about so many
-            rows. Otherwise MLlib samples 10,000 per grove, which is slow for very wide arrays.
+            rows. Otherwise each grove sorts 10,000 values per feature, which is slow for wide rows.
         partitions: How many tasks share the training rows; by default it follows their size.
     """
 

@@ -18,7 +18,7 @@ from featurefuse.plans.layout import FeatureTables, Workspace
 from featurefuse.plans.options import DEFAULTS, Options
 from featurefuse.runtime import files
 from featurefuse.runtime.concurrency import run_together
-from featurefuse.runtime.scratch import local_table
+from featurefuse.runtime.scratch import local_table, temporary_tables
 from featurefuse.sources import inputs, tables
 from featurefuse.sources.reports import METRICS
 
@@ -48,7 +48,10 @@ class Trained:
         sizes = self.rows.agg(
             F.count("*").alias("n_rows"), F.count_distinct(LABEL).alias("n_labels")
         )
-        measured = measure(predictions, self.model.labels)
+        # Every stage of a plan that scores would carry the trees along, so the scores are stored.
+        with temporary_tables(self.rows.sparkSession) as store:
+            scores = store(predictions.select(LABEL, "predicted", "p_true"))
+            measured = measure(scores, self.model.labels)
         return {"model": self.name, **sizes.first().asDict(), **measured}
 
     def report(self) -> DataFrame:
