@@ -21,11 +21,13 @@ SLICE_BYTES = 2 * 1024 * 1024
 _BYTES_PER_SCALAR = 32
 
 
-def slices[Rows: (pa.Array, pa.RecordBatch)](batches: Iterable[Rows]) -> Iterator[Rows]:
-    """Halve batches until each part has at most ``SLICE_BYTES`` or is a single row."""
+def slices[Rows: (pa.Array, pa.RecordBatch)](
+    batches: Iterable[Rows], max_bytes: int = SLICE_BYTES
+) -> Iterator[Rows]:
+    """Halve batches until each part has at most ``max_bytes`` or is a single row."""
     for batch in batches:
-        if len(batch) > 1 and batch.nbytes > SLICE_BYTES:
-            yield from slices([batch[: len(batch) // 2], batch[len(batch) // 2 :]])
+        if len(batch) > 1 and batch.nbytes > max_bytes:
+            yield from slices([batch[: len(batch) // 2], batch[len(batch) // 2 :]], max_bytes)
         elif len(batch):
             yield batch
 
@@ -53,13 +55,15 @@ def with_computed(
     return computed.withColumns({name: F.col(holder)[name] for name in layout.names}).drop(holder)
 
 
-def map_slices(df: DataFrame, compute: Callable[..., Sequence[Any]], schema: str) -> DataFrame:
+def map_slices(
+    df: DataFrame, compute: Callable[..., Sequence[Any]], schema: str, max_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Turn every slice of a table, given as one Arrow array per column, into new columns."""
     layout = StructType.fromDDL(schema)
     arrow_layout = to_arrow_schema(layout)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, max_bytes):
             yield _record_batch(compute(*part.columns), arrow_layout)
 
     ship_package(df.sparkSession)
