@@ -5,11 +5,12 @@ alike:
 
 - A null text is an empty text, and bytes that are not UTF-8 count as U+FFFD. Texts of any length
   are processed whole, so a task needs memory in proportion to the longest one.
-- Operators that look at one row at a time (``pii``, ``language``, ``bpe``, ``token_counts``) give
-  one row for every input row, repeated or without id. They keep all other columns, and replace one
-  that has the name of a column they add.
+- Operators that look at one row at a time (``pii``, ``language``, ``bpe``, ``token_counts``,
+  ``toxicity``) give one row for every input row, repeated or without id. They keep all other
+  columns, and replace one that has the name of a column they add. ``divergence`` counts every row.
 - Operators that relate rows to each other (``minhash``, ``passages``, ``mixing``, ``token_store``,
-  ``similar_vectors``, ``search``) know a row by its id. Rows without an id take no part, and rows
-  that share an id count once (``tables.identified``). Further columns never reach their joins.
+  ``similar_vectors``, ``search``, ``vector_codes``) know a row by its id. Rows without an id take
+  no part, and rows that share an id count once (``tables.identified``). Further columns never reach
+  their joins.
 - An empty table gives an empty result with the usual columns.
 """

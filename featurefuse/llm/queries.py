@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurefuse.llm import (
     bpe,
+    divergence,
     language,
     minhash,
     mixing,
@@ -17,9 +20,12 @@ from featurefuse.llm import (
     similar_vectors,
     token_counts,
     token_store,
+    toxicity,
+    vector_codes,
 )
 from featurefuse.llm.recipe import documents, embeddings, vocabulary_path
 from featurefuse.llm.sketches import Similarity
+from featurefuse.llm.vectors import quantize
 from featurefuse.runtime.scratch import new_folder
 
 
@@ -51,7 +57,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five best integer inner products of every vector whose id is divisible by 50."""
-    vector = search.quantize(F.col("embedding"), scale=256).alias("vector")
+    vector = quantize(F.col("embedding"), scale=256).alias("vector")
     vectors = embeddings(spark, data_dir).select("vec_id", vector)
     return search.top_k_search(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
@@ -172,3 +178,77 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train_language_model(docs.where("NOT held_out"))
     predicted = language.identify_languages(docs, model)
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every vector to four bytes, and say what that loses for it and for its label."""
+    vector = quantize(F.col("embedding"), scale=1024).alias("vector")
+    vectors = embeddings(spark, data_dir).select("vec_id", vector, "label")
+    books = vector_codes.train_codebooks(vectors, parts=4, entries=256, rounds=4)
+    coded = vector_codes.encode_vectors(vectors, books).drop("vector")
+    listed = ",".join(map(str, books.entries.ravel().tolist()))
+    return vector_codes.with_label_errors(coded).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank, for each source of each language, the other sources and its 200 most typical terms."""
+    docs = documents(spark, data_dir)
+    return divergence.audit_sources(docs, min_documents=3, smoothing=1, top_terms=200)
+
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS (
+    SELECT doc_id, lang, source,
+        unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), kept AS (
+    SELECT lang, term, count(*) AS n FROM uses GROUP BY 1, 2 HAVING count(DISTINCT doc_id) >= 3
+), lang_shares AS (
+    SELECT lang, term, 1 + 1000000000 * (n + 1) // sum(n + 1) OVER (PARTITION BY lang) AS q
+    FROM kept
+), sources AS (
+    SELECT DISTINCT lang, source FROM texts
+), counts AS (
+    SELECT lang, source, term, q, count(doc_id) AS n
+    FROM sources JOIN lang_shares USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY ALL
+), shares AS (
+    SELECT *, 1 + 1000000000 * (n + 1) // sum(n + 1) OVER (PARTITION BY lang, source) AS p
+    FROM counts
+), gaps AS (
+    SELECT lang, a.source, 'pair' AS part, b.source AS item, 0 AS gap
+    FROM sources a JOIN sources b USING (lang) WHERE a.source <> b.source
+    UNION ALL SELECT lang, a.source, 'pair', b.source, (a.p - b.p) * (a.p - b.p) // b.p
+    FROM shares a JOIN shares b USING (lang, term) WHERE a.source <> b.source
+    UNION ALL SELECT lang, source, 'term', term, (p - q) * (p - q) // q
+    FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, sum(gap)::BIGINT AS value,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY sum(gap) DESC, item)::INT AS rank
+FROM gaps GROUP BY lang, source, part, item
+QUALIFY part = 'pair' OR rank <= 200
+"""
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, without having seen the labels of a fifth of them."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    docs = documents(spark, data_dir)
+    model = toxicity.train_toxicity_model(docs, recipe.labels(spark, data_dir).where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.to_json(F.struct("vote", "terms", "neighbours")).alias("evidence"),
+    )

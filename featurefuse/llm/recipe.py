@@ -31,6 +31,11 @@ def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "embeddings"))
 
 
+def labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read what is known about some documents of a data folder: ``doc_id`` and ``toxic``."""
+    return read_table(spark, table_path(data_dir, "labels"))
+
+
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """Locate a vocabulary file in ``folder``, or else in the one that TOKENIZER_DIR names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

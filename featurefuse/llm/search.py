@@ -11,27 +11,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from featurefuse.llm.tables import identified
 from featurefuse.llm.tiles import all_blocks, block_of
+from featurefuse.llm.vectors import complete_vectors, padded
 from featurefuse.runtime.shipping import ship_package
 
 SHARD_ROWS = 8192
 BLOCK_ROWS = 8192
 
 _QUERIES_PER_READING = 128
-# Below this squared length, no inner product overflows a long.
-_MAX_SQUARED_LENGTH = 2.0**62
-_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
-
-
-def quantize(embedding: Column, scale: int = 256) -> Column:
-    """Turn each component x into floor(scale * x). One that is not finite becomes null."""
-    return F.transform(
-        embedding.cast("array<double>"), lambda x: F.when(F.abs(x) < math.inf, F.floor(scale * x))
-    )
+# A score above or below the range of a long is 0, with 1 or -1 as its overflow.
+_HITS = pa.schema(dict.fromkeys(["query_id", "vec_id", "score", "overflow"], pa.int64()))
 
 
 def top_k_search(
@@ -47,12 +40,14 @@ def top_k_search(
     Both tables have ``vec_id`` and an integer array ``vector``, one per id. The score is the inner
     product, with a shorter vector padded by zeros. Ties go to the smaller id, and a query gets all
     rows if there are fewer than ``k``. With ``exclude_self`` it never finds its own id. Vectors
-    that are null, hold a null or have a norm of 2**31 or more take no part.
+    that are null or hold a null take no part. Scores are exact at any size, and the job stops only
+    if one that it has to return does not fit a long.
 
     Rows without an id are left out, rows that share one count once, other columns are ignored,
     and an empty table gives no rows.
     """
-    vectors, queries = _usable(vectors), _usable(queries).toDF("query_id", "query")
+    vectors = complete_vectors(vectors).select("vec_id", "vector")
+    queries = complete_vectors(queries).selectExpr("vec_id AS query_id", "vector AS query")
     shards = F.lit(max(1, math.ceil(vectors.count() / shard_rows)))
     blocks = F.lit(max(1, math.ceil(queries.count() / block_rows)))
     sharded = vectors.withColumn("shard", block_of("vec_id", shards))
@@ -64,11 +59,14 @@ def top_k_search(
         return pa.Table.from_batches(_search_shard(shard, block, k + exclude_self), _HITS)
 
     ship_package(vectors.sparkSession)
-    hits = left.cogroup(right).applyInArrow(search, "query_id long, vec_id long, score long")
+    hits = left.cogroup(right).applyInArrow(search, from_arrow_schema(_HITS))
     if exclude_self:
         hits = hits.where("query_id != vec_id")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    order = Window.partitionBy("query_id").orderBy(F.desc("overflow"), F.desc("score"), "vec_id")
+    best = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    message = F.format_string("The score of %d for %d does not fit a long", "vec_id", "query_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(message))
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 class SortedLists:
@@ -108,13 +106,6 @@ class SortedLists:
         return best, read
 
 
-def _usable(df: DataFrame) -> DataFrame:
-    vector = F.col("vector").cast("array<long>")
-    squared_length = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = identified(df, "vec_id").where(squared_length < _MAX_SQUARED_LENGTH)
-    return usable.select("vec_id", vector)
-
-
 def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
     if not shard.num_rows or not block.num_rows:
         return
@@ -125,23 +116,17 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> Iterator[pa.Recor
     for start in range(0, len(weights), _QUERIES_PER_READING):
         part = slice(start, start + _QUERIES_PER_READING)
         best, _ = lists.best_rows(weights[part], k)
-        scores = (matrix[best] * weights[part, None]).sum(axis=2).astype(np.int64)
-        columns = [query_ids[part].repeat(k), ids[best].ravel(), scores.ravel()]
+        scores = (matrix[best] * weights[part, None]).sum(axis=2).ravel()
+        overflow = (scores >= 2**63).astype(np.int64) - (scores < -(2**63))
+        fitting = np.where(overflow, 0, scores).astype(np.int64)
+        columns = [query_ids[part].repeat(k), ids[best].ravel(), fitting, overflow]
         yield pa.record_batch(columns, schema=_HITS)
 
 
 def _exact_matrices(vectors: pa.ChunkedArray, queries: pa.ChunkedArray) -> list[np.ndarray]:
     """Lay both sides out as doubles if every bound is exact in them, or else as Python integers."""
-    matrix, weights = _padded(vectors), _padded(queries)
+    matrix, weights = padded(vectors.combine_chunks()), padded(queries.combine_chunks())
     width = min(matrix.shape[1], weights.shape[1])
-    largest = int(np.abs(matrix).max()) * int(np.abs(weights).max()) * width * len(matrix)
-    exact = float if largest < 2**52 else object
+    sizes = (max(int(side.max()), -int(side.min())) for side in (matrix, weights))
+    exact = float if math.prod(sizes) * width * len(matrix) < 2**52 else object
     return [side[:, :width].astype(exact) for side in (matrix, weights)]
-
-
-def _padded(column: pa.ChunkedArray) -> np.ndarray:
-    vectors = column.combine_chunks()
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(1, lengths.max())), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix

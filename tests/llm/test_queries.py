@@ -14,6 +14,7 @@ STATEMENTS = {
     queries.nearest_vectors: queries.NEAREST_VECTORS_SQL,
     queries.document_groups: queries.DOCUMENT_GROUPS_SQL,
     queries.vector_groups: queries.VECTOR_GROUPS_SQL,
+    queries.source_divergence: queries.SOURCE_DIVERGENCE_SQL,
 }
 
 

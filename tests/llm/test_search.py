@@ -4,9 +4,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from featurefuse.llm import search
+from featurefuse.llm import queries, search
+from featurefuse.llm.vectors import quantize
 from tests.comparison import assert_rows
 
 VECTORS = "vec_id long, vector array<long>"
@@ -45,13 +47,31 @@ def test_reading_stops_once_no_outsider_can_qualify():
 @pytest.mark.parametrize("exclude_self", [True, False])
 def test_odd_vectors(table, exclude_self):
     usable = [(1, [2, 3]), (2, [4]), (3, []), (4, [0, 0, 9])]
-    others = [(1, [2, 3]), (None, [9, 9]), (5, None), (6, [1, None]), (7, [2**40, 1])]
+    others = [(1, [2, 3]), (None, [9, 9]), (5, None), (6, [1, None])]
     clashing = dict.fromkeys(["score", "shard", "block", "query_id"], F.lit("mine"))
     vectors = table(VECTORS, usable + others).withColumns(clashing)
     found = search.top_k_search(vectors, vectors, exclude_self=exclude_self)
     assert_rows(found, every_pair(usable, usable, 5, exclude_self))
 
 
+def test_vectors_of_any_norm_take_part(spark, table, tmp_path):
+    rows = [(0, [1.0, 0.0]), (1, [1e7, 0.0]), (2, [0.5, 0.0]), (50, [0.0, 1e7])]
+    stored = table("vec_id long, embedding array<float>", rows)
+    stored.write.parquet(str(tmp_path / "embeddings.parquet"))
+    whole = [(vec_id, [int(256 * x) for x in vector]) for vec_id, vector in rows]
+    assert_rows(queries.nearest_vectors(spark, str(tmp_path)), every_pair(whole, whole[::3], 5))
+
+
+def test_only_a_returned_score_must_fit_a_long(table):
+    vectors = [(0, [2**40, 0]), (1, [3, 0]), (2, [-(2**40), 0])]
+    sides = table(VECTORS, vectors), table(VECTORS, vectors[:1])
+    assert_rows(search.top_k_search(*sides, k=1, shard_rows=1), [(0, 1, 1, 3 * 2**40)])
+    with pytest.raises(PySparkException, match="score of 2 for 0 does not fit"):
+        search.top_k_search(*sides, k=2).collect()
+    with pytest.raises(PySparkException, match="does not fit a long"):
+        sides[0].select(quantize(F.col("vector"), 2**30)).collect()
+
+
 def test_an_empty_side_gives_no_rows(table):
     one, none = table(VECTORS, [(1, [1])]), table(VECTORS, [])
     assert all(search.top_k_search(*sides).isEmpty() for sides in [(one, none), (none, one)])
@@ -59,5 +79,5 @@ def test_an_empty_side_gives_no_rows(table):
 
 def test_quantizing_rounds_down_and_marks_what_is_not_finite(table):
     rows = table("embedding array<float>", [([0.5, -0.001, math.nan, -math.inf, None],), (None,)])
-    quantized = rows.select(search.quantize(F.col("embedding")))
+    quantized = rows.select(quantize(F.col("embedding"), 256))
     assert_rows(quantized, [([128, -1, None, None, None],), (None,)])
