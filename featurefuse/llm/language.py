@@ -7,7 +7,6 @@ exclusion; Moffat, 1990). Counts are frozen while scoring, and the shortest code
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -18,12 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurefuse.llm.batches import bounds_of, map_slices, with_computed
-from featurefuse.llm.tables import on_all_cores, text_bytes, whole_text, work_tables
+from featurefuse.llm.tables import on_all_cores, text_bytes, whole_text
+from featurefuse.operators.joins import balanced_join
+from featurefuse.runtime.scratch import pin
 
 UNDETERMINED = "und"
 ORDER = 3
 MAX_ORDER = 6
-MAX_NODES = 2_000_000
+ROWS_PER_LANGUAGE = 1_000_000
 MIN_SCORE = 0.65
 # A language explains a text only if it codes it in fewer bits than the plain bytes take.
 MAX_BITS_PER_BYTE = 8.0
@@ -94,18 +95,18 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, order: int = ORDER, max_nodes: int = MAX_NODES
+    docs: DataFrame, order: int = ORDER, rows_per_language: int = ROWS_PER_LANGUAGE
 ) -> LanguageModel:
-    """Count the byte contexts of all whole texts that have a ``lang``, and freeze them.
+    """Count the byte contexts of the whole texts that have a ``lang``, and freeze them all.
 
-    The model has at most ``max_nodes`` nodes, which bounds what is collected and broadcast. A
-    language with more than its equal share forgets its rarest ones. A label that comes only with
-    null or empty texts is not learned. Repeated rows count again, and no rows give an empty model.
+    A language with more than ``rows_per_language`` rows is learned from a uniform sample of about
+    so many, which bounds its tree. No language's tree depends on another's rows. A label that comes
+    only with null or empty texts is not learned. Repeated rows count again, other columns are
+    ignored, and no rows give an empty model.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {MAX_ORDER}")
-    with work_tables(docs.sparkSession) as store:
-        nodes = _commonest(store(_count_nodes(docs, order)), max_nodes).toArrow()
+    nodes = _count_nodes(_training_texts(docs, rows_per_language), order).toArrow()
     lists = nodes.group_by("lang").aggregate([("node", "list"), ("n", "list")]).sort_by("lang")
     trees = {
         lang.as_py(): ContextTree(own.values.to_numpy(), counts.values.to_numpy())
@@ -160,7 +161,16 @@ def has_letter() -> Column:
     return whole_text().rlike(r"\p{L}")
 
 
-def _count_nodes(docs: DataFrame, order: int) -> DataFrame:
+def _training_texts(docs: DataFrame, rows_per_language: int) -> DataFrame:
+    key = F.xxhash64(text_bytes(), *{"doc_id"}.intersection(docs.columns)).alias("key")
+    labelled = docs.where("lang IS NOT NULL").select(
+        F.col("lang").cast("string"), text_bytes().alias("text"), key
+    )
+    sized = balanced_join(labelled, pin(labelled.groupBy("lang").count()), "lang", "left")
+    return sized.where(F.pmod("key", "count") < rows_per_language).select("lang", "text")
+
+
+def _count_nodes(labelled: DataFrame, order: int) -> DataFrame:
     """Count the longest grams in tasks; every shorter one is the sum of those that end in it."""
 
     def count(labels: pa.Array, contents: pa.Array) -> list:
@@ -171,7 +181,6 @@ def _count_nodes(docs: DataFrame, order: int) -> DataFrame:
                 langs.append(pa.repeat(lang, len(counts[-1])))
         return [pa.concat_arrays(langs), *pa.concat_arrays(counts).flatten()]
 
-    labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), text_bytes())
     partial = map_slices(on_all_cores(labelled), count, "lang string, gram long, n long")
     longest = partial.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     endings = [F.col("gram") % 256**length + 256**length for length in range(1, order + 2)]
@@ -179,20 +188,6 @@ def _count_nodes(docs: DataFrame, order: int) -> DataFrame:
     return nodes.groupBy("lang", "node").agg(F.sum("n").alias("n"))
 
 
-def _commonest(nodes: DataFrame, max_nodes: int) -> DataFrame:
-    """Drop each language's rarest nodes, a power of two of counts at a time, to fit its share."""
-    band = F.floor(F.log2("n"))
-    bands = nodes.groupBy(band.alias("band"), "lang").count().collect()
-    share = max_nodes // max(1, len({row.lang for row in bands}))
-    held, highest_dropped = Counter(), {}
-    for number, lang, size in sorted(bands, reverse=True):
-        held[lang] += size
-        if held[lang] > share:
-            highest_dropped.setdefault(lang, number)
-    floors = (F.when(F.col("lang") == lang, number) for lang, number in highest_dropped.items())
-    return nodes.where(band > F.coalesce(*floors, F.lit(-1)))
-
-
 def _grams(texts: Sequence[bytes], order: int) -> Iterator[np.ndarray]:
     """Pack every byte of the texts, behind the ``order`` bytes before it, into an integer.
 

@@ -60,15 +60,28 @@ def test_code_lengths_are_those_of_the_textbook_coder(table, monkeypatch, order)
     np.testing.assert_allclose(model.code_lengths([text.encode() for text in texts]), expected)
 
 
-def test_a_pruned_model_keeps_its_bound_and_still_gives_probabilities(table):
-    model = language.train_language_model(table(LABELLED, SENTENCES), max_nodes=150)
+def test_every_context_gives_probabilities(model):
     assert list(model.trees) == ["de", "en", "ru"]
     for tree in model.trees.values():
-        assert len(tree) <= 50
         after_context = (int.from_bytes(b" th") << 8) + np.arange(256)
         assert np.exp2(-tree.code_lengths(after_context, 3)).sum() == pytest.approx(1)
 
 
+def test_further_labels_leave_a_language_unchanged(table, model):
+    others = [(f"x{number}", f"word{number}") for number in range(200)]
+    crowded = language.train_language_model(table(LABELLED, SENTENCES + others))
+    texts = [text.encode() for _, text in SENTENCES]
+    assert len(crowded.trees) == 203
+    np.testing.assert_array_equal(crowded.code_lengths(texts)[:, :3], model.code_lengths(texts))
+
+
+def test_only_a_language_with_too_many_rows_is_sampled(table, model):
+    many = [("zh", chr(0x4E00 + number)) for number in range(1000)]
+    bounded = language.train_language_model(table(LABELLED, SENTENCES + many), rows_per_language=50)
+    assert 100 < len(bounded.trees["zh"]) < 400
+    assert all(len(bounded.trees[lang]) == len(tree) for lang, tree in model.trees.items())
+
+
 def test_the_whole_text_decides(documents, model):
     texts = ["die Kinder " * 50 + "the children " * 500, "дети в саду", "im Garten ist es schön"]
     predicted = language.identify_languages(documents([*texts, "12 + 3 …", "", None]), model)
@@ -99,3 +112,18 @@ def test_the_query_is_accurate_on_documents_it_has_not_seen(spark, data_dir):
     assert sorted(row.doc_id for row in rows) == sorted(truth)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.97
+
+
+def test_the_query_is_the_textbook_coder_and_blind_to_held_out_labels(spark, table, tmp_path):
+    words = [(lang, word) for lang, text in SENTENCES for word in text.split()]
+    is_held_out = [zlib.crc32(b"%d" % doc_id) % 4 == 2 for doc_id in range(len(words))]
+    rows = [(n, "xx" if is_held_out[n] else lang, word) for n, (lang, word) in enumerate(words)]
+    table(f"doc_id long, {LABELLED}", rows).write.parquet(str(tmp_path / "documents.parquet"))
+    training = {name: [row[2] for row in rows if row[1] == name] for name in ("de", "en", "ru")}
+    expected = []
+    for doc_id, _, word in rows:
+        bits = {lang: textbook_bits(own, word, 3) for lang, own in training.items()}
+        best = min(bits, key=bits.get)
+        expected.append((doc_id, best, 1 / sum(2 ** (bits[best] - b) for b in bits.values())))
+    predicted = queries.predicted_languages(spark, str(tmp_path))
+    assert_rows(predicted.select("doc_id", "lang_pred", "score"), expected)
