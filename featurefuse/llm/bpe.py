@@ -15,10 +15,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from featurefuse.errors import DataError
 from featurefuse.llm.batches import with_computed
@@ -56,7 +57,8 @@ def encode_texts(
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Add the bytes ``decoded`` from ``token_ids``. A null list counts as empty.
 
-    The result is null if an id is null or not in the vocabulary.
+    The result is null if an id is null or not in the vocabulary. Every row gives one row, repeated
+    or not, and an empty table gives none. Other columns stay, unless one is named ``decoded``.
     """
     ranks = encoded.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
     return with_computed(
@@ -93,7 +95,8 @@ class Codec:
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self._ranks, self._rank_of_piece = ranks, list(ranks.values())
-        self._split = regex.compile(pattern)
+        # This engine takes the same code points for letters and numbers as tiktoken does.
+        self._split = Split(Regex(pattern), "removed", invert=True)
         self._processor = SentencePieceProcessor(model_proto=serialise_model(ranks))
         self._chunked = ChunkEncoder(self._encode) if pattern == SPLIT_PATTERN else None
         tokens = [None] * (max(self._rank_of_piece) + 1)
@@ -117,8 +120,8 @@ class Codec:
     def _encode(self, texts: list[str]) -> Iterator[list[int]]:
         for text in texts:
             ids = []
-            for match in self._split.finditer(text):
-                pre_token = match[0].encode()
+            for match, _ in self._split.pre_tokenize_str(text):
+                pre_token = match.encode()
                 # A pre-token that is in the vocabulary is one token, even if no merges lead to it.
                 if pre_token in self._ranks:
                     ids.append(self._ranks[pre_token])

@@ -47,7 +47,9 @@ def count_field_tokens(
 ) -> DataFrame:
     """Join the named columns into ``text`` and count its tokens with one section per field.
 
-    A null field is empty. A token that lies wholly within a separator is unassigned.
+    A null field is empty. A token that lies wholly within a separator is unassigned. Every row
+    gives one row, repeated or not, and an empty table gives none. Other columns stay, unless they
+    have the name of an added one.
     """
     parts = [whole_text(name) for name in fields]
     sections = _consecutive(F.array(*map(F.length, parts)), gap=len(separator))

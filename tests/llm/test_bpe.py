@@ -46,6 +46,12 @@ def test_any_texts_are_encoded_as_by_tiktoken(ranks, monkeypatch):
     assert encoded(codec, others) == [expected(text) for text in others]
 
 
+def test_every_code_point_is_classed_as_by_tiktoken(ranks):
+    points = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    texts = ["'s ".join(points[at : at + 4096]) + "'s" for at in range(0, len(points), 4096)]
+    assert encoded(bpe.Codec(ranks), texts) == list(map(by_tiktoken(ranks), texts))
+
+
 def test_another_pattern_gaps_in_the_ranks_and_a_token_without_merges():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"xyz": 900, b"ab": 500, b"bc": 400}
     texts, pattern = ["xyz xyzz abc abab"], r"\S+|\s"
