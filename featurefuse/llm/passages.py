@@ -4,7 +4,7 @@ Every window of ``min_words`` words selects one position, its minimiser: where t
 follow, the head, have the smallest hash. Equal windows select the same spot, so only the suffixes
 at these anchors, about one in eighteen, are kept. Suffixes are dealt into buckets by their head and
 sorted. Neighbours show how far matches reach to the right, and they are then extended to the left.
-The result equals that of comparing all windows, with words compared by their hashes.
+The result equals that of comparing all windows, with words compared by their 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -155,7 +155,7 @@ def _fetch_words(ids: pa.Array, contents: pa.Array, requests: pa.ListArray) -> l
     fields, counts = requests.flatten().flatten(), requests.value_lengths().to_numpy()
     spans, fetched = zip(fields[0].to_numpy(), fields[1].to_numpy()), []
     for text, count in zip(contents.to_pylist(), counts):
-        words = word_hashes(text).astype(np.uint32)
+        words = word_hashes(text)
         fetched += [words[slice(*next(spans))].tobytes() for _ in range(count)]
     return [ids.to_numpy().repeat(counts), *fields, fetched]
 
@@ -168,8 +168,8 @@ def _match_bucket(rows: pa.Table, min_words: int) -> Iterator[pa.RecordBatch]:
     reach = min_words - _head_words(min_words)
     places = positions[:, None] + np.arange(-reach, min_words, dtype=np.int32)
     inside = (places >= starts[:, None]) & (places < ends[:, None])
-    grid = np.zeros(inside.shape, np.uint32)
-    grid[inside] = np.frombuffer(b"".join(rows["words"].to_numpy()), np.uint32)
+    grid = np.zeros(inside.shape, np.uint64)
+    grid[inside] = np.frombuffer(b"".join(rows["words"].to_numpy()), np.uint64)
     selecting = inside[:, : reach + 1] & inside[:, min_words - 1 :]
     repeated, later = _match_windows(grid, selecting, min_words)
 
@@ -204,7 +204,8 @@ def _match_windows(
     for column in range(reach, -1, -1):
         # Each word gained on the left is one word fewer that neighbours must share on the right.
         right_class[suffix_array] = np.cumsum(common_prefixes < min_words - (reach - column))
-        left_class = np.unique(left_class << 32 | grid[:, column], return_inverse=True)[1]
+        word = np.unique(grid[:, column], return_inverse=True)[1]
+        left_class = np.unique(left_class << 32 | word, return_inverse=True)[1]
         rows = np.flatnonzero(selecting[:, column])
         classes = np.unique_all(right_class[rows] << 32 | left_class[rows])
         repeated[rows, column] = classes.counts[classes.inverse_indices] > 1

@@ -8,7 +8,7 @@ import pytest
 from featurefuse.llm.passages import anchors_of, remove_repeated_passages
 from featurefuse.llm.words import word_hashes
 from tests.comparison import assert_rows, rows_of
-from tests.llm.samples import ODD_TEXTS, random_words
+from tests.llm.samples import LONG_TEXT, ODD_TEXTS, random_words
 
 
 def every_window(texts, width):
@@ -64,6 +64,18 @@ def test_spans_count_code_points_and_white_space_does_not_matter(documents):
     assert_rows(remove_repeated_passages(documents(texts), min_words=3), expected)
 
 
+def test_words_that_agree_in_half_their_hash_differ(documents):
+    assert len(set(word_hashes(b"w18676 w34583") % 2**32)) == 1
+    common = " ".join(random_words(random.Random(2), 49))
+    texts = [f"{common} w18676", f"{common} w34583"]
+    assert outcomes(remove_repeated_passages(documents(texts))) == list(every_window(texts, 50))
+
+
+def test_a_repeat_at_the_end_of_a_long_text_is_cut(documents):
+    text = f"{LONG_TEXT} {' '.join(LONG_TEXT.split()[70_000:70_060])}"
+    assert outcomes(remove_repeated_passages(documents([text]))) == [(LONG_TEXT.split(), 120, 60)]
+
+
 def test_few_suffixes_are_kept():
     words = word_hashes(" ".join(random_words(random.Random(1), 90_000)).encode())
     assert anchors_of(words, 50).shape[1] == pytest.approx(90_000 / 18, rel=0.05)
