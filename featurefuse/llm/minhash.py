@@ -8,13 +8,15 @@
 
 Blocks of a large neighbourhood are first linked within themselves and to the hub. Afterwards only
 documents outside its main group meet the other blocks, so a mass of near copies costs linear time
-and still no pair goes unexamined.
+and still no pair goes unexamined. Nor do documents meet that each have so many shingles of their
+own that no two can be linked, which does the same for pages that share a template.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,7 +80,10 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep the document with the smallest id of every group, with all its columns."""
+    """Keep the document with the smallest id of every group, with all its columns, however named.
+
+    Rows without an id go, rows that share one count once, and an empty table gives no rows.
+    """
     kept = near_duplicates(docs, similarity).where("kept").select("doc_id")
     return join_by_id(identified(docs), kept, "left_semi")
 
@@ -148,8 +153,10 @@ def _link(
     roots = connected_components(links, store)
     if crowded.isEmpty():
         return roots
-    across = _screen(_seats_across_blocks(crowded, roots, store), distinct, similarity)
-    seated = join_by_id(fetched.where("tile IS NULL").select("doc_id", "text"), across)
+    crowd = fetched.where("tile IS NULL").select("doc_id", "text")
+    marked = _mark_distinctive(crowded, crowd, similarity)
+    across = _screen(_seats_across_blocks(marked, roots, store), distinct, similarity)
+    seated = join_by_id(crowd, across)
     return connected_components(roots.union(store(_verify(seated, similarity))), store)
 
 
@@ -161,19 +168,62 @@ def _seats_within_blocks(members: DataFrame) -> DataFrame:
     return seat(dealt, "hub", F.col("block"), F.array("block"))
 
 
+def _mark_distinctive(crowded: DataFrame, crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop the documents that no other of the crowd can link with, and mark ``distinctive`` ones.
+
+    The shingles that only one document of a pair has add to their union alone. If a document's own
+    would keep it below the threshold when counted twice, it cannot link with another such document.
+    """
+
+    def count(ids: pa.Array, contents: pa.Array) -> list:
+        sets = [similarity.shingles(text) for text in contents.to_pylist()]
+        sizes = np.array([len(shingles) for shingles in sets])
+        values, first, _, holders = np.unique_all(np.concatenate(sets))
+        rows = np.arange(len(sets)).repeat(sizes)[first]
+        return [values, holders, ids.take(rows), sizes[rows]]
+
+    partial = map_slices(crowd, count, "value long, holders long, doc_id long, n_shingles long")
+    counted = partial.groupBy("value").agg(
+        F.sum("holders").alias("holders"), *(F.min(c).alias(c) for c in ("doc_id", "n_shingles"))
+    )
+    own = counted.where("holders = 1").groupBy("doc_id", "n_shingles").count()
+    size, shared = F.col("n_shingles"), F.col("n_shingles") - F.col("count")
+    hopeless, distinctive = (
+        similarity.reached(shared, union).eqNullSafe(False) for union in (size, 2 * size - shared)
+    )
+    linkable = join_by_id(crowded, own, "left").where(~hopeless)
+    return linkable.select(*crowded.columns, distinctive.alias("distinctive"))
+
+
 def _seats_across_blocks(crowded: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
-    """Let the documents outside a neighbourhood's largest group meet all of its documents."""
+    """Let all documents of a neighbourhood meet, but for two of its largest group or of its rim.
+
+    The rim is the distinctive documents outside that group. Blocks are numbered from those of the
+    other documents, through those of the group, to those of the rim.
+    """
     labelled = crowded.join(roots.toDF("doc_id", "root"), "doc_id", "left")
     grouped = store(labelled.withColumn("group", F.coalesce("root", "doc_id")))
     largest = F.max_by("group", F.struct("count", "group")).alias("main")
     sided = grouped.join(summary(grouped.groupBy("hub", "group").count(), "hub", largest), "hub")
-    apart, outer, inner = F.col("group") != F.col("main"), F.col("outer"), F.col("inner")
-    sized = with_summary(
-        sided, "hub", _blocks_for(apart).alias("outer"), _blocks_for(~apart).alias("inner")
+    apart = F.col("group") != F.col("main")
+    on_rim, is_other = apart & F.col("distinctive"), apart & ~F.col("distinctive")
+    kinds = {"others": is_other, "inner": ~apart, "rim": on_rim}
+    sized = with_summary(sided, "hub", *(_blocks_for(kinds[name]).alias(name) for name in kinds))
+    others, inner, rim = map(F.col, kinds)
+    block = (
+        F.when(is_other, block_of("doc_id", others))
+        .when(on_rim, others + inner + block_of("doc_id", rim))
+        .otherwise(others + block_of("doc_id", inner))
     )
-    block = F.when(apart, block_of("doc_id", outer)).otherwise(outer + block_of("doc_id", inner))
-    partners = all_blocks(F.when(apart, outer + inner).otherwise(outer))
-    return seat(sized.where(outer > 0), "hub", block, partners)
+    partners = F.concat(
+        _block_range(F.lit(0), F.when(apart, others + inner).otherwise(others)),
+        _block_range(others + inner, F.when(on_rim, 0).otherwise(rim)),
+    )
+    return seat(sized, "hub", block, partners)
+
+
+def _block_range(first: Column, count: Column) -> Column:
+    return F.when(count > 0, F.sequence(first.cast("long"), first + count - 1)).otherwise(F.array())
 
 
 def _screen(seats: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:

@@ -49,6 +49,25 @@ def test_crowds_chains_and_shared_passages(documents, no_broadcast, width, block
     assert_rows(minhash.near_duplicates(documents(texts), Similarity(width), block_rows), expected)
 
 
+@pytest.mark.parametrize(("template", "own"), [(100, 30), (120, 20)], ids=["0.62", "0.75"])
+def test_templated_pages_cost_linear_work_and_lose_no_link(documents, monkeypatch, template, own):
+    def counting(seats, *arguments, screen=minhash._screen):
+        n_seats[-1] += seats.count()
+        return screen(seats, *arguments)
+
+    monkeypatch.setattr(minhash, "_screen", counting)
+    rng, n_seats = random.Random(own), []
+    common = random_words(rng, template)
+    pages = [common + random_words(rng, own) for _ in range(800)]
+    pages[100:103] = edited(rng, pages[0], 2), edited(rng, pages[99], 3), common + pages[5][-9:]
+    for n_pages in (200, 800):
+        texts = [" ".join(words) for words in pages[:n_pages]]
+        n_seats.append(0)
+        found = minhash.near_duplicates(documents(texts), Similarity(2), block_rows=16)
+        assert_rows(found, all_pairs(dict(enumerate(texts)), 2))
+    assert n_seats[1] <= 5 * n_seats[0]
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_is_folded(documents):
     long = random_words(random.Random(0), 501)
     texts = [" ".join(words) for words in (long, long[:401], long[101:])]
