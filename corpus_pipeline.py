@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from featurefuse.llm import recipe, stages
-from featurefuse.runtime.scratch import materialize
+from featurefuse.runtime.scratch import materialize, temporary_tables
 from featurefuse.runtime.session import build_session
 from featurefuse.sources.tables import write_table
 
@@ -24,12 +25,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder.
 
     Each stage's result is written as Parquet to the cluster's shared folder and read again by the
-    next, so losing an executor never repeats an earlier stage.
+    next, so losing an executor never repeats an earlier stage. It is removed once that one is done.
     """
-    docs = recipe.documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    docs, (last_name, last_stage) = recipe.documents(spark, sf_dir), STAGES[-1]
+    with ExitStack() as input_table:
+        for _, stage in STAGES[:-1]:
+            with ExitStack() as output_table:
+                store = output_table.enter_context(temporary_tables(spark))
+                docs = store(stage(spark, docs, sf_dir))
+                input_table.close()
+                input_table.push(output_table.pop_all())
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
 
 
 def main() -> None:
