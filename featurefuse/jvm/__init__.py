@@ -1,4 +1,4 @@
-"""Column functions for what only the JVM has: its image codecs and Hadoop's file systems.
+"""Functions for what only the JVM has: its image codecs and Hadoop's file systems.
 
 The Java sources beside this file are compiled on first use by Janino, the compiler that Spark ships
 for its own generated code, so no build step or JDK is needed. Janino knows no lambdas or generics.
@@ -13,31 +13,68 @@ from functools import cache
 from importlib import resources
 from typing import Any
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurefuse.runtime import files, scratch
 
-_lock = threading.Lock()
+_lock = threading.RLock()
 _registered: set[tuple[str, str]] = set()
 
 
-def decode_image(spark: SparkSession, content: Column) -> Column:
-    """Decode a PNG or JPEG to ``height``, ``width`` and ``pixels``, or else give an ``error``."""
-    frame = "struct<height: int, width: int, pixels: binary, error: string>"
-    return F.call_function(_register(spark, "DecodeImage", frame), content)
+def decode_image(
+    spark: SparkSession, content: Column, upright: bool, band_pixels: int, band: Column
+) -> Column:
+    """Decode one ``band`` of rows of a PNG or JPEG, or all of them if that is null.
 
+    Gives the whole picture's ``orientation``, ``height``, ``width`` and number of ``bands``, with
+    the ``pixels`` asked for, or else an ``error``.
+    """
+    result = "orientation int, height int, width int, pixels binary, error string, bands int"
+    name = _register(spark, "DecodeImage", result)
+    return F.call_function(name, content, F.lit(upright), F.lit(band_pixels), band)
 
-def list_folder(spark: SparkSession, uri: Column) -> Column:
-    """List all entries of a folder, hidden and empty ones included. A file lists itself."""
-    entries = "array<struct<uri: string, is_folder: boolean, size: long, modified_millis: long>>"
-    return F.call_function(_register(spark, "ListFolder", entries, _hadoop_settings(spark)), uri)
 
+def read_file(spark: SparkSession, uri: Column) -> Column:
+    """Give a file's ``content``, or an ``error`` if it is gone, forbidden or corrupt."""
+    result = "content binary, error string"
+    return F.call_function(_register(spark, "ReadFile", result, _hadoop_settings(spark)), uri)
 
-def read_file(spark: SparkSession, uri: Column, max_bytes: int = 2**31 - 1) -> Column:
-    """Read a file or its beginning, decompressing it if its extension is that of a codec."""
-    name = _register(spark, "ReadFile", "binary", _hadoop_settings(spark))
-    return F.call_function(name, uri, F.lit(max_bytes))
+
+def list_folders(folders: DataFrame) -> DataFrame:
+    """Stream the entries of every ``uri``, hidden and empty ones included. A file lists itself."""
+    entries = "uri string, is_folder boolean, size long, modified_millis long"
+    return _flat_map(folders.select("uri"), "ListFolder", entries)
+
+
+def find_entry(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """Page through a folder until a name matches a regular expression, and return that path."""
+    return _instance(spark, "ListFolder", _hadoop_settings(spark)).find(folder, pattern)
+
+
+def scan_quotes(ranges: DataFrame) -> DataFrame:
+    """Give each byte range of a CSV file its ``exits``: where each quote state leads through it."""
+    arguments = ranges.select("uri", "start", "end", "number")
+    return _flat_map(arguments, "CsvRange$Scan", "uri string, number long, exits array<int>")
+
+
+def cut_records(ranges: DataFrame, piece_bytes: int) -> DataFrame:
+    """Read the records that follow the line ends in each byte range, given its quote ``state``.
+
+    They come as ``body`` in pieces of about ``piece_bytes``, each with the file's ``header``.
+    """
+    arguments = ranges.select("uri", "start", "end", "state", "source_path")
+    pieces = "source_path string, header binary, body binary"
+    return _flat_map(arguments, "CsvRange$Cut", pieces, piece_bytes)
+
+
+def csv_lines_format(spark: SparkSession) -> str:
+    """Name a format that writes finished lines as ``.csv`` parts, under the option ``header``."""
+    _ship(spark, "CsvLines")
+    # Spark looks a format up through the calling thread, but tells only the one that added its jar.
+    added_jars = spark._jsparkSession.sharedState().jarClassLoader()
+    spark._jvm.Thread.currentThread().setContextClassLoader(added_jars)
+    return f"{__name__}.CsvLines"
 
 
 def _hadoop_settings(spark: SparkSession) -> Any:
@@ -46,29 +83,51 @@ def _hadoop_settings(spark: SparkSession) -> Any:
 
 
 def _register(spark: SparkSession, class_name: str, return_type: str, *arguments: Any) -> str:
-    """Send a class to the session's executors, make it a SQL function and return that name."""
+    """Make a class a SQL function of the session, and return that function's name."""
     session, name = spark._jsparkSession, f"featurefuse_{class_name.lower()}"
     with _lock:
         if (session.sessionUUID(), name) not in _registered:
-            compiled, jar = _compile(spark._jvm, class_name)
-            path = scratch.new_folder(spark, class_name) + ".jar"
-            files.write_bytes(spark, path, jar)
-            spark.sql(f"ADD JAR '{files.uri(spark, path)}'")
-            values = spark._jvm.java.util.ArrayList(list(arguments)).toArray()
-            function = compiled.getConstructors()[0].newInstance(values)
+            _ship(spark, class_name)
             data_type = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(return_type)
-            session.udf().register(name, function, data_type)
+            session.udf().register(name, _instance(spark, class_name, *arguments), data_type)
             _registered.add((session.sessionUUID(), name))
     return name
 
 
+def _flat_map(df: DataFrame, class_name: str, schema: str, *arguments: Any) -> DataFrame:
+    """Turn each row into a stream of rows. A SQL function would have to hold them all at once."""
+    spark, sql = df.sparkSession, df.sparkSession._jvm.org.apache.spark.sql
+    _ship(spark, class_name.partition("$")[0])
+    function = _instance(spark, class_name, _hadoop_settings(spark), *arguments)
+    encoder = sql.Encoders.row(sql.types.StructType.fromDDL(schema))
+    return DataFrame(df._jdf.flatMap(function, encoder), spark)
+
+
+def _instance(spark: SparkSession, class_name: str, *arguments: Any) -> Any:
+    with _lock:
+        loader, _ = _compile(spark._jvm, class_name.partition("$")[0])
+    constructor = loader.loadClass(f"{__name__}.{class_name}").getConstructors()[0]
+    return constructor.newInstance(spark._jvm.java.util.ArrayList(list(arguments)).toArray())
+
+
+def _ship(spark: SparkSession, source: str) -> None:
+    """Send a source's classes to the session's executors, once."""
+    key = spark._jsparkSession.sessionUUID(), source
+    with _lock:
+        if key not in _registered:
+            path = scratch.new_folder(spark, source) + ".jar"
+            files.write_bytes(spark, path, _compile(spark._jvm, source)[1])
+            spark.sql(f"ADD JAR '{files.uri(spark, path)}'")
+            _registered.add(key)
+
+
 @cache
-def _compile(jvm: Any, class_name: str) -> tuple[Any, bytes]:
-    """Return a source's class, and a jar that holds it."""
+def _compile(jvm: Any, source: str) -> tuple[Any, bytes]:
+    """Return a loader of a source's classes, and a jar that holds them."""
     compiler = jvm.org.codehaus.janino.SimpleCompiler()
-    compiler.cook(resources.files(__name__).joinpath(f"{class_name}.java").read_text())
+    compiler.cook(resources.files(__name__).joinpath(f"{source}.java").read_text())
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as jar:
         for name, bytecode in compiler.getBytecodes().items():
             jar.writestr(name.replace(".", "/") + ".class", bytecode)
-    return compiler.getClassLoader().loadClass(f"{__name__}.{class_name}"), buffer.getvalue()
+    return compiler.getClassLoader(), buffer.getvalue()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from featurefuse.functions import paths
 from featurefuse.operators.roles import MEMBER
-from featurefuse.sources.corpus import AUDIO, IMAGE, Modality, media_files
+from featurefuse.sources.corpus import AUDIO, IMAGE, Modality, file_size, media_files
 
 PREVIEW_IMAGES = 12
 PREVIEW_RECORDINGS = 6
@@ -22,7 +22,7 @@ def listing(photos: DataFrame, recordings: DataFrame) -> DataFrame:
             "source_path",
             MEMBER,
             paths.extension(F.col("source_path")).alias("extension"),
-            F.length("content").cast("long").alias("n_bytes"),
+            file_size(corpus),
         )
 
     return describe(photos, IMAGE).union(describe(recordings, AUDIO))

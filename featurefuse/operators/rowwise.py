@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from featurefuse.errors import UnreadableMediaError
 from featurefuse.functions.columns import named
 from featurefuse.runtime.shipping import ship_package
+from featurefuse.sources.corpus import with_reasons
 from featurefuse.sources.tables import ERROR
 
 FLOATS, DOUBLES = pa.list_(pa.float32()), pa.list_(pa.float64())
@@ -88,26 +89,25 @@ def map_files(
     it stops the job.
     """
 
-    def run(path: str, content: bytes | None) -> Iterable[tuple]:
+    def run(path: str, content: memoryview | None) -> Iterable[tuple]:
         try:
             if not content:
                 raise UnreadableMediaError("no content")
-            media = decode(content)
+            media = decode(bytes(content))
         except _DAMAGE as error:
             explained = isinstance(error, UnreadableMediaError)
             reason = str(error) if explained else f"damaged: {error!r}"
-            if strict:
-                raise UnreadableMediaError(f"Cannot decode {path}: {reason}") from error
             return [(*[None] * len(outputs), reason)]
         return ((*result, None) for result in expand(path, media))
 
-    return map_rows(
-        files, ["source_path", "content"], run, {**outputs, ERROR: pa.string()}, ["content"]
-    )
+    inputs, results = ["source_path", "content"], {**outputs, ERROR: pa.string()}
+    return with_reasons(map_rows(files, inputs, run, results, ["content"]), strict)
 
 
 def _cells(column: pa.Array) -> Iterator[Any]:
-    """Yield a column's values. Lists come as NumPy views, with null entries as NaN."""
+    """Yield a column's values. Bytes and lists come as views, with null entries as NaN."""
+    if pa.types.is_binary(column.type):
+        return (memoryview(cell.as_buffer()) if cell.is_valid else None for cell in column)
     if not pa.types.is_list(column.type):
         return (cell.as_py() for cell in column)
     values, offsets = column.values.to_numpy(zero_copy_only=False), column.offsets.to_pylist()

@@ -18,7 +18,7 @@ from featurefuse.operators.roles import MEMBER
 from featurefuse.runtime import files, versions
 from featurefuse.runtime.scratch import temporary_tables
 from featurefuse.sources import tables
-from featurefuse.sources.corpus import AUDIO, require_media
+from featurefuse.sources.corpus import AUDIO, decodable, require_media
 
 BUCKETS = 16
 
@@ -54,7 +54,7 @@ def refresh_audio_features(
     spark = recordings.sparkSession
     state = {"buckets": buckets, "slots": []} | versions.current(spark, store)
     numbered = require_media(recordings, AUDIO).withColumn("loaded_in", F.lit(state["version"] + 1))
-    corpus = numbered.select(*_DETAILS, "content")
+    corpus = decodable(numbered, *_DETAILS)
     cutoff = F.lit(modified_before).cast("timestamp_ntz")
     settled = cutoff.isNull() | (F.col("modified_at") < cutoff)
     if not state["version"]:

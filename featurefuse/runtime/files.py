@@ -51,19 +51,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
-    """Count the entries of a folder that match a glob pattern, without fetching their names."""
-    system, location = resolve(spark, child(folder, pattern))
-    return len(system.globStatus(location) or [])
-
-
-def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> None:
-    """Give the part files that Spark has just written to a folder another extension."""
-    system, parts = resolve(spark, child(folder, f"part-*{old}"))
-    for part in system.globStatus(parts):
-        _, renamed = resolve(spark, part.getPath().toString().removesuffix(old) + new)
-        if not system.rename(part.getPath(), renamed):
-            raise StorageError(f"Cannot rename {part.getPath()}")
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a folder of small files to a path that is not in use."""
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    settings = spark._jsc.hadoopConfiguration()
+    if not copy(*resolve(spark, source), *resolve(spark, target), False, False, settings):
+        raise StorageError(f"Cannot copy {source} to {target}")
 
 
 def write_bytes(spark: SparkSession, path: str, payload: bytes) -> None:

@@ -6,7 +6,9 @@ so a stop at any moment leaves the last whole one in force.
 
 from __future__ import annotations
 
-from contextlib import suppress
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -29,5 +31,23 @@ def publish(spark: SparkSession, folder: str, version: int, **details: Any) -> N
     files.write_json(spark, _record_path(folder, version), {"version": version, **details})
 
 
+@contextmanager
+def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Provide a new folder within ``folder``, and publish it if the block ends without an error.
+
+    Earlier versions are left in place, for the jobs that still read them.
+    """
+    version = current(spark, folder)["version"] + 1
+    name = f"v{version}-{uuid.uuid4().hex[:8]}"
+    yield files.child(folder, name)
+    publish(spark, folder, version, name=name)
+
+
+def published(spark: SparkSession, folder: str) -> str:
+    """Return the last folder of :func:`publishing`, or ``folder`` itself if it has no versions."""
+    name = current(spark, folder).get("name")
+    return files.child(folder, name) if name else folder
+
+
 def _record_path(folder: str, version: int) -> str:
     return files.child(folder, f"version-{version % 2}.json")

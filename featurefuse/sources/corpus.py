@@ -22,7 +22,11 @@ from featurefuse.runtime.scratch import local_table, materialize
 from featurefuse.runtime.sizing import shuffle_tasks
 from featurefuse.sources import tables
 
+# The further columns of a collection that was read from a folder tree.
+SIZE, READ_ERROR = "n_bytes", "read_error"
+
 _FILE_BYTES_PER_TASK = 128 * 1024 * 1024
+_MAX_CELL_BYTES = 2**31 - 2**20
 
 
 @dataclass(frozen=True)
@@ -49,34 +53,71 @@ def read_files(spark: SparkSession, location: str) -> DataFrame:
 def list_tree(spark: SparkSession, location: str) -> DataFrame:
     """List every file below a location: ``source_path``, ``modified_at``, ``uri`` and ``size``.
 
-    Executors list the folders of one level at a time. Spark's file sources would leave out empty
-    files and all names that start with a dot or an underscore, as those of many cameras do.
+    Executors page through the folders of one level at a time, and open no file. Spark's file
+    sources would leave out empty files and all names that start with a dot or an underscore, as
+    those of many cameras do.
     """
     folders = local_table(spark, [{"uri": files.absolute(spark, location)}], "uri string")
     levels = []
     while count := folders.count():
         shared = folders.repartition(min(count, shuffle_tasks(spark)))
-        entries = shared.select(F.inline(jvm.list_folder(spark, F.col("uri"))))
-        levels.append(materialize(entries, "listing"))
+        levels.append(materialize(jvm.list_folders(shared), "listing"))
         folders = levels[-1].where("is_folder")
     modified = F.convert_timezone(None, F.lit("UTC"), F.timestamp_millis("modified_millis"))
     found = reduce(DataFrame.union, levels).where("NOT is_folder")
-    path = path_in_tree(spark, location, F.col("uri"))
+    path = _path_in_tree(spark, location, F.col("uri"))
     return found.select(path.alias("source_path"), modified.alias("modified_at"), "uri", "size")
 
 
-def path_in_tree(spark: SparkSession, location: str, uri: Column) -> Column:
+def _path_in_tree(spark: SparkSession, location: str, uri: Column) -> Column:
     """Name a file from its tree's top folder on, so that the name survives a move of the tree."""
     return F.substr(uri, F.lit(files.absolute(spark, location).rindex("/") + 2))
 
 
 def with_content(listed: DataFrame) -> DataFrame:
-    """Turn rows of :func:`list_tree` into a table of files. A file is opened only if it is used."""
+    """Turn rows of :func:`list_tree` into a table of files, with their ``n_bytes``.
+
+    A file is opened only if its content is used. One that cannot be read has null content and a
+    ``read_error``.
+    """
     spark = listed.sparkSession
     count, size = listed.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
-    tasks = max(1, min(count, shuffle_tasks(spark)), math.ceil(size / _FILE_BYTES_PER_TASK))
-    content = jvm.read_file(spark, F.col("uri")).alias("content")
-    return listed.repartition(tasks, "uri").select("source_path", "modified_at", content)
+    fits = F.col("size") <= _MAX_CELL_BYTES
+    too_large = F.expr("struct(binary(NULL) AS content, 'exceeds the 2 GB of a cell' AS error)")
+    read = F.when(fits, jvm.read_file(spark, F.col("uri"))).otherwise(too_large)
+    return listed.repartition(reading_tasks(spark, count, size), "uri").select(
+        "source_path",
+        "modified_at",
+        read["content"].alias("content"),
+        F.col("size").alias(SIZE),
+        read["error"].alias(READ_ERROR),
+    )
+
+
+def reading_tasks(spark: SparkSession, count: int, size: int) -> int:
+    """Return how many tasks should share so many files or parts of files, of ``size`` in all."""
+    return max(1, min(count, shuffle_tasks(spark)), math.ceil(size / _FILE_BYTES_PER_TASK))
+
+
+def file_size(corpus: DataFrame) -> Column:
+    """Give each file's ``n_bytes``, from the listing if there was one."""
+    return F.col(SIZE) if SIZE in corpus.columns else F.length("content").cast("long").alias(SIZE)
+
+
+def decodable(corpus: DataFrame, *details: Column | str) -> DataFrame:
+    """Select some details of each file, and what a decoder needs."""
+    return corpus.select(*details, "content", *{READ_ERROR}.intersection(corpus.columns))
+
+
+def with_reasons(decoded: DataFrame, strict: bool) -> DataFrame:
+    """Let a decoder's ``error`` say if the file could not be read. If ``strict``, stop on any."""
+    if READ_ERROR in decoded.columns:
+        reason = F.coalesce(READ_ERROR, tables.ERROR)
+        decoded = decoded.withColumn(tables.ERROR, reason).drop(READ_ERROR)
+    if not strict:
+        return decoded
+    message = F.format_string("Cannot decode %s: %s", "source_path", tables.ERROR)
+    return decoded.where(F.assert_true(F.isnull(tables.ERROR), message).isNull())
 
 
 def media_files(corpus: DataFrame, modality: Modality) -> DataFrame:

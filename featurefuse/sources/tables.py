@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
+from featurefuse import jvm
 from featurefuse.errors import StorageError
 from featurefuse.runtime import files
 from featurefuse.runtime.session import set_default
@@ -21,7 +22,7 @@ STREAM_BATCH_BYTES = 256 * 1024**3
 
 # The partition column of a table that was written together with the rows its job set aside.
 _TRIAGE = "triage"
-_TABLE_ENTRIES = f"{{part-*,{_TRIAGE}=*,_SUCCESS,_temporary,.*.crc}}"
+_FOREIGN_ENTRY = rf"(?!(part-.*|{_TRIAGE}=.*|_SUCCESS|_temporary|\..*\.crc)\z).*"
 # Rows with media or vectors are large. Small row groups bound the memory of writers and readers.
 _BULKY_ROW_OPTIONS = {
     "parquet.block.size": 8 * 1024 * 1024,
@@ -81,9 +82,10 @@ def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
     """Tell a Parquet table from a folder of other files."""
-    return path.rstrip("/").endswith(".parquet") or any(
-        files.count_matches(spark, path, pattern) for pattern in ("*.parquet", "*=*/*.parquet")
-    )
+    entry = path.rstrip("/")
+    while entry and not entry.endswith(".parquet") and not files.is_file(spark, entry):
+        entry = files.exists(spark, entry) and jvm.find_entry(spark, entry, r".*\.parquet|.*=.*")
+    return bool(entry) and entry.endswith(".parquet")
 
 
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
@@ -91,8 +93,7 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     spark = df.sparkSession
     if not files.exists(spark, path):
         return df.write
-    entries = files.count_matches(spark, path, "*")
-    if files.is_file(spark, path) or entries > files.count_matches(spark, path, _TABLE_ENTRIES):
+    if files.is_file(spark, path) or jvm.find_entry(spark, path, _FOREIGN_ENTRY):
         raise StorageError(f"Will not replace {path}: it holds something other than a Spark table")
     folder = re.sub("^[^/]*:(//[^/]*)?", "", files.absolute(spark, path)) + "/"
     if any(unquote(urlsplit(source).path).startswith(folder) for source in df.inputFiles()):
@@ -102,11 +103,12 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table, replacing an earlier one, and return the stored rows."""
-    _parquet_writer(df, path).parquet(path)
+    parquet_writer(df, path).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _parquet_writer(df: DataFrame, path: str) -> DataFrameWriter:
+def parquet_writer(df: DataFrame, path: str) -> DataFrameWriter:
+    """Return a :func:`replacing` writer with row groups that suit the size of the table's rows."""
     bulky = any(isinstance(field.dataType, (ArrayType, BinaryType)) for field in df.schema)
     return replacing(df, path).options(**_BULKY_ROW_OPTIONS if bulky else {})
 
@@ -135,7 +137,7 @@ def write_with_rejects(
     set_default(spark, "spark.sql.maxConcurrentOutputFileWriters", "3")
     outcome = F.when(F.isnull(ERROR), "accepted").otherwise("rejected")
     marked = df.withColumn(_TRIAGE, outcome)
-    _parquet_writer(marked, path).parquet(path, partitionBy=_TRIAGE)
+    parquet_writer(marked, path).parquet(path, partitionBy=_TRIAGE)
     good = files.child(path, f"{_TRIAGE}=accepted")
     if not files.exists(spark, good):
         df.limit(0).write.parquet(good)
