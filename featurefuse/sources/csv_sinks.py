@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurefuse import jvm
 from featurefuse.errors import SchemaError
-from featurefuse.functions.columns import PARTITION_ROW_BITS
 from featurefuse.functions.delimited import leading_fields, split_fields
-from featurefuse.runtime import files
-from featurefuse.sources import tables
+from featurefuse.sources import csv_ranges, tables
 
 # The header of an exported face feature table: these names, then the prefix and each position.
 LABEL_COLUMNS = ("member_id", "source_path", "augmentation")
 FEATURE_PREFIX = "img_f_"
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_WIDE_LINE_END = "\r\n"
-# Marks an export in which a quoted path holds a line end, so that it cannot be read line by line.
-_MULTILINE_EXTENSION = ".multiline.csv"
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
@@ -32,35 +28,25 @@ def write_wide_csv(features: DataFrame, path: str, size: int) -> None:
     """Write a feature table as CSV with one field for each of its ``size`` vector positions.
 
     Each line is built as one string, because planning thousands of columns costs Spark more than
-    writing them.
+    writing them. The executors commit the parts under their final names.
     """
     header = ",".join([*LABEL_COLUMNS, *(f"{FEATURE_PREFIX}{index}" for index in range(size))])
     labels = F.to_csv(F.struct(*LABEL_COLUMNS), _DIALECT)
-    seen = Observation()
-    watched = features.observe(seen, F.bool_or(labels.contains(_WIDE_LINE_END)).alias("multiline"))
     numbers = F.array_join(F.col("features").cast("array<string>"), ",", "")
-    starts_file = F.monotonically_increasing_id() % 2**PARTITION_ROW_BITS == 0
-    lead = F.when(starts_file, header + _WIDE_LINE_END).otherwise("")
-    lines = watched.select(F.concat(lead, labels, F.lit(","), numbers).alias("line"))
-    tables.replacing(lines, path).option("maxRecordsPerFile", 0).text(path, "none", _WIDE_LINE_END)
-    extension = _MULTILINE_EXTENSION if seen.get["multiline"] else ".csv"
-    files.change_extension(features.sparkSession, path, ".txt", extension)
+    lines = features.select(F.concat(labels, F.lit(","), numbers).alias("line"))
+    csv_lines = jvm.csv_lines_format(features.sparkSession)
+    tables.replacing(lines, path).save(path, csv_lines, header=header, lineSep="\n")
 
 
 def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the layout of :func:`write_wide_csv` into its text columns and ``features``."""
-    files.require(spark, path, "an exported feature table")
-    line = F.col("value")
+    lines = csv_ranges.read_pieces(csv_ranges.list_csv_files(spark, path), piece_bytes=1)
     header_start = ",".join([*LABEL_COLUMNS, FEATURE_PREFIX])
-    header = spark.read.text(path, lineSep="\n").first()
-    if not (header and header.value.startswith(header_start)):
+    if not lines.first().header.decode("utf-8-sig", "replace").startswith(header_start):
         raise SchemaError(f"The header at {path} does not start with {header_start}0")
-    if files.count_matches(spark, path, f"*{_MULTILINE_EXTENSION}"):
-        wide = spark.read.options(**_DIALECT).csv(path, header=True, multiLine=True, lineSep="\n")
-        numbers = F.array(*wide.columns[len(LABEL_COLUMNS) :]).try_cast("array<float>")
-        return wide.select(*LABEL_COLUMNS, numbers.alias("features")).fillna("")
-    line_end = _WIDE_LINE_END if header.value.endswith("\r") else "\n"
-    records = spark.read.text(path, lineSep=line_end).where(~line.startswith(header_start))
+    line = F.col("line")
+    trimmed = F.rtrim(F.col("body").cast("string"), F.lit("\r\n"))
+    records = lines.select(trimmed.alias("line")).where(line != "")
     parted = records.withColumn("labels", leading_fields(line, len(LABEL_COLUMNS))).select(
         split_fields(F.col("labels")).alias("labels"),
         F.split(F.substr(line, F.length("labels") + 2), ",").alias("numbers"),

@@ -1,18 +1,21 @@
 """Reading and writing CSV. All malformed records here are made up for the tests."""
 
+import bz2
 import csv
 import gzip
 import io
+import random
 import re
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from featurefuse.errors import DataError, MissingInputError
 from featurefuse.operators import merging
 from featurefuse.queries import customers, faces, files
-from featurefuse.runtime.session import temporary_settings
-from featurefuse.sources import csv_exports, csv_sinks, inputs, schemas
+from featurefuse.runtime.concurrency import run_together
+from featurefuse.sources import csv_exports, csv_ranges, csv_sinks, inputs, schemas
 from featurefuse.sources.tables import load
 from tests.comparison import assert_rows, rows_of
 
@@ -44,7 +47,7 @@ def test_every_file_is_read_by_its_own_header_and_misfits_are_quarantined(
         (tmp_path / turned).parent.mkdir(parents=True)
         for path, text in texts.items():
             (tmp_path / path).write_bytes(text.encode())
-        limit = 1000 if form == "small files" else 0
+        limit = 1000 if form == "small files" else 7
         records = csv_exports.records_of_folder(spark, str(tmp_path / "in"), True, limit)
     accepted = csv_exports.read_typed(records, SCHEMA, str(tmp_path / "bad"))
     others = [(turned, 8, None, 1.5), (hidden, 9, None, None)]
@@ -56,11 +59,43 @@ def test_every_file_is_read_by_its_own_header_and_misfits_are_quarantined(
 
 
 def test_many_tasks_share_a_large_file_of_single_lines(spark, tmp_path):
-    (tmp_path / "large.csv").write_text("id\n" + "".join(f"{n}\n" for n in range(5000)))
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        records = csv_exports.records_of_folder(spark, str(tmp_path), False, whole_file_bytes=0)
-        assert records.selectExpr("spark_partition_id()").distinct().count() > 4
-        assert_rows(records.select("fields"), [([str(n)],) for n in range(5000)])
+    (tmp_path / "large.csv").write_text("id\n" + "".join(f'"{n},"\n' for n in range(5000)))
+    records = csv_exports.records_of_folder(spark, str(tmp_path), False, range_bytes=1001).dropna()
+    assert records.selectExpr("spark_partition_id()").distinct().count() == 4
+    assert_rows(records.select("fields"), [([f"{n},"],) for n in range(5000)])
+
+
+@pytest.mark.parametrize("range_bytes", [1, 5, 64])
+def test_any_text_gives_the_same_records_however_it_is_cut(
+    spark, table, tmp_path, monkeypatch, range_bytes
+):
+    monkeypatch.setattr(csv_ranges, "_RANGES_PER_GROUP", 8)
+    rng, symbols = random.Random(range_bytes), [*'""",,\n\r\ufeffaé中', "\r\n", '""', ',"', '"\n']
+    texts = {f"in/{n}.csv": "".join(rng.choices(symbols, k=rng.randrange(90))) for n in range(40)}
+    texts |= {"in/marked.csv": '\ufeff"a\nb"\n\n1', "in/late.csv": "\ufeff\r\n\na\n\ufeff1\n"}
+    texts |= dict.fromkeys(["in/z.csv.gz", "in/z.csv.bz2"], DIRTY)
+    (tmp_path / "in").mkdir()
+    for path, text in texts.items():
+        pack = {"gz": gzip.compress, "bz2": bz2.compress, "csv": bytes}[path.rpartition(".")[2]]
+        (tmp_path / path).write_bytes(pack(text.encode()))
+    whole = table(schemas.TEXT_FILES, [(path, None, text) for path, text in texts.items()])
+    expected = csv_exports.records_of_texts(whole)
+    cut = csv_exports.records_of_folder(spark, str(tmp_path / "in"), range_bytes=range_bytes)
+    assert_rows(cut.dropna(), rows_of(expected.dropna()))
+    headers = "export_path", "header"
+    assert_rows(cut.select(*headers).distinct(), rows_of(expected.select(*headers).distinct()))
+
+
+def test_a_large_file_with_quoted_and_mixed_line_ends_is_shared_among_tasks(spark, tmp_path):
+    note, misfit = "line\r\n" * 40, '"12 pts", Books ,"4"'
+    records = (f'{n},"{note}",1' + ("\n", "\r\n")[n % 2] for n in range(110_000))
+    (tmp_path / "large.csv").write_text(f"id,note,rating\n{''.join(records)}{misfit}", newline="")
+    read = csv_exports.records_of_folder(spark, str(tmp_path / "large.csv"))
+    assert read.dropna().selectExpr("spark_partition_id()").distinct().count() > 1
+    accepted, rejected = csv_exports.parse(read, SCHEMA)
+    totals = accepted.groupBy("note", "rating").agg({"id": "sum"})
+    assert_rows(totals, [(note, 1.0, sum(range(110_000)))])
+    assert_rows(rejected, [("large.csv", misfit, "id", "bad_number")])
 
 
 def test_fields_are_found_by_their_header(table):
@@ -183,6 +218,21 @@ def test_wide_csv_is_plain_csv_and_replaces_itself(spark, table, tmp_path, path)
     assert [(*record[:3], np.float32(record[3:]).tolist()) for record in records] == rows
 
 
+def test_a_stopped_export_commits_no_part(spark, tmp_path):
+    rows = spark.range(0, 40, 1, 4).selectExpr(
+        "'1' AS member_id", "string(id) AS source_path", "'flip' AS augmentation", "id"
+    )
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        failing = rows.selectExpr("*", "array(float(1 / (39 - id))) AS features")
+        csv_sinks.write_wide_csv(failing, str(tmp_path / "stopped"), 1)
+    assert not list(tmp_path.glob("stopped/part-*"))
+    whole = rows.selectExpr("*", "array(float(id)) AS features")
+    run_together(spark, lambda: csv_sinks.write_wide_csv(whole, str(tmp_path / "whole"), 1))
+    parts = list(tmp_path.glob("whole/part-*"))
+    assert [part.suffix for part in parts] == [".csv"] * 4
+    assert all(part.read_text().count("member_id") == 1 for part in parts)
+
+
 def test_exported_face_features_keep_their_values_and_order(spark, tiny_dir):
     expected = [
         (*labels, 8196, sum(values), float(np.dot(values, np.arange(1, 8197))))
