@@ -1,8 +1,13 @@
-"""Transforms and descriptors of one image, a height x width x 3 array of blue-green-red bytes."""
+"""Transforms and descriptors of one image, a height x width x 3 array of blue-green-red bytes.
+
+Numbers wider than a byte exist only for one band of rows at a time, so a large photo needs little
+more memory than its pixels and those of the result.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import cache, lru_cache
 
 import numpy as np
@@ -23,10 +28,20 @@ _CELLS = HOG_SIDE // HOG_CELL
 HISTOGRAM_SIZE = 3 * COLOR_BINS
 FEATURE_SIZE = HISTOGRAM_SIZE + (_CELLS - 1) ** 2 * 4 * HOG_ORIENTATIONS
 
+_BAND_PIXELS = 2**16
+
+
+def _bands(image: np.ndarray) -> Iterator[slice]:
+    rows = math.ceil(_BAND_PIXELS / image.shape[1])
+    return (slice(top, top + rows) for top in range(0, len(image), rows))
+
 
 def luma(image: np.ndarray) -> np.ndarray:
     """Return the brightness of each pixel as a single channel."""
-    return ((image @ LUMA_WEIGHTS + 16384) >> 15).astype(np.uint8)
+    brightness = np.empty(image.shape[:2], np.uint8)
+    for band in _bands(image):
+        brightness[band] = (image[band] @ LUMA_WEIGHTS + 16384) >> 15
+    return brightness
 
 
 def grayscale(image: np.ndarray) -> np.ndarray:
@@ -44,20 +59,26 @@ def rotate(image: np.ndarray, degrees: float = ROTATION_DEGREES) -> np.ndarray:
     height, width, _ = image.shape
     cos, sin = math.cos(math.radians(degrees)), math.sin(math.radians(degrees))
     dx, dy = np.arange(width) - width // 2, np.arange(height)[:, None] - height // 2
-    x, y = width // 2 + dx * cos - dy * sin, height // 2 + dx * sin + dy * cos
-    left, top = np.floor(x), np.floor(y)
-    across, down = x - left, y - top
-
-    framed = np.zeros((3, height + 4, width + 4), np.uint8)
-    framed[:, 2:-2, 2:-2] = image.transpose(2, 0, 1)
-    planes, stride = framed.reshape(3, -1), width + 4
-    corner = ((top.clip(-2, height) + 2) * stride + left.clip(-2, width) + 2).astype(np.intp)
-    upper, lower = (
-        planes.take(start, axis=1) * (1 - across) + planes.take(start + 1, axis=1) * across
-        for start in (corner, corner + stride)
-    )
-    # The margin keeps exact halves rounding up in spite of floating-point error.
-    return (upper * (1 - down) + lower * down + (0.5 + 1e-9)).astype(np.uint8).transpose(1, 2, 0)
+    source, turned = image.reshape(-1, 3), np.empty(image.shape, np.uint8)
+    for band in _bands(image):
+        columns = _either_side(width // 2 + dx * cos - dy[band] * sin, width)
+        rows = _either_side(height // 2 + dx * sin + dy[band] * cos, height)
+        upper, lower = (
+            down * sum(across * source.take(row * width + at, axis=0) for at, across in columns)
+            for row, down in rows
+        )
+        # The margin keeps exact halves rounding up in spite of floating-point error.
+        turned[band] = upper + lower + (0.5 + 1e-9)
+    return turned
+
+
+def _either_side(position: np.ndarray, size: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Return the indices before and after each position, with weights that are 0 off the image."""
+    before, sides = np.floor(position), []
+    for index, weight in ((before, 1 - (position - before)), (before + 1, position - before)):
+        within = index.clip(0, size - 1)
+        sides.append((within.astype(np.intp), (weight * (within == index))[..., None]))
+    return sides
 
 
 @lru_cache(maxsize=256)
@@ -81,8 +102,10 @@ def resize(image: np.ndarray, height: int = HOG_SIDE, width: int = HOG_SIDE) ->
 
 def color_histogram(image: np.ndarray) -> np.ndarray:
     """Return the share of pixels in each brightness bin of blue, then green, then red."""
-    slots = image // (256 // COLOR_BINS) + np.arange(0, HISTOGRAM_SIZE, COLOR_BINS, dtype=np.uint8)
-    counts = np.bincount(slots.ravel(), minlength=HISTOGRAM_SIZE)
+    first_slots, counts = np.arange(0, HISTOGRAM_SIZE, COLOR_BINS, dtype=np.uint8), 0
+    for band in _bands(image):
+        slots = image[band] // (256 // COLOR_BINS) + first_slots
+        counts += np.bincount(slots.ravel(), minlength=HISTOGRAM_SIZE)
     return (counts / (image.size // 3 + 1e-8)).astype(np.float32)
 
 

@@ -1,18 +1,22 @@
 """Frame series and effects of one mono signal.
 
-Spectra are taken a block of frames at a time, so a long recording needs little more memory than
-its samples.
+A signal is analysed in overlapping excerpts of a fixed number of frames, and effects play it
+segment by segment, so memory does not grow with its length. Where a level is measured against the
+peak of the whole signal, a first pass finds that peak.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from featurefuse.kernels.segments import Signal
+
 # The analysis behind every frame series; frame length and hop are in samples.
 FRAME = 2048
 HOP = 512
@@ -27,30 +31,56 @@ STRETCH_RATE = 0.9
 PITCH_SEMITONES = 2.0
 
 _FRAMES_PER_BLOCK = 256
+# The first pass over a signal up to this long is kept, instead of being made again.
+_KEPT_SAMPLES = 2**20
+_SINC_TAPS, _SINC_PHASES, _RESAMPLED_AT_ONCE = 32, 1024, 2**14
 _NEGLIGIBLE = 1e-6
 _HANN = 0.5 - 0.5 * np.cos(2 * np.pi * np.arange(FRAME) / FRAME)
 _DCT = np.cos(np.pi * np.outer(np.arange(MEL_BANDS) + 0.5, np.arange(MFCC_COUNT)) / MEL_BANDS)
 _DCT *= np.sqrt(np.where(np.arange(MFCC_COUNT) == 0, 1, 2) / MEL_BANDS)
 
 
+class Excerpt(NamedTuple):
+    """The samples under some consecutive frames, and which of them lie ``inside`` the signal."""
+
+    samples: np.ndarray
+    inside: slice
+
+
+def excerpts(signal: Signal) -> Iterator[Excerpt]:
+    """Cover a signal's frames, which are centred on every hop, with zeros outside the signal."""
+    read, n_frames = signal.reader(), 1 + signal.length // HOP
+    for first in range(0, n_frames, _FRAMES_PER_BLOCK):
+        start, stop = _span(first, min(first + _FRAMES_PER_BLOCK, n_frames) - 1)
+        yield Excerpt(read(start, stop), slice(max(-start, 0), signal.length - start))
+
+
+def _span(first_frame: int, last_frame: int) -> tuple[int, int]:
+    return first_frame * HOP - FRAME // 2, last_frame * HOP + FRAME // 2
+
+
 def _frames(series: np.ndarray) -> np.ndarray:
-    """View a series as overlapping frames centred on every hop, with zeros outside it."""
-    padded = np.zeros(len(series) + FRAME, series.dtype)
-    padded[FRAME // 2 : -FRAME // 2] = series
-    return sliding_window_view(padded, FRAME)[::HOP]
+    return sliding_window_view(series, FRAME)[::HOP]
+
 
+def _spectra(samples: np.ndarray) -> np.ndarray:
+    return np.fft.rfft(_frames(samples) * _HANN)
 
-def magnitude_blocks(samples: np.ndarray) -> Iterator[np.ndarray]:
-    """Yield the Fourier magnitudes of all frames, in blocks of frames x bins."""
-    frames = _frames(samples)
-    for start in range(0, len(frames), _FRAMES_PER_BLOCK):
-        yield np.abs(np.fft.rfft(frames[start : start + _FRAMES_PER_BLOCK] * _HANN))
 
+def _twice[Result](
+    signal: Signal, analyse: Callable[[Excerpt], Result]
+) -> tuple[Iterable[Result], Iterable[Result]]:
+    if signal.length > _KEPT_SAMPLES:
+        return map(analyse, excerpts(signal)), map(analyse, excerpts(signal))
+    results = list(map(analyse, excerpts(signal)))
+    return results, results
 
-def spectrogram(samples: np.ndarray) -> Iterator[np.ndarray]:
+
+def spectrogram(signal: Signal) -> Iterator[np.ndarray]:
     """Yield each frame's magnitudes in decibels below the peak of the whole signal."""
-    peak = max(1e-5, *(block.max() for block in magnitude_blocks(samples)))
-    for block in magnitude_blocks(samples):
+    first_pass, second_pass = _twice(signal, lambda excerpt: np.abs(_spectra(excerpt.samples)))
+    peak = max(1e-5, max(block.max() for block in first_pass))
+    for block in second_pass:
         levels = np.maximum(20 * np.log10(np.maximum(block, 1e-5) / peak), -DYNAMIC_RANGE_DB)
         yield from np.where(levels > -_NEGLIGIBLE, 0, levels).astype(np.float32)
 
@@ -71,59 +101,86 @@ def _frequencies(rate: int) -> np.ndarray:
     return np.arange(FRAME // 2 + 1) * (rate / FRAME)
 
 
-def spectral_series(samples: np.ndarray, rate: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return each frame's mel cepstrum, roll-off and centroid from one pass over the spectra."""
-    hertz, parts = _frequencies(rate), []
-    for block in magnitude_blocks(samples):
+def frame_series(signal: Signal, rate: int) -> Iterator[np.ndarray]:
+    """Yield blocks with a row per frame: its mel cepstrum, roll-off, centroid, ZCR and RMS."""
+    hertz = _frequencies(rate)
+
+    def analyse(excerpt: Excerpt) -> tuple[np.ndarray, ...]:
+        block = np.abs(_spectra(excerpt.samples))
         running = block.cumsum(axis=1)
         total = running[:, -1]
         rolloff = hertz[(running >= ROLLOFF_SHARE * total[:, None]).argmax(axis=1)]
         centroid = block @ hertz / np.where(total > 0, total, 1)
-        parts.append((block**2 @ _mel_filters(rate), rolloff, centroid))
-    power, rolloff, centroid = map(np.concatenate, zip(*parts))
-    levels = 10 * np.log10(np.maximum(power, 1e-10))
-    mfcc = np.maximum(levels, levels.max() - DYNAMIC_RANGE_DB) @ _DCT
-    return np.where(np.abs(mfcc) < _NEGLIGIBLE, 0, mfcc), rolloff, centroid
+        levels = 10 * np.log10(np.maximum(block**2 @ _mel_filters(rate), 1e-10))
+        return levels, rolloff, centroid, zero_crossing_rate(excerpt), rms(excerpt)
 
+    first_pass, second_pass = _twice(signal, analyse)
+    floor = max(levels.max() for levels, *_ in first_pass) - DYNAMIC_RANGE_DB
+    for levels, *others in second_pass:
+        mfcc = np.maximum(levels, floor) @ _DCT
+        yield np.column_stack([np.where(np.abs(mfcc) < _NEGLIGIBLE, 0, mfcc), *others])
 
-def zero_crossing_rate(samples: np.ndarray) -> np.ndarray:
+
+def zero_crossing_rate(excerpt: Excerpt) -> np.ndarray:
     """Return each frame's sign changes per sample. Zero counts as positive."""
-    negative = samples.astype(np.float64) < -1e-10
-    changed = np.concatenate([[False], negative[1:] != negative[:-1]])
+    negative = excerpt.samples[excerpt.inside].astype(np.float64) < -1e-10
+    changed = np.zeros(len(excerpt.samples), bool)
+    changed[excerpt.inside][1:] = negative[1:] != negative[:-1]
     return _frames(changed)[:, 1:].sum(axis=1) / FRAME
 
 
-def rms(samples: np.ndarray) -> np.ndarray:
+def rms(excerpt: Excerpt) -> np.ndarray:
     """Return each frame's root mean square."""
-    return np.sqrt(_frames(np.square(samples, dtype=np.float64)).sum(axis=1) / FRAME)
+    return np.sqrt(_frames(np.square(excerpt.samples, dtype=np.float64)).sum(axis=1) / FRAME)
 
 
-def add_noise(samples: np.ndarray, key: str, deviation: float = NOISE_DEVIATION) -> np.ndarray:
+def add_noise(signal: Signal, key: str, deviation: float = NOISE_DEVIATION) -> Signal:
     """Add Gaussian noise that depends only on ``key``, so that a retried task repeats it."""
     seed = int.from_bytes(hashlib.sha256(key.encode()).digest(), "big")
-    noise = np.random.default_rng(seed).normal(0, deviation, len(samples))
-    return (samples + noise).astype(np.float32)
+
+    def play() -> Iterator[np.ndarray]:
+        noise = np.random.default_rng(seed)
+        for samples in signal.play():
+            yield (samples + noise.normal(0, deviation, len(samples))).astype(np.float32)
+
+    return Signal(signal.length, play)
 
 
-def time_stretch(samples: np.ndarray, rate: float = STRETCH_RATE) -> np.ndarray:
+def time_stretch(signal: Signal, rate: float = STRETCH_RATE) -> Signal:
     """Play at ``rate`` times the speed and the same pitch (Flanagan and Golden's phase vocoder)."""
-    length = max(1, round(len(samples) / rate))
-    frames = _frames(np.concatenate([samples, np.zeros(2 * HOP, samples.dtype)]))
-    positions = np.arange(1 + length // HOP) * rate
-    signal, weight = np.zeros((2, len(positions) * HOP + FRAME))
-    phase = _phasors(np.fft.rfft(frames[:1] * _HANN))
-    for start in range(0, len(positions), _FRAMES_PER_BLOCK):
-        fraction, whole = np.modf(positions[start : start + _FRAMES_PER_BLOCK, None])
+    length = max(1, round(signal.length / rate))
+    n_frames = 1 + length // HOP
+
+    def play() -> Iterator[np.ndarray]:
+        # The sum of the grains and that of their windows, where they overlap the next block.
+        overhang, start = np.zeros((2, FRAME)), -FRAME // 2
+        for grains in _grains(signal, rate, n_frames):
+            sums = np.hstack([overhang, np.zeros((2, len(grains) * HOP))])
+            for index, grain in enumerate(grains):
+                sums[0, index * HOP : index * HOP + FRAME] += grain
+                sums[1, index * HOP : index * HOP + FRAME] += _HANN**2
+            stop = start + len(grains) * HOP
+            is_last = stop + FRAME // 2 > length
+            done = sums[:, max(-start, 0) : (length if is_last else stop) - start]
+            yield (done[0] / done[1]).astype(np.float32)
+            overhang, start = sums[:, -FRAME:], stop
+
+    return Signal(length, play)
+
+
+def _grains(signal: Signal, rate: float, n_frames: int) -> Iterator[np.ndarray]:
+    """Yield blocks of windowed frames that step through the signal at ``rate``, in phase."""
+    read = signal.reader()
+    phase = _phasors(_spectra(read(*_span(0, 0))))
+    for start in range(0, n_frames, _FRAMES_PER_BLOCK):
+        positions = np.arange(start, min(start + _FRAMES_PER_BLOCK, n_frames)) * rate
+        fraction, whole = np.modf(positions[:, None])
         first, last = int(whole[0, 0]), int(whole[-1, 0])
-        spectra = np.fft.rfft(frames[first : last + 2] * _HANN)
+        spectra = _spectra(read(*_span(first, last + 1)))
         size, turn, at = np.abs(spectra), _phasors(spectra), whole[:, 0].astype(np.intp) - first
         phase = np.concatenate([phase[-1:], turn[at + 1] * turn[at].conj()]).cumprod(axis=0)
-        grains = np.fft.irfft(((1 - fraction) * size[at] + fraction * size[at + 1]) * phase[:-1])
-        for index, grain in enumerate(grains * _HANN, start):
-            signal[index * HOP : index * HOP + FRAME] += grain
-            weight[index * HOP : index * HOP + FRAME] += _HANN**2
-    kept = slice(FRAME // 2, FRAME // 2 + length)
-    return (signal[kept] / weight[kept]).astype(np.float32)
+        blended = (1 - fraction) * size[at] + fraction * size[at + 1]
+        yield np.fft.irfft(blended * phase[:-1]) * _HANN
 
 
 def _phasors(spectra: np.ndarray) -> np.ndarray:
@@ -132,8 +189,27 @@ def _phasors(spectra: np.ndarray) -> np.ndarray:
     return np.divide(spectra, size, out=np.ones_like(spectra), where=size > 0)
 
 
-def pitch_shift(samples: np.ndarray, semitones: float = PITCH_SEMITONES) -> np.ndarray:
+def pitch_shift(signal: Signal, semitones: float = PITCH_SEMITONES) -> Signal:
     """Raise the pitch at the same length: stretch, then resample to the original length."""
-    stretched = time_stretch(samples, 2 ** (-semitones / 12)).astype(np.float64)
-    spectrum = np.fft.rfft(stretched, norm="forward")
-    return np.fft.irfft(spectrum, len(samples), norm="forward").astype(np.float32)
+    rate = 2 ** (-semitones / 12)
+    stretched = time_stretch(signal, rate)
+
+    def play() -> Iterator[np.ndarray]:
+        read, filters = stretched.reader(), _sinc_filters(min(rate, 1))
+        for start in range(0, signal.length, _RESAMPLED_AT_ONCE):
+            places = np.arange(start, min(start + _RESAMPLED_AT_ONCE, signal.length))
+            whole, part = np.divmod(places * stretched.length, signal.length)
+            around = read(whole[0] + 1 - _SINC_TAPS // 2, whole[-1] + 1 + _SINC_TAPS // 2)
+            taps = sliding_window_view(around, _SINC_TAPS)[whole - whole[0]]
+            yield np.einsum("ij,ij->i", taps, filters[part * _SINC_PHASES // signal.length])
+
+    return Signal(signal.length, play)
+
+
+@lru_cache(maxsize=4)
+def _sinc_filters(cutoff: float) -> np.ndarray:
+    """Return a filter per fraction of a sample that passes ``cutoff`` of the frequencies."""
+    fractions = np.arange(_SINC_PHASES)[:, None] / _SINC_PHASES
+    offsets = np.arange(1 - _SINC_TAPS // 2, 1 + _SINC_TAPS // 2) - fractions
+    filters = np.sinc(cutoff * offsets) * np.cos(np.pi * offsets / _SINC_TAPS) ** 2
+    return (filters / filters.sum(axis=1, keepdims=True)).astype(np.float32)

@@ -4,25 +4,40 @@ from __future__ import annotations
 
 import io
 import wave
+from collections.abc import Iterator
 
 import numpy as np
 
 from featurefuse.errors import UnreadableMediaError
+from featurefuse.kernels.segments import SEGMENT, Signal
 
 
-def decode(content: bytes) -> tuple[int, np.ndarray]:
+def decode(content: bytes) -> tuple[int, Signal]:
     """Return the file's own sample rate and the mean of its channels, scaled to -1..1."""
     try:
         with wave.open(io.BytesIO(content)) as reader:
-            channels, width, rate, n_frames, _, _ = reader.getparams()
-            data = reader.readframes(n_frames)
+            channels, width, rate, *_ = reader.getparams()
+            # A file that is cut off holds fewer samples than its header says.
+            length = sum(map(len, _segments(reader))) // (channels * width)
     except (wave.Error, EOFError) as error:
         raise UnreadableMediaError(f"not PCM WAV: {str(error) or 'cut off'}") from error
     if width > 4 or rate >= 2**31:
         raise UnreadableMediaError("WAV declares an impossible sample size or rate")
+
+    def play() -> Iterator[np.ndarray]:
+        with wave.open(io.BytesIO(content)) as reader:
+            yield from (_mono(data, channels, width) for data in _segments(reader))
+
+    return rate, Signal(length, play)
+
+
+def _segments(reader: wave.Wave_read) -> Iterator[bytes]:
+    return iter(lambda: reader.readframes(SEGMENT), b"")
+
+
+def _mono(data: bytes, channels: int, width: int) -> np.ndarray:
     raw = np.frombuffer(data, np.uint8, len(data) - len(data) % (channels * width))
     # Samples of any width become the high bytes of 32-bit integers; 8-bit data is unsigned.
     widened = np.zeros((raw.size // width, 4), np.uint8)
     widened[:, 4 - width :] = raw.reshape(-1, width) ^ (128 if width == 1 else 0)
-    mono = widened.view("<i4").reshape(-1, channels).mean(axis=1)
-    return rate, (mono / 2**31).astype(np.float32)
+    return (widened.view("<i4").reshape(-1, channels).mean(axis=1) / 2**31).astype(np.float32)

@@ -8,8 +8,8 @@ samples long and 512 apart. All other columns are passed through.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import partial
-from itertools import count
+from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from featurefuse.errors import UnreadableMediaError
 from featurefuse.functions import series
 from featurefuse.kernels import signals, wav
+from featurefuse.kernels.segments import Signal, Summary
 from featurefuse.operators.rowwise import DOUBLES, FLOATS, map_files, map_rows
 from featurefuse.runtime.sizing import spread
 
@@ -35,7 +36,7 @@ SERIES_NAMES = (
     "zcr",
     "rms",
 )
-STATISTICS = {"mean": np.mean, "std": np.std, "min": np.min, "max": np.max}
+STATISTICS = ("mean", "std", "min", "max")
 FEATURE_NAMES = (
     *(f"{name}_{stat}" for name in SERIES_NAMES for stat in STATISTICS),
     "duration_sec",
@@ -44,22 +45,24 @@ FEATURE_NAMES = (
 _CLIP = {"sample_rate": pa.int32(), "n_samples": pa.int32(), "samples": FLOATS}
 _VARIANT = {"augmentation": pa.string()}
 _FRAME = {"frame": pa.int32()}
+_SPECTRAL_SHAPE = [SERIES_NAMES.index(name) for name in ("rolloff", "centroid")]
 # Input bytes that keep a task busy for long enough, when taking spectra and otherwise.
 _HEAVY_TASK_BYTES = 128 * 1024
 _LIGHT_TASK_BYTES = 512 * 1024
 
 
-def decode_recording(content: bytes, fallback: Decoder | None = None) -> tuple[int, np.ndarray]:
-    """Return the sample rate and mono samples of PCM WAV, leaving other formats to ``fallback``."""
+def decode_recording(content: bytes, fallback: Decoder | None = None) -> tuple[int, Signal]:
+    """Return the sample rate and mono signal of PCM WAV, leaving other formats to ``fallback``."""
     try:
-        rate, samples = wav.decode(content)
+        rate, signal = wav.decode(content)
     except UnreadableMediaError:
         if fallback is None:
             raise
         rate, samples = fallback(content)
-    if rate <= 0 or not len(samples) or not np.isfinite(samples).all():
+        signal = Signal.of(np.asarray(samples if np.isfinite(samples).all() else [], np.float32))
+    if rate <= 0 or not signal.length:
         raise UnreadableMediaError("no usable samples")
-    return rate, np.asarray(samples, np.float32)
+    return rate, signal
 
 
 def load_clips(files: DataFrame, strict: bool = False, decoder: Decoder | None = None) -> DataFrame:
@@ -73,11 +76,15 @@ def load_clips(files: DataFrame, strict: bool = False, decoder: Decoder | None =
 def augmented_features(
     files: DataFrame, strict: bool = False, decoder: Decoder | None = None, seed: int = NOISE_SEED
 ) -> DataFrame:
-    """Give each audio file a row of named features per ``augmentation``, or an ``error``."""
+    """Give each audio file a row of named features per ``augmentation``, or an ``error``.
 
-    def expand(path: str, clip: tuple[int, np.ndarray]) -> Iterator[tuple]:
-        rate, samples = clip
-        return ((name, _vector(variant, rate)) for name, variant in _variants(samples, path, seed))
+    A WAV file is decoded, changed and summarized in segments, so beyond its own bytes a recording
+    of any length needs the same memory.
+    """
+
+    def expand(path: str, clip: tuple[int, Signal]) -> Iterator[tuple]:
+        rate, signal = clip
+        return ((name, _vector(variant, rate)) for name, variant in _variants(signal, path, seed))
 
     outputs = {**_VARIANT, "features": DOUBLES}
     vectors = _map_recordings(files, expand, outputs, strict, decoder)
@@ -90,9 +97,16 @@ def feature_vector() -> Column:
     return F.expr(f"array({', '.join(FEATURE_NAMES)})").alias("features")
 
 
-def features(clips: DataFrame) -> DataFrame:
-    """Give every clip the ``features`` that the voice model scores."""
-    return _map_clips(clips, lambda _, rate, x: [(_vector(x, rate),)], {"features": DOUBLES})
+def features(clips: DataFrame, only: str | None = None) -> DataFrame:
+    """Give every clip the ``features`` that the voice model scores.
+
+    If ``only`` names a flag, the clips without it are merely checked, and get null features.
+    """
+
+    def describe(_: str, rate: int, signal: Signal, wanted: bool = True) -> list[tuple]:
+        return [(_vector(signal, rate) if wanted else None,)]
+
+    return _map_clips(clips, describe, {"features": DOUBLES}, *[only] if only else [])
 
 
 def add_noise(
@@ -125,7 +139,7 @@ def mfcc(clips: DataFrame) -> DataFrame:
     """Return the 13 mel cepstral coefficients of every frame."""
     return _map_clips(
         clips,
-        lambda _, rate, x: enumerate(signals.spectral_series(x, rate)[0]),
+        lambda _, rate, x: ((n, row[: signals.MFCC_COUNT]) for n, row in _numbered_frames(x, rate)),
         {**_FRAME, "mfcc": DOUBLES},
     )
 
@@ -134,18 +148,20 @@ def rolloff_centroid(clips: DataFrame) -> DataFrame:
     """Return the spectral roll-off and centroid of every frame, in hertz."""
     return _map_clips(
         clips,
-        lambda _, rate, x: zip(count(), *signals.spectral_series(x, rate)[1:]),
+        lambda _, rate, x: ((n, *row[_SPECTRAL_SHAPE]) for n, row in _numbered_frames(x, rate)),
         {**_FRAME, "rolloff": pa.float64(), "centroid": pa.float64()},
     )
 
 
 def zcr_rms(clips: DataFrame) -> DataFrame:
     """Return the zero-crossing rate and the root mean square of every frame."""
-    return _map_clips(
-        clips,
-        lambda _, rate, x: zip(count(), signals.zero_crossing_rate(x), signals.rms(x)),
-        {**_FRAME, "zcr": pa.float64(), "rms": pa.float64()},
-    )
+
+    def measure(_: str, rate: int, signal: Signal) -> Iterator[tuple]:
+        parts = signals.excerpts(signal)
+        blocks = (zip(signals.zero_crossing_rate(part), signals.rms(part)) for part in parts)
+        return ((number, *pair) for number, pair in enumerate(chain.from_iterable(blocks)))
+
+    return _map_clips(clips, measure, {**_FRAME, "zcr": pa.float64(), "rms": pa.float64()})
 
 
 def spectrogram(clips: DataFrame) -> DataFrame:
@@ -192,35 +208,38 @@ def envelope(clips: DataFrame, points: int = ENVELOPE_POINTS) -> DataFrame:
     return blocked.withColumn("envelope", peaks).drop("sample_rate", "samples")
 
 
-def _clip(rate: int, samples: np.ndarray) -> tuple:
-    return rate, len(samples), samples
+def _clip(rate: int, signal: Signal) -> tuple:
+    return rate, signal.length, signal.whole()
+
+
+def _variants(signal: Signal, path: str, seed: int) -> Iterator[tuple[str, Signal]]:
+    yield "original", signal
+    yield "noise", signals.add_noise(signal, f"{seed}:{path}")
+    yield "stretch", signals.time_stretch(signal)
+    yield "pitch+2", signals.pitch_shift(signal)
 
 
-def _variants(samples: np.ndarray, path: str, seed: int) -> Iterator[tuple[str, np.ndarray]]:
-    yield "original", samples
-    yield "noise", signals.add_noise(samples, f"{seed}:{path}")
-    yield "stretch", signals.time_stretch(samples)
-    yield "pitch+2", signals.pitch_shift(samples)
+def _vector(signal: Signal, rate: int) -> np.ndarray:
+    whole = reduce(Summary.merge, map(Summary.of, signals.frame_series(signal, rate)))
+    statistics = np.column_stack([whole.mean, np.sqrt(whole.variance), whole.low, whole.high])
+    return np.append(statistics, signal.length / rate)
 
 
-def _vector(samples: np.ndarray, rate: int) -> np.ndarray:
-    spectral = signals.spectral_series(samples, rate)
-    frames = np.column_stack([*spectral, signals.zero_crossing_rate(samples), signals.rms(samples)])
-    summary = np.column_stack([statistic(frames, axis=0) for statistic in STATISTICS.values()])
-    return np.append(summary, len(samples) / rate)
+def _numbered_frames(signal: Signal, rate: int) -> Iterator[tuple[int, np.ndarray]]:
+    return enumerate(chain.from_iterable(signals.frame_series(signal, rate)))
 
 
 def _with_samples(clips: DataFrame) -> DataFrame:
     return clips.where((F.col("sample_rate") > 0) & (F.array_size("samples") > 0))
 
 
-def _transform(clips: DataFrame, change: Callable[[str, np.ndarray], np.ndarray]) -> DataFrame:
+def _transform(clips: DataFrame, change: Callable[[str, Signal], Signal]) -> DataFrame:
     return _map_clips(clips, lambda path, rate, x: [_clip(rate, change(path, x))], _CLIP)
 
 
 def _map_recordings(
     files: DataFrame,
-    expand: Callable[[str, tuple[int, np.ndarray]], Iterable[tuple]],
+    expand: Callable[[str, tuple[int, Signal]], Iterable[tuple]],
     outputs: Mapping[str, pa.DataType],
     strict: bool,
     decoder: Decoder | None,
@@ -231,13 +250,15 @@ def _map_recordings(
 
 def _map_clips(
     clips: DataFrame,
-    expand: Callable[[str, int, np.ndarray], Iterable[tuple]],
+    expand: Callable[..., Iterable[tuple]],
     outputs: Mapping[str, pa.DataType],
+    *further_inputs: str,
 ) -> DataFrame:
-    def run(path: str, rate: int, samples: np.ndarray) -> Iterable[tuple]:
-        return expand(path, rate, samples) if np.isfinite(samples).all() else ()
+    def run(path: str, rate: int, samples: np.ndarray, *further: object) -> Iterable[tuple]:
+        is_usable = np.isfinite(samples).all()
+        return expand(path, rate, Signal.of(samples), *further) if is_usable else ()
 
-    inputs = ["source_path", "sample_rate", "samples"]
+    inputs = ["source_path", "sample_rate", "samples", *further_inputs]
     return map_rows(
         spread(_with_samples(clips), _HEAVY_TASK_BYTES), inputs, run, outputs, list(_CLIP)
     )

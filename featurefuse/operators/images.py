@@ -12,13 +12,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurefuse import jvm
 from featurefuse.kernels import pixels
 from featurefuse.operators.rowwise import FLOATS, map_files, map_rows
 from featurefuse.runtime.sizing import spread
+from featurefuse.sources.corpus import with_reasons
 from featurefuse.sources.tables import ERROR
 
 Decoder = Callable[[bytes], np.ndarray]
@@ -30,6 +31,8 @@ AUGMENTATIONS = {
     "flip": pixels.flip,
     "grayscale": pixels.grayscale,
 }
+# A photo is decoded in bands of at most so many pixels. Each band reads the file from its start.
+BAND_PIXELS = 2**24
 
 _FRAME = {"height": pa.int32(), "width": pa.int32(), "pixels": pa.binary()}
 _VARIANT = {"augmentation": pa.string()}
@@ -39,44 +42,79 @@ _LIGHT_TASK_BYTES = 1024 * 1024
 
 
 def load_images(
-    files: DataFrame, strict: bool = False, decoder: Decoder | None = None
+    files: DataFrame, strict: bool = False, decoder: Decoder | None = None, upright: bool = False
 ) -> DataFrame:
     """Turn image files into frames. An unreadable file gets an ``error``, or stops a strict job.
 
-    The JVM decodes PNG and JPEG, which it tells apart by their first bytes. A ``decoder`` from
-    bytes to blue-green-red pixels takes its place.
+    The JVM decodes PNG and JPEG, which it tells apart by their first bytes. With ``upright`` it
+    turns each photo as its Exif tag says, and adds that ``orientation``. A ``decoder`` from bytes
+    to blue-green-red pixels takes the JVM's place, and has to do any turning itself.
     """
     shared = spread(files, _HEAVY_TASK_BYTES)
     if decoder:
         return map_files(shared, decoder, lambda _, image: [_frame(image)], _FRAME, strict)
     # As a generator, the decoder is not run again for a filter on one of its results.
-    decoded = F.inline(F.array(jvm.decode_image(files.sparkSession, F.col("content"))))
-    frames = shared.select("*", decoded).drop("content")
-    if strict:
-        message = F.format_string("Cannot decode %s: %s", "source_path", ERROR)
-        return frames.where(F.assert_true(F.isnull(ERROR), message).isNull())
-    return frames
+    frames = shared.select("*", F.inline(F.array(_decode(files, upright, F.lit(None)))))
+    checked = with_reasons(frames.drop("content", "bands"), strict)
+    return checked if upright else checked.drop("orientation")
 
 
 def augmented_features(
-    files: DataFrame, strict: bool = False, decoder: Decoder | None = None
+    files: DataFrame, strict: bool = False, decoder: Decoder | None = None, upright: bool = False
 ) -> DataFrame:
-    """Give each image file a row of ``features`` per ``augmentation``, or an ``error``."""
-    inputs, outputs = [*_FRAME, ERROR], {**_VARIANT, "features": FLOATS, ERROR: pa.string()}
-    return map_rows(load_images(files, strict, decoder), inputs, _variant_features, outputs, inputs)
+    """Give each image file a row of ``features`` per ``augmentation``, or an ``error``.
 
-
-def _variant_features(height: int, width: int, data: bytes, error: str | None) -> Iterator[tuple]:
-    if error is not None:
-        yield None, None, error
-        return
-    image = np.frombuffer(data, np.uint8).reshape(height, width, 3)
+    A large photo passes from the JVM to the worker band by band, so no table row holds it whole.
+    """
+    if decoder:
+        bands = load_images(files, strict, decoder).selectExpr("*", "0 AS band", "1 AS bands")
+    else:
+        bands = with_reasons(_load_bands(spread(files, _HEAVY_TASK_BYTES), upright), strict)
+    inputs = ["band", "bands", *_FRAME, ERROR]
+    outputs = {**_VARIANT, "features": FLOATS, ERROR: pa.string()}
+    return map_rows(bands, inputs, _BandJoiner(), outputs, inputs)
+
+
+def _decode(files: DataFrame, upright: bool, band: Column) -> Column:
+    return jvm.decode_image(files.sparkSession, F.col("content"), upright, BAND_PIXELS, band)
+
+
+def _load_bands(files: DataFrame, upright: bool) -> DataFrame:
+    """Give each file one row per ``band``, next to each other. The first gives their number."""
+    opened = files.withColumn("_first", F.explode(F.array(_decode(files, upright, F.lit(0)))))
+    numbered = opened.withColumn("band", F.expr("explode(sequence(0, _first.bands - 1))"))
+    band = F.col("band")
+    decoded = F.when(band == 0, F.col("_first")).otherwise(_decode(files, upright, band))
+    bands = numbered.select("*", F.inline(F.array(decoded)))
+    return bands.withColumn("bands", F.col("_first.bands")).drop("content", "_first", "orientation")
+
+
+class _BandJoiner:
+    """Takes the bands of one photo after another, and describes each photo at its last band."""
+
+    def __call__(
+        self, band: int, bands: int, height: int, width: int, data: memoryview, error: str | None
+    ) -> Iterable[tuple]:
+        if band == 0:
+            self._pixels, self._error = bytearray(), None
+        self._error = self._error or error
+        self._pixels += data or b""
+        if band < bands - 1:
+            return ()
+        if self._error:
+            return [(None, None, self._error)]
+        return _variant_features(np.frombuffer(self._pixels, np.uint8).reshape(height, width, 3))
+
+
+def _variant_features(image: np.ndarray) -> Iterator[tuple]:
     gradients = pixels.hog(image)
-    for name, make in AUGMENTATIONS.items():
-        variant = make(image)
+
+    def describe(name: str, variant: np.ndarray) -> tuple:
         # Gradients are taken from the luma, which the grey variant shares with the original.
         own = gradients if name in ("original", "grayscale") else pixels.hog(variant)
-        yield name, np.concatenate([pixels.color_histogram(variant), own]), None
+        return name, np.concatenate([pixels.color_histogram(variant), own]), None
+
+    return (describe(name, make(image)) for name, make in AUGMENTATIONS.items())
 
 
 def usable_frames(frames: DataFrame) -> DataFrame:
@@ -156,7 +194,7 @@ def _map_frames(
     outputs: Mapping[str, pa.DataType],
     task_bytes: int = _LIGHT_TASK_BYTES,
 ) -> DataFrame:
-    def run(height: int, width: int, data: bytes) -> Iterable[tuple]:
+    def run(height: int, width: int, data: memoryview) -> Iterable[tuple]:
         return expand(np.frombuffer(data, np.uint8).reshape(height, width, 3))
 
     return map_rows(

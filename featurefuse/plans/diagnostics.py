@@ -26,7 +26,7 @@ from featurefuse.plans.options import DEFAULTS, Options
 from featurefuse.runtime import files
 from featurefuse.runtime.concurrency import run_together
 from featurefuse.sources import tables
-from featurefuse.sources.corpus import AUDIO, IMAGE, Modality, media_files
+from featurefuse.sources.corpus import AUDIO, IMAGE, Modality, decodable, file_size, media_files
 from featurefuse.sources.csv_sinks import FEATURE_PREFIX
 from featurefuse.sources.reports import parse_reports, write_reports
 
@@ -80,8 +80,8 @@ def unreadable_media(
     """List the media files that cannot be decoded, with their member, size and the ``reason``."""
 
     def failures(corpus: DataFrame, modality: Modality, load: Callable) -> DataFrame:
-        size = F.length("content").cast("long").alias("n_bytes")
-        loaded = load(media_files(corpus, modality).select("source_path", MEMBER, size, "content"))
+        media = media_files(corpus, modality)
+        loaded = load(decodable(media, "source_path", MEMBER, file_size(media)))
         rejected = tables.triage(loaded, ["source_path", MEMBER, "n_bytes"]).rejected
         return rejected.select(F.lit(modality.name).alias("modality"), "*")
 
@@ -90,21 +90,19 @@ def unreadable_media(
     return faces.union(voices).withColumnRenamed(tables.ERROR, "reason")
 
 
+def enrolled_originals(face_table: DataFrame, voice_table: DataFrame) -> list[DataFrame]:
+    """Return the ``features`` of the unaugmented rows of both stored feature tables."""
+    sides = (FACE, face_table), (VOICE, voice_table)
+    return [table.where("augmentation = 'original'").select(side.vector()) for side, table in sides]
+
+
 def capture_drift(
-    face_table: DataFrame, voice_table: DataFrame, frames: DataFrame, clips: DataFrame
+    enrolled_faces: DataFrame, enrolled_voices: DataFrame, frames: DataFrame, clips: DataFrame
 ) -> DataFrame:
-    """Compare the captures' features with the unaugmented rows of both feature tables."""
-    original = F.col("augmentation") == "original"
-    faces = drift.feature_drift(
-        face_table.where(original),
-        FACE.extract(frames),
-        [f"{FEATURE_PREFIX}{position}" for position in range(FACE.width)],
-    )
-    voices = drift.feature_drift(
-        voice_table.where(original).select(VOICE.vector()),
-        VOICE.extract(clips),
-        audio.FEATURE_NAMES,
-    )
+    """Compare the captures' features with the unaugmented ``features`` of the enrolment media."""
+    positions = [f"{FEATURE_PREFIX}{position}" for position in range(FACE.width)]
+    faces = drift.feature_drift(enrolled_faces, FACE.extract(frames), positions)
+    voices = drift.feature_drift(enrolled_voices, VOICE.extract(clips), audio.FEATURE_NAMES)
     labelled = faces.select(F.lit(IMAGE.name).alias("modality"), "*")
     return labelled.union(voices.select(F.lit(AUDIO.name), "*"))
 

@@ -11,7 +11,7 @@ from featurefuse.operators.roles import MEMBER
 from featurefuse.runtime import files
 from featurefuse.runtime.concurrency import run_together
 from featurefuse.sources import csv_exports, csv_sinks, schemas, tables
-from featurefuse.sources.corpus import AUDIO, IMAGE, Modality, require_media
+from featurefuse.sources.corpus import AUDIO, IMAGE, Modality, decodable, require_media
 
 FILE_DETAILS = (MEMBER, "source_path")
 
@@ -52,14 +52,18 @@ def build_customer_features_from_csv(
 
 def _enrolled_files(corpus: DataFrame, modality: Modality) -> DataFrame:
     """Return the member, path and content of a corpus's media files; none is an error."""
-    return require_media(corpus, modality).select(*FILE_DETAILS, "content")
+    return decodable(require_media(corpus, modality), *FILE_DETAILS)
 
 
 def decode_photos(
-    photos: DataFrame, out: str, strict: bool = False, decoder: images.Decoder | None = None
+    photos: DataFrame,
+    out: str,
+    strict: bool = False,
+    decoder: images.Decoder | None = None,
+    upright: bool = False,
 ) -> tables.Triaged:
     """Write every photo's pixels, and list the unreadable photos beside the table."""
-    rows = images.load_images(_enrolled_files(photos, IMAGE), strict, decoder)
+    rows = images.load_images(_enrolled_files(photos, IMAGE), strict, decoder, upright)
     return tables.write_with_rejects(rows, out, FILE_DETAILS)
 
 
@@ -72,10 +76,14 @@ def decode_recordings(
 
 
 def build_image_features(
-    photos: DataFrame, out: str, strict: bool = False, decoder: images.Decoder | None = None
+    photos: DataFrame,
+    out: str,
+    strict: bool = False,
+    decoder: images.Decoder | None = None,
+    upright: bool = False,
 ) -> tables.Triaged:
     """Write four feature rows per photo, and list the unreadable photos beside the table."""
-    rows = images.augmented_features(_enrolled_files(photos, IMAGE), strict, decoder)
+    rows = images.augmented_features(_enrolled_files(photos, IMAGE), strict, decoder, upright)
     return tables.write_with_rejects(rows, out, FILE_DETAILS)
 
 
@@ -103,3 +111,10 @@ def image_features(photos: DataFrame) -> DataFrame:
 def audio_features(recordings: DataFrame) -> DataFrame:
     """Return the rows of the voice feature table without storing them, for a single use."""
     return tables.triage(audio.augmented_features(_enrolled_files(recordings, AUDIO)), ()).accepted
+
+
+def original_features(photos: DataFrame, recordings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the ``features`` of all readable photos and recordings, without making variants."""
+    frames = images.load_images(_enrolled_files(photos, IMAGE))
+    clips = audio.load_clips(_enrolled_files(recordings, AUDIO))
+    return images.features(frames), audio.features(clips)

@@ -40,8 +40,7 @@ def member_audio_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per feature how far the sign-in captures have moved from the enrolment media."""
-    photos, recordings = corpora(spark, data_dir)
-    enrolled = features.image_features(photos), features.audio_features(recordings)
+    enrolled = features.original_features(*corpora(spark, data_dir))
     return diagnostics.capture_drift(*enrolled, *captures(spark, data_dir))
 
 

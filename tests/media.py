@@ -20,6 +20,26 @@ _PASSES = (
     "56565656",
     "77777777",
 )
+# What each Exif orientation asks a viewer to do with the stored picture.
+TURNS = {
+    1: lambda image: image,
+    2: np.fliplr,
+    3: lambda image: np.rot90(image, 2),
+    4: np.flipud,
+    5: lambda image: image.swapaxes(0, 1),
+    6: lambda image: np.rot90(image, -1),
+    7: lambda image: np.rot90(image.swapaxes(0, 1), 2),
+    8: np.rot90,
+}
+
+
+def with_exif(jpeg: bytes, orientation: int, big_endian: bool = False, offset: int = 8) -> bytes:
+    """Put an Exif segment with a width and an orientation behind a JPEG's JFIF header."""
+    mark, order = (b"MM", ">") if big_endian else (b"II", "<")
+    entries = (0x0100, 3, 1, 5, 0), (0x0112, 3, 1, orientation, 0)
+    directory = b"".join(struct.pack(f"{order}HHIHH", *entry) for entry in entries)
+    payload = b"Exif\0\0" + mark + struct.pack(f"{order}HIH", 42, offset, 2) + directory + bytes(4)
+    return jpeg[:20] + b"\xff\xe1" + struct.pack(">H", len(payload) + 2) + payload + jpeg[20:]
 
 
 def png_chunk(kind: bytes, payload: bytes) -> bytes:

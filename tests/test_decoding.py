@@ -120,11 +120,11 @@ def test_other_formats_and_huge_claims_are_refused(spark, decode):
     as_png = png_bytes(noise_image(2, 2))
     huge = png_chunk(b"IHDR", struct.pack(">IIBBBBB", 20_000, 20_000, 8, 2, 0, 0, 0))
     contents = [java_write(spark, java_read(spark, as_png), "gif"), as_png[:8] + huge + as_png[33:]]
-    assert decode(contents) == ["neither PNG nor JPEG", f"more than {2**26} pixels"]
+    assert decode(contents) == ["neither PNG nor JPEG", "too few bytes for 20000 x 20000 pixels"]
 
 
 @pytest.mark.parametrize("width", [1, 2, 3, 4])
 def test_wav_channels_are_scaled_and_averaged(width):
     full = 2 ** (8 * width - 1)
-    rate, samples = wav.decode(wav_bytes([[-full, -full], [full // 2, 0], [1, -1]], 22050, width))
-    assert (rate, samples.tolist()) == (22050, [-1, 0.25, 0])
+    rate, signal = wav.decode(wav_bytes([[-full, -full], [full // 2, 0], [1, -1]], 22050, width))
+    assert (rate, signal.whole().tolist()) == (22050, [-1, 0.25, 0])

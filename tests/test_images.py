@@ -175,8 +175,8 @@ def test_a_folder_tree_gives_what_the_table_of_its_files_gives(spark, table, tmp
         os.utime(tmp_path / name, (86_400, 86_400))
     rows = [(name, datetime(1970, 1, 2), data) for name, data in tree.items()]
     folder = read_files(spark, str(tmp_path / "images"))
-    assert folder.dtypes == table(schemas.BINARY_FILES, rows).dtypes
-    assert_rows(folder, rows)
+    assert folder.dtypes[:3] == table(schemas.BINARY_FILES, rows).dtypes
+    assert_rows(folder, [(*row, len(row[2]), None) for row in rows])
 
     accepted, rejected = features.decode_photos(folder, str(tmp_path / "out"))
     assert_rows(accepted.select("member_id"), [("701",), ("701",), ("_guest",), (".old",)])
