@@ -30,9 +30,9 @@ from featurefuse.functions.columns import named
 from featurefuse.models.mllib import ForestLearner, ForestModel, load_forest
 from featurefuse.operators.encoding import LABEL, class_weights
 from featurefuse.operators.joins import balanced_join
-from featurefuse.operators.rowwise import map_rows
+from featurefuse.operators.matrices import map_matrices
 from featurefuse.operators.splits import CLASS_ROWS, class_sizes
-from featurefuse.runtime import files
+from featurefuse.runtime import files, versions
 from featurefuse.runtime.concurrency import run_together
 from featurefuse.runtime.scratch import local_table, pin
 
@@ -132,27 +132,27 @@ class Forest:
         total = " + ".join(f"{ballot}[at]" for ballot in ballots)
         return voted.withColumn("_votes", F.expr(f"transform({ballots[0]}, (_, at) -> {total})"))
 
-    def save(self, spark: SparkSession, folder: str, *extras: Callable[[], object]) -> None:
-        """Write the trees and the label mapping, replacing earlier ones.
+    def save(self, spark: SparkSession, folder: str, *extras: Callable[[str], object]) -> None:
+        """Write the trees and the label mapping as a new version of the model in ``folder``.
 
-        ``extras`` write further pieces of the same model. The mapping is blanked first and written
-        last, so a save that stops half-way leaves nothing that loads.
+        ``extras`` write further pieces into the folder that they are given. The earlier version
+        stays in force until all are written, so a save that stops half-way changes nothing.
         """
-        manifest = files.child(folder, _MANIFEST)
-        files.write_bytes(spark, manifest, b"")
-        writes = [
-            partial(grove.write().session(spark).overwrite().save, _grove_path(folder, index))
-            for index, grove in enumerate(self.groves)
-        ]
-        run_together(spark, *writes, *extras)
         described = {**vars(self), "settings": asdict(self.settings), "groves": len(self.groves)}
-        files.write_json(spark, manifest, described)
+        with versions.publishing(spark, folder) as version:
+            writes = [
+                partial(grove.write().session(spark).save, _grove_path(version, index))
+                for index, grove in enumerate(self.groves)
+            ]
+            run_together(spark, *writes, *(partial(extra, version) for extra in extras))
+            files.write_json(spark, files.child(version, _MANIFEST), described)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Forest:
         """Read a saved forest, stopping with a clear error if a piece is missing."""
-        saved = files.read_json(spark, files.child(folder, _MANIFEST), "a trained model")
-        paths = [_grove_path(folder, index) for index in range(saved["groves"])]
+        version = versions.published(spark, folder)
+        saved = files.read_json(spark, files.child(version, _MANIFEST), "a trained model")
+        paths = [_grove_path(version, index) for index in range(saved["groves"])]
         for path, piece in product(paths, ("metadata", "treesMetadata", "data")):
             files.require(spark, files.child(path, piece), "a trained model's trees")
         groves = run_together(spark, *[partial(load_forest, spark, path) for path in paths])
@@ -191,10 +191,10 @@ def _binned(df: DataFrame, edges: Edges | None) -> DataFrame:
         return df
     steps = np.array(edges).T.copy()
 
-    def place(values: np.ndarray) -> list[tuple]:
-        return [((values > steps).sum(axis=0, dtype=np.int16),)]
+    def place(vectors: np.ndarray) -> list[np.ndarray]:
+        return [sum((vectors > step for step in steps), np.int16(0))]
 
-    return map_rows(df, ["features"], place, {"features": pa.list_(pa.int16())}, ["features"])
+    return map_matrices(df, place, {"features": pa.list_(pa.int16())})
 
 
 def _as_vectors(df: DataFrame) -> DataFrame:

@@ -5,15 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurefuse.functions.paths import parent_folder
 from featurefuse.kernels import pixels
 from featurefuse.models.forest import Forest, ForestSettings
+from featurefuse.models.routing import ROUTER, RoutedForest
 from featurefuse.operators import audio, images, roles, splits
 from featurefuse.operators.encoding import LABEL
 from featurefuse.operators.roles import MEMBER
+from featurefuse.runtime import files, versions
+
+IdentityModel = Forest | RoutedForest
 
 _ROW_KEY = ["source_path", "augmentation"]
 
@@ -32,24 +36,32 @@ class Recogniser:
     extract: Callable[[DataFrame], DataFrame]
     settings: ForestSettings
 
-    def fit(
-        self, features: DataFrame, settings: ForestSettings, by_file: bool = False
-    ) -> tuple[Forest, DataFrame]:
-        """Hold out a fifth of a feature table and learn ``member_id`` from the rest.
-
-        Returns the forest and all rows with their ``label`` and ``split``. With ``by_file`` the
-        variants of a file stay on one side, so that none of a test file is trained on.
-        """
+    def labelled(self, features: DataFrame) -> DataFrame:
+        """Give each row of a stored feature table its ``label`` and one array of ``features``."""
         roles.require_columns(features.columns, [MEMBER, *_ROW_KEY], f"{self.name} features")
         label = F.col(MEMBER).cast("string").alias(LABEL)
-        rows = features.select(*_ROW_KEY, MEMBER, label, self.vector())
-        if by_file:
-            rows = splits.grouped_split(rows, LABEL, "source_path").rows
-        else:
-            rows = splits.stratified_split(rows, LABEL, _ROW_KEY).drop(splits.CLASS_ROWS)
-        return Forest.fit(splits.training_rows(rows), self.width, settings), rows
+        return features.select(*_ROW_KEY, MEMBER, label, self.vector())
+
+    def split(self, features: DataFrame, by_file: bool = False) -> DataFrame:
+        """Hold out a fifth of a feature table's rows, the same ones in every run.
 
-    def identify(self, forest: Forest, captures: DataFrame) -> DataFrame:
+        With ``by_file`` the variants of a file stay on one side, so that none of a test file is
+        trained on.
+        """
+        rows = self.labelled(features)
+        if by_file:
+            return splits.grouped_split(rows, LABEL, "source_path").rows
+        return splits.stratified_split(rows, LABEL, _ROW_KEY).drop(splits.CLASS_ROWS)
+
+    def learn(
+        self, rows: DataFrame, settings: ForestSettings, members_per_cluster: int | None = None
+    ) -> IdentityModel:
+        """Fit one forest to labelled rows, or one for every ``members_per_cluster`` members."""
+        if members_per_cluster:
+            return RoutedForest.fit(rows, self.width, settings, members_per_cluster)
+        return Forest.fit(rows, self.width, settings)
+
+    def identify(self, forest: IdentityModel, captures: DataFrame) -> DataFrame:
         """Name the most probable member for every usable capture, from its media alone."""
         scored = forest.score(self.extract(captures))
         folder = parent_folder(F.col("source_path")).alias("folder")
@@ -73,6 +85,13 @@ VOICE = Recogniser(
 )
 
 
+def load_identity_model(spark: SparkSession, folder: str) -> IdentityModel:
+    """Read a saved face or voice model of either kind; a missing one is a clear error."""
+    version = versions.published(spark, folder)
+    is_routed = files.exists(spark, files.child(version, ROUTER))
+    return (RoutedForest if is_routed else Forest).load(spark, version)
+
+
 def per_file(predictions: DataFrame) -> DataFrame:
     """Reduce scored variants to one row per file: its original's result and its variants' hits."""
     original = F.col("augmentation") == "original"

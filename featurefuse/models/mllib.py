@@ -7,6 +7,8 @@ longer than a fit on thousands of rows takes. As a plain property it is left alo
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     RandomForestClassificationModel,
@@ -27,8 +29,10 @@ class ForestModel(RandomForestClassificationModel):
 class ForestLearner(RandomForestClassifier):
     """Fits a :class:`ForestModel`."""
 
-    def _create_model(self, java_model: object) -> ForestModel:
-        return ForestModel(java_model)
+    def _create_model(self, java_model: Any) -> ForestModel:
+        # A copy has no training summary. That of two classes holds the session, which scoring would
+        # have to send to the executors.
+        return ForestModel(java_model.copy(java_model.extractParamMap()))
 
 
 def load_forest(spark: SparkSession, path: str) -> ForestModel:

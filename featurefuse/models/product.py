@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurefuse.errors import DataError
-from featurefuse.functions import series
 from featurefuse.functions.columns import numeric_columns
-from featurefuse.kernels.pixels import COLOR_BINS, FEATURE_SIZE, HISTOGRAM_SIZE
 from featurefuse.models.forest import Forest, ForestSettings
+from featurefuse.models.media import MediaProjections, member_means
 from featurefuse.operators import fusion, roles, splits
 from featurefuse.operators.encoding import LABEL, Preparation, with_product_label
 from featurefuse.operators.joins import balanced_join
 from featurefuse.operators.roles import MEMBER
-from featurefuse.runtime import files
+from featurefuse.runtime import files, versions
 from featurefuse.runtime.concurrency import run_together
 from featurefuse.runtime.scratch import materialize, pin
 from featurefuse.runtime.sizing import spread
@@ -26,37 +25,33 @@ NAME = "product_recommendation"
 SETTINGS = ForestSettings(
     trees=400, max_depth=7, split_features="onethird", groves=8, rows_per_class=1000
 )
-# The voice features that stand for a member: loudness, timbre and length.
-VOICE_TRAITS = ("rms_mean", "mfcc_2_mean", "centroid_mean", "duration_sec")
 
 _SCORING_TASK_BYTES = 32 * 1024
 
 
-def condense_media(image_features: DataFrame, audio_features: DataFrame) -> DataFrame:
-    """Condense each member's mean face and voice vectors into a few traits.
+def split(merged: DataFrame, target: str | None = None) -> DataFrame:
+    """Label the merged rows that name a product, and hold out the same fifth in every run."""
+    target = roles.product_target(merged.columns, target)
+    labelled = with_product_label(fusion.ensure_member_key(merged), target).drop(target)
+    return splits.split_with_copies(labelled, LABEL).drop(splits.CLASS_ROWS)
 
-    In full they would be over 8,000 columns that are the same on all of a member's rows. The face
-    traits are the mean blue, green and red level and the mean gradient.
-    """
 
-    def level(channel: int) -> Column:
-        shares = F.slice("features", channel * COLOR_BINS + 1, COLOR_BINS)
-        return series.total(F.transform(shares, lambda share, position: share * position))
+def raw_dates(columns: list[str]) -> list[str]:
+    """Name the columns from which calendar features were derived."""
+    return [name for name in columns if f"{name}_year" in columns]
 
-    face = {f"img_{colour}": level(at) for at, colour in enumerate(("blue", "green", "red"))}
-    face["img_gradient"] = series.mean(F.slice("features", HISTOGRAM_SIZE + 1, FEATURE_SIZE))
-    voice = {f"aud_{name}": F.col(name) for name in VOICE_TRAITS}
-    faces = fusion.ensure_member_key(image_features).withColumns(face).select(MEMBER, *face)
-    voices = fusion.ensure_member_key(audio_features).withColumns(voice).select(MEMBER, *voice)
-    # Single precision hides the order of summation, so that a rerun trains the same model.
-    means = [F.avg(name).cast("float").alias(name) for name in [*face, *voice]]
-    return faces.unionByName(voices, allowMissingColumns=True).groupBy(MEMBER).agg(*means)
+
+def learnable(columns: list[str]) -> list[str]:
+    """Name the columns of split rows that are neither ids, raw dates nor bookkeeping."""
+    others = LABEL, splits.SPLIT, splits.COPY, *raw_dates(columns), *roles.identifiers(columns)
+    return [name for name in columns if name not in others]
 
 
 @dataclass(frozen=True)
 class ProductModel:
     """A fitted product model with all it needs to score rows of the merged customer table."""
 
+    projections: MediaProjections
     member_media: DataFrame
     preparation: Preparation
     forest: Forest
@@ -69,30 +64,32 @@ class ProductModel:
         audio_features: DataFrame,
         target: str | None = None,
         settings: ForestSettings = SETTINGS,
+        projections: MediaProjections | None = None,
     ) -> tuple[ProductModel, DataFrame]:
         """Hold out a fifth of the labelled merged rows and learn the product from the rest.
 
         Returns the model and those rows with their ``label`` and ``split``. Ids, raw dates and
-        columns without a training value are not learned from.
+        columns without a training value are not learned from. The members' whole mean vectors enter
+        through ``projections``, which by default are fitted to those means.
         """
-        target = roles.product_target(merged.columns, target)
-        labelled = with_product_label(fusion.ensure_member_key(merged), target).drop(target)
-        rows, media = run_together(
-            merged.sparkSession,
-            lambda: splits.split_with_copies(labelled, LABEL).drop(splits.CLASS_ROWS),
-            lambda: pin(condense_media(image_features, audio_features)),
+
+        def condense_media() -> tuple[MediaProjections, DataFrame]:
+            with member_means(image_features, audio_features) as means:
+                fitted = projections or MediaProjections.fit(*means)
+                return fitted, pin(fitted.member_scores(*means))
+
+        rows, (fitted, media) = run_together(
+            merged.sparkSession, lambda: split(merged, target), condense_media
         )
         training = balanced_join(splits.training_rows(rows), media, MEMBER, "left")
-        raw_dates = [name for name in rows.columns if f"{name}_year" in rows.columns]
-        bookkeeping = LABEL, splits.SPLIT, splits.COPY
-        usable = training.drop(*bookkeeping, *raw_dates, *roles.identifiers(rows.columns))
-        numeric = numeric_columns(usable)
-        categorical = [name for name in usable.columns if name not in numeric]
+        usable = learnable(training.columns)
+        numeric = [name for name in numeric_columns(training) if name in usable]
+        categorical = [name for name in usable if name not in numeric]
         preparation = Preparation.fit(training, numeric, categorical)
         if not preparation.size:
-            raise DataError(f"There are no training values from which to learn {target}")
+            raise DataError("There are no training values from which to learn the product")
         forest = Forest.fit(preparation.vectors(training), preparation.size, settings)
-        return cls(media, preparation, forest), rows.drop(splits.COPY)
+        return cls(fitted, media, preparation, forest), rows.drop(splits.COPY)
 
     @property
     def labels(self) -> list[str]:
@@ -101,10 +98,16 @@ class ProductModel:
 
     def score(self, rows: DataFrame, truth: str | None = None) -> DataFrame:
         """Add ``predicted`` and ``confidence`` to merged rows, as :meth:`Forest.score` does."""
-        keyed = fusion.ensure_member_key(spread(rows, _SCORING_TASK_BYTES))
-        fused = balanced_join(keyed, self.member_media, MEMBER, "left")
-        traits = self.member_media.drop(MEMBER).columns
-        return self.forest.score(self.preparation.vectors(fused).drop(*traits), truth)
+        return self.score_fused(self.fuse(spread(rows, _SCORING_TASK_BYTES)), truth)
+
+    def fuse(self, rows: DataFrame) -> DataFrame:
+        """Add their members' face and voice scores to merged rows."""
+        return balanced_join(fusion.ensure_member_key(rows), self.member_media, MEMBER, "left")
+
+    def score_fused(self, fused: DataFrame, truth: str | None = None) -> DataFrame:
+        """Score the result of :meth:`fuse`, and drop what that added."""
+        scores = self.member_media.drop(MEMBER).columns
+        return self.forest.score(self.preparation.vectors(fused).drop(*scores), truth)
 
     def recommend(self, merged: DataFrame, members: DataFrame, fallback: bool = True) -> DataFrame:
         """Predict a ``product`` for each member from their first merged row, kept as ``row``."""
@@ -114,17 +117,23 @@ class ProductModel:
         return scored.select("_chosen.*", F.col("predicted").alias("product"), "confidence")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model with its preparation and label mapping, replacing earlier ones."""
+        """Write a new version of the model with its projections, preparation and label mapping."""
         self.forest.save(
             spark,
             folder,
-            lambda: tables.write_table(self.member_media, files.child(folder, "member_media")),
-            lambda: self.preparation.save(files.child(folder, "preparation")),
+            lambda new: self.projections.save(spark, files.child(new, "projections")),
+            lambda new: tables.write_table(self.member_media, files.child(new, "member_media")),
+            lambda new: self.preparation.save(files.child(new, "preparation")),
         )
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ProductModel:
         """Read a saved model, stopping with a clear error if a piece is missing."""
-        forest = Forest.load(spark, folder)
-        media = tables.read_table(spark, files.child(folder, "member_media"))
-        return cls(media, Preparation.load(spark, files.child(folder, "preparation")), forest)
+        version = versions.published(spark, folder)
+        forest = Forest.load(spark, version)
+        return cls(
+            MediaProjections.load(spark, files.child(version, "projections")),
+            tables.read_table(spark, files.child(version, "member_media")),
+            Preparation.load(spark, files.child(version, "preparation")),
+            forest,
+        )

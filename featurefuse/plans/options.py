@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from featurefuse.models.forest import ForestSettings
 from featurefuse.operators import audio, gates, images
 
-_FOREST_CHOICES = ("max_depth", "rows_per_class", "partitions")
+_FOREST_CHOICES = ("max_depth", "max_bins", "rows_per_class", "partitions")
 
 
 @dataclass(frozen=True)
@@ -17,12 +17,18 @@ class Options:
 
     Attributes:
         key: The column on which profiles and purchases are joined.
-        date_formats: Spark datetime patterns to accept besides ISO dates.
+        date_formats: Spark datetime patterns to accept besides ISO dates. For a merge, 'infer'
+            among them has each column's format found from its values.
         target: The column that the product model predicts.
         image_decoder: Decodes photos in place of the JVM's PNG and JPEG codecs.
+        upright: Whether photos are turned as their Exif tag says, at enrolment and sign-in alike.
         audio_decoder: Decodes the recordings that are not PCM WAV.
         threshold: The confidence demanded of an attempt that names none itself.
         max_depth: The depth of all trees, instead of each model's own.
+        max_bins: How many ranges of a feature their splits can tell apart.
+        members_per_cluster: If set, faces and voices are routed to clusters of so many members,
+            each with a forest of its own. This suits hundreds of members or more.
+        projections: The folder of saved media projections for the product model to use.
         rows_per_class: About how many rows of a larger class are learned from, instead of each
             model's own bound. With 0, all are.
         partitions: How many tasks share a model's training rows.
@@ -37,6 +43,10 @@ class Options:
     max_depth: int | None = None
     rows_per_class: int | None = None
     partitions: int | None = None
+    max_bins: int | None = None
+    members_per_cluster: int | None = None
+    projections: str | None = None
+    upright: bool = False
 
     def forest(self, settings: ForestSettings) -> ForestSettings:
         """Apply the choices that concern training to a model's own settings."""

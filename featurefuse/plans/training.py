@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurefuse.models import product
-from featurefuse.models.forest import Forest
-from featurefuse.models.identity import FACE, VOICE, Recogniser
+from featurefuse.models.identity import FACE, VOICE, IdentityModel, Recogniser, load_identity_model
+from featurefuse.models.media import MediaProjections
 from featurefuse.operators import metrics, roles, splits
 from featurefuse.operators.encoding import LABEL
+from featurefuse.operators.joins import balanced_join
 from featurefuse.plans.layout import FeatureTables, Workspace
 from featurefuse.plans.options import DEFAULTS, Options
 from featurefuse.runtime import files
@@ -33,7 +34,7 @@ class Trained:
     """A saved model, and the labelled rows with the ``split`` that it was trained under."""
 
     name: str
-    model: Forest | product.ProductModel
+    model: IdentityModel | product.ProductModel
     rows: DataFrame
     workspace: Workspace
 
@@ -65,8 +66,10 @@ class Trained:
 
 def measure(predictions: DataFrame, labels: Sequence[str]) -> dict:
     """Return the metrics of test predictions. A label outside the trained ones leaves no loss."""
-    p_true = F.when(F.col(LABEL).isin(*labels), F.col("p_true"))
-    summary = metrics.summary(predictions.withColumn("p_true", p_true))
+    rows = [{LABEL: label, "is_trained": True} for label in labels]
+    trained = local_table(predictions.sparkSession, rows, "label string, is_trained boolean")
+    marked = balanced_join(predictions, trained, LABEL, "left")
+    summary = metrics.summary(marked.withColumn("p_true", F.expr("if(is_trained, p_true, NULL)")))
     return summary.withColumnRenamed("n", "n_test").first().asDict()
 
 
@@ -84,7 +87,8 @@ def train_identity(
     options: Options = DEFAULTS,
 ) -> Trained:
     """Train and save the face or the voice model from its feature table."""
-    forest, rows = recogniser.fit(features, options.forest(recogniser.settings), by_file)
+    rows, settings = recogniser.split(features, by_file), options.forest(recogniser.settings)
+    forest = recogniser.learn(splits.training_rows(rows), settings, options.members_per_cluster)
     forest.save(features.sparkSession, workspace.model(recogniser.name))
     return Trained(recogniser.name, forest, rows, workspace)
 
@@ -97,22 +101,44 @@ def train_product(
     options: Options = DEFAULTS,
 ) -> Trained:
     """Train and save the product model from the three feature tables."""
-    settings = options.forest(product.SETTINGS)
-    model, rows = product.ProductModel.fit(merged, faces, voices, options.target, settings)
-    model.save(merged.sparkSession, workspace.model(product.NAME))
+    spark, settings = merged.sparkSession, options.forest(product.SETTINGS)
+    given = MediaProjections.load(spark, options.projections) if options.projections else None
+    model, rows = product.ProductModel.fit(merged, faces, voices, options.target, settings, given)
+    model.save(spark, workspace.model(product.NAME))
     return Trained(product.NAME, model, rows, workspace)
 
 
-def training_steps(
-    spark: SparkSession, stored: FeatureTables, workspace: Workspace, options: Options = DEFAULTS
-) -> list[Callable[[], Trained]]:
-    """Check the three stored feature tables, and return one independent training step per model."""
+def load_models(
+    spark: SparkSession, workspace: Workspace
+) -> tuple[IdentityModel, IdentityModel, product.ProductModel]:
+    """Load the face, voice and product models, stopping with a clear error if one is missing."""
+    face, voice, recommender = run_together(
+        spark,
+        lambda: load_identity_model(spark, workspace.model(FACE.name)),
+        lambda: load_identity_model(spark, workspace.model(VOICE.name)),
+        lambda: product.ProductModel.load(spark, workspace.model(product.NAME)),
+    )
+    return face, voice, recommender
+
+
+def read_feature_tables(
+    spark: SparkSession, stored: FeatureTables, options: Options = DEFAULTS
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Read the merged, face and voice tables, and check that they have what is learned."""
     merged = inputs.read_tabular(spark, stored.merged)
     faces = inputs.read_image_features(spark, stored.faces)
     voices = inputs.read_tabular(spark, stored.voices)
     roles.product_target(merged.columns, options.target)
     roles.require_columns(faces.columns, [roles.MEMBER], "face features")
     roles.require_columns(voices.columns, [roles.MEMBER], "voice features")
+    return merged, faces, voices
+
+
+def training_steps(
+    spark: SparkSession, stored: FeatureTables, workspace: Workspace, options: Options = DEFAULTS
+) -> list[Callable[[], Trained]]:
+    """Check the three stored feature tables, and return one independent training step per model."""
+    merged, faces, voices = read_feature_tables(spark, stored, options)
     workspace.note_customer_table(spark, stored.merged)
     return [
         partial(train_identity, FACE, faces, workspace, options=options),

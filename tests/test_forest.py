@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from featurefuse.errors import DataError, MissingInputError
@@ -75,6 +76,7 @@ def test_a_caller_can_lift_or_set_the_bound_on_rows():
     assert Options().forest(product.SETTINGS) == product.SETTINGS
     assert not Options(rows_per_class=0).forest(product.SETTINGS).rows_per_class
     assert Options(rows_per_class=50).forest(VOICE.settings).rows_per_class == 50
+    assert Options(max_bins=64).forest(VOICE.settings).max_bins == 64
 
 
 @pytest.mark.parametrize("settings", [SETTINGS, replace(SETTINGS, rows_per_class=300)])
@@ -100,20 +102,35 @@ def test_one_class_and_untrained_labels(table):
         Forest.fit(table(SCHEMA, []), 1, SETTINGS)
 
 
-def test_an_incomplete_model_does_not_load(spark, table, tmp_path):
-    def stop():
-        raise InterruptedError
+def test_two_classes_are_scored_after_the_session_has_observed_metrics(spark, table):
+    seen = Observation()
+    spark.range(1).observe(seen, F.count("*")).collect()
+    assert seen.get
+    rows = table(SCHEMA, [(n, "ab"[n % 2], [float(n % 2)]) for n in range(20)])
+    scored = Forest.fit(rows, 1, SETTINGS).score(rows)
+    assert_rows(scored.select("label", "predicted").distinct(), [("a", "a"), ("b", "b")])
 
+
+def test_an_incomplete_model_does_not_load(spark, table, tmp_path):
     folder, forest = str(tmp_path), Forest.fit(table(SCHEMA, blobs(30, 0)), 4, SETTINGS)
     with pytest.raises(MissingInputError, match="Cannot find a trained model"):
         Forest.load(spark, folder)
 
     forest.save(spark, folder)
-    (tmp_path / "grove-0" / "data").rename(tmp_path / "elsewhere")
+    next(tmp_path.glob("v1-*/grove-0/data")).rename(tmp_path / "elsewhere")
     with pytest.raises(MissingInputError, match="trees"):
         Forest.load(spark, folder)
 
+
+def test_a_stopped_save_leaves_the_earlier_model_in_force(spark, table, tmp_path):
+    def stop(_):
+        raise InterruptedError
+
+    old, new = (Forest.fit(table(SCHEMA, [(1, name, [0.0])]), 1, SETTINGS) for name in "ab")
+    folder, rows = str(tmp_path), table(SCHEMA, [(1, "c", [0.0])])
+    old.save(spark, folder)
     with pytest.raises(InterruptedError):
-        forest.save(spark, folder, stop)
-    with pytest.raises(MissingInputError, match="only a part"):
-        Forest.load(spark, folder)
+        new.save(spark, folder, stop)
+    assert Forest.load(spark, folder).score(rows).first().predicted == "a"
+    new.save(spark, folder)
+    assert Forest.load(spark, folder).score(rows).first().predicted == "b"
