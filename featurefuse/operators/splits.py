@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from featurefuse.errors import DataError
 from featurefuse.functions.columns import named, quoted
 from featurefuse.operators.joins import balanced_join
 from featurefuse.operators.ranking import with_index
@@ -28,7 +29,7 @@ from featurefuse.sources.tables import write_table
 TEST_SHARE = 0.2
 SEED = 42
 SPLIT, TRAIN, TEST = "split", "train", "test"
-CLASS_ROWS, COPY = "class_rows", "_copy"
+CLASS_ROWS, COPY, FOLD = "class_rows", "_copy", "fold"
 
 _DRAW_BITS = 63
 _BITS_PER_PASS = 12
@@ -111,6 +112,21 @@ def grouped_split(
     return GroupedSplit(_with_side(groups, cuts, label), _with_side(drawn, cuts, label))
 
 
+def with_folds(df: DataFrame, label: str, group: str, folds: int, seed: int = SEED) -> DataFrame:
+    """Deal whole groups of labelled rows into folds, numbered from 0 as ``fold``.
+
+    Groups are lined up by label and draw, and dealt in turn. So the folds' numbers of groups differ
+    by at most one, both overall and for each label.
+    """
+    rows = _labelled(df, label)
+    groups = _with_draw(rows.select(named(group), named(label)).distinct(), [group], seed)
+    lined_up = with_index(groups, [named(label), "_draw", named(group)], FOLD)
+    if not 2 <= folds <= (count := lined_up.count()):
+        raise DataError(f"Cannot make {folds} folds of {count} values of {group}")
+    dealt = lined_up.select(named(group), (F.col(FOLD) % folds).cast("int").alias(FOLD))
+    return balanced_join(rows, dealt, group)
+
+
 def _labelled(df: DataFrame, label: str) -> DataFrame:
     return df.where(F.isnotnull(named(label)))
 

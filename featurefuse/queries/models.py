@@ -18,8 +18,10 @@ from featurefuse.models.forest import Forest
 from featurefuse.models.identity import FACE, VOICE, Recogniser
 from featurefuse.models.product import ProductModel
 from featurefuse.operators import fusion
-from featurefuse.plans import build, features, scoring, training
+from featurefuse.operators.joins import balanced_join
+from featurefuse.plans import build, features, importance, projections, scoring, training, tuning
 from featurefuse.plans.layout import AUDIO_FEATURES, IMAGE_FEATURES, Workspace
+from featurefuse.plans.options import DEFAULTS, Options
 from featurefuse.plans.training import Trained
 from featurefuse.queries.customers import customer_features, customer_features_from_csv, raw_tables
 from featurefuse.queries.files import captures, corpora
@@ -30,6 +32,7 @@ from featurefuse.sources.tables import load
 _PREDICTION = ("predicted", "confidence", "p_true")
 _OUTCOME = ("split", *_PREDICTION)
 _SAME_CONFIDENCE = 1e-9
+_ROUTED = Options(members_per_cluster=6)
 # Each recogniser's corpus, the name of its feature table, and the job that builds that table.
 _ENROLMENT = {
     FACE: ("face_files", IMAGE_FEATURES, features.build_image_features),
@@ -60,14 +63,24 @@ def trained_workspace(spark: SparkSession, data_dir: str) -> Iterator[Workspace]
         yield workspace
 
 
+def _feature_table(
+    recogniser: Recogniser, spark: SparkSession, data_dir: str, folder: str
+) -> DataFrame:
+    corpus, table, build_table = _ENROLMENT[recogniser]
+    return build_table(load(spark, data_dir, corpus), Workspace(folder).table(table)).accepted
+
+
 @contextmanager
 def _trained(
-    recogniser: Recogniser, spark: SparkSession, data_dir: str, by_file: bool = False
+    recogniser: Recogniser,
+    spark: SparkSession,
+    data_dir: str,
+    by_file: bool = False,
+    options: Options = DEFAULTS,
 ) -> Iterator[Trained]:
-    corpus, table, build_table = _ENROLMENT[recogniser]
     with temporary_folder(spark, "workspace") as folder:
-        stored = build_table(load(spark, data_dir, corpus), Workspace(folder).table(table))
-        yield training.train_identity(recogniser, stored.accepted, _new_workspace(spark), by_file)
+        stored = _feature_table(recogniser, spark, data_dir, folder)
+        yield training.train_identity(recogniser, stored, _new_workspace(spark), by_file, options)
 
 
 def _train_recommender(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Trained]:
@@ -182,3 +195,38 @@ def score_new_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     scored = scoring.score_purchases(fresh, trained.workspace, new_folder(spark, "predictions"))
     return scored.select("transaction_id", "member_id", "label", *_PREDICTION)
+
+
+def media_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Condense every face and voice vector into 16 principal components of saved projections."""
+    with temporary_folder(spark, "workspace") as folder:
+        steps = [partial(_feature_table, kind, spark, data_dir, folder) for kind in (FACE, VOICE)]
+        out = new_folder(spark, "projections")
+        return projections.project_media(*run_together(spark, *steps), out)
+
+
+def tune_voice_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the voice model's depth and bins by cross-validation, and save the best model."""
+    with temporary_folder(spark, "workspace") as folder:
+        table = _feature_table(VOICE, spark, data_dir, folder)
+        return tuning.tune_recogniser(VOICE, table, _new_workspace(spark))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much accuracy each saved model loses when one group of its inputs is permuted."""
+    with trained_workspace(spark, data_dir) as workspace:
+        return importance.feature_importance(spark, workspace.feature_tables, workspace)
+
+
+def train_routed_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train face and voice models that route to clusters of members; return every prediction."""
+
+    def evaluate(recogniser: Recogniser, modality: str) -> DataFrame:
+        with _trained(recogniser, spark, data_dir, options=_ROUTED) as trained:
+            clusters = trained.model.router.members(spark).select("label", "cluster")
+            predictions = balanced_join(trained.report(), clusters, "label", "left")
+        keys = "source_path", "augmentation", "member_id", "cluster"
+        return predictions.select(F.lit(modality).alias("modality"), *keys, *_OUTCOME)
+
+    steps = partial(evaluate, FACE, "image"), partial(evaluate, VOICE, "audio")
+    return DataFrame.union(*run_together(spark, *steps))

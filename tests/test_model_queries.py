@@ -98,6 +98,19 @@ def test_held_out_files_are_recognised(spark, shop):
     assert_rows(right.groupBy("modality", "split").count(), expected)
 
 
+def test_routed_models_recognise_held_out_rows(spark, shop):
+    right = models.train_routed_models(spark, shop).where("predicted = member_id AND cluster = 0")
+    expected = [(m, *side) for m in ("image", "audio") for side in [("train", 48), ("test", 12)]]
+    assert_rows(right.groupBy("modality", "split").count(), expected)
+
+
+def test_every_setting_is_tried_on_every_recording(spark, shop):
+    right = models.tune_voice_model(spark, shop).where("predicted = member_id")
+    expected = [(depth, bins, 60) for depth in (3, 30) for bins in (8, 64)]
+    assert_rows(right.groupBy("max_depth", "max_bins").count(), expected)
+    assert right.where("chosen").count() == 60
+
+
 def test_held_out_purchases_are_predicted(spark, shop):
     right = models.train_product_model(spark, shop).where("predicted = label")
     expected = [("Books", "train", 8), ("Books", "test", 2), ("Toys", "train", 8)]
@@ -185,8 +198,9 @@ def test_a_caller_s_formats_and_names_reach_building_and_scoring(spark, table, t
     raw = "--profiles=~/profiles.csv --purchases=~/purchases.csv --key=member_id --target=bought"
     raw += " --date-format=dd/MM/yyyy"
     decoders = f"--image-decoder={__name__}:read_array --audio-decoder={__name__}:read_sound"
+    forests = "--max-depth=3 --max-bins=4 --members-per-cluster=2"
     for command in (
-        f"build {raw} {decoders} --photos=~/photos --recordings=~/sounds --max-depth=3",
+        f"build {raw} {decoders} --photos=~/photos --recordings=~/sounds {forests}",
         f"score {decoders} --attempts=~/attempts --frames=~/photos --clips=~/sounds --out=~/out",
         f"score-purchases {raw} --out=~/new",
     ):
