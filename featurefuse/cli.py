@@ -13,14 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featurefuse.errors import FeatureFuseError
 from featurefuse.kernels.pixels import FEATURE_SIZE
+from featurefuse.models.identity import FACE, VOICE
 from featurefuse.operators import merging
 from featurefuse.operators.gates import DEFAULT_THRESHOLD
-from featurefuse.plans import build, diagnostics, features, refresh, scoring, training
+from featurefuse.plans import (
+    build,
+    diagnostics,
+    features,
+    importance,
+    projections,
+    refresh,
+    scoring,
+    training,
+    tuning,
+)
 from featurefuse.plans.layout import FeatureTables, Workspace
 from featurefuse.plans.options import Options
 from featurefuse.runtime import files
 from featurefuse.runtime.session import build_session
 from featurefuse.sources import csv_exports, csv_sinks, inputs, schemas, tables
+from featurefuse.sources.captures import CaptureIndex, Captures, read_captures
 from featurefuse.sources.corpus import read_files
 from featurefuse.streaming import jobs
 
@@ -35,8 +47,10 @@ _LOCATIONS = {
     "--image-features": "the face feature table",
     "--audio-features": "the voice feature table",
     "--attempts": "sign-in attempts, as Parquet or CSV",
-    "--frames": "the attempts' camera frames, or photo files",
-    "--clips": "the attempts' microphone clips, or recording files",
+    "--frames": "the attempts' camera frames, photo files, or an index of either",
+    "--clips": "the attempts' microphone clips, recording files, or an index of either",
+    "--captures": "camera frames, microphone clips, or their files",
+    "--features": "the face or the voice feature table",
     "--log": "the recognition log, as Parquet",
     "--reports": "JSON metric reports, as a folder tree or a Parquet table of files",
     "--source": "the folder in which Parquet files arrive",
@@ -49,7 +63,7 @@ _SETTINGS = {
         "action": "append",
         "dest": "date_formats",
         "default": [],
-        "help": "a further date pattern to accept",
+        "help": "a further date pattern to accept; in a merge, 'infer' finds each column's own",
     },
     "--quarantine": {"help": "where to put bad CSV records, which otherwise stop the job"},
     "--profiles-schema": {"help": "the profiles' columns and types, instead of inferring them"},
@@ -57,7 +71,7 @@ _SETTINGS = {
     "--single-line": {
         "action": "store_false",
         "dest": "multiline",
-        "help": "no CSV field holds a line end, so many tasks may share a large file",
+        "help": "no CSV field holds a line end, so large files are read only once",
     },
     "--target": {"help": "the column that names the product, instead of a guess"},
     "--as-csv": {"action": "store_true", "help": "write CSV instead of Parquet"},
@@ -69,6 +83,14 @@ _SETTINGS = {
     "--modified-before": {"help": "leave files modified from this UTC time on for a later run"},
     "--resume": {"action": "store_true", "help": "keep the tables that the last run finished"},
     "--max-depth": {"type": int, "help": "the levels of a tree: more is slower and more accurate"},
+    "--max-bins": {"type": int, "help": "how many ranges of a feature the splits can tell apart"},
+    "--members-per-cluster": {"type": int, "help": "route to one small forest per so many members"},
+    "--projections": {"help": "the output of project-media, for the product model to use"},
+    "--upright": {"action": "store_true", "help": "turn photos as their Exif orientation says"},
+    "--model": {"required": True, "choices": ["face", "voice"], "help": "the model to tune"},
+    "--depths": {"type": int, "nargs": "+", "default": tuning.DEPTHS, "help": "the depths to try"},
+    "--bins": {"type": int, "nargs": "+", "default": tuning.BINS, "help": "the bin counts to try"},
+    "--folds": {"type": int, "default": tuning.FOLDS, "help": "the parts to deal files into"},
     "--rows-per-class": {"type": int, "help": "sample larger classes down to this; 0 takes all"},
     "--partitions": {"type": int, "help": "how many tasks share a model's training rows"},
     "--threshold": {"type": float, "default": DEFAULT_THRESHOLD, "help": "the default confidence"},
@@ -76,8 +98,9 @@ _SETTINGS = {
 }
 _CSV = "--profiles-schema --purchases-schema --single-line --quarantine"
 _RAW_TABLES = f"--profiles --purchases {_CSV}"
-_DECODERS = "--image-decoder --audio-decoder"
-_TRAINING = "--target --max-depth --rows-per-class --partitions"
+_DECODERS = "--image-decoder --audio-decoder --upright"
+_FORESTS = "--rows-per-class --partitions --members-per-cluster"
+_TRAINING = f"--target --projections --max-depth --max-bins {_FORESTS}"
 _SIGN_IN = f"--frames --clips --workspace --out --threshold {_DECODERS}"
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {}
 
@@ -120,12 +143,12 @@ def _corpora(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame
     return read_files(spark, args.photos), read_files(spark, args.recordings)
 
 
-def _captures(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    return read_files(spark, args.frames), read_files(spark, args.clips)
+def _captures(spark: SparkSession, args: Namespace) -> tuple[Captures, Captures]:
+    return read_captures(spark, args.frames), read_captures(spark, args.clips)
 
 
 def _print_counts(written: tables.Triaged) -> None:
-    print(f"{written.accepted.count()} feature rows; {written.rejected.count()} files set aside")
+    print(f"{written.accepted.count()} rows; {written.rejected.count()} files set aside")
 
 
 @_command("profile", f"{_RAW_TABLES} --out")
@@ -165,11 +188,18 @@ def _unreadable(spark: SparkSession, args: Namespace) -> None:
     tables.write_table(listed, args.out).groupBy("modality", "reason").count().show(100, False)
 
 
-@_command("image-features", "--photos --out --strict --image-decoder --export-csv")
+@_command("decode-photos", "--photos --out --strict --image-decoder --upright")
+def _decode_photos(spark: SparkSession, args: Namespace) -> None:
+    """Write every photo's pixels, and list the unreadable photos beside the table."""
+    choices = args.strict, args.image_decoder, args.upright
+    _print_counts(features.decode_photos(read_files(spark, args.photos), args.out, *choices))
+
+
+@_command("image-features", "--photos --out --strict --image-decoder --upright --export-csv")
 def _image_features(spark: SparkSession, args: Namespace) -> None:
     """Turn enrolment photos into the augmented face feature table."""
-    photos = read_files(spark, args.photos)
-    written = features.build_image_features(photos, args.out, args.strict, args.image_decoder)
+    choices = args.strict, args.image_decoder, args.upright
+    written = features.build_image_features(read_files(spark, args.photos), args.out, *choices)
     if args.export_csv:
         csv_sinks.write_wide_csv(written.accepted, args.export_csv, FEATURE_SIZE)
     _print_counts(written)
@@ -207,6 +237,30 @@ def _fuse(spark: SparkSession, args: Namespace) -> None:
     features.build_fused_table(merged, *_media_features(spark, args), args.out)
 
 
+@_command("project-media", "--image-features --audio-features --out")
+def _project_media(spark: SparkSession, args: Namespace) -> None:
+    """Condense the face and voice vectors into principal components, and save the projections."""
+    projections.project_media(*_media_features(spark, args), args.out)
+
+
+@_command("tune", f"--model --features --workspace --depths --bins --folds {_FORESTS}")
+def _tune(spark: SparkSession, args: Namespace) -> None:
+    """Choose a recogniser's depth and bins by cross-validation, and save the best model."""
+    kinds = {"face": (FACE, inputs.read_image_features), "voice": (VOICE, inputs.read_tabular)}
+    kind, read = kinds[args.model]
+    choices = Workspace(args.workspace), args.depths, args.bins, args.folds, _options(args)
+    scored = tuning.tune_recogniser(kind, read(spark, args.features), *choices)
+    scored.select("max_depth", "max_bins", "loss", "chosen").distinct().orderBy("loss").show()
+
+
+@_command("importance", "--merged --image-features --audio-features --workspace --target --out")
+def _importance(spark: SparkSession, args: Namespace) -> None:
+    """Show which inputs the saved models rely on, given the tables they were trained on."""
+    stored = FeatureTables(args.merged, args.image_features, args.audio_features)
+    report = importance.feature_importance(spark, stored, Workspace(args.workspace), _options(args))
+    tables.write_table(report, args.out).orderBy("model", "importance").show(100, False)
+
+
 @_command("train", f"--merged --image-features --audio-features --workspace {_TRAINING}")
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train, evaluate and save the face, voice and product models."""
@@ -227,6 +281,12 @@ def _build(spark: SparkSession, args: Namespace) -> None:
     summary.show(truncate=False)
 
 
+@_command("index-captures", "--captures --out")
+def _index_captures(spark: SparkSession, args: Namespace) -> None:
+    """Index captures by path, so that a few sign-in attempts read only their own."""
+    CaptureIndex.build(read_files(spark, args.captures), args.out)
+
+
 @_command("score", f"--attempts {_SIGN_IN}")
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Decide a table of sign-in attempts."""
@@ -254,8 +314,9 @@ def _score_purchases(spark: SparkSession, args: Namespace) -> None:
 @_command("drift", "--image-features --audio-features --frames --clips --out")
 def _drift(spark: SparkSession, args: Namespace) -> None:
     """Show how far decoded sign-in captures have moved from the enrolment media, per feature."""
-    report = diagnostics.capture_drift(*_media_features(spark, args), *_captures(spark, args))
-    tables.write_table(report, args.out)
+    enrolled = diagnostics.enrolled_originals(*_media_features(spark, args))
+    captured = read_files(spark, args.frames), read_files(spark, args.clips)
+    tables.write_table(diagnostics.capture_drift(*enrolled, *captured), args.out)
 
 
 @_command("audit", "--log --out")

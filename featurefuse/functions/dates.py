@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -12,10 +13,10 @@ from featurefuse.functions.text import WHITE_SPACE
 # Calendar features by column suffix. The weekday counts from Monday as 0.
 CALENDAR_PARTS = {"year": F.year, "month": F.month, "day": F.dayofmonth, "dow": F.weekday}
 
-_ISO_DAY = (
-    rf"\A[{WHITE_SPACE}]*+((?!0000)\d{{4}}-\d\d-\d\d)"
-    rf"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?[{WHITE_SPACE}]*+\z"
-)
+_PADDING = f"[{WHITE_SPACE}]*+"
+_TIME_OF_DAY = r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
+_ISO_DAY = rf"\A{_PADDING}((?!0000)\d{{4}}-\d\d-\d\d){_TIME_OF_DAY}{_PADDING}\z"
+_ANY_DAY = rf"\A{_PADDING}([-/.\d]{{10}}){_TIME_OF_DAY}{_PADDING}\z"
 
 
 def parse_date(text: Column, formats: Sequence[str] = ()) -> Column:
@@ -28,6 +29,19 @@ def parse_date(text: Column, formats: Sequence[str] = ()) -> Column:
     return F.coalesce(iso, *others)
 
 
+def day_text(text: Column) -> Column:
+    """Strip padding and a time of day from what may be a day. Anything else becomes empty."""
+    return F.regexp_extract(text, _ANY_DAY, 1)
+
+
+def read_day(text: Column, form: str) -> Column:
+    """Read a real day that is written exactly in a form such as 'dd/MM/yyyy', or else give null."""
+    fields = re.findall("yyyy|MM|dd", form)
+    shape = re.sub("MM|dd", "([0-9]{2})", re.escape(form)).replace("yyyy", "((?!0000)[0-9]{4})")
+    iso = "-".join(f"${fields.index(field) + 1}" for field in ("yyyy", "MM", "dd"))
+    return F.regexp_replace(text, rf"(?s)\A(?:{shape}\z|.*)", iso).try_cast("date")
+
+
 def month_of(text: Column, formats: Sequence[str] = ()) -> Column:
     """Return the month of a date as yyyy-MM, or null if it is no date."""
     return F.substring(parse_date(text, formats).cast("string"), 1, 7)

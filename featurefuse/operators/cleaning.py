@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
 from featurefuse.functions.columns import named, nan_to_null, number, numeric_columns, text_columns
-from featurefuse.functions.dates import CALENDAR_PARTS, parse_date
+from featurefuse.functions.dates import CALENDAR_PARTS, day_text, parse_date, read_day
 from featurefuse.functions.text import clean_text
 from featurefuse.operators import quantiles, roles
+from featurefuse.operators.date_formats import infer_formats
+
+# In place of a date format, this has each column's format found from its values.
+INFER = "infer"
 
 _DATE_HOLDERS = (StringType, DateType, TimestampType, TimestampNTZType)
 
@@ -28,7 +32,9 @@ def _date_candidates(df: DataFrame) -> list[str]:
     )
 
 
-def _day(df: DataFrame, name: str, formats: Sequence[str]) -> Column:
+def _day(df: DataFrame, name: str, formats: Sequence[str], own: str | None = None) -> Column:
+    if own:
+        return read_day(day_text(named(name)), own)
     return parse_date(named(name), formats) if name in text_columns(df) else F.to_date(named(name))
 
 
@@ -40,11 +46,17 @@ def find_date_columns(df: DataFrame, formats: Sequence[str] = ()) -> list[str]:
 
 
 def add_date_parts(
-    df: DataFrame, columns: Sequence[str] | None = None, formats: Sequence[str] = ()
+    df: DataFrame,
+    columns: Sequence[str] | None = None,
+    formats: Sequence[str] = (),
+    own_formats: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Append ``_year``, ``_month``, ``_day`` and ``_dow`` per date column; null if no date."""
-    names = find_date_columns(df, formats) if columns is None else columns
-    days = {f"_day_{index}": _day(df, name, formats) for index, name in enumerate(names)}
+    """Append ``_year``, ``_month``, ``_day`` and ``_dow`` per date column; null if no date.
+
+    A column in ``own_formats`` is read by that one format alone.
+    """
+    names, own = find_date_columns(df, formats) if columns is None else columns, own_formats or {}
+    days = {f"_day_{at}": _day(df, name, formats, own.get(name)) for at, name in enumerate(names)}
     parts = {
         f"{name}_{suffix}": part(day)
         for name, day in zip(names, days)
@@ -81,6 +93,7 @@ class FeatureRecipe:
     date_columns: list[str]
     medians: dict[str, float | None]
     date_formats: list[str] = field(default_factory=list)
+    inferred_formats: dict[str, str] = field(default_factory=dict)
 
     @classmethod
     def fit(
@@ -90,22 +103,24 @@ class FeatureRecipe:
 
         Identifiers and the given ``keys`` are never filled, because a median id names nobody.
         """
+        inferred = infer_formats(df) if INFER in date_formats else {}
+        formats = [form for form in date_formats if form != INFER]
         unfilled = {*keys, *roles.identifiers(df.columns)}
         measures = [name for name in numeric_columns(df) if name not in unfilled]
         parts = {
             name: [f"{name}_{suffix}" for suffix in CALENDAR_PARTS] for name in _date_candidates(df)
         }
         found = quantiles.distributions(
-            add_date_parts(df, list(parts), date_formats), sum(parts.values(), measures), [0.5]
+            add_date_parts(df, list(parts), formats, inferred), sum(parts.values(), measures), [0.5]
         )
         dated = {name: own for name, own in parts.items() if found[own[0]].count}
         medians = {name: found[name].quantiles[0] for name in sum(dated.values(), measures)}
         n_rows = max(d.count + d.missing for d in found.values()) if found else df.count()
-        return cls(n_rows, list(dated), medians, list(date_formats))
+        return cls(n_rows, list(dated), medians, formats, inferred)
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Add the calendar features, fill the gaps and clean the text, row by row."""
-        dated = add_date_parts(df, self.date_columns, self.date_formats)
+        dated = add_date_parts(df, self.date_columns, self.date_formats, self.inferred_formats)
         return clean_strings(fill_numbers(dated, self.medians))
 
 
