@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from featurefuse.llm import mixing, queries
+from featurefuse.llm import mixing, queries, recipe
 from tests.comparison import assert_rows, rows_of
 from tests.llm.samples import ODD_TEXTS
 
@@ -92,3 +92,18 @@ def test_the_query_meets_every_target_closely(spark, data_dir):
     assert sum(row.target for row in sources) == pytest.approx(1.5 * sum(row[2] for row in sources))
     assert all(abs(taken - target) < 0.05 * target for _, target, _, taken in sources)
     assert plan.where("taken > 2 * size OR target > 2 * source_size").isEmpty()
+
+
+def test_the_query_has_the_sizes_and_targets_of_a_plain_loop(spark, data_dir):
+    docs = rows_of(recipe.documents(spark, data_dir).select("doc_id", "text", "source"))
+    sized, totals = [(n, len(text.encode().split()), source) for n, text, source in docs], Counter()
+    for _, size, source in sized:
+        totals[source] += size
+    weights, targets = dict(zip(sorted(totals), [5, 2, 1] * len(totals))), {}
+    for _ in totals:
+        rest = 1.5 * totals.total() - sum(2 * totals[s] for s in totals if s not in weights)
+        shares = {s: rest * weight / sum(weights.values()) for s, weight in weights.items()}
+        targets |= {s: min(share, 2 * totals[s]) for s, share in shares.items()}
+        weights = {s: weights[s] for s, share in shares.items() if share <= 2 * totals[s]}
+    plan = queries.source_mix(spark, data_dir).select("doc_id", "size", "source_size", "target")
+    assert_rows(plan, [(n, size, totals[source], targets[source]) for n, size, source in sized])

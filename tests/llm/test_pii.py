@@ -115,4 +115,10 @@ def test_the_query_digests_the_base_spans_without_python(spark, data_dir):
     result = queries.personal_data(spark, data_dir)
     texts = rows_of(recipe.documents(spark, data_dir).select("doc_id", "text"))
     assert_rows(result.drop("spans", "top_score"), [summary(*row) for row in texts])
+    all_spans = dict(rows_of(result.select("doc_id", "spans")))
+    for doc_id, text in texts:
+        listed = re.findall(r"(\w+):(\d+):(\d+)", all_spans[doc_id])
+        spans = [(kind, int(start), int(end)) for kind, start, end in listed]
+        assert [span for span in spans if span[0] in PLAIN_RULES] == plain_spans(text)
+        assert [span[1] for span in spans] == sorted(span[1] for span in spans)
     assert not re.search("Python|Pandas|Arrow", result._jdf.queryExecution().toString())

@@ -1,6 +1,7 @@
 """Every stage's decisions take effect, and each stage survives odd rows on its own."""
 
 import random
+import threading
 from collections import Counter
 
 import pytest
@@ -31,6 +32,25 @@ def test_planted_documents_meet_their_fate(spark, table, tmp_path):
     assert_rows(result.select("lang", "round_trips").distinct(), [("en", True)])
 
 
+def test_losing_all_shuffle_output_again_and_again_changes_no_row(spark, tiny_dir):
+    # This is what the scheduler does to its records when an executor is lost.
+    outputs, done = spark.sparkContext._jsc.sc().env().mapOutputTracker(), threading.Event()
+
+    def lose_executor():
+        while not done.wait(1):
+            outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+
+    expected = rows_of(corpus_pipeline.run(spark, tiny_dir))
+    losses = threading.Thread(target=lose_executor)
+    losses.start()
+    try:
+        disturbed = corpus_pipeline.run(spark, tiny_dir)
+    finally:
+        done.set()
+        losses.join()
+    assert_rows(disturbed, expected)
+
+
 @pytest.mark.parametrize(
     ("stage", "ids"),
     [

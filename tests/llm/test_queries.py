@@ -1,13 +1,11 @@
 """The corpus queries that SQL or a plain loop can state return what those compute."""
 
-import duckdb
-import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import functions as F
 
 from featurefuse.llm import queries, recipe
-from featurefuse.sources.tables import table_path
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_matches_sql
 from tests.llm.test_passages import every_window, outcomes
 
 STATEMENTS = {
@@ -20,13 +18,18 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_its_sql(spark, data_dir, query):
-    with duckdb.connect(config={"threads": 2}) as connection:
-        for name in ("documents", "embeddings"):
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
-        expected = pa.table(connection.sql(STATEMENTS[query]).arrow())
-    result = query(spark, data_dir)
-    assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert_rows(result, rows_of(expected))
+    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+
+
+def test_planted_copies_of_vectors_are_grouped_as_by_the_sql(spark, data_dir, tmp_path):
+    vectors = recipe.embeddings(spark, data_dir)
+    steps = vectors.where("vec_id % 20 = 0").withColumn("step", F.explode(F.lit([0, 1, 2, 9])))
+    moved = "transform(embedding, x -> float(x + step / 50))"
+    planted = vectors.union(steps.selectExpr("vec_id + 10000 * (step + 1)", moved, "label"))
+    pq.write_table(planted.toArrow(), tmp_path / "embeddings.parquet")
+    groups = queries.vector_groups(spark, str(tmp_path))
+    assert_matches_sql(groups, queries.VECTOR_GROUPS_SQL, str(tmp_path))
+    assert groups.where("NOT kept").count() >= 3 * steps.where("step = 0").count()
 
 
 def test_repeated_passages_are_those_of_every_window(spark, data_dir):

@@ -97,3 +97,12 @@ def test_the_query_counts_by_sentence(spark, tiny_dir, library):
     texts = rows_of(recipe.documents(spark, tiny_dir).select("doc_id", "text"))
     expected = [(k, *token_by_token(library, text, sentences(text))) for k, text in texts]
     assert_rows(queries.sentence_tokens(spark, tiny_dir).select(COUNTS), expected)
+
+
+def test_fields_may_be_null_and_rows_repeated(table, tokenizer_path):
+    schema = "title string, body string, n_tokens string, _computed string"
+    rows = [(None, "one two", "a", "mine")] * 2 + [(None, None, "b", "mine")]
+    for given, expected in ((rows, [(3, [0, 2], "mine")] * 2 + [(1, [0, 0], "mine")]), ([], [])):
+        fields = table(schema, given), tokenizer_path, ["title", "body"]
+        counted = token_counts.count_field_tokens(*fields)
+        assert_rows(counted.select("n_tokens", "section_tokens", "_computed"), expected)
