@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from featurefuse.sources import schemas, tables
-
 
 def rows_of(df: DataFrame | pa.Table) -> list[tuple]:
     """Return a table's rows as plain tuples."""
@@ -46,8 +45,8 @@ def assert_rows(df: DataFrame, expected: Iterable[tuple], tolerance: float = 1e-
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect(config={"threads": 2}) as connection:
-        for name in schemas.TABLES:
-            connection.read_parquet(tables.table_path(data_dir, name)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return pa.table(connection.sql(statement).arrow())
 
 

@@ -26,6 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
