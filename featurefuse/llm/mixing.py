@@ -82,7 +82,11 @@ def plan_mix(
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Return every document, with all its columns, as many times as the plan takes it."""
+    """Return every document, with all its columns, as many times as the plan takes it.
+
+    Rows without an id go, and rows that share one count once. The columns may have any names, and
+    an empty table gives no rows.
+    """
     rows = identified(docs).select("doc_id", F.struct("*").alias("row"))
     taken = join_by_id(rows, plan.where("copies > 0").select("doc_id", "copies"))
     return taken.select(F.inline(F.array_repeat("row", F.col("copies"))))

@@ -103,6 +103,5 @@ def test_fields_may_be_null_and_rows_repeated(table, tokenizer_path):
     schema = "title string, body string, n_tokens string, _computed string"
     rows = [(None, "one two", "a", "mine")] * 2 + [(None, None, "b", "mine")]
     for given, expected in ((rows, [(3, [0, 2], "mine")] * 2 + [(1, [0, 0], "mine")]), ([], [])):
-        fields = table(schema, given), tokenizer_path, ["title", "body"]
-        counted = token_counts.count_field_tokens(*fields)
+        counted = count_field_tokens(table(schema, given), tokenizer_path, ["title", "body"])
         assert_rows(counted.select("n_tokens", "section_tokens", "_computed"), expected)
