@@ -98,6 +98,20 @@ def test_every_coding_of_a_jpeg_gives_the_picture_back(spark, decode, colour, ch
         assert np.abs(pixels - rgb[..., ::-1]).mean() < 2
 
 
+def test_the_inks_of_a_cmyk_jpeg_are_mixed(spark, decode):
+    java, buffer = spark._jvm, spark._jvm.java.io.ByteArrayOutputStream()
+    raster = java.java.awt.image.Raster.createInterleavedRaster(0, 1, 1, 4, None)
+    # Such files store how much light each of the four inks lets through.
+    for band, light in enumerate([250, 100, 0, 153]):
+        raster.setSample(0, 0, band, light)
+    writer = java.javax.imageio.ImageIO.getImageWritersByFormatName("jpeg").next()
+    stream = java.javax.imageio.ImageIO.createImageOutputStream(buffer)
+    writer.setOutput(stream)
+    writer.write(java.javax.imageio.IIOImage(raster, None, None))
+    stream.close()
+    np.testing.assert_allclose(decode([bytes(buffer.toByteArray())])[0], [[[0, 60, 150]]], atol=2)
+
+
 def test_neither_gamma_nor_a_colour_profile_is_applied(spark, decode):
     as_png = png_bytes(noise_image(16, 16))
     as_jpeg = java_write(spark, java_read(spark, as_png), "jpeg")
