@@ -58,11 +58,12 @@ def list_tree(spark: SparkSession, location: str) -> DataFrame:
     those of many cameras do.
     """
     folders = local_table(spark, [{"uri": files.absolute(spark, location)}], "uri string")
-    levels = []
-    while count := folders.count():
+    levels, count = [], 1
+    while count:
         shared = folders.repartition(min(count, shuffle_tasks(spark)))
         levels.append(materialize(jvm.list_folders(shared), "listing"))
         folders = levels[-1].where("is_folder")
+        count = folders.count()
     modified = F.convert_timezone(None, F.lit("UTC"), F.timestamp_millis("modified_millis"))
     found = reduce(DataFrame.union, levels).where("NOT is_folder")
     path = _path_in_tree(spark, location, F.col("uri"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from featurefuse import jvm
 from featurefuse.errors import SchemaError
 from featurefuse.functions.delimited import leading_fields, split_fields
+from featurefuse.runtime import files
 from featurefuse.sources import csv_ranges, tables
 
 # The header of an exported face feature table: these names, then the prefix and each position.
@@ -40,10 +41,12 @@ def write_wide_csv(features: DataFrame, path: str, size: int) -> None:
 
 def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the layout of :func:`write_wide_csv` into its text columns and ``features``."""
-    lines = csv_ranges.read_pieces(csv_ranges.list_csv_files(spark, path), piece_bytes=1)
+    files.require(spark, path, "an exported feature table")
     header_start = ",".join([*LABEL_COLUMNS, FEATURE_PREFIX])
-    if not lines.first().header.decode("utf-8-sig", "replace").startswith(header_start):
+    header = spark.read.text(path).first()
+    if not (header and header.value.startswith(header_start)):
         raise SchemaError(f"The header at {path} does not start with {header_start}0")
+    lines = csv_ranges.read_pieces(spark, path, piece_bytes=1)
     line = F.col("line")
     trimmed = F.rtrim(F.col("body").cast("string"), F.lit("\r\n"))
     records = lines.select(trimmed.alias("line")).where(line != "")
