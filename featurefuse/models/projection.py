@@ -11,10 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from featurefuse.operators.matrices import map_matrices, sum_over_rows
 from featurefuse.operators.rowwise import DOUBLES
@@ -47,16 +44,20 @@ class Projection:
     @classmethod
     def fit(cls, rows: DataFrame, width: int, components: int = COMPONENTS) -> Projection:
         """Fit to the ``width`` ``features`` of all rows, which are read a few times."""
-        summary = Summarizer.metrics("count", "mean", "variance")
-        moments = summary.summary(array_to_vector(F.col("features")))
-        found = rows.groupBy(F.lit(True)).agg(moments.alias("moments")).select("moments.*").first()
         blank = cls(*np.zeros((2, width)), np.zeros((width, components)), np.zeros(components))
-        if not found:
+        if not (first := rows.select("features").first()):
             return blank
-        count, mean, variance = found
-        deviation = np.sqrt(variance.toArray() * (count - 1) / count)
+        # Measured from one of the rows, sums of squares lose nothing to a large mean.
+        origin = np.array(first.features)
+
+        def powers(vectors: np.ndarray) -> np.ndarray:
+            return np.column_stack([((vectors - origin) ** power).sum(0) for power in range(3)])
+
+        sums = sum_over_rows(rows, powers)
+        count, (_, mean, square) = int(sums[0, 0]), sums.T / sums[0, 0]
+        deviation = np.sqrt(np.maximum(square - mean**2, 0))
         scale = (deviation >= MIN_DEVIATION) / np.maximum(deviation, MIN_DEVIATION)
-        return replace(blank, mean=mean.toArray(), scale=scale)._with_directions(rows, count)
+        return replace(blank, mean=origin + mean, scale=scale)._with_directions(rows, count)
 
     @property
     def rank(self) -> int:

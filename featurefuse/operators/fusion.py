@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from featurefuse.functions.columns import named
 from featurefuse.functions.text import UNKNOWN, normalize_id
 from featurefuse.operators import audio, roles
 from featurefuse.operators.joins import balanced_join
+from featurefuse.operators.matrices import vector_statistic
 from featurefuse.operators.roles import MEMBER
 from featurefuse.runtime.concurrency import run_together
 from featurefuse.runtime.scratch import materialize
@@ -31,7 +31,7 @@ def member_means(features: DataFrame, name: str) -> DataFrame:
 
     Every task sums its own rows first, so one running vector per member and task is shuffled.
     """
-    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("features"))))
+    mean = vector_statistic(Summarizer.mean, "features")
     by_member = ensure_member_key(features).groupBy(MEMBER)
     return by_member.agg(F.count("*").alias("n_rows"), mean.alias(name))
 
