@@ -98,10 +98,10 @@ _SETTINGS = {
 }
 _CSV = "--profiles-schema --purchases-schema --single-line --quarantine"
 _RAW_TABLES = f"--profiles --purchases {_CSV}"
-_DECODERS = "--image-decoder --audio-decoder --upright"
+_DECODERS = "--image-decoder --audio-decoder"
 _FORESTS = "--rows-per-class --partitions --members-per-cluster"
 _TRAINING = f"--target --projections --max-depth --max-bins {_FORESTS}"
-_SIGN_IN = f"--frames --clips --workspace --out --threshold {_DECODERS}"
+_SIGN_IN = f"--frames --clips --workspace --out --threshold --upright {_DECODERS}"
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {}
 
 
@@ -272,7 +272,7 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 @_command(
     "build",
     f"{_RAW_TABLES} --photos --recordings --workspace --resume --key --date-format "
-    f"{_DECODERS} {_TRAINING}",
+    f"--upright {_DECODERS} {_TRAINING}",
 )
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Build all feature tables from the raw inputs, then train all models."""
@@ -296,7 +296,7 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     decisions.groupBy("decision").count().show()
 
 
-@_command("rehearse", f"--photos --recordings --workspace --out --threshold {_DECODERS}")
+@_command("rehearse", f"--photos --recordings --workspace --out --threshold --upright {_DECODERS}")
 def _rehearse(spark: SparkSession, args: Namespace) -> None:
     """Try every enrolment photo with its member's own voice and with a borrowed one."""
     workspace = Workspace(args.workspace)
@@ -345,7 +345,7 @@ def _stream_merge(spark: SparkSession, args: Namespace) -> None:
     _follow(spark, args, jobs.customer_features, schema, *_customer_tables(spark, args))
 
 
-@_command("stream-image-features", "--source --out --image-decoder --interval")
+@_command("stream-image-features", "--source --out --image-decoder --upright --interval")
 def _stream_image_features(spark: SparkSession, args: Namespace) -> None:
     """Extend the face feature table as photos arrive."""
     _follow(spark, args, jobs.image_features, schemas.BINARY_FILES)

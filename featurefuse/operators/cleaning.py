@@ -102,6 +102,7 @@ class FeatureRecipe:
         """Settle the row count, the date columns and the exact medians, usually in one pass.
 
         Identifiers and the given ``keys`` are never filled, because a median id names nobody.
+        With ``INFER`` among the ``date_formats``, a pass before that finds each column's own.
         """
         inferred = infer_formats(df) if INFER in date_formats else {}
         formats = [form for form in date_formats if form != INFER]
