@@ -8,7 +8,7 @@ stronger, and a logistic curve turns the vote into a probability.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -90,8 +90,8 @@ class ToxicityModel:
     ids: np.ndarray
     labels: np.ndarray
     neighbours: int
-    slope: float
-    intercept: float
+    slope: float = 0.0
+    intercept: float = 0.0
 
     def judge(self, texts: pa.StringArray) -> list:
         """Return the score, vote, terms and neighbours of every text."""
@@ -131,12 +131,11 @@ def train_toxicity_model(
         ids, toxic = known["doc_id"].to_numpy(), known["toxic"].to_numpy()
         terms = _telling_terms(examples, np.bincount(toxic, minlength=2).tolist(), settings, store)
         weights = TermWeights(terms, _inverse_frequencies(docs, terms))
-        vectors = _example_vectors(examples, weights, ids)
-    index, k = BlockMaxIndex(vectors, len(weights.idf)), settings.neighbours
-    nearest, _ = index.search(vectors, k + 1)
-    votes = _votes(nearest.take(nearest.rows != nearest.columns).largest(k), toxic, len(ids))
+        index = BlockMaxIndex(_example_vectors(examples, weights, ids), len(weights.idf))
+        model = ToxicityModel(weights, index, ids, toxic, settings.neighbours)
+        votes = _votes_of_others(examples, model)
     slope, intercept = _fit_curve(votes, toxic, 1 / sampled_shares[toxic])
-    return ToxicityModel(weights, index, ids, toxic, k, slope, intercept)
+    return replace(model, slope=slope, intercept=intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -223,6 +222,21 @@ def _example_vectors(examples: DataFrame, weights: TermWeights, ids: np.ndarray)
     return Sparse(*(column.to_numpy() for column in ordered.columns))
 
 
+def _votes_of_others(examples: DataFrame, model: ToxicityModel) -> np.ndarray:
+    """Return the vote that each example gets if it is left out, in order of their ids."""
+    shared = examples.sparkSession.sparkContext.broadcast(model)
+
+    def vote(ids: pa.Array, texts: pa.StringArray) -> list:
+        known = shared.value
+        nearest, _ = known.index.search(known.weights.vectors(texts), known.neighbours + 1)
+        others = nearest.take(known.ids[nearest.columns] != ids.to_numpy()[nearest.rows])
+        return [ids, _votes(others.largest(known.neighbours), known.labels, len(ids))]
+
+    texts = on_all_cores(examples.select("doc_id", "text"))
+    voted = map_slices(texts, vote, "doc_id long, vote double").toArrow()
+    return voted.sort_by("doc_id")["vote"].to_numpy()
+
+
 def _words(texts: pa.StringArray) -> Terms:
     """Split texts into runs of letters and marks of any script, in lower case."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_SEPARATORS, " ")
