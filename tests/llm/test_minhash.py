@@ -59,7 +59,7 @@ def test_templated_pages_cost_linear_work_and_lose_no_link(documents, monkeypatc
     rng, n_seats = random.Random(own), []
     common = random_words(rng, template)
     pages = [common + random_words(rng, own) for _ in range(800)]
-    pages[100:103] = edited(rng, pages[0], 2), edited(rng, pages[99], 3), common + pages[5][-9:]
+    pages[100:102] = edited(rng, pages[0], 2), edited(rng, pages[99], 3)
     for n_pages in (200, 800):
         texts = [" ".join(words) for words in pages[:n_pages]]
         n_seats.append(0)
@@ -68,6 +68,15 @@ def test_templated_pages_cost_linear_work_and_lose_no_link(documents, monkeypatc
     assert n_seats[1] <= 5 * n_seats[0]
 
 
+def test_a_page_that_is_little_more_than_the_template_links_all_others(documents):
+    rng = random.Random(0)
+    common = random_words(rng, 120)
+    texts = [" ".join(common + random_words(rng, 9 if n == 70 else 20)) for n in range(100)]
+    expected = all_pairs(dict(enumerate(texts)), 2)
+    assert sum(kept for *_, kept in expected) == 1
+    assert_rows(minhash.near_duplicates(documents(texts), Similarity(2), block_rows=16), expected)
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_is_folded(documents):
     long = random_words(random.Random(0), 501)
     texts = [" ".join(words) for words in (long, long[:401], long[101:])]
