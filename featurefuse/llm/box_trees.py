@@ -12,7 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-LEAF_POINTS = 32
+# Bounds rule out less in more dimensions, so it takes a larger leaf to repay their cost.
+LEAF_POINTS_PER_DIMENSION = 16
 
 
 class BoxTree:
@@ -22,11 +23,10 @@ class BoxTree:
     their number. Leaves are filled up with copies of the last point, which count in no total.
     """
 
-    def __init__(self, points: np.ndarray, leaf_points: int = LEAF_POINTS) -> None:
+    def __init__(self, points: np.ndarray, leaf_points: int | None = None) -> None:
         self.n_points, width = points.shape
-        # Beyond this, squared distances overflow 64 bits and Python's own integers take over.
-        largest = max(int(points.max()), -int(points.min()))
-        points = points.astype(np.int64 if width * largest**2 < 2**60 else object)
+        points = points.astype(_distance_type(points))
+        leaf_points = leaf_points or LEAF_POINTS_PER_DIMENSION * width
         self.depth = (math.ceil(self.n_points / leaf_points) - 1).bit_length()
         self.n_leaves = 2**self.depth
         slots = np.arange(math.ceil(self.n_points / self.n_leaves) * self.n_leaves)
@@ -80,7 +80,8 @@ def assign(points: BoxTree, entries: BoxTree) -> Assignment:
     chosen = np.empty((len(leaves), points.rows.shape[1]), np.int64)
     for at, (leaf, pairs) in enumerate(zip(leaves, np.split(order, starts[1:]))):
         centres = entries.low[rivals[pairs]]
-        relative = _squared(centres) - 2 * np.einsum("ik,jk->ij", points.leaves[leaf], centres)
+        relative = np.einsum("ik,kj->ij", points.leaves[leaf], np.ascontiguousarray(-2 * centres.T))
+        relative += _squared(centres)
         chosen[at] = indexes[pairs][relative.argmin(axis=1)]
     return Assignment(*np.hstack(whole), leaves, chosen)
 
@@ -130,6 +131,13 @@ def _prune(
     return nodes[possible], rivals[possible]
 
 
+def _distance_type(points: np.ndarray) -> type:
+    """Choose the narrowest integers that hold the squared distances between such points."""
+    largest = max(int(points.max()), -int(points.min()))
+    farthest = points.shape[1] * (2 * largest) ** 2
+    return next((kind for kind in (np.int32, np.int64) if farthest <= np.iinfo(kind).max), object)
+
+
 def _upwards(leaves: np.ndarray, merge: np.ufunc) -> np.ndarray:
     """Extend one value per leaf to all nodes. The root's value also fills the unused place 0."""
     levels = [leaves]
