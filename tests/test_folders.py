@@ -82,7 +82,8 @@ def test_a_large_batch_and_an_empty_one_find_their_captures(spark, frames, tmp_p
     index = CaptureIndex.build(frames.limit(300), str(tmp_path / "index"), 2048)
     for count in (200, 0):
         wanted = spark.range(count).selectExpr("'camera/' || id * 25 AS source_path")
-        expected = rows_of(captures.look_up(spark.read.parquet(index.folder), wanted))
+        stored = spark.read.parquet(str(tmp_path / "index" / index.segments[0].name))
+        expected = rows_of(captures.look_up(stored, wanted))
         assert_rows(captures.look_up(index, wanted), [row[:2] for row in expected])
     nothing = CaptureIndex.build(frames.limit(0), str(tmp_path / "index"))
     assert captures.look_up(nothing, frames.select("source_path")).isEmpty()
