@@ -4,10 +4,14 @@ In one forest every node counts every member, and a tree needs a leaf for each,
 with their square. Here members who look alike form clusters of bounded size, each with an MLlib
 forest of its own. The forests are files. Scoring brings a cluster's rows together and fetches only
 that cluster's forest, so neither a task nor the submitting machine ever holds them all.
+
+A model can be updated from an earlier one. Members then stay in their clusters, and a cluster whose
+training rows and settings have the same fingerprint as before keeps its forest.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -23,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from featurefuse import jvm
 from featurefuse.errors import DataError, MissingInputError
+from featurefuse.functions.columns import named
 from featurefuse.models.forest import Forest, ForestSettings
 from featurefuse.models.projection import Projection
 from featurefuse.models.trees import Trees
@@ -40,6 +45,7 @@ ROUTING_COMPONENTS = 32
 MAX_MEMBERS = 500_000
 MAX_FITS_AT_ONCE = 64
 
+_FINGERPRINTS = "fingerprints.json"
 _DISTANCES_AT_ONCE = 2**22
 # A member's rows are taken to spread by at least this share of the spread of all rows.
 _MIN_SPREAD = 1e-3
@@ -63,25 +69,39 @@ class Router:
         """Find every member's centre from all their rows, and group the nearby ones."""
         rows = training.select(LABEL, "features").dropna(subset=LABEL)
         projection = Projection.fit(rows, width, min(width, ROUTING_COMPONENTS))
-        statistics = {"centre": Summarizer.mean, "variance": Summarizer.variance}
-        columns = [vector_statistic(of, "scores").alias(name) for name, of in statistics.items()]
-        stored = pin(projection.apply(rows).groupBy(LABEL).agg(*columns))
-        if not 0 < (count := stored.count()) <= MAX_MEMBERS:
-            raise DataError(f"A router takes 1 to {MAX_MEMBERS} members, not {count}")
-        members = stored.toArrow().sort_by(LABEL)
+        members = _member_moments(rows, projection)
         within = as_matrix(members["variance"]).mean(axis=0) + _MIN_SPREAD**2 * projection.variances
         spread = np.sqrt(np.where(within > 0, within, 1))
-        centres, clusters = as_matrix(members["centre"]) / spread, np.empty(count, np.int32)
-        for number, cluster in enumerate(_halve(centres, np.arange(count), members_per_cluster)):
-            clusters[cluster] = number
+        centres = as_matrix(members["centre"]) / spread
+        clusters = _bounded_clusters(centres, np.zeros(len(centres), int), members_per_cluster)
         scaled = replace(projection, directions=projection.directions / spread)
         return cls(scaled, members[LABEL].to_pylist(), clusters, centres)
 
+    def updated(self, training: DataFrame, members_per_cluster: int) -> Router:
+        """Take exactly the members of ``training``, under the same projection.
+
+        Known members stay together. A new one joins the cluster that their centre is routed to, and
+        a cluster that grows too large is split.
+        """
+        rows = training.select(LABEL, "features").dropna(subset=LABEL)
+        members = _member_moments(rows, self.projection)
+        centres = as_matrix(members["centre"])
+        places = pc.index_in(members[LABEL], pa.array(self.labels)).fill_null(-1).to_numpy()
+        groups, is_new = self.clusters[places], places < 0
+        if is_new.any():
+            groups[is_new], _ = self._nearest(centres[is_new])
+        clusters = _bounded_clusters(centres, groups, members_per_cluster)
+        return Router(self.projection, members[LABEL].to_pylist(), clusters, centres)
+
     def route(self, df: DataFrame) -> DataFrame:
         """Add the ``_cluster`` of each row's nearest centre, with its ``_probability``."""
         shared = df.sparkSession.sparkContext.broadcast(replace(self, labels=[]))
+
+        def nearest(vectors: np.ndarray) -> list[np.ndarray]:
+            return shared.value._nearest(shared.value.projection.scores(vectors))
+
         outputs = {"_cluster": pa.int32(), "_probability": pa.float64()}
-        return map_matrices(df, lambda vectors: shared.value._nearest(vectors), outputs, drop=())
+        return map_matrices(df, nearest, outputs, drop=())
 
     def members(self, spark: SparkSession) -> DataFrame:
         """Return each member's ``label``, ``cluster`` and ``centre``."""
@@ -101,10 +121,9 @@ class Router:
         labels, clusters = saved[LABEL].to_pylist(), saved["cluster"].to_numpy()
         return cls(projection, labels, clusters, as_matrix(saved["centre"]))
 
-    def _nearest(self, vectors: np.ndarray) -> list[np.ndarray]:
+    def _nearest(self, scores: np.ndarray) -> list[np.ndarray]:
         """Take every member for an equally likely normal distribution around their centre."""
-        scores, found = self.projection.scores(vectors), []
-        offsets = np.square(self.centres).sum(axis=1) / 2
+        offsets, found = np.square(self.centres).sum(axis=1) / 2, []
         rows = math.ceil(_DISTANCES_AT_ONCE / len(self.centres))
         for start in range(0, len(scores), rows):
             closeness = scores[start : start + rows] @ self.centres.T - offsets
@@ -117,35 +136,59 @@ class Router:
 
 @dataclass(frozen=True)
 class RoutedForest:
-    """A router, and the folder of its clusters' forests. It is used like a :class:`Forest`."""
+    """A router, and the folder of its clusters' forests. It is used like a :class:`Forest`.
+
+    Each of the ``fingerprints`` stands for all that a cluster's forest was grown from.
+    """
 
     router: Router
     forests: str
+    fingerprints: list[str]
 
     @classmethod
     def fit(
-        cls, training: DataFrame, width: int, settings: ForestSettings, members_per_cluster: int
+        cls,
+        training: DataFrame,
+        width: int,
+        settings: ForestSettings,
+        members_per_cluster: int,
+        earlier: RoutedForest | None = None,
     ) -> RoutedForest:
-        """Learn ``label`` from ``width`` features, with one forest of ``settings`` per cluster."""
+        """Learn ``label`` from ``width`` features, with one forest of ``settings`` per cluster.
+
+        An ``earlier`` model hands on its projection, its clusters, and every forest that would
+        come out the same again. It is itself left as it is.
+        """
         if members_per_cluster < 2:
             raise ValueError("A cluster needs room for at least two members")
-        spark, router = training.sparkSession, Router.fit(training, width, members_per_cluster)
+        spark, settings = training.sparkSession, replace(settings, groves=1)
+        if earlier:
+            router = earlier.router.updated(training, members_per_cluster)
+            numbered = enumerate(earlier.fingerprints)
+            reusable = {mark: _forest_path(earlier.forests, cluster) for cluster, mark in numbered}
+        else:
+            router, reusable = Router.fit(training, width, members_per_cluster), {}
         forests = files.absolute(spark, new_folder(spark, "forests"))
         with temporary_folder(spark, "lessons") as folder:
             lessons = _lessons(training, router, members_per_cluster // 2)
             dealt = lessons.hint("rebalance", "cluster")
             tables.parquet_writer(dealt, folder).parquet(folder, partitionBy="cluster")
+            fingerprints = _fingerprints(spark.read.schema(dealt.schema).parquet(folder), settings)
 
             def grow(cluster: int) -> None:
+                path = _forest_path(forests, cluster)
+                if fingerprints[cluster] in reusable:
+                    files.copy(spark, reusable[fingerprints[cluster]], path)
+                    return
                 own = files.child(folder, f"cluster={cluster}")
                 rows = spark.read.schema(training.schema).parquet(own)
-                trees = Trees.of(spark, Forest.fit(rows, width, replace(settings, groves=1)))
-                files.write_bytes(spark, files.child(forests, f"{cluster}.npz"), trees.to_bytes())
+                trees = Trees.of(spark, Forest.fit(rows, width, settings))
+                files.write_bytes(spark, path, trees.to_bytes())
 
             fits = [partial(grow, cluster) for cluster in range(router.clusters.max() + 1)]
             at_once = min(spark.sparkContext.defaultParallelism, MAX_FITS_AT_ONCE)
             run_together(spark, *fits, at_once=at_once)
-        return cls(router, forests)
+        return cls(router, forests, fingerprints)
 
     @property
     def labels(self) -> list[str]:
@@ -173,7 +216,8 @@ class RoutedForest:
         """Write a new version of the model. The earlier one stays in force until that is done."""
         with versions.publishing(spark, folder) as version:
             self.router.save(spark, version)
-            files.copy_folder(spark, self.forests, files.child(version, "forests"))
+            files.copy(spark, self.forests, files.child(version, "forests"))
+            files.write_json(spark, files.child(version, _FINGERPRINTS), self.fingerprints)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RoutedForest:
@@ -181,7 +225,41 @@ class RoutedForest:
         version = versions.published(spark, folder)
         forests = files.absolute(spark, files.child(version, "forests"))
         files.require(spark, forests, "a trained model's forests")
-        return cls(Router.load(spark, version), forests)
+        path = files.child(version, _FINGERPRINTS)
+        marks = files.read_json(spark, path, "fingerprints") if files.exists(spark, path) else []
+        return cls(Router.load(spark, version), forests, marks)
+
+
+def _forest_path(forests: str, cluster: int) -> str:
+    return files.child(forests, f"{cluster}.npz")
+
+
+def _fingerprints(lessons: DataFrame, settings: ForestSettings) -> list[str]:
+    """Digest the settings and the rows of each cluster, whatever the order of those."""
+    row_hash = F.xxhash64(*map(named, lessons.drop("cluster").columns))
+    checksum = F.sum(row_hash.cast("decimal(38, 0)"))
+    totals = sorted(lessons.groupBy("cluster").agg(F.count("*"), checksum).collect())
+    return [hashlib.sha256(repr((settings, *row[1:])).encode()).hexdigest() for row in totals]
+
+
+def _member_moments(rows: DataFrame, projection: Projection) -> pa.Table:
+    """Return the ``centre`` and ``variance`` of each member's projected rows, in label order."""
+    statistics = {"centre": Summarizer.mean, "variance": Summarizer.variance}
+    columns = [vector_statistic(of, "scores").alias(name) for name, of in statistics.items()]
+    stored = pin(projection.apply(rows).groupBy(LABEL).agg(*columns))
+    if not 0 < (count := stored.count()) <= MAX_MEMBERS:
+        raise DataError(f"A router takes 1 to {MAX_MEMBERS} members, not {count}")
+    return stored.toArrow().sort_by(LABEL)
+
+
+def _bounded_clusters(centres: np.ndarray, groups: np.ndarray, limit: int) -> np.ndarray:
+    """Number the members' groups from 0, splitting those with more than ``limit`` members."""
+    order, clusters = groups.argsort(kind="stable"), np.empty(len(groups), np.int32)
+    whole = np.split(order, np.flatnonzero(np.diff(groups[order])) + 1)
+    parts = (part for members in whole for part in _halve(centres, members, limit))
+    for number, part in enumerate(parts):
+        clusters[part] = number
+    return clusters
 
 
 def _halve(centres: np.ndarray, members: np.ndarray, limit: int) -> Iterator[np.ndarray]:

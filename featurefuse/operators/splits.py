@@ -56,6 +56,19 @@ def held_out_rows(df: DataFrame) -> DataFrame:
     return df.where(F.col(SPLIT) == TEST)
 
 
+def stable_split(df: DataFrame, label: str, group: str) -> DataFrame:
+    """Hold out about a fifth of the groups, each by its own draw, and drop unlabelled rows.
+
+    Shares are not exact, but in return no row changes sides when other labels come or go. The
+    group with a label's highest draw is always learned from.
+    """
+    draw = F.pmod(F.xxhash64(named(group), F.lit(SEED)), F.lit(2**32)) / 2**32
+    rows = _labelled(df, label)
+    highest = pin(rows.groupBy(named(label)).agg(F.max(draw).alias("_highest")))
+    side = F.when(draw < F.least(F.lit(TEST_SHARE), "_highest"), TEST).otherwise(TRAIN)
+    return balanced_join(rows, highest, label, "left").withColumn(SPLIT, side).drop("_highest")
+
+
 def class_sizes(df: DataFrame, label: str) -> DataFrame:
     """Count the rows of each non-null label, as ``class_rows``."""
     return _labelled(df, label).groupBy(named(label)).agg(F.count("*").alias(CLASS_ROWS))

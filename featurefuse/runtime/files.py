@@ -51,11 +51,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def copy_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a folder of small files to a path that is not in use."""
-    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small file, or a folder of such, to a path that is not in use."""
+    utilities = spark._jvm.org.apache.hadoop.fs.FileUtil
     settings = spark._jsc.hadoopConfiguration()
-    if not copy(*resolve(spark, source), *resolve(spark, target), False, False, settings):
+    if not utilities.copy(*resolve(spark, source), *resolve(spark, target), False, False, settings):
         raise StorageError(f"Cannot copy {source} to {target}")
 
 
