@@ -19,6 +19,7 @@ from featurefuse.operators.gates import DEFAULT_THRESHOLD
 from featurefuse.plans import (
     build,
     diagnostics,
+    enrolment,
     features,
     importance,
     projections,
@@ -38,6 +39,8 @@ from featurefuse.streaming import jobs
 
 Command = Callable[[SparkSession, Namespace], None]
 
+_RECOGNISERS = {"face": (FACE, inputs.read_image_features), "voice": (VOICE, inputs.read_tabular)}
+_CAPTURE_SCHEMAS = {"frames": schemas.FRAMES, "clips": schemas.CLIPS, "files": schemas.BINARY_FILES}
 _LOCATIONS = {
     "--profiles": "customer profiles, as Parquet or CSV",
     "--purchases": "purchases, as Parquet or CSV",
@@ -87,13 +90,15 @@ _SETTINGS = {
     "--members-per-cluster": {"type": int, "help": "route to one small forest per so many members"},
     "--projections": {"help": "the output of project-media, for the product model to use"},
     "--upright": {"action": "store_true", "help": "turn photos as their Exif orientation says"},
-    "--model": {"required": True, "choices": ["face", "voice"], "help": "the model to tune"},
+    "--model": {"required": True, "choices": ["face", "voice"], "help": "which recogniser"},
     "--depths": {"type": int, "nargs": "+", "default": tuning.DEPTHS, "help": "the depths to try"},
     "--bins": {"type": int, "nargs": "+", "default": tuning.BINS, "help": "the bin counts to try"},
     "--folds": {"type": int, "default": tuning.FOLDS, "help": "the parts to deal files into"},
     "--rows-per-class": {"type": int, "help": "sample larger classes down to this; 0 takes all"},
     "--partitions": {"type": int, "help": "how many tasks share a model's training rows"},
     "--threshold": {"type": float, "default": DEFAULT_THRESHOLD, "help": "the default confidence"},
+    "--append": {"action": "store_true", "help": "add new paths instead of replacing the index"},
+    "--kind": {"required": True, "choices": _CAPTURE_SCHEMAS, "help": "what the captures are"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
 }
 _CSV = "--profiles-schema --purchases-schema --single-line --quarantine"
@@ -246,13 +251,21 @@ def _project_media(spark: SparkSession, args: Namespace) -> None:
 @_command("tune", f"--model --features --workspace --depths --bins --folds {_FORESTS}")
 def _tune(spark: SparkSession, args: Namespace) -> None:
     """Choose a recogniser's depth and bins by cross-validation, and save the best model."""
-    kinds = {"face": (FACE, inputs.read_image_features), "voice": (VOICE, inputs.read_tabular)}
-    kind, read = kinds[args.model]
+    kind, read = _RECOGNISERS[args.model]
     choices = Workspace(args.workspace), args.depths, args.bins, args.folds, _options(args)
     scored = tuning.tune_recogniser(kind, read(spark, args.features), *choices)
     scored.select("max_depth", "max_bins", "loss", "chosen").distinct().orderBy("loss").show()
 
 
+@_command("enrol", f"--model --features --workspace --max-depth --max-bins {_FORESTS}")
+def _enrol(spark: SparkSession, args: Namespace) -> None:
+    """Bring a routed recogniser up to date with its members, retraining only changed clusters."""
+    kind, read = _RECOGNISERS[args.model]
+    choices = Workspace(args.workspace), _options(args)
+    members = enrolment.enrol(kind, read(spark, args.features), *choices).report()
+    members.groupBy("is_new", "retrained").count().show()
+
+
 @_command("importance", "--merged --image-features --audio-features --workspace --target --out")
 def _importance(spark: SparkSession, args: Namespace) -> None:
     """Show which inputs the saved models rely on, given the tables they were trained on."""
@@ -281,10 +294,11 @@ def _build(spark: SparkSession, args: Namespace) -> None:
     summary.show(truncate=False)
 
 
-@_command("index-captures", "--captures --out")
+@_command("index-captures", "--captures --out --append")
 def _index_captures(spark: SparkSession, args: Namespace) -> None:
     """Index captures by path, so that a few sign-in attempts read only their own."""
-    CaptureIndex.build(read_files(spark, args.captures), args.out)
+    write = CaptureIndex.append if args.append else CaptureIndex.build
+    write(read_files(spark, args.captures), args.out)
 
 
 @_command("score", f"--attempts {_SIGN_IN}")
@@ -331,6 +345,13 @@ def _collect_reports(spark: SparkSession, args: Namespace) -> None:
     diagnostics.collect_reports(read_files(spark, args.reports), args.out).show(100, False)
 
 
+@_command("stream-captures", "--source --kind --out --interval")
+def _stream_captures(spark: SparkSession, args: Namespace) -> None:
+    """Add captures to an index as they arrive, for stream-score to find."""
+    stream = tables.stream_table(spark, args.source, _CAPTURE_SCHEMAS[args.kind])
+    jobs.index_captures(stream, args.out, args.interval).awaitTermination()
+
+
 @_command("stream-score", f"--source {_SIGN_IN} --interval")
 def _stream_score(spark: SparkSession, args: Namespace) -> None:
     """Decide sign-in attempts as they arrive."""
