@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from enum import StrEnum, auto
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,23 @@ from featurefuse.runtime import files, versions
 IdentityModel = Forest | RoutedForest
 
 _ROW_KEY = ["source_path", "augmentation"]
+_HOLDOUT = "holdout.json"
+
+
+class Holdout(StrEnum):
+    """Which rows of its feature table a model is kept from.
+
+    Attributes:
+        ROWS: Exactly a fifth of the rows.
+        FILES: Exactly a fifth of the files, with all their variants.
+        STABLE_FILES: About a fifth of the files, each regardless of other members.
+        NONE: All rows are learned from.
+    """
+
+    ROWS = auto()
+    FILES = auto()
+    STABLE_FILES = auto()
+    NONE = auto()
 
 
 @dataclass(frozen=True)
@@ -42,16 +60,18 @@ class Recogniser:
         label = F.col(MEMBER).cast("string").alias(LABEL)
         return features.select(*_ROW_KEY, MEMBER, label, self.vector())
 
-    def split(self, features: DataFrame, by_file: bool = False) -> DataFrame:
-        """Hold out a fifth of a feature table's rows, the same ones in every run.
-
-        With ``by_file`` the variants of a file stay on one side, so that none of a test file is
-        trained on.
-        """
+    def split(self, features: DataFrame, holdout: Holdout = Holdout.ROWS) -> DataFrame:
+        """Give every labelled row of a feature table its ``split``, the same one in every run."""
         rows = self.labelled(features)
-        if by_file:
-            return splits.grouped_split(rows, LABEL, "source_path").rows
-        return splits.stratified_split(rows, LABEL, _ROW_KEY).drop(splits.CLASS_ROWS)
+        match Holdout(holdout):
+            case Holdout.ROWS:
+                return splits.stratified_split(rows, LABEL, _ROW_KEY).drop(splits.CLASS_ROWS)
+            case Holdout.FILES:
+                return splits.grouped_split(rows, LABEL, "source_path").rows
+            case Holdout.STABLE_FILES:
+                return splits.stable_split(rows, LABEL, "source_path")
+            case Holdout.NONE:
+                return rows.dropna(subset=LABEL).withColumn(splits.SPLIT, F.lit(splits.TRAIN))
 
     def learn(
         self, rows: DataFrame, settings: ForestSettings, members_per_cluster: int | None = None
@@ -85,6 +105,25 @@ VOICE = Recogniser(
 )
 
 
+def save_identity_model(
+    spark: SparkSession, model: IdentityModel, folder: str, holdout: Holdout
+) -> None:
+    """Publish a face or voice model together with the rule for the rows that it was kept from."""
+
+    def note_holdout(version: str) -> None:
+        files.write_json(spark, files.child(version, _HOLDOUT), holdout)
+
+    model.save(spark, folder, note_holdout)
+
+
+def saved_holdout(spark: SparkSession, folder: str) -> Holdout:
+    """Tell which rows a saved model was kept from. One saved without a rule has the usual one."""
+    path = files.child(versions.published(spark, folder), _HOLDOUT)
+    if not files.exists(spark, path):
+        return Holdout.ROWS
+    return Holdout(files.read_json(spark, path, "a trained model's holdout"))
+
+
 def load_identity_model(spark: SparkSession, folder: str) -> IdentityModel:
     """Read a saved face or voice model of either kind; a missing one is a clear error."""
     version = versions.published(spark, folder)

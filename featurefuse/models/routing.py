@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -212,12 +212,14 @@ class RoutedForest:
         scored = marked.withColumn("_forest", fetched).mapInArrow(predict, schema)
         return scored if truth else scored.drop("p_true")
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write a new version of the model. The earlier one stays in force until that is done."""
+    def save(self, spark: SparkSession, folder: str, *extras: Callable[[str], object]) -> None:
+        """Write a new version of the model, with ``extras`` as in :meth:`Forest.save`."""
         with versions.publishing(spark, folder) as version:
             self.router.save(spark, version)
             files.copy(spark, self.forests, files.child(version, "forests"))
             files.write_json(spark, files.child(version, _FINGERPRINTS), self.fingerprints)
+            for extra in extras:
+                extra(version)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RoutedForest:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurefuse.models.identity import Recogniser
+from featurefuse.models.identity import Holdout, Recogniser, save_identity_model
 from featurefuse.models.routing import ROUTER, RoutedForest
 from featurefuse.operators import splits
 from featurefuse.operators.encoding import LABEL
@@ -73,7 +73,7 @@ def enrol(
     """
     spark, folder = features.sparkSession, workspace.model(recogniser.name)
     earlier = _saved_routed_model(spark, folder)
-    rows = splits.stable_split(recogniser.labelled(features), LABEL, "source_path")
+    rows = recogniser.split(features, Holdout.STABLE_FILES)
     model = RoutedForest.fit(
         splits.training_rows(rows),
         recogniser.width,
@@ -81,7 +81,7 @@ def enrol(
         options.members_per_cluster or MEMBERS_PER_CLUSTER,
         earlier,
     )
-    model.save(spark, folder)
+    save_identity_model(spark, model, folder, Holdout.STABLE_FILES)
     return Enrolment(Trained(recogniser.name, model, rows, workspace), earlier)
 
 

@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurefuse.models import product
-from featurefuse.models.identity import FACE, VOICE, IdentityModel, Recogniser, load_identity_model
+from featurefuse.models.identity import (
+    FACE,
+    VOICE,
+    Holdout,
+    IdentityModel,
+    Recogniser,
+    load_identity_model,
+    save_identity_model,
+)
 from featurefuse.models.media import MediaProjections
 from featurefuse.operators import metrics, roles, splits
 from featurefuse.operators.encoding import LABEL
@@ -87,9 +95,10 @@ def train_identity(
     options: Options = DEFAULTS,
 ) -> Trained:
     """Train and save the face or the voice model from its feature table."""
-    rows, settings = recogniser.split(features, by_file), options.forest(recogniser.settings)
+    holdout = Holdout.FILES if by_file else Holdout.ROWS
+    rows, settings = recogniser.split(features, holdout), options.forest(recogniser.settings)
     forest = recogniser.learn(splits.training_rows(rows), settings, options.members_per_cluster)
-    forest.save(features.sparkSession, workspace.model(recogniser.name))
+    save_identity_model(features.sparkSession, forest, workspace.model(recogniser.name), holdout)
     return Trained(recogniser.name, forest, rows, workspace)
 
 

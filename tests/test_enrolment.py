@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from featurefuse.models.forest import Forest
-from featurefuse.models.identity import VOICE
+from featurefuse.models.identity import VOICE, saved_holdout
 from featurefuse.models.routing import RoutedForest
 from featurefuse.operators import splits
 from featurefuse.plans import enrolment
@@ -51,6 +51,11 @@ def test_a_newcomer_splits_one_full_cluster_and_leaves_the_others(spark, update)
     assert scored.where("predicted = label AND confidence >= 0.55").count() == 39
 
 
+def test_the_saved_model_names_the_rows_that_it_has_not_seen(spark, update):
+    rows = RECOGNISER.split(feature_table(spark, []), saved_holdout(spark, update.trained.folder))
+    assert_rows(rows, rows_of(update.trained.rows))
+
+
 def test_reused_forests_score_as_retrained_ones(spark, update):
     model, new = update.trained.model, enrolled(spark, 13, 2, seed=3, strangers=50)
     retrained = refit(replace(model, fingerprints=[]), update.trained.rows)
