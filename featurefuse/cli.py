@@ -34,7 +34,7 @@ from featurefuse.runtime import files
 from featurefuse.runtime.session import build_session
 from featurefuse.sources import csv_exports, csv_sinks, inputs, schemas, tables
 from featurefuse.sources.captures import CaptureIndex, Captures, read_captures
-from featurefuse.sources.corpus import read_files
+from featurefuse.sources.corpus import read_files, stream_tree
 from featurefuse.streaming import jobs
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -56,6 +56,7 @@ _LOCATIONS = {
     "--features": "the face or the voice feature table",
     "--log": "the recognition log, as Parquet",
     "--reports": "JSON metric reports, as a folder tree or a Parquet table of files",
+    "--inbox": "the folder in which CSV files arrive",
     "--source": "the folder in which Parquet files arrive",
     "--workspace": "the folder of feature tables, models and reports",
     "--out": "where to write the result",
@@ -71,6 +72,7 @@ _SETTINGS = {
     "--quarantine": {"help": "where to put bad CSV records, which otherwise stop the job"},
     "--profiles-schema": {"help": "the profiles' columns and types, instead of inferring them"},
     "--purchases-schema": {"help": "the purchases' columns and types, instead of inferring them"},
+    "--schema": {"default": schemas.PURCHASES, "help": "the columns and types, if not purchases"},
     "--single-line": {
         "action": "store_false",
         "dest": "multiline",
@@ -345,6 +347,14 @@ def _collect_reports(spark: SparkSession, args: Namespace) -> None:
     diagnostics.collect_reports(read_files(spark, args.reports), args.out).show(100, False)
 
 
+@_command("stream-exports", "--inbox --schema --single-line --out --interval")
+def _stream_exports(spark: SparkSession, args: Namespace) -> None:
+    """Load each arriving CSV export once into a typed table, setting bad records aside."""
+    arriving = stream_tree(spark, args.inbox)
+    query = jobs.load_exports(arriving, args.schema, args.out, args.interval, args.multiline)
+    query.awaitTermination()
+
+
 @_command("stream-captures", "--source --kind --out --interval")
 def _stream_captures(spark: SparkSession, args: Namespace) -> None:
     """Add captures to an index as they arrive, for stream-score to find."""

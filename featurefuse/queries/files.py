@@ -31,6 +31,40 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.withColumnRenamed(csv_exports.EXPORT_PATH, "source_path")
 
 
+_CSV_FIELD = r'(?:"(?:[^"]|"")*"?)?[^,\r\n]*'
+TYPED_PURCHASE_EXPORTS_SQL = f"""
+WITH split AS (
+    SELECT source_path, [
+        [
+            if(raw[1] = '"', replace(raw[2:-2], '""', '"'), raw)
+            FOR raw IN regexp_extract_all(',' || line, ',({_CSV_FIELD})', 1)
+        ]
+        FOR line IN regexp_extract_all(ltrim(content, chr(65279)), '{_CSV_FIELD}(,{_CSV_FIELD})*')
+        IF line != ''
+    ] AS lines
+    FROM csv_files WHERE starts_with(source_path, 'raw/transactions/')
+), records AS (
+    SELECT source_path, lines[1] AS header, unnest(lines[2:]) AS fields FROM split
+), named AS (
+    SELECT source_path, map(header, list_resize(
+        [if(field IN {csv_exports.MISSING_TOKENS}, NULL, field) FOR field IN fields], len(header)
+    )) AS cell
+    FROM records WHERE len(fields) <= len(header)
+)
+SELECT source_path,
+    TRY_CAST(cell['customer_id_legacy'] AS BIGINT) AS customer_id_legacy,
+    TRY_CAST(cell['transaction_id'] AS BIGINT) AS transaction_id,
+    TRY_CAST(cell['purchase_amount'] AS BIGINT) AS purchase_amount,
+    cell['purchase_date'] AS purchase_date, cell['product_category'] AS product_category,
+    TRY_CAST(cell['customer_rating'] AS DOUBLE) AS customer_rating
+FROM named
+WHERE (cell['customer_rating'] IS NULL OR isfinite(customer_rating)) AND 0 = len([
+    whole FOR whole IN [cell['customer_id_legacy'], cell['transaction_id'], cell['purchase_amount']]
+    IF TRY_CAST(regexp_extract(whole, '^ *[+-]?[0-9]+ *$') AS BIGINT) IS NULL AND whole IS NOT NULL
+])
+"""
+
+
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every record of the raw exports that is set aside, with its file, text and reason."""
     exports = load(spark, data_dir, "csv_files")

@@ -11,6 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_PINNED_ROWS = 10_000
 
 _APPLICATION_FOLDER = f"featurefuse-{uuid.uuid4().hex}"
+_scoped_store: ContextVar[Store | None] = ContextVar("scoped_store", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -67,9 +69,21 @@ def temporary_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda df: _write(df, files.child(folder, str(next(numbers))))
 
 
+@contextmanager
+def scoped_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread materializes within a block, so that a stream piles nothing up."""
+    with temporary_tables(spark) as store:
+        token = _scoped_store.set(store)
+        try:
+            yield
+        finally:
+            _scoped_store.reset(token)
+
+
 def materialize(df: DataFrame, purpose: str = "table") -> DataFrame:
     """Compute a table once into the shared folder, which cuts its lineage and settles its size."""
-    return _write(df, new_folder(df.sparkSession, purpose))
+    store = _scoped_store.get()
+    return store(df) if store else _write(df, new_folder(df.sparkSession, purpose))
 
 
 def _write(df: DataFrame, folder: str) -> DataFrame:

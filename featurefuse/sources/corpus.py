@@ -27,6 +27,7 @@ SIZE, READ_ERROR = "n_bytes", "read_error"
 
 _FILE_BYTES_PER_TASK = 128 * 1024 * 1024
 _MAX_CELL_BYTES = 2**31 - 2**20
+_BINARY_SOURCE = "path string, modificationTime timestamp, length long, content binary"
 
 
 @dataclass(frozen=True)
@@ -70,6 +71,25 @@ def list_tree(spark: SparkSession, location: str) -> DataFrame:
     return found.select(path.alias("source_path"), modified.alias("modified_at"), "uri", "size")
 
 
+def stream_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """List the files that arrive below a folder, as :func:`list_tree` does, and open none.
+
+    Each is listed once, so it must be whole when it appears. Names that start with a dot or an
+    underscore are passed over, which lets a sender upload under such a name and then rename.
+    """
+    files.require(spark, folder, "a folder to follow")
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": tables.STREAM_BATCH_BYTES}
+    # Spark would otherwise ignore a file that is a week older than the newest one.
+    options["maxFileAge"] = "36500d"
+    found = spark.readStream.load(folder, "binaryFile", _BINARY_SOURCE, **options)
+    return found.select(
+        _path_in_tree(spark, folder, F.col("path")).alias("source_path"),
+        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
+        F.col("path").alias("uri"),
+        F.col("length").alias("size"),
+    )
+
+
 def _path_in_tree(spark: SparkSession, location: str, uri: Column) -> Column:
     """Name a file from its tree's top folder on, so that the name survives a move of the tree."""
     return F.substr(uri, F.lit(files.absolute(spark, location).rindex("/") + 2))
