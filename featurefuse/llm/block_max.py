@@ -62,6 +62,12 @@ class BlockMaxIndex:
         self._postings_from = np.append(starts, len(postings))
         self._segments_from = segments.searchsorted(np.arange(n_terms + 1) * self._n_blocks)
 
+    def vectors(self) -> Sparse:
+        """Return the matrix that was indexed."""
+        per_term = np.diff(self._postings_from[self._segments_from])
+        cells = Sparse(self._holders, np.arange(len(per_term)).repeat(per_term), self._weights)
+        return cells.take(cells.rows.argsort(kind="stable"))
+
     def search(self, queries: Sparse, k: int) -> tuple[Sparse, int]:
         """Return each query's ``k`` highest positive inner products, and the postings read.
 

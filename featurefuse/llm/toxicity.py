@@ -13,8 +13,9 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from featurefuse.errors import DataError
 from featurefuse.llm.batches import map_slices, with_computed
@@ -22,7 +23,9 @@ from featurefuse.llm.block_max import BlockMaxIndex, Sparse
 from featurefuse.llm.minhash import drop_near_duplicates
 from featurefuse.llm.tables import identified, on_all_cores, whole_text, work_tables
 from featurefuse.llm.terms import COUNTING_BYTES, Terms, count_holders, split_terms, tally
+from featurefuse.runtime import files, versions
 from featurefuse.runtime.scratch import Store
+from featurefuse.sources.tables import read_table, write_table
 
 MAX_POSTINGS = 5_000_000
 # A longer word also counts under its first so many characters, which its inflections share.
@@ -33,6 +36,13 @@ DISTANCE_OFFSET = 0.25
 _NON_ASCII_SEPARATORS = r"[^\p{L}\p{M}\x00-\x7F]+"
 _NEWTON_STEPS = 50
 _RIDGE = 1e-3
+_VOTING = "voting.json"
+# The tables of a saved model. Each is ordered by its columns.
+_SAVED_TABLES = {
+    "terms": "number long, term string, idf double",
+    "examples": "doc_id long, toxic int",
+    "postings": "doc_id long, number long, weight double",
+}
 _SCORES = (
     "score double, vote double, terms array<string>, "
     "neighbours array<struct<doc_id: long, toxic: int, cosine: double>>"
@@ -112,6 +122,39 @@ class ToxicityModel:
             pa.ListArray.from_arrays(nearest.rows.searchsorted(every_text), evidence),
         ]
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Publish the model as Parquet tables. An earlier one stays in force until all are written.
+
+        They hold the examples' ids, labels and weights of telling terms, but none of their texts.
+        """
+        idf, cells = self.weights.idf, self.index.vectors()
+        terms = pa.concat_arrays([self.weights.terms, pa.nulls(1, self.weights.terms.type)])
+        contents = (
+            [np.arange(len(idf)), terms, idf],
+            [self.ids, self.labels],
+            [self.ids[cells.rows], cells.columns, cells.values],
+        )
+        voting = {"neighbours": self.neighbours, "slope": self.slope, "intercept": self.intercept}
+        with versions.publishing(spark, folder) as version:
+            for (name, schema), columns in zip(_SAVED_TABLES.items(), contents):
+                layout = StructType.fromDDL(schema)
+                rows = spark.createDataFrame(pa.table(columns, layout.names), layout)
+                write_table(rows, files.child(version, name))
+            files.write_json(spark, files.child(version, _VOTING), voting)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        """Read a saved model and index it again, stopping with a clear error if there is none."""
+        version = versions.published(spark, folder)
+        voting = files.read_json(spark, files.child(version, _VOTING), "a toxicity model")
+        saved = (read_table(spark, files.child(version, name)) for name in _SAVED_TABLES)
+        terms, examples, postings = (table.orderBy(table.columns).toArrow() for table in saved)
+        weights = TermWeights(terms["term"].combine_chunks()[:-1], terms["idf"].to_numpy())
+        ids, labels = (column.to_numpy() for column in examples.columns)
+        holders, numbers, values = (column.to_numpy() for column in postings.columns)
+        index = BlockMaxIndex(Sparse(ids.searchsorted(holders), numbers, values), len(terms))
+        return cls(weights, index, ids, labels, **voting)
+
 
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, settings: Settings = Settings()

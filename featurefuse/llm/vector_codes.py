@@ -14,15 +14,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurefuse.errors import DataError
+from featurefuse.errors import DataError, StorageError
 from featurefuse.llm.batches import map_partitions, map_slices, with_computed
 from featurefuse.llm.box_trees import BoxTree, entry_totals, nearest_entries
 from featurefuse.llm.tables import on_all_cores
 from featurefuse.llm.vectors import complete_vectors, padded
 from featurefuse.operators.joins import balanced_join
+from featurefuse.runtime import files
 from featurefuse.runtime.scratch import materialize, pin, temporary_folder
 from featurefuse.sources.tables import write_table
 
@@ -47,6 +48,23 @@ class Codebooks:
         """Build the tree over each part's entries."""
         return [BoxTree(book, leaf_points=1) for book in self.entries if len(book)]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the entries as JSON, so that other jobs can encode and decode with them.
+
+        Codes mean nothing without their own codebooks, so different ones are never replaced.
+        """
+        if not files.exists(spark, path):
+            saved = {"shape": self.entries.shape, "entries": self.entries.ravel().tolist()}
+            files.write_json(spark, path, saved)
+        elif not np.array_equal(self.load(spark, path).entries, self.entries):
+            raise StorageError(f"Will not replace {path}: stored codes may need those codebooks")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Codebooks:
+        """Read saved codebooks, stopping with a clear error if there are none."""
+        saved = files.read_json(spark, path, "codebooks")
+        return cls(np.array(saved["entries"], np.int64).reshape(saved["shape"]))
+
 
 def train_codebooks(
     vectors: DataFrame, parts: int = 4, entries: int = MAX_ENTRIES, rounds: int = 4
