@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from featurefuse.llm import bpe, recipe, stages
+from featurefuse.llm import bpe, queries, recipe, stages
+from featurefuse.runtime.scratch import materialize
 from tests.comparison import assert_rows, rows_of
 from tests.llm.samples import DOCUMENTS, ODD_ROWS, random_words
 
@@ -32,7 +33,10 @@ def test_planted_documents_meet_their_fate(spark, table, tmp_path):
     assert_rows(result.select("lang", "round_trips").distinct(), [("en", True)])
 
 
-def test_losing_all_shuffle_output_again_and_again_changes_no_row(spark, tiny_dir):
+@pytest.mark.parametrize(
+    "job", [corpus_pipeline.run, queries.compressed_vectors, queries.source_divergence]
+)
+def test_losing_all_shuffle_output_again_and_again_changes_no_row(spark, tiny_dir, job):
     # This is what the scheduler does to its records when an executor is lost.
     outputs, done = spark.sparkContext._jsc.sc().env().mapOutputTracker(), threading.Event()
 
@@ -40,11 +44,11 @@ def test_losing_all_shuffle_output_again_and_again_changes_no_row(spark, tiny_di
         while not done.wait(1):
             outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
 
-    expected = rows_of(corpus_pipeline.run(spark, tiny_dir))
+    expected = rows_of(job(spark, tiny_dir))
     losses = threading.Thread(target=lose_executor)
     losses.start()
     try:
-        disturbed = corpus_pipeline.run(spark, tiny_dir)
+        disturbed = materialize(job(spark, tiny_dir))
     finally:
         done.set()
         losses.join()
