@@ -102,6 +102,7 @@ _SETTINGS = {
     "--append": {"action": "store_true", "help": "add new paths instead of replacing the index"},
     "--kind": {"required": True, "choices": _CAPTURE_SCHEMAS, "help": "what the captures are"},
     "--capture-wait": {"type": float, "help": "the seconds an attempt may wait for its captures"},
+    "--follow-models": {"action": "store_true", "help": "take up new models without a restart"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
 }
 _CSV = "--profiles-schema --purchases-schema --single-line --quarantine"
@@ -363,7 +364,7 @@ def _stream_captures(spark: SparkSession, args: Namespace) -> None:
     jobs.index_captures(stream, args.out, args.interval).awaitTermination()
 
 
-@_command("stream-score", f"--source {_SIGN_IN} --capture-wait --interval")
+@_command("stream-score", f"--source {_SIGN_IN} --capture-wait --follow-models --interval")
 def _stream_score(spark: SparkSession, args: Namespace) -> None:
     """Decide sign-in attempts as they arrive."""
     fixed = *_captures(spark, args), Workspace(args.workspace)

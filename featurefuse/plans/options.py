@@ -25,6 +25,7 @@ class Options:
         audio_decoder: Decodes the recordings that are not PCM WAV.
         threshold: The confidence demanded of an attempt that names none itself.
         capture_wait: How many seconds a streamed attempt may wait for its captures to be indexed.
+        follow_models: Whether a running sign-in stream takes up newly published models.
         max_depth: The depth of all trees, instead of each model's own.
         max_bins: How many ranges of a feature their splits can tell apart.
         members_per_cluster: If set, faces and voices are routed to clusters of so many members,
@@ -49,6 +50,7 @@ class Options:
     projections: str | None = None
     upright: bool = False
     capture_wait: float | None = None
+    follow_models: bool = False
 
     def forest(self, settings: ForestSettings) -> ForestSettings:
         """Apply the choices that concern training to a model's own settings."""
