@@ -34,7 +34,13 @@ def test_planted_documents_meet_their_fate(spark, table, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job", [corpus_pipeline.run, queries.compressed_vectors, queries.source_divergence]
+    "job",
+    [
+        corpus_pipeline.run,
+        queries.compressed_vectors,
+        queries.source_divergence,
+        queries.toxicity_scores,
+    ],
 )
 def test_losing_all_shuffle_output_again_and_again_changes_no_row(spark, tiny_dir, job):
     # This is what the scheduler does to its records when an executor is lost.
