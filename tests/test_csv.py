@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from featurefuse.errors import DataError, MissingInputError
 from featurefuse.operators import merging
@@ -239,3 +240,26 @@ def test_exported_face_features_keep_their_values_and_order(spark, tiny_dir):
         for *labels, values in rows_of(faces.image_feature_table(spark, tiny_dir))
     ]
     assert_rows(faces.feature_sink(spark, tiny_dir), expected)
+
+
+def test_a_compressed_export_reads_back_exactly_from_half_the_bytes(spark, table, tmp_path):
+    vectors = np.random.default_rng(0).random((40, 500), np.float32).tolist()
+    rows = [("007", f'{n},"\n.png', "flip", vector) for n, vector in enumerate(vectors)]
+    rows.append(("007", "gap.png", "flip", [None, *vectors[0][1:]]))
+    schema = "member_id string, source_path string, augmentation string, features array<float>"
+    sizes = []
+    for compress in (False, True):
+        csv_sinks.write_wide_csv(table(schema, rows), str(tmp_path), 500, compress)
+        sizes.append(sum(part.stat().st_size for part in tmp_path.glob("part-*")))
+    assert sizes[1] < sizes[0] / 2
+    assert {part.name[-8:] for part in tmp_path.glob("part-*")} == {".csv.zst"}
+    assert_rows(csv_sinks.read_wide_csv(spark, str(tmp_path)), rows, tolerance=0)
+
+
+def test_the_text_of_evenly_sized_archives_is_not_shuffled(spark, tmp_path):
+    for number in range(4):
+        (tmp_path / f"{number}.csv.gz").write_bytes(gzip.compress(b"n\n" + b"1\n" * 50))
+    listed = csv_ranges.list_csv_files(spark, str(tmp_path))
+    pieces = csv_ranges.read_pieces(listed, range_bytes=8, piece_bytes=1)
+    by_task = pieces.groupBy("source_path", F.spark_partition_id()).count()
+    assert_rows(by_task.select("count"), [(50,)] * 4)
