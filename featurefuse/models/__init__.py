@@ -1 +1 @@
-"""The face, voice and product models, trained with MLlib."""
+"""The face, voice and product models."""
