@@ -34,3 +34,12 @@ def test_a_forest_saved_by_mllib_scores_as_it_does_there(saved):
     forest, rows, chances = saved
     expected = zip(range(len(chances)), np.array(LABELS)[chances.argmax(1)], chances.max(1))
     assert_rows(forest.score(rows).drop("label"), expected, tolerance=1e-12)
+
+
+def test_many_rows_pass_shallow_trees_together(saved, monkeypatch):
+    forest, _, chances = saved
+    (trees,), vectors = forest.groves, np.array([features for *_, features in blobs(701, 0)])
+    singly = np.vstack([trees.votes(vector[None]) for vector in vectors])
+    monkeypatch.setattr(type(trees), "_walk", None)
+    assert np.array_equal(trees.votes(vectors), singly)
+    assert trees.probabilities(vectors) == pytest.approx(chances, abs=1e-12)
