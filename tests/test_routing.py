@@ -1,5 +1,6 @@
 """Members in clusters: the router, the small forests behind it, and their use in sign-ins."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from featurefuse.errors import DataError
-from featurefuse.models.forest import Forest, ForestSettings
+from featurefuse.models.forest import Forest, ForestSettings, _find_edges
 from featurefuse.models.identity import load_identity_model
 from featurefuse.models.routing import RoutedForest
 from featurefuse.models.trees import Trees
@@ -84,3 +85,16 @@ def test_one_member_and_none(spark, table):
     assert_rows(scored.select("predicted", "confidence"), [("a", 1.0)] * 2)
     with pytest.raises(DataError, match="not 0"):
         RoutedForest.fit(table(SCHEMA, []), 1, SETTINGS, 2)
+
+
+def test_the_ranges_of_wide_vectors_are_found_without_copying_the_sample(spark):
+    vectors = np.random.default_rng(0).random((400, 4000), np.float32)
+    rows = spark.createDataFrame(pa.table({"key": range(400), "features": list(vectors)}))
+    tracemalloc.start()
+    try:
+        edges = _find_edges(rows, 400, replace(SETTINGS, max_bins=3, edge_rows=400))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert edges == np.quantile(vectors, np.arange(1, 3) / 3, axis=0).T.tolist()
+    assert peak < 2 * vectors.nbytes
