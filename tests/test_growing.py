@@ -69,3 +69,13 @@ def test_each_node_takes_the_split_with_the_least_entropy(bins):
             for cut in range(bins - 1)
         }
         assert left[features[node], cuts[node]] == pytest.approx(min(left.values()))
+
+
+def test_empty_ranges_cost_no_logarithms(monkeypatch):
+    taken, x_log_x = [], growing._x_log_x
+    monkeypatch.setattr(growing, "_x_log_x", lambda x: taken.append(x.size) or x_log_x(x))
+    counts = np.zeros((2, 1, 256), np.int64)
+    counts[0, 0, 10] = counts[1, 0, 200] = 3
+    root = growing._Sapling(*np.zeros((4, 1), np.int32))
+    found = growing._split(growth_of(1, 256, [1.0, 1.0], 1), 0, root, 0, np.arange(2), counts)
+    assert found[2].tolist() == [10] and sum(taken) < 30
