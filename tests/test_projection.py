@@ -78,3 +78,11 @@ def test_a_product_that_follows_any_one_voice_feature_is_learned(spark, table, t
         assert saved.score(rows.where("split = 'test'")).where("predicted = label").count() >= 34
     assert (saved.projections.face.rank, saved.projections.voice.rank) == (0, 9)
     assert_rows(saved.member_media, rows_of(spark.read.parquet(f"{out}/member_scores")))
+
+
+def test_vectors_packed_as_bytes_are_projected_as_arrays_are(table):
+    vectors = np.random.default_rng(0).normal(5, 1, (60, 6)).astype(np.float32)
+    plain = table("features array<float>", [(vector.tolist(),) for vector in vectors])
+    packed = table("features binary", [(vector.tobytes(),) for vector in vectors])
+    scores = Projection.fit(packed, 6, 3).apply(packed).toArrow()["scores"].to_pylist()
+    assert np.allclose(scores, Projection.fit(plain, 6, 3).scores(vectors), rtol=0, atol=1e-9)
