@@ -102,6 +102,7 @@ _SETTINGS = {
     "--append": {"action": "store_true", "help": "add new paths instead of replacing the index"},
     "--kind": {"required": True, "choices": _CAPTURE_SCHEMAS, "help": "what the captures are"},
     "--capture-wait": {"type": float, "help": "the seconds an attempt may wait for its captures"},
+    "--packed-faces": {"action": "store_true", "help": "store face vectors as bytes, not arrays"},
     "--follow-models": {"action": "store_true", "help": "take up new models without a restart"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
 }
@@ -289,7 +290,7 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 @_command(
     "build",
     f"{_RAW_TABLES} --photos --recordings --workspace --resume --key --date-format "
-    f"--upright {_DECODERS} {_TRAINING}",
+    f"--upright --packed-faces {_DECODERS} {_TRAINING}",
 )
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Build all feature tables from the raw inputs, then train all models."""
