@@ -79,3 +79,42 @@ def test_empty_ranges_cost_no_logarithms(monkeypatch):
     root = growing._Sapling(*np.zeros((4, 1), np.int32))
     found = growing._split(growth_of(1, 256, [1.0, 1.0], 1), 0, root, 0, np.arange(2), counts)
     assert found[2].tolist() == [10] and sum(taken) < 30
+
+
+@pytest.mark.parametrize("bins", [2, 3, 9, 300])
+def test_leaves_hold_every_draw_when_tasks_take_their_rows_in_turns(table, monkeypatch, bins):
+    monkeypatch.setattr(growing, "_HELD_BYTES", 256 * 1100)
+    monkeypatch.setattr(growing, "_COUNTS_PER_TASK", 1)
+    generator = np.random.default_rng(bins)
+    keys, vectors = generator.integers(2**62, size=3000), generator.random((3000, 37))
+    labels = (vectors[:, 36] + vectors[:, 15] > 0.7).astype(int)
+    edges = np.tile(np.arange(1, bins) / bins, (37, 1))
+    growth = replace(growth_of(37, bins, [1.0, 1.0], 30), edges=edges, trees=3, max_depth=2)
+    listed = list(zip(keys.tolist(), labels.tolist(), vectors.tolist()))
+    rows = table("key long, index int, features array<double>", listed)
+    for number, tree in enumerate(growing.grow(rows, len(keys), growth, growth.trees)):
+        assert tree.features[0] in (15, 36)
+        shares, leaves = np.unique(tree.votes(vectors), axis=0, return_inverse=True)
+        mass = np.zeros(shares.shape)
+        np.add.at(mass, (leaves, labels), growth.draws(number, keys))
+        assert shares == pytest.approx(mass / mass.sum(axis=1, keepdims=True))
+
+
+def test_three_ranges_take_two_bits():
+    growth = replace(growth_of(64, 3, [1.0], 1), edges=np.tile([0.5, 1.5], (64, 1)))
+    batch = pa.record_batch({"key": [7], "index": [0], "features": [[2.0, 0.0, 1.0, 2.0] * 16]})
+    (packed,) = growing._pack(growth, [batch])
+    assert packed["ranges"].to_pylist() == [bytes([0b10_01_00_10] * 16)]
+
+
+def test_many_nodes_are_weighed_a_few_at_a_time(monkeypatch):
+    growth = growth_of(100, 3, [1.0, 2.0], 90)
+    counts = np.random.default_rng(0).multinomial(9, [1 / 3] * 3, (1000, 90))
+    sapling = growing._Sapling(*np.zeros((3, 500), np.int32), np.arange(500))
+    sizes, gains = [], growing._gains
+    monkeypatch.setattr(growing, "_gains", lambda *own: sizes.append(own[-1].size) or gains(*own))
+    in_parts = growing._split(growth, 0, sapling, 2, np.arange(1000), counts)
+    assert max(sizes) < counts.size / 10
+    monkeypatch.setattr(growing, "_CELLS_AT_ONCE", counts.size)
+    at_once = growing._split(growth, 0, sapling, 2, np.arange(1000), counts)
+    assert all(map(np.array_equal, in_parts, at_once))
