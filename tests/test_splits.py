@@ -88,3 +88,19 @@ def test_merged_rows_are_split_by_purchase(spark, tiny_dir):
         FROM ({CUSTOMER_FEATURES_SQL}) WHERE label IS NOT NULL GROUP BY ALL
     """
     assert_matches_sql(purchases.drop("split"), sizes, tiny_dir)
+
+
+def test_copies_are_numbered_from_one_pass_over_the_rows(spark, table, monkeypatch):
+    monkeypatch.setattr(splits, "_COPIES_PER_CHUNK", 4)
+    sizes, reads = [1, 4, 5, 11], spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = table("amount double, label string", [(float(n), "a") for n in sizes for _ in range(n)])
+    split = splits.split_with_copies(rows.mapInArrow(count, rows.schema), "label")
+    numbered = sorted(map(tuple, split.select("amount", splits.COPY).collect()))
+    assert numbered == [(n, copy + 1) for n in sizes for copy in range(n)]
+    assert reads.value == sum(sizes)
