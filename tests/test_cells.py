@@ -3,7 +3,9 @@
 from pyspark.sql import functions as F
 
 from featurefuse.models.forest import Forest, ForestSettings
+from featurefuse.operators import encoding
 from featurefuse.operators.encoding import Preparation
+from featurefuse.operators.joins import balanced_join
 from tests.comparison import assert_rows, rows_of
 
 SCHEMA = "id int, label string, amount double, kind string"
@@ -21,3 +23,17 @@ def test_cells_are_sampled_learned_and_scored_as_vectors_are(spark, table):
 
     assert_rows(scored(preparation.cells), rows_of(scored(preparation.vectors)), tolerance=0)
     assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == "8000"
+
+
+def test_rows_pass_the_joins_of_their_categories_without_a_copy(table, monkeypatch):
+    rows = table(SCHEMA, [(1, "a", None, None), (2, "b", 3.0, "x")])
+    preparation, joined = Preparation.fit(rows, ["amount"], ["kind"]), []
+
+    def watched(left, *others):
+        joined.append(left.dtypes)
+        return balanced_join(left, *others)
+
+    monkeypatch.setattr(encoding, "balanced_join", watched)
+    cells = preparation.cells(rows).select(*rows.columns, "features.values")
+    assert_rows(cells, [(1, "a", None, None, [3.0, 1.0]), (2, "b", 3.0, "x", [3.0, 1.0])])
+    assert joined == [[*rows.dtypes, ("_category", "string")]]
