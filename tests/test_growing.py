@@ -118,3 +118,15 @@ def test_many_nodes_are_weighed_a_few_at_a_time(monkeypatch):
     monkeypatch.setattr(growing, "_CELLS_AT_ONCE", counts.size)
     at_once = growing._split(growth, 0, sapling, 2, np.arange(1000), counts)
     assert all(map(np.array_equal, in_parts, at_once))
+
+
+@pytest.mark.parametrize("bins", [3, 12])
+def test_each_way_to_part_a_label_is_weighed_once_for_all_features(monkeypatch, bins):
+    generator, taken, x_log_x = np.random.default_rng(0), [], growing._x_log_x
+    counts = generator.multinomial(generator.integers(1, 40, (60, 1)), [1 / bins] * bins, (60, 90))
+    nodes = np.arange(60) // 20, generator.random(60), counts[:, 0].sum(axis=1), counts
+    monkeypatch.setattr(growing, "_x_log_x", lambda x: taken.append(x.size) or x_log_x(x))
+    gains = growing._gains(*nodes)
+    assert sum(taken) < counts.size / 2
+    monkeypatch.setattr(growing, "_DENSE_SHARE", 1)
+    assert np.array_equal(growing._gains(*nodes), gains)
