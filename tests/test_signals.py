@@ -1,9 +1,11 @@
 """The effects of a signal do no work twice."""
 
 import numpy as np
+import pytest
 
 from featurefuse.kernels import signals
 from featurefuse.kernels.segments import Signal
+from featurefuse.operators import audio
 
 
 def test_a_short_clip_is_stretched_from_one_set_of_spectra(monkeypatch):
@@ -12,3 +14,21 @@ def test_a_short_clip_is_stretched_from_one_set_of_spectra(monkeypatch):
     samples = np.random.default_rng(0).normal(size=3000).astype(np.float32)
     assert np.allclose(signals.time_stretch(Signal.of(samples), 1.0).whole(), samples, atol=1e-5)
     assert len(taken) == 1
+
+
+def test_the_variants_of_a_short_clip_share_its_samples_and_spectra(monkeypatch):
+    taken, played, spectra = [], [], signals._spectra
+    monkeypatch.setattr(signals, "_spectra", lambda x: taken.append(len(x)) or spectra(x))
+    samples = np.random.default_rng(0).normal(size=3000).astype(np.float32)
+    clip = Signal(len(samples), lambda: played.append(1) or [samples])
+    vectors = [audio._vector(variant, 8000) for _, variant in audio._variants(clip, "a.wav", 1)]
+    assert len(played) == 1 and len(taken) == len(vectors)
+
+
+@pytest.mark.parametrize("length", [1, 511, 512, 3000, 2**17 - 1, 2**17])
+def test_shared_spectra_change_no_feature(length):
+    clip = Signal.of(np.random.default_rng(length).normal(size=length).astype(np.float32))
+    effects = signals.time_stretch, signals.pitch_shift, lambda x: signals.time_stretch(x, 1.7)
+    for effect in (lambda x: x, *effects):
+        shared, alone = (audio._vector(effect(x), 8000) for x in (signals.analysed(clip), clip))
+        assert np.array_equal(shared, alone)
